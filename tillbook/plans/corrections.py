@@ -1,0 +1,55 @@
+"""Correcting the cleaned main account from the statements that owners upload."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.dedup import first_per_key, nulls_last
+from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.silver.cleaning import add_derived_columns, parse_dates
+from tillbook.sources.feeds import MAIN
+from tillbook.sources.statements import read_statements
+from tillbook.storage.changes import Changes, within_key_range
+from tillbook.storage.scratch import temporary_stages
+from tillbook.storage.warehouse import Warehouse
+
+REJECTS = "checking_main_rejects"
+MERGE_LOG = "checking_main_last_merge"
+
+_REQUIRED = ("transaction_id", "date", "amount")
+_CORRECTABLE = (*[name for name in MAIN.columns if name != MAIN.id_column], "business_id")
+
+
+def merge_statements(warehouse: Warehouse, uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Upsert main-account statements into the silver ledger, and return it with each line's `change`.
+
+    The newest file that has a line decides. Its values replace the stored ones, except that a blank replaces nothing,
+    and lines that the feed lost are inserted. Records without an id, date or amount go to the table `REJECTS`, and the
+    ids that changed to `MERGE_LOG`. Merging the same files again changes no line.
+    """
+    ledger = warehouse.silver(MAIN.name)
+    with temporary_stages(warehouse.spark) as stage:
+        reason = F.coalesce(*[F.when(F.isnull(name), f"no_{name}") for name in _REQUIRED])
+        uploaded = stage(parse_dates(read_statements(uploads, MAIN), MAIN, rules).withColumn("reason", reason))
+        warehouse.silver(REJECTS).overwrite(uploaded.where(F.col("reason").isNotNull()))
+
+        newest_first = [F.desc("received_at"), F.desc("file_id"), *nulls_last(_CORRECTABLE)]
+        deciding = first_per_key(uploaded.where(F.isnull("reason")), MAIN.key, newest_first)
+        changed = stage(_changed_lines(within_key_range(ledger.read(), uploaded, MAIN.key), deciding))
+
+        log = warehouse.silver(MERGE_LOG).overwrite(changed.select(MAIN.id_column, "change"))
+        outdated = changed.where(F.col("before").isNotNull()).select("before.*")
+        Changes(ledger, MAIN.key, changed.drop("before", "change"), outdated).apply()
+    return ledger.read().join(log, MAIN.id_column, "left").fillna("unchanged", ["change"])
+
+
+def _changed_lines(stored: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The lines that are new or corrected, as they are to be stored, each with the line it was `before`."""
+    offered = deciding.select(MAIN.id_column, F.struct(*_CORRECTABLE, "received_at").alias("offer"))
+    met = offered.join(stored.withColumn("before", F.struct("*")), MAIN.id_column, "left")
+    values = {name: F.coalesce(f"offer.{name}", name) for name in _CORRECTABLE}
+    patched = met.withColumns({**values, "received_at": F.coalesce("received_at", "offer.received_at")})
+    same = F.struct(*_CORRECTABLE) == F.struct(*[f"before.{name}" for name in _CORRECTABLE])
+    change = F.when(F.isnull("before"), "inserted").otherwise("updated")
+    return add_derived_columns(patched.where(~same), MAIN).withColumn("change", change).drop("offer")
