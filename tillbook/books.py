@@ -93,7 +93,8 @@ class StoredBooks(Books):
 
     def transactions(self, *accounts: Feed) -> DataFrame:
         keys = [ACCOUNTS[feed].key for feed in accounts or ACCOUNTS]
-        return self.warehouse.gold("fact_transactions").read_files().where(F.col("account_key").isin(keys))
+        lines = self.warehouse.gold("fact_transactions").read_files()
+        return lines.where(F.col("account_key").isin(keys)).select(*facts.FACT_TRANSACTIONS_COLUMNS)
 
     def sale_lines(self) -> DataFrame:
         return self.fact_sales()
@@ -105,7 +106,8 @@ class StoredBooks(Books):
         return self.monthly_summary().drop(*monthly.ASSESSMENT_COLUMNS)
 
     def monthly_summary(self) -> DataFrame:
-        return self.warehouse.gold("fact_monthly_summary").read_files()
+        summary = self.warehouse.gold("fact_monthly_summary").read_files()
+        return summary.select(*monthly.MONTH, *summary.drop(*monthly.MONTH).columns)
 
     def dim_product(self) -> DataFrame:
         return self.warehouse.gold("dim_product").read_files()
@@ -114,7 +116,7 @@ class StoredBooks(Books):
         return self.warehouse.gold("dim_employee").read_files()
 
     def fact_sales(self) -> DataFrame:
-        return self.warehouse.gold("fact_sales").read_files()
+        return self.warehouse.gold("fact_sales").read_files().select(*facts.FACT_SALES_COLUMNS)
 
     def fact_payroll(self) -> DataFrame:
         return self.warehouse.gold("fact_payroll").read_files()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 WHOLE_NUMBER = "-?[0-9]+"
 _NUMBER_SHAPES = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, MONEY: WHOLE_NUMBER + r"(\.[0-9]{1,2})?"}
 
@@ -33,6 +34,11 @@ def mapped(value: Column, mapping: Mapping[Any, Any], default: Any = None) -> Co
     return F.coalesce(F.try_element_at(table, value), F.lit(default))
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or spaces, as taken from a file's header."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_string(text: str) -> str:
     """A Spark SQL string literal that is also safe inside a template with `{placeholders}`."""
     return "'" + re.sub(r"['\\{}]", lambda match: f"\\u{ord(match.group()):04x}", text) + "'"

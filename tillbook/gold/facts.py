@@ -20,6 +20,21 @@ from tillbook.operators.joins import lookup
 from tillbook.rules import DEFAULT_RULES, OTHER, Rules
 from tillbook.sources.feeds import ACCOUNTS, CARD, Feed
 
+FACT_TRANSACTIONS_COLUMNS = (
+    "transaction_id",
+    "date_key",
+    "date",
+    "account_key",
+    "account_name",
+    "category_key",
+    "category_name",
+    "type",
+    "description",
+    "amount",
+    "signed_amount",
+    "balance",
+    "business_id",
+)
 FACT_SALES_COLUMNS = (
     "transaction_id",
     "date_key",
@@ -69,21 +84,12 @@ def unify_ledgers(ledgers: Mapping[Feed, DataFrame], rules: Rules = DEFAULT_RULE
 def fact_transactions(ledgers: Mapping[Feed, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every line of the given accounts with its keys. An unknown category keeps its name and gets the `Other` key."""
     category_key = mapped(F.col("category"), rules.category_keys, rules.category_keys[OTHER])
-    return unify_ledgers(ledgers, rules).select(
-        "transaction_id",
-        date_key(F.col("date"), rules).alias("date_key"),
-        "date",
-        "account_key",
-        "account_name",
-        category_key.cast("bigint").alias("category_key"),
-        F.col("category").alias("category_name"),
-        "type",
-        "description",
-        "amount",
-        "signed_amount",
-        "balance",
-        "business_id",
-    )
+    keys = {
+        "date_key": date_key(F.col("date"), rules),
+        "category_key": category_key.cast("bigint"),
+        "category_name": F.col("category"),
+    }
+    return unify_ledgers(ledgers, rules).withColumns(keys).select(*FACT_TRANSACTIONS_COLUMNS)
 
 
 def sale_lines(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -67,17 +67,18 @@ def _fit_region(patterns: pd.DataFrame) -> pd.DataFrame:
 
 def _balance(counts: np.ndarray, revenues: np.ndarray) -> np.ndarray:
     """Solve for the log indexes by damped Newton steps, which stay fast where few businesses link two seasons."""
-    by_pattern, by_month = revenues.sum(axis=1, keepdims=True), revenues.sum(axis=0)
-    indexes = np.ones(len(by_month))
+    indexes = np.ones(counts.shape[1])
     for _ in range(_MAX_STEPS):
         shares = counts * indexes / (counts @ indexes)[:, None]
-        fitted = by_pattern * shares
-        if np.allclose(fitted.sum(axis=0), by_month, rtol=1e-13, atol=0):
-            break
-        curvature = np.diag(fitted.sum(axis=0)) - fitted.T @ shares
-        step = np.linalg.lstsq(curvature, by_month - fitted.sum(axis=0), rcond=1e-13)[0]
-        indexes *= np.exp(step / max(1.0, 2 * np.abs(step).max()))
+        # Working with pairs of months keeps the rounding errors of large businesses from drowning small ones.
+        flows = revenues.T @ shares
+        ties = (revenues.sum(axis=1) * shares.T) @ shares
+        np.fill_diagonal(ties, 0)
+        step = np.linalg.lstsq(np.diag(ties.sum(axis=1)) - ties, (flows - flows.T).sum(axis=1), rcond=1e-14)[0]
+        indexes *= np.exp(step / max(1.0, np.ptp(step)))
         indexes /= indexes.mean()
+        if np.ptp(step) < 1e-12:
+            break
     return indexes
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, total_or_zero
+from tillbook.functions.text import quoted
 from tillbook.operators.frames import stack
 from tillbook.plans.refresh import TABLES, Refresh
 from tillbook.reports.views import REPORTS, view_name
 from tillbook.sources.feeds import FEEDS, Feed
-from tillbook.storage.table import quoted
 from tillbook.storage.warehouse import GOLD, Warehouse
 
 _FACT_MONEY = {

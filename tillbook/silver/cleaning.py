@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, standard_time
 from tillbook.functions.money import MONEY
+from tillbook.functions.text import quoted
 from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.rules import DEBIT, DEFAULT_RULES, Rules
 from tillbook.sources.feeds import MAIN, PAYROLL, SALES, SECONDARY, Feed
-from tillbook.storage.table import quoted
 
 
 def clean(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:

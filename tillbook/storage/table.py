@@ -2,60 +2,60 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import sql_string
+from tillbook.functions.text import quoted, sql_string
 from tillbook.storage import files
 
 Partition = tuple[str | int | None, ...]
 
-# Keeps one thread from reading a table that another has entered in the catalog but not yet given its partitions.
-_REGISTRATION = threading.Lock()
+# How Spark spells a null value in the name of a partition's folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaChangeRefused(ValueError):
     """A write would change a table's columns, and was not allowed to."""
 
 
-def _column_types(rows: DataFrame) -> set[tuple[str, str]]:
-    return set(rows.dtypes)
-
-
 def _sql_value(value: str | int | None) -> str:
     if value is None:
         return "NULL"
     return sql_string(value) if isinstance(value, str) else str(value)
 
 
-@dataclass(frozen=True)
 class Table:
-    """`partition_by` maps the partition columns to their types."""
-
-    spark: SparkSession
-    database: str
-    name: str
-    location: str
-    file_format: str = "parquet"
-    partition_by: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def full_name(self) -> str:
-        return f"{self.database}.{self.name}"
+    """A table that may or may not be stored yet. `partition_by` maps its partition columns to their types."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        name: str,
+        location: str,
+        file_format: str = "parquet",
+        partition_by: Mapping[str, str] | None = None,
+    ) -> None:
+        self.spark = spark
+        self.database = database
+        self.name = name
+        self.full_name = f"{database}.{name}"
+        self.location = location
+        self.file_format = file_format
+        self.partition_by = partition_by or {}
+        self._in_catalog = False
+        self._registration = threading.Lock()
 
     def exists(self) -> bool:
         """Whether the table is stored. One that an earlier session left is entered in the catalog again."""
-        with _REGISTRATION:
-            if self.spark.catalog.tableExists(self.full_name):
-                return True
-            if all(name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location)):
-                return False
-            self._register_stored_files()
-            return True
+        with self._registration:
+            self._in_catalog = self._in_catalog or self._find_in_catalog() or self._register_stored_files()
+            return self._in_catalog
 
     def read(self) -> DataFrame:
         """All rows, with the partition columns last."""
@@ -77,20 +77,24 @@ class Table:
 
         Other column names or types are refused, before anything is written, unless `replace_schema` is set.
         """
-        if not replace_schema and self.exists():
-            self._require_same_schema(rows)
+        if self.exists() and not replace_schema:
+            self.require_same_schema(rows)
         self._create_database()
+        self._in_catalog = False
         # A session that overwrites dynamically would otherwise keep the partitions that `rows` has nothing for.
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.full_name, mode="overwrite", path=self.location)
+        if not self._has_files():
+            self._write_schema_alone(rows)
         self.spark.catalog.refreshTable(self.full_name)
-        return self.spark.table(self.full_name).select(*[quoted(name) for name in rows.columns])
+        self._in_catalog = True
+        return self.read().selectExpr(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame) -> None:
         if not self.exists():
             self.overwrite(rows)
             return
-        self._require_same_schema(rows)
+        self.require_same_schema(rows)
         self._writer(rows).saveAsTable(self.full_name, mode="append")
         self.spark.catalog.refreshTable(self.full_name)
 
@@ -105,28 +109,29 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
             return
-        self._require_same_schema(rows)
+        self.require_same_schema(rows)
         filled = set(filled)
         if maybe_empty:
-            filled |= self.partitions_of(rows.where(self.in_partitions(maybe_empty)))
+            found = rows.where(self.in_partitions(maybe_empty)).select(*self.partition_by).distinct()
+            filled.update(map(tuple, found.collect()))
         if filled:
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location, mode="overwrite")
+            # Partitions are announced first, so that the catalog never misses files that a dying write left.
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, filled))}")
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location, mode="overwrite")
         for partition in set(maybe_empty) - filled:
             self._empty_partition(partition)
         self.spark.catalog.refreshTable(self.full_name)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions of this table that `rows` fall in."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
-
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A filter that Spark turns into partition pruning."""
-        tests = [
-            " AND ".join(f"{column} <=> {_sql_value(value)}" for column, value in zip(self.partition_by, partition))
-            for partition in partitions
-        ]
-        return F.expr(" OR ".join(sorted(tests)) or "false")
+        wanted = [sql_string("/".join("" if value is None else str(value) for value in part)) for part in partitions]
+        values = ", ".join(f"coalesce(string({column}), '')" for column in self.partition_by)
+        return F.expr(f"concat_ws('/', {values}) IN ({', '.join(sorted(wanted))})" if wanted else "false")
+
+    def require_same_schema(self, rows: DataFrame) -> None:
+        differing = sorted({name for name, _ in set(self.read().dtypes) ^ set(rows.dtypes)})
+        if differing:
+            raise SchemaChangeRefused(f"the write would change these columns of {self.full_name}: {differing}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.partition_by:
@@ -143,23 +148,37 @@ class Table:
         nulls = ", ".join("NULL" for column in self.read().columns if column not in self.partition_by)
         self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._spec(partition)} SELECT {nulls} WHERE false")
 
-    def _require_same_schema(self, rows: DataFrame) -> None:
-        differing = sorted({name for name, _ in _column_types(self.read()) ^ _column_types(rows)})
-        if differing:
-            raise SchemaChangeRefused(f"the write would change these columns of {self.full_name}: {differing}")
+    def _write_schema_alone(self, rows: DataFrame) -> None:
+        """Spark writes no file for a partitioned table without rows, so a later session could not learn its columns."""
+        folder = "/".join([self.location, *[f"{column}={_NULL_FOLDER}" for column in self.partition_by]])
+        rows.drop(*self.partition_by).where(F.lit(False)).write.save(folder, self.file_format, mode="append")
+
+    def _has_files(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location))
 
     def _create_database(self) -> None:
         if not self.spark.catalog.databaseExists(self.database):
             folder = self.location.rpartition("/")[0]
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(folder)}")
 
-    def _register_stored_files(self) -> None:
+    def _find_in_catalog(self) -> bool:
+        if not self.spark.catalog.tableExists(self.full_name):
+            return False
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0])
+        found = described.get("location", "")
+        if self.location not in {files.qualified(self.spark, path) for path in (found, unquote(found)) if path}:
+            raise ValueError(f"{self.full_name} is kept in {found or 'no folder'}; use other database names here")
+        return True
+
+    def _register_stored_files(self) -> bool:
+        if not self._has_files():
+            return False
         self._create_database()
-        self.spark.catalog.createTable(self.full_name, self.location, self.file_format, self.read_files().schema)
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"""CREATE TABLE {self.full_name} ({self.read_files().schema.toDDL()})
+                USING {self.file_format} {partitioning} LOCATION {sql_string(self.location)}"""
+        )
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.full_name)
-
-
-def quoted(name: str) -> str:
-    """A column name that may hold dots or spaces, as taken from a file's header."""
-    return "`" + name.replace("`", "``") + "`"
+        return True

@@ -50,6 +50,7 @@ class Warehouse:
         self.location = files.qualified(spark, location)
         self.databases = {BRONZE: bronze, SILVER: silver, GOLD: gold}
         self.file_format = file_format
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def with_prefix(cls, spark: SparkSession, location: str, prefix: str, file_format: str = "parquet") -> Warehouse:
@@ -63,7 +64,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         location = f"{self.location}/{layer}/{name}"
         partition_by = _PARTITIONING[layer].get(name, {})
-        return Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by)
+        table = Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by)
+        return self._tables.setdefault(location, table)
 
     def bronze(self, name: str) -> Table:
         return self.table(BRONZE, name)
@@ -74,6 +76,12 @@ class Warehouse:
     def gold(self, name: str) -> Table:
         return self.table(GOLD, name)
 
+    def attach(self) -> list[Table]:
+        """Enter all stored tables in the session's catalog, and return them."""
+        names = {layer: files.names_in(self.spark, f"{self.location}/{layer}") for layer in self.databases}
+        tables = [self.table(layer, name) for layer in names for name in sorted(names[layer])]
+        return [table for table in tables if table.exists()]
+
     def stream_progress(self, name: str) -> str:
         """Where a stream saves its progress: beside its tables, so that neither outlives the other."""
         return f"{self.location}/_streams/{name}"
