@@ -13,4 +13,6 @@ def is_one_edit_apart(one, other):
     shorter, longer = sorted([one, other], key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(shorter, longer)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    if len(longer) > len(shorter) + 1:
+        return False
+    return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))

@@ -7,7 +7,7 @@ import pytest
 
 from tests import messy_books
 from tests.support import configured, write_books
-from tillbook.operators import joins
+from tillbook.operators import joins, ordered
 from tillbook.session import local_session
 from tillbook.storage.warehouse import Warehouse
 
@@ -51,6 +51,7 @@ def as_if_large(spark, monkeypatch):
     """Send a few rows down the paths that large tables take: many blocks, no broadcasts, salted joins."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 4)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -13,13 +13,17 @@ from datetime import date, datetime, timedelta
 
 from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, REGISTER, SALES, SECONDARY, UPLOADS
 
-_BAD_DATES = ["", "pending", "2022-02-30", "13/1/2022", "2022-1-5", " 2022-03-04", "2022-03-04\n", "3/4/22", "٢٠٢٢-٠١-٠١"]
+_BAD_DATES = ["", "pending", "2022-02-30", "13/1/2022", "2022-1-5"]
+_BAD_DATES += [" 2022-03-04", "2022-03-04\n", "3/4/22", "٢٠٢٢-٠١-٠١"]
 _AMOUNTS = ["0.00", "0.01", "0.05", "3.00", "3.60", "10.00", "10.00", "40.00", "99.99", "250.00", "-7.25"]
 _TYPES = ["Debit"] * 6 + ["Credit"] * 4 + ["debit", " Credit"]
-_CATEGORIES = ["Sales Revenue"] * 5 + ["Internal Transfer"] * 3 + ["COGS", "Operating Expense", "Payroll", "Taxes", "cogs"]
+_CATEGORIES = ["Sales Revenue"] * 5 + ["Internal Transfer"] * 3
+_CATEGORIES += ["COGS", "Operating Expense", "Payroll", "Taxes", "cogs"]
 _TEXTS = ["Deposit", "", " padded ", 'say "hi", twice', "back\\slash", "Éclair ☕", "𝒜stral", "ｚ", "long " * 500]
-_VENDORS = ["Facebook Ads", "Local Print Shop", "Utility Company", "Payment to CC", "coffee supplier #2", "Cofee Supplier"]
-_TIMES = ["06:00:00", "6:00:00", "11:59:59", "12:00:00", "17:30:00", "21:59:59", "02:30:00", "24:00:00", "noon", "7:5:00"]
+_VENDORS = ["Facebook Ads", "Local Print Shop", "Utility Company", "Payment to CC"]
+_VENDORS += ["coffee supplier #2", "Cofee Supplier", *["Coffee Supplier"] * 4, *_TEXTS[:5]]
+_TIMES = ["06:00:00", "6:00:00", "11:59:59", "12:00:00", "17:30:00", "21:59:59", "02:30:00"]
+_TIMES += ["24:00:00", "noon", "7:5:00"]
 
 
 def generate(seed):
@@ -44,11 +48,12 @@ def generate(seed):
         return number, text, pick(_TEXTS), pick(_CATEGORIES), pick(_TYPES), pick(_AMOUNTS), balance()
 
     def card_line(number, text):
-        return number, text, pick(_VENDORS + ["Coffee Supplier"] * 4 + _TEXTS[:5]), pick(_TYPES), pick(_AMOUNTS), balance()
+        return number, text, pick(_VENDORS), pick(_TYPES), pick(_AMOUNTS), balance()
 
     def sale(number, text):
         product = pick([1, 1, 1, 2**40, -4, *range(2, 12)])
-        names = pick(["Coffee", "Coffee", "coffee"]) if product == 1 else "Tea", f"Type {product % 3}", _TEXTS[product % 9]
+        category = pick(["Coffee", "Coffee", "coffee"]) if product == 1 else "Tea"
+        names = category, f"Type {product % 3}", _TEXTS[product % 9]
         return 2**33 + number, text, pick(_TIMES), pick([1, 1, 2, 3, 0, -1]), pick(_AMOUNTS), product, *names
 
     def payment(number, text):
@@ -66,8 +71,13 @@ def generate(seed):
             rows.append((*[None if chance.random() < 0.03 else value for value in record], *stamps))
         return rows + chance.sample(rows, count // 20)
 
-    makers = {MAIN: (bank_line, 900), SECONDARY: (bank_line, 300), CARD: (card_line, 500), SALES: (sale, 1200), PAYROLL: (payment, 300)}
-    tables = {feed.name: feed_rows(*makers[feed]) for feed in FEEDS}
+    tables = {
+        MAIN.name: feed_rows(bank_line, 900),
+        SECONDARY.name: feed_rows(bank_line, 300),
+        CARD.name: feed_rows(card_line, 500),
+        SALES.name: feed_rows(sale, 1200),
+        PAYROLL.name: feed_rows(payment, 300),
+    }
     month_ends = [date(2022, month, 1) - timedelta(1) for month in (2, 3, 4, 5, 9)]
     tables[CARD.name] += [
         (-1 - number, due.isoformat(), "Music Licence", "Debit", "9.99", "0.00", 2, datetime(2022, 9, 2))
@@ -84,7 +94,8 @@ def generate(seed):
 
 def _uploads(chance, tables):
     files = [(feed.name, _statement(chance, feed, tables[feed.name])) for feed in (*FEEDS, MAIN) for _ in range(6)]
-    files += [(MAIN.name, ""), (MAIN.name, "\N{BYTE ORDER MARK}"), (CARD.name, "\n1,2\n"), ("loyalty_cards", "id,points\n1,2.5\n")]
+    files += [(MAIN.name, ""), (MAIN.name, "\N{BYTE ORDER MARK}"), (CARD.name, "\n1,2\n")]
+    files += [("loyalty_cards", "id,points\n1,2.5\n")]
     files += chance.sample(files, 12)
     return [
         (number, chance.choice([1, 1, 2]), feed, "statement.csv", datetime(2023, chance.randint(1, 4), 1), content)

@@ -51,7 +51,10 @@ def raw_rows(spark, feed, rows):
 
 def uploads(spark, *files):
     """Uploaded files of business 1 from (feed name, content) pairs, received in that order and numbered from 1."""
-    rows = [(number, 1, feed, "statement.csv", datetime(2023, 1, number), text) for number, (feed, text) in enumerate(files, 1)]
+    rows = [
+        (number, 1, feed, "statement.csv", datetime(2023, 1, number), content)
+        for number, (feed, content) in enumerate(files, start=1)
+    ]
     return spark.createDataFrame(arrow_table(UPLOADS, rows), UPLOADS_SCHEMA)
 
 

@@ -66,7 +66,8 @@ def test_quotients_round_as_exact_fractions_do(spark, pairs):
     in_sql = F.expr(money.percent_sql("part", "whole")), F.expr(money.ratio_sql("part", "whole"))
     quotients = [Fraction(*pair) for pair in pairs]
     assert tuples(frame, money.per(part, F.col("count")), money.percent(part, whole), *in_sql) == [
-        (rounded(exact / 100, 2), *[float(rounded(100 * exact, 1))] * 2, float(rounded(exact, 1))) for exact in quotients
+        (rounded(exact / 100, 2), *[float(rounded(100 * exact, 1))] * 2, float(rounded(exact, 1)))
+        for exact in quotients
     ]
 
 

@@ -59,7 +59,8 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
     summary, alerts = warehouse.gold("fact_monthly_summary"), warehouse.gold("shortage_alerts")
 
     def load(rows):
-        incremental.load_monthly_summary(warehouse, {feed: raw_rows(spark, feed, rows[feed]) for feed in rows}, alerts=True)
+        arrivals = {feed: raw_rows(spark, feed, rows[feed]) for feed in rows}
+        incremental.load_monthly_summary(warehouse, arrivals, alerts=True)
 
     load(early)
     as_closed = stage(summary.read())
@@ -79,7 +80,8 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
 
 
 def test_a_late_payment_splits_a_stored_version(spark, warehouse):
-    for payments in ([payment("2021-12-15", "Barista"), payment("2022-03-15", "Barista")], [payment("2/15/2022", "Lead")]):
+    early = [payment("2021-12-15", "Barista"), payment("2022-03-15", "Barista")]
+    for payments in (early, [payment("2/15/2022", "Lead")]):
         incremental.load_employee_history(warehouse, raw_rows(spark, PAYROLL, payments))
     assert_same_rows(
         warehouse.gold("employee_history").read().select("version", "role", "valid_from", "valid_to", "is_current"),
@@ -112,7 +114,8 @@ def test_statements_correct_and_complete_the_ledger_once(spark, warehouse):
             (None, 3, "Takings", 30, "unchanged"),
         ],
     )
-    assert_same_rows(warehouse.silver(corrections.REJECTS).read().select("reason"), [("no_transaction_id",), ("no_amount",)])
+    rejects = warehouse.silver(corrections.REJECTS).read()
+    assert_same_rows(rejects.select("reason"), [("no_transaction_id",), ("no_amount",)])
 
     settled = stored_files(ledger)
     assert set(tuples(corrections.merge_statements(warehouse, files), "change")) == {("unchanged",)}

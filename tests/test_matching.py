@@ -61,8 +61,9 @@ def test_equal_transfers_queue_up_for_their_arrivals(spark, tmp_path, as_if_larg
     chance = random.Random(max_days)
 
     def lines(count, *middle):
-        days = [date(2022, 12, 1) + timedelta(int(chance.triangular(0, 90, chance.choice([5, 80])))) for _ in range(count)]
-        return [(number, day.isoformat(), *middle, chance.choice([40, 40, 40, 5]), 0) for number, day in enumerate(days)]
+        for number in range(count):
+            day = date(2022, 12, 1) + timedelta(int(chance.triangular(0, 90, chance.choice([5, 80]))))
+            yield number, day.isoformat(), *middle, chance.choice([40, 40, 40, 5]), 0
 
     ledgers = {
         MAIN.name: lines(200, "Out", "Internal Transfer", "Debit"),

@@ -54,8 +54,8 @@ def test_risk_ranks_critical_months_above_others_without_seeing_later_ones(cash_
     assert (critical[:, None] > other).mean() >= 0.58
 
     another_future = distorted(cash_flow, F.col("month_key") > "2023-06", "cash_revenue", "net_cash_flow")
-    june = [frame.where("month_key = '2023-06'").drop("next_critical") for frame in (scored, shortage_risk(another_future))]
-    assert_same_rows(*june)
+    both = scored, shortage_risk(another_future)
+    assert_same_rows(*[risks.where("month_key = '2023-06'").drop("next_critical") for risks in both])
 
 
 def test_cash_forecasts_beat_the_last_value_and_their_ranges_hold(cash_flow):
@@ -178,7 +178,8 @@ def test_estimated_quantiles_are_real_sales_near_their_rank(sales):
     for group, (count, *values) in estimates.items():
         assert count == len(ranked[group]) and values == sorted(values)
         for share, value in zip((0.5, 0.9, 0.99), values):
-            first, last, slack = bisect_left(ranked[group], value) + 1, bisect_right(ranked[group], value), 0.002 * count + 1
+            first, last = bisect_left(ranked[group], value) + 1, bisect_right(ranked[group], value)
+            slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

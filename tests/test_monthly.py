@@ -74,7 +74,8 @@ def test_exactly_the_flagged_months_get_advice(spark, messy_folder):
 
 def test_advice_names_the_loss_its_cause_and_a_remedy(spark, tmp_path):
     lines = []
-    for month, (goods, balance) in enumerate([(400, 3000), (400, 3600), (400, 4200), (2500, 200), (1300, -100)], start=1):
+    months = [(400, 3000), (400, 3600), (400, 4200), (2500, 200), (1300, -100)]
+    for month, (goods, balance) in enumerate(months, start=1):
         lines.append((2 * month, f"{month}/5/2022", "Takings", "Sales Revenue", "Credit", 1000, None))
         lines.append((2 * month + 1, f"{month}/9/2022", "Beans", "COGS", "Debit", goods, balance))
     advice = dict(tuples(shortage_advice(spark, write_books(tmp_path, {MAIN.name: lines})), "month_key", "advice"))

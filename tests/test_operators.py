@@ -89,13 +89,13 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert components_of(links) == components_of(pair for pair in combinations(texts, 2) if is_one_edit_apart(*pair))
 
 
-@pytest.mark.parametrize("shape", ["deep chain", "random with cycles", "long cycle with tails"])
+@pytest.mark.parametrize("shape", ["deep chain", "random with cycles", "cycle with tails"])
 def test_roll_up_counts_every_descendant_once(spark, shape):
     chance = random.Random(11)
     parents = {
         "deep chain": {node: node - 1 if node else None for node in range(70)},
         "random with cycles": {node: node // 12 * 12 + chance.randrange(13) for node in range(240)},
-        "long cycle with tails": {node: (node + 8) % 37 if node < 37 else chance.randrange(node) for node in range(150)},
+        "cycle with tails": {node: (node + 8) % 37 if node < 37 else chance.randrange(node) for node in range(150)},
     }[shape]
     members = {node: [] for node in parents}
     for member in parents:

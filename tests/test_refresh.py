@@ -92,7 +92,8 @@ def test_keys_neither_lose_nor_multiply_rows_or_money(spark, refreshed):
     assert [table.read().count() for table in all_tables(refreshed)] == bronze + silver + dimensions + facts
     answers = {
         "SELECT sum(total_paid), max(employee_key) FROM shop_gold.fact_payroll": (980, 2),
-        "SELECT standard_unit_price, product_key FROM shop_gold.dim_product WHERE product_id = 10": (Decimal("3.13"), 1),
+        """SELECT standard_unit_price, product_key FROM shop_gold.dim_product
+           WHERE product_id = 10""": (Decimal("3.13"), 1),
         "SELECT category_key FROM shop_gold.fact_transactions WHERE category_name = 'Owner Draw'": (109,),
         """SELECT count(*) FROM shop_gold.fact_transactions JOIN shop_gold.dim_date USING (date_key, date)
            JOIN shop_gold.dim_accounts USING (account_key, account_name)
@@ -172,7 +173,8 @@ def test_refresh_load_and_query_from_the_command_line(spark, tmp_path, monkeypat
     (tmp_path / "pos_transactions.csv").rename(tmp_path / "till.csv")
     (tmp_path / "rules.json").write_text(json.dumps({"shortage": {"startup_months": 0}}))
     write_books(tmp_path, {MAIN.name: [(6, "2022-02-27", "Deposit", "Sales Revenue", "Credit", 650, 6700)]})
-    common = ["--warehouse", f"{tmp_path}/w", "--prefix", f"cli_{uuid.uuid4().hex}", "--rules", f"{tmp_path}/rules.json"]
+    common = ["--warehouse", f"{tmp_path}/w", "--prefix", f"cli_{uuid.uuid4().hex}"]
+    common += ["--rules", f"{tmp_path}/rules.json"]
 
     cli.main(["refresh", str(tmp_path), "--source", "pos_transactions=till.csv", *common])
     assert "CRITICAL" in capsys.readouterr().out

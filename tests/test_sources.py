@@ -32,7 +32,9 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     contents = {
         "plain.csv": f"{CARD_HEADER}\n1,2022-01-01,Mill,Debit,1.00,2.00\n",
-        "turned [1] 50%.csv": "\N{BYTE ORDER MARK}amount,vendor,transaction_id,ref.no\r\n3.00,Dairy,2,R9\r\nn/a,Farm\r\n",
+        "turned [1] 50%.csv": (
+            "\N{BYTE ORDER MARK}amount,vendor,transaction_id,ref.no\r\n3.00,Dairy,2,R9\r\nn/a,Farm\r\n"
+        ),
         "header only.csv": "vendor,date\n",
         "empty.csv": "",
         "twice.csv": "Amount,amount,amount,transaction_id\n7,4,8,3\n",
@@ -62,7 +64,8 @@ def test_a_file_of_another_kind_is_not_loaded_silently(spark, tmp_path):
 
 
 def test_cleaning_takes_inferred_types_and_text_ids(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text(",".join(SALES.columns) + "\nPOS-1,2022-01-03,07:06:11,3,2.35,10,Tea,Chai,Large\n")
+    header = ",".join(SALES.columns)
+    (tmp_path / "sales.csv").write_text(f"{header}\nPOS-1,2022-01-03,07:06:11,3,2.35,10,Tea,Chai,Large\n")
     inferred = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
     cleaned = tuples(clean(inferred, SALES), "transaction_id", "transaction_date", "time_full", "hour", "revenue")
     assert cleaned == [("POS-1", date(2022, 1, 3), "07:06:11", 7, Decimal("7.05"))]
@@ -88,8 +91,8 @@ def test_a_bad_record_is_set_aside_under_its_first_fault(spark):
     content = "\n".join([CARD_HEADER, *faults, "1,1/2/2022,,,,"])
     files = uploads(spark, (CARD.name, content), (CARD.name, ""), ("loyalty_cards", "a\n1"))
     rejected = rejected_records(files)
-    expected = [(1, number, *fault) for number, fault in enumerate(faults.items(), start=1)]
-    assert_same_rows(rejected.select("file_id", "record_number", "text", "reason"), expected)
+    expected = [(1, number, *fault) for number, fault in enumerate(faults.items(), start=2)]
+    assert_same_rows(rejected.select("file_id", "line_number", "text", "reason"), expected)
     assert_same_rows(
         validation_report(files, rejected).drop("business_id", "feed"),
         [(1, 0, 0, 6, 2, 1, 1, 1, 1), (2, 6, 0, 0, 0, 0, 0, 0, 0)],

@@ -49,18 +49,28 @@ def test_a_merge_moves_rows_empties_partitions_and_spares_the_others(table):
     expected = [(1, 4, "2022-04"), (2, 5, "2022-02"), (3, 5, "2022-03"), (None, 0, "2022-04"), (9, 9, "2022-04")]
     assert_same_rows(table.read(), expected)
     assert_same_rows(table.read_files(), expected)
-    assert {Path(path).parent.name for path in before & stored_files(table)} == {"month_key=2022-02", "month_key=2022-03"}
+    spared = {Path(path).parent.name for path in before & stored_files(table)}
+    assert spared == {"month_key=2022-02", "month_key=2022-03"}
+
+
+def test_a_merge_that_only_inserts_rewrites_nothing(table):
+    before, new = stored_files(table), [(7, 7, "2022-01"), (8, 8, "2022-08")]
+    for _ in range(2):
+        merge(table, [*new, ROWS[0]])
+    assert_same_rows(table.read(), ROWS + new)
+    assert before < stored_files(table)
 
 
 def test_repeating_a_merge_heals_a_row_that_was_left_in_two_partitions(spark, table):
     moved = (1, 4, "2022-02")
-    table.append(spark.createDataFrame([moved], SCHEMA))
+    table.append(spark.createDataFrame([moved], SCHEMA), [("2022-02",)])
     merge(table, [moved, (8, 8, "2022-02")])
     assert_same_rows(table.read(), [moved, (8, 8, "2022-02"), *ROWS[1:]])
 
 
 def test_replacing_groups_deletes_their_other_rows(spark, table):
-    groups, wanted = spark.createDataFrame([(1,), (2,)], "id bigint"), spark.createDataFrame([(2, 7, "2022-02")], SCHEMA)
+    groups = spark.createDataFrame([(1,), (2,)], "id bigint")
+    wanted = spark.createDataFrame([(2, 7, "2022-02")], SCHEMA)
     with scratch.temporary_stages(spark) as stage:
         replace_groups(table, groups, wanted, ["id"], stage).apply()
     assert_same_rows(table.read(), [(2, 7, "2022-02"), *ROWS[2:]])
@@ -89,8 +99,10 @@ def test_reading_a_table_that_was_never_stored_says_so(warehouse):
 
 def test_the_overwrite_check_reports_each_attempt(spark, messy_folder):
     sources = ["credit_card", "credit_card WHERE type = 'Debit'", f"({duckdb_sql.statement('clean_credit_card')})"]
-    raw, debits, cleaned = (run_sql(messy_folder, f"SELECT count(*), sum(amount) FROM {rows}")[1][0] for rows in sources)
-    assert tuples(table_overwrite_schema(spark, messy_folder), "outcome", "column_count", "row_count", "total_amount") == [
+    totals = [f"SELECT count(*), sum(amount) FROM {rows}" for rows in sources]
+    raw, debits, cleaned = (run_sql(messy_folder, sql)[1][0] for sql in totals)
+    attempts = table_overwrite_schema(spark, messy_folder)
+    assert tuples(attempts, "outcome", "column_count", "row_count", "total_amount") == [
         ("written", 8, *raw),
         ("written", 8, *debits),
         ("refused", 8, *debits),

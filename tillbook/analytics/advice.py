@@ -77,8 +77,13 @@ def _finding() -> Column:
     flag = F.col("shortage_flag")
     period = F.coalesce(_sentence("In ", F.date_format(month_start(), "MMMM yyyy")), F.lit("On lines without a date"))
     loss = _sentence(" you spent ", _amount(-F.col("net_cash_flow")), " more than you took in.")
-    spike = _sentence(" expenses rose to ", _amount("total_expenses"), " from a usual ", _amount("avg_3m_expenses"), ".")
-    drop = _sentence(" revenue fell to ", _amount("cash_revenue"), " from a usual ", _amount("avg_3m_revenue"), ".")
+    spike, drop = (
+        _sentence(what, _amount(now), " from a usual ", _amount(usual), ".")
+        for what, now, usual in [
+            (" expenses rose to ", "total_expenses", "avg_3m_expenses"),
+            (" revenue fell to ", "cash_revenue", "avg_3m_revenue"),
+        ]
+    )
     finding = F.when(flag == CRITICAL, loss).when(flag == EXPENSE_SPIKE, spike).when(flag == INCOME_DROP, drop)
     return _sentence(period, finding.otherwise(" you covered your costs, but your cash buffer is thin."))
 

@@ -1,6 +1,6 @@
 """Cash day by day and by category, from the transaction fact.
 
-Lines are first reduced to one row per business and day, so the calendar bounds every window.
+Lines are first reduced to one row per business and day or month, so the calendar bounds every window.
 """
 
 from __future__ import annotations
@@ -8,9 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_key
 from tillbook.functions.money import MONEY, total_or_zero, zero_if_null
 from tillbook.functions.text import mapped
-from tillbook.rules import CARD_ACCOUNT, DEFAULT_RULES, MAIN_ACCOUNT, WAGE_ACCOUNT, Rules
+from tillbook.gold.monthly import MONTH, month_order
+from tillbook.rules import (
+    CARD_ACCOUNT,
+    COGS,
+    DEFAULT_RULES,
+    INTERNAL_TRANSFER,
+    MAIN_ACCOUNT,
+    OPERATING_EXPENSE,
+    SALES_REVENUE,
+    WAGE_ACCOUNT,
+    Rules,
+)
 
 _BALANCES = {"main_balance": MAIN_ACCOUNT, "secondary_balance": WAGE_ACCOUNT, "card_balance": CARD_ACCOUNT}
 
@@ -63,6 +75,28 @@ def overdraft_spells(positions: DataFrame) -> DataFrame:
     )
 
 
+def balance_bridge(transactions: DataFrame) -> DataFrame:
+    """Why the main account's balance moved from one month on record to the next.
+
+    Net cash flow leaves out taxes, owner's draws and other categories, so a business can look healthy while its
+    balance drains. Those are `other_flows` here. What no line accounts for is `unexplained`, and points to lost lines.
+    """
+    named = {"takings": [SALES_REVENUE], "direct_costs": [COGS, OPERATING_EXPENSE], "transfers": [INTERNAL_TRANSFER]}
+    flows = [*named, "other_flows"]
+    flow = mapped(F.col("category_name"), {name: flow for flow in named for name in named[flow]}, "other_flows")
+    months = (
+        transactions.where((F.col("account_key") == MAIN_ACCOUNT.key) & F.isnotnull("date"))
+        .groupBy("business_id", month_key("date").alias("month_key"))
+        .agg(
+            *[total_or_zero("signed_amount", flow == name).alias(name) for name in flows],
+            F.max_by("balance", F.struct("date", "transaction_id")).alias("closing_balance"),
+        )
+    )
+    opening = F.lag("closing_balance").over(month_order())
+    unexplained = (F.col("closing_balance") - opening - F.expr(" + ".join(flows))).cast(MONEY).alias("unexplained")
+    return months.select(*MONTH, opening.alias("opening_balance"), *flows, "closing_balance", unexplained)
+
+
 def category_statement(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Money in and out per business and year: by category, by type of category, and in total."""
     signed = F.col("signed_amount")

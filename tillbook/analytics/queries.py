@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import advice, cash, groups, sales, shortages, sketches, vendors
+from tillbook.analytics import advice, cash, groups, sales, shortages, sketches, staff, vendors
 from tillbook.books import open_books
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.sources.feeds import CARD
+from tillbook.sources.feeds import CARD, MAIN
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -23,6 +23,11 @@ def overdraft_spells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
     return cash.overdraft_spells(daily_cash_position(spark, folder, rules))
 
 
+def balance_bridge(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """From each month's opening to its closing bank balance, with the flows that net cash flow leaves out."""
+    return cash.balance_bridge(open_books(spark, folder, rules).transactions(MAIN))
+
+
 def category_statement(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's yearly money in and out by category, with subtotals."""
     return cash.category_statement(open_books(spark, folder, rules).transactions(), rules)
@@ -67,6 +72,11 @@ def ownership_rollup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
     return groups.ownership_rollup(books.monthly_summary(), books.register())
 
 
+def staff_turnover(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Headcount, hires, returns and departures per business and month, to explain moves in payroll."""
+    return staff.staff_turnover(open_books(spark, folder, rules).monthly_pay())
+
+
 def top_products(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, count: int = 5) -> DataFrame:
     """Each business's best-selling products of every quarter."""
     return sales.top_products(open_books(spark, folder, rules).sale_lines(), count)

@@ -7,22 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_index
 from tillbook.functions.money import MONEY, per, percent, total
-from tillbook.gold.monthly import EXPENSE_COLUMNS, MONTH, baseline, month_order, monthly_summary
+from tillbook.gold.monthly import (
+    EXPENSE_COLUMNS,
+    MONTH,
+    baseline,
+    dated_months,
+    month_order,
+    monthly_summary,
+    months_later,
+)
 from tillbook.rules import DEFAULT_RULES, Rules
 
 
-def dated_months(summary: DataFrame) -> DataFrame:
-    """The rows of real months, with a `month_index` that tells neighbours from months with a gap between them."""
-    return summary.where(F.col("month_key").isNotNull()).withColumn("month_index", month_index())
-
-
-def months_later(value: Column | str, months: int) -> Column:
-    """In `dated_months`, the business's value that many calendar months on. Null if it has no row then."""
-    return F.first(value).over(Window.partitionBy("business_id").orderBy("month_index").rangeBetween(months, months))
-
-
 def shortage_episodes(summary: DataFrame) -> DataFrame:
     """The unbroken runs of calendar months that need advice. One has `recovered` if a month on record follows it."""
     in_time = Window.partitionBy("business_id").orderBy("month_index")

@@ -61,8 +61,8 @@ def unusual_charges(charged: DataFrame, min_charges: int = 8, deviations: int =
     Median and typical deviation are exact, and are read from counts per amount rather than from a gathered group.
     """
     charged = stage(charged)
-    judged = lower_medians(cumulative_counts(charged, _PAYEE, "amount")).where(F.col("overall") >= min_charges)
-    medians = stage(judged.select(*_PAYEE, F.col("amount").alias("median_amount")))
+    frequent = lower_medians(cumulative_counts(charged, _PAYEE, "amount")).where(F.col("overall") >= min_charges)
+    medians = stage(frequent.select(*_PAYEE, F.col("amount").alias("median_amount")))
     compared = lookup(charged, medians, _PAYEE).dropna()
 
     amount, median = F.col("amount"), F.col("median_amount")

@@ -1,14 +1,14 @@
-"""Whether the feeds cover every month, and whether the facts find their dimensions."""
+"""Whether the feeds cover every month and arrive in time, and whether the facts find their dimensions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.functions.money import MONEY, total, total_or_zero, zero_if_null
+from tillbook.functions.money import MONEY, percent, total, total_or_zero, zero_if_null
 from tillbook.operators.frames import stack
 from tillbook.rules import CREDIT, DEBIT, DEFAULT_RULES, Rules
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, SECONDARY, Feed
@@ -43,11 +43,14 @@ def feed_coverage_gaps(cleaned: Mapping[Feed, DataFrame], rules: Rules = DEFAULT
 
     # Each active month stands for itself and for the silent months up to the next active one.
     next_active = F.lead("active_month").over(Window.partitionBy("business_id").orderBy("active_month"))
-    spans = active.withColumn("through", F.coalesce(F.add_months(next_active, -1), "active_month"))
-    months = spans.withColumn("month", F.explode(F.sequence("active_month", "through", F.expr("INTERVAL 1 MONTH"))))
+    span = {
+        "first": F.greatest("active_month", F.lit(rules.calendar_start.replace(day=1))),
+        "last": F.least(F.coalesce(F.add_months(next_active, -1), "active_month"), F.lit(rules.calendar_end)),
+    }
+    spans = active.withColumns(span).where(F.col("first") <= F.col("last"))
     is_active = F.col("month") == F.col("active_month")
     return (
-        months.where(F.col("month").between(rules.calendar_start.replace(day=1), rules.calendar_end))
+        spans.withColumn("month", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))))
         .select(
             "business_id",
             month_key("month").alias("month_key"),
@@ -58,6 +61,35 @@ def feed_coverage_gaps(cleaned: Mapping[Feed, DataFrame], rules: Rules = DEFAULT
     )
 
 
+def month_close_completeness(cleaned: Mapping[Feed, DataFrame], waits: Sequence[int] = (1, 3, 7, 30)) -> DataFrame:
+    """What each feed's months would have lacked, had they been closed some days after their end.
+
+    This shows how long to wait before owners are told a month's figures. Money in and out both count as missing.
+    """
+    arrivals = stack(
+        rows.where(F.isnotnull(feed.date_column)).select(
+            F.lit(feed.name).alias("table_name"),
+            F.last_day(feed.date_column).alias("month_end"),
+            F.col("received_at").cast("date").alias("arrival"),
+            F.abs(feed.value_column).alias("money"),
+        )
+        for feed, rows in cleaned.items()
+    )
+    is_missing = F.datediff("arrival", "month_end") > F.col("days_waited")
+    return (
+        arrivals.groupBy("table_name", "month_end", "arrival")
+        .agg(F.count("*").alias("rows"), F.sum("money").alias("money"))
+        .withColumn("days_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("table_name", month_key("month_end").alias("month_key"), "days_waited")
+        .agg(
+            F.sum("rows").alias("final_rows"),
+            F.sum(F.when(is_missing, F.col("rows")).otherwise(0)).alias("missing_rows"),
+            total_or_zero("money", is_missing).alias("missing_money"),
+        )
+        .withColumn("complete_pct", percent(F.col("final_rows") - F.col("missing_rows"), F.col("final_rows")))
+    )
+
+
 def star_integrity_audit(star: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the fact rows, and their money, that miss a dimension or match several of its rows.
 
@@ -77,7 +109,7 @@ def star_integrity_audit(star: Mapping[str, DataFrame], rules: Rules = DEFAULT_R
         "sale_ambiguous_product": F.col("matches") > 1,
     }
     pay_checks = {"pay_no_employee": F.isnull("employee_key"), "pay_ambiguous_employee": F.col("matches") > 1}
-    return stack([_run_checks(ledger, ledger_checks), _run_checks(sales, sale_checks), _run_checks(payroll, pay_checks)])
+    return stack(map(_run_checks, [ledger, sales, payroll], [ledger_checks, sale_checks, pay_checks]))
 
 
 def _is_none_of(column: str, values: list[str]) -> Column:

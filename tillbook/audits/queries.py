@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import card, completeness, ledger, reconciliation, transfers
 from tillbook.books import open_books
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
-from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, SECONDARY
+from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SECONDARY
 
 
 def _charges(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
@@ -29,8 +31,14 @@ def star_integrity_audit(spark: SparkSession, folder: str, rules: Rules = DEFAUL
 
 def feed_coverage_gaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Months in which a feed of a business is silent, and the spending that its summary omits for it."""
-    books = open_books(spark, folder, rules)
-    return completeness.feed_coverage_gaps({feed: books.cleaned(feed) for feed in FEEDS}, rules)
+    return completeness.feed_coverage_gaps(open_books(spark, folder, rules).cleaned_feeds(), rules)
+
+
+def month_close_completeness(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, waits: Sequence[int] = (1, 3, 7, 30)
+) -> DataFrame:
+    """How much of each feed's month is still missing some days after its end, to choose when to close it."""
+    return completeness.month_close_completeness(open_books(spark, folder, rules).cleaned_feeds(), waits)
 
 
 def balance_breaks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

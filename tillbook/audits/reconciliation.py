@@ -44,11 +44,11 @@ def reconcile_payroll(payroll: DataFrame, transactions: DataFrame) -> DataFrame:
         "amount",
         F.lit(False).alias("at_bank"),
     )
-    paid_out = transactions.where(
-        F.col("account_key").isin(MAIN_ACCOUNT.key, WAGE_ACCOUNT.key)
-        & (F.col("category_name") == WAGES)
-        & (F.col("type") == DEBIT)
-    ).select("business_id", "account_name", month_key("date").alias("month_key"), "amount", F.lit(True).alias("at_bank"))
+    is_checking = F.col("account_key").isin(MAIN_ACCOUNT.key, WAGE_ACCOUNT.key)
+    wages = transactions.where(is_checking & (F.col("category_name") == WAGES) & (F.col("type") == DEBIT))
+    paid_out = wages.select(
+        "business_id", "account_name", month_key("date").alias("month_key"), "amount", F.lit(True).alias("at_bank")
+    )
 
     at_bank = F.col("at_bank")
     difference = (F.col("bank_total") - F.col("register_total")).cast(MONEY)

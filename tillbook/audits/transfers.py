@@ -60,7 +60,8 @@ def _daily_claims(numbered: DataFrame, max_days: int) -> DataFrame:
             F.min(arrival).alias("first_arrival"),
             F.max(arrival).alias("last_arrival"),
         )
-        .withColumns({"earliest": F.min("first_arrival").over(in_reach), "latest": F.max("last_arrival").over(in_reach)})
+        .withColumn("earliest", F.min("first_arrival").over(in_reach))
+        .withColumn("latest", F.max("last_arrival").over(in_reach))
         .dropna(subset=["first_departure", "earliest"])
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.gold import dimensions, facts, monthly
 from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.session import concurrently
 from tillbook.silver.cleaning import clean
-from tillbook.sources.feeds import ACCOUNTS, CARD, MAIN, PAYROLL, REGISTER, SALES, UPLOADS, Feed, read_table
+from tillbook.sources.feeds import ACCOUNTS, CARD, FEEDS, MAIN, PAYROLL, REGISTER, SALES, UPLOADS, Feed, read_table
 from tillbook.storage import files
 from tillbook.storage.scratch import stage
 from tillbook.storage.warehouse import GOLD, Warehouse
@@ -36,9 +38,13 @@ class Books:
     def cleaned(self, feed: Feed) -> DataFrame:
         return clean(self.raw(feed), feed, self.rules)
 
+    def cleaned_feeds(self, feeds: Collection[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """Several cleaned feeds, whose files are listed and opened side by side."""
+        return dict(zip(feeds, concurrently(self.spark, self.cleaned, feeds)))
+
     def transactions(self, *accounts: Feed) -> DataFrame:
         """The transaction fact, for the given accounts or for all three."""
-        return facts.fact_transactions({feed: self.cleaned(feed) for feed in accounts or ACCOUNTS}, self.rules)
+        return facts.fact_transactions(self.cleaned_feeds(accounts or ACCOUNTS), self.rules)
 
     def sale_lines(self) -> DataFrame:
         """The sales fact, possibly without its product key."""
@@ -49,7 +55,7 @@ class Books:
         return facts.monthly_pay(self.cleaned(PAYROLL))
 
     def cash_flow(self) -> DataFrame:
-        return monthly.monthly_cash_flow(self.cleaned(MAIN), self.cleaned(CARD), self.cleaned(PAYROLL), self.rules)
+        return monthly.monthly_cash_flow(*self.cleaned_feeds([MAIN, CARD, PAYROLL]).values(), self.rules)
 
     def monthly_summary(self) -> DataFrame:
         return monthly.monthly_summary(self.cash_flow(), self.rules)

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_key, month_start
-from tillbook.functions.money import MONEY, percent, total, zero_if_null
+from tillbook.functions.dates import month_index, month_key, month_start
+from tillbook.functions.money import MONEY, percent, total, total_sql
 from tillbook.functions.text import mapped
 from tillbook.gold.facts import categorize_vendors
 from tillbook.rules import (
@@ -48,7 +48,8 @@ ASSESSMENT_COLUMNS = (*BASELINES, "month_number", "shortage_flag", "shortage_sev
 
 
 def _split_by(column: str, parts: dict[str, str]) -> list[Column]:
-    return [total("amount", F.col(column) == value).alias(name) for name, value in parts.items()]
+    """For each name in `parts`, the total amount of the rows that have its value in `column`."""
+    return [F.expr(total_sql(f"if({column} = '{value}', amount, NULL)")).alias(name) for name, value in parts.items()]
 
 
 def monthly_checking(main: DataFrame) -> DataFrame:
@@ -86,11 +87,11 @@ def monthly_cash_flow(main: DataFrame, card: DataFrame, payroll: DataFrame, rule
         monthly_checking(main)
         .join(monthly_card_spend(card, rules), MONTH, "left")
         .join(monthly_payroll(payroll), MONTH, "left")
+        .fillna(0)
     )
-    filled = joined.select(*MONTH, *[zero_if_null(name).alias(name) for name in joined.columns if name not in MONTH])
     expenses = F.expr(" + ".join(EXPENSE_COLUMNS))
     totals = {"total_expenses": expenses.cast(MONEY), "net_cash_flow": (F.col("cash_revenue") - expenses).cast(MONEY)}
-    return _add_share_and_period(filled.withColumns(totals))
+    return _add_share_and_period(joined.withColumns(totals))
 
 
 def _add_share_and_period(months: DataFrame) -> DataFrame:
@@ -107,6 +108,16 @@ def month_order(by: Sequence[str] = ("business_id",)) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("month_key")
 
 
+def dated_months(summary: DataFrame) -> DataFrame:
+    """The rows of real months, with a `month_index` that tells neighbours from months with a gap between them."""
+    return summary.where(F.col("month_key").isNotNull()).withColumn("month_index", month_index())
+
+
+def months_later(value: Column | str, months: int) -> Column:
+    """In `dated_months`, the business's value that many calendar months on. Null if it has no row then."""
+    return F.first(value).over(Window.partitionBy("business_id").orderBy("month_index").rangeBetween(months, months))
+
+
 def baseline(money: str, rules: Rules, by: Sequence[str] = ("business_id",)) -> Column:
     """The mean over the few preceding rows, in cents. It reaches across missing months and is null on the first."""
     return F.avg(money).over(month_order(by).rowsBetween(-rules.shortage.baseline_months, -1)).cast(MONEY)
@@ -122,15 +133,15 @@ def rolling_baselines(
 
 def classify_shortage(months: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flag months that have baselines. The first test that holds decides, so a low balance hides a spike or drop."""
-    limits, usual_expenses = rules.shortage, F.col("avg_3m_expenses")
+    limits = rules.shortage
     tests = {
-        CRITICAL: F.col("net_cash_flow") < 0,
-        STARTUP_PERIOD: F.col("month_number") <= limits.startup_months,
-        WARNING: F.col("month_end_balance") < usual_expenses * limits.cash_buffer,
-        EXPENSE_SPIKE: F.col("total_expenses") > usual_expenses * limits.expense_spike,
-        INCOME_DROP: F.col("cash_revenue") < F.col("avg_3m_revenue") * limits.income_drop,
+        CRITICAL: "net_cash_flow < 0",
+        STARTUP_PERIOD: f"month_number <= {limits.startup_months:d}",
+        WARNING: f"month_end_balance < {limits.cash_buffer:f} * avg_3m_expenses",
+        EXPENSE_SPIKE: f"total_expenses > {limits.expense_spike:f} * avg_3m_expenses",
+        INCOME_DROP: f"cash_revenue < {limits.income_drop:f} * avg_3m_revenue",
     }
-    flag = F.coalesce(*[F.when(holds, name) for name, holds in tests.items()], F.lit(HEALTHY))
+    flag = F.coalesce(*[F.when(F.expr(holds), name) for name, holds in tests.items()], F.lit(HEALTHY))
     severity = mapped(F.col("shortage_flag"), SEVERITIES, 0)
     flagged = months.withColumn("shortage_flag", flag)
     return flagged.withColumns({"shortage_severity": severity, "needs_ai_suggestion": severity > 0})

@@ -82,8 +82,7 @@ def categorize_vendors(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
 
 def unify_ledgers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned lines of both bank accounts and the card in one layout."""
-    books = open_books(spark, folder, rules)
-    return facts.unify_ledgers({feed: books.cleaned(feed) for feed in ACCOUNTS}, rules)
+    return facts.unify_ledgers(open_books(spark, folder, rules).cleaned_feeds(ACCOUNTS), rules)
 
 
 def monthly_checking(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

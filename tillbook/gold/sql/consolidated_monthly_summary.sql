@@ -10,9 +10,12 @@ SELECT *,
             THEN round((total_payroll * 1000000)::bigint // nullif(cash_revenue * 100, 0)::bigint * 0.01, 1)::double
        END AS payroll_pct_of_revenue,
        (month_key[6:]::int + 2) // 3 AS quarter, month_key[:4]::int AS calendar_year,
-       round((sum(cash_revenue) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2) AS avg_3m_revenue,
-       round((sum(total_expenses) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2) AS avg_3m_expenses,
-       round((sum(month_end_balance) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2) AS avg_3m_balance,
+       round((sum(cash_revenue) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2)
+           AS avg_3m_revenue,
+       round((sum(total_expenses) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2)
+           AS avg_3m_expenses,
+       round((sum(month_end_balance) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2)
+           AS avg_3m_balance,
        row_number() OVER earlier AS month_number,
        CASE WHEN net_cash_flow < 0 THEN 'CRITICAL'
             WHEN month_number < 4 THEN 'STARTUP_PERIOD'

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.models.monthly_features import LinearScore, outlooks, within
 from tillbook.storage.scratch import stage
 
+_MIN_MONTHS_KNOWN = 3
 _MIN_EXAMPLES = 100
 _PRIOR_EXAMPLES = 30
 
@@ -30,7 +31,8 @@ def forecast_net_cash(
     that of a normal distribution.
     """
     rows = stage(outlooks(cash_flow, range(1, months + 1)).where(F.col("month_key") <= learn_through))
-    examples = rows.where((F.col("target_month") <= learn_through) & F.isnotnull("actual") & (F.col("months_known") > 2))
+    has_outcome = (F.col("target_month") <= learn_through) & F.isnotnull("actual")
+    examples = rows.where(has_outcome & (F.col("months_known") >= _MIN_MONTHS_KNOWN))
     surprise = (F.col("actual").cast("double") - F.col("usual_net")) / F.col("size")
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
 

@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.analytics.shortages import dated_months, months_later
-from tillbook.functions.dates import month_start
+from tillbook.functions.dates import month_key, month_start
+from tillbook.gold.monthly import dated_months, months_later
 
 FEATURES = (
     "usual_margin",
@@ -38,7 +38,8 @@ def outlooks(cash_flow: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """
     in_time = Window.partitionBy("business_id").orderBy("month_index")
     year, quarter = in_time.rangeBetween(-11, 0), in_time.rangeBetween(-2, 0)
-    revenue, expenses, net = (F.col(name).cast("double") for name in ("cash_revenue", "total_expenses", "net_cash_flow"))
+    revenue, expenses = F.col("cash_revenue").cast("double"), F.col("total_expenses").cast("double")
+    net = F.col("net_cash_flow").cast("double")
     ahead = [
         F.struct(
             F.lit(horizon).alias("horizon"),
@@ -76,7 +77,7 @@ def outlooks(cash_flow: DataFrame, horizons: Sequence[int]) -> DataFrame:
     }
     features = {name: within(money / F.col("size"), 1) for name, money in departures.items()}
     rows = history.select("*", F.inline("ahead")).drop("ahead")
-    return rows.withColumns({**features, "target_month": F.date_format(target, "yyyy-MM")})
+    return rows.withColumns({**features, "target_month": month_key(target)})
 
 
 def within(value: Column, limit: float) -> Column:

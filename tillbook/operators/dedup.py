@@ -15,7 +15,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     its task at most once per input partition.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
 def nulls_last(columns: Sequence[Column | str]) -> list[Column]:

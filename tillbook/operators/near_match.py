@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links (`left`, `right`) between the `node`s of distinct `text`s that differ by one character.
+    """Links (`left`, `right`) between the `node`s of distinct, non-empty `text`s that differ by one character.
 
-    Every text is turned into patterns with one open place, either instead of a character or between two. Two texts
+    Every text is turned into patterns with one open place, either instead of a character or beside one. Two texts
     share a pattern exactly when one replaced, inserted or deleted character lies between them. Linking each text to
     the least node with its pattern connects the same nodes as linking all pairs would. A pattern has at most one
     text per character of the alphabet, plus one, so there are no hot patterns.
     """
-    slot = F.col("slot")
-    head = F.substr("text", F.lit(1), F.shiftright(slot, 1))
-    tail = F.substr("text", F.shiftright(slot + 1, 1) + 1)
-    # A pattern is shuffled as 128 bits of hash, so a long text costs no more per pattern than a short one.
-    patterns = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("text")))).select(
-        "node", F.xxhash64(head, tail).alias("high"), F.xxhash64(F.lit(1), tail, head).alias("low")
-    )
-    shared = (
-        patterns.groupBy("high", "low")
-        .agg(F.min("node").alias("left"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
-    linked = patterns.join(shared, ["high", "low"]).where(F.col("node") != F.col("left"))
-    return linked.select("left", F.col("node").alias("right")).distinct()
+    measured = texts.repartition("node").withColumn("length", F.length("text"))
+    characters = measured.select("node", "length", F.posexplode(F.split("text", "")).alias("index", "character"))
+    hashes = zip(_pattern_hashes(seed=1), _pattern_hashes(seed=2))
+    before, instead, after = (F.struct(high.alias("high"), low.alias("low")) for high, low in hashes)
+    # The place before a character is the place after its neighbour, except at the start.
+    own = F.when(F.col("index") == 0, F.array(before, instead, after)).otherwise(F.array(instead, after))
+    patterns = characters.select("node", own.alias("patterns")).select("node", F.inline_outer("patterns"))
+    least = F.min("node").over(Window.partitionBy("high", "low"))
+    links = patterns.select(least.alias("left"), F.col("node").alias("right"))
+    return links.where(F.col("left") != F.col("right")).distinct()
+
+
+def _pattern_hashes(seed: int) -> tuple[Column, Column, Column]:
+    """64 bits for each of the patterns that are open before, instead of and after a character.
+
+    A pattern's hash is the XOR of one hash per character and place, with places counted from the start before the
+    opening and from the end behind it. Moving the opening changes one term, so a text of any length takes linear time.
+    """
+    in_head = F.xxhash64(F.lit(seed), "index", "character")
+    in_tail = F.xxhash64(F.lit(seed), F.col("index") - F.col("length"), "character")
+    along = Window.partitionBy("node").orderBy("index")
+    all_in_tail = F.bit_xor(in_tail).over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moved_to_head = F.bit_xor(in_tail.bitwiseXOR(in_head)).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    after = all_in_tail.bitwiseXOR(moved_to_head)
+    instead = after.bitwiseXOR(in_head)
+    return instead.bitwiseXOR(in_tail), instead, after

@@ -1,8 +1,8 @@
 """Window functions for groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here rows are range-partitioned on group and order together, which
-cuts a large group into consecutive blocks of even size. Each block is worked on by itself, and only a row or two per
-block is passed on to its neighbours. `order` must identify a row within its group.
+A plain window sends a whole group to one task. Here all rows are sorted on group and order together, across the
+cluster, and cut into consecutive blocks of at most `BLOCK_ROWS`. Each block is worked on by itself, and only a row or
+two per block meets those of the group's other blocks. `order` must identify a row within its group.
 """
 
 from __future__ import annotations
@@ -12,29 +12,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import null_safe_join
 from tillbook.storage.scratch import stage
 
+BLOCK_ROWS = 2**16
 _BLOCK = "_block"
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id())
+def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that rises with the order: by one within a partition, and with a gap between partitions."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return _numbered(rows, order, _BLOCK).withColumn(_BLOCK, F.expr(f"{_BLOCK} div {BLOCK_ROWS}"))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in ascending order, nulls first."""
-    numbered = _in_blocks(rows, order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
-    # Block borders come from a sample, so they must be fixed before the blocks are counted.
-    blocks = stage(numbered)
-    extents = blocks.groupBy(_BLOCK).agg(F.min(name), F.count("*")).collect()
+    # Partition borders come from a sample, so they must be fixed before the partitions are counted.
+    numbered = stage(_numbered(rows, order, name).withColumn("_partition", F.spark_partition_id()))
+    extents = numbered.groupBy("_partition").agg(F.min(name), F.count("*")).collect()
 
-    shifts = [0] * (1 + max((block for block, _, _ in extents), default=0))
+    shifts = [0] * (1 + max((partition for partition, _, _ in extents), default=0))
     rows_before = 0
-    for block, first_number, size in sorted(extents):
-        shifts[block] = rows_before + 1 - first_number
+    for partition, first_number, size in sorted(extents):
+        shifts[partition] = rows_before + 1 - first_number
         rows_before += size
-    return blocks.withColumn(name, F.col(name) + F.lit(shifts)[F.col(_BLOCK)]).drop(_BLOCK)
+    return numbered.withColumn(name, F.col(name) + F.lit(shifts)[F.col("_partition")]).drop("_partition")
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -72,29 +77,21 @@ def _accumulate(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    blocks = stage(_in_blocks(rows, [*group, *order]))
-
-    by_block = Window.partitionBy(*group).orderBy(_BLOCK)
-    all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = blocks.groupBy(*group, _BLOCK).agg(aggregate(value).alias("_part"))
-    carried = parts.select(
-        *group,
-        _BLOCK,
-        aggregate("_part").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        aggregate("_part").over(all_blocks).alias("_overall"),
-        F.count("*").over(all_blocks).alias("_blocks"),
-    )
-    # Only the first and the last group of a block can reach into another, so this has at most two rows per block.
-    straddling = F.broadcast(carried.where(F.col("_blocks") > 1))
-
-    in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
-    so_far = aggregate(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole_block = aggregate(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return null_safe_join(blocks, straddling, [*group, _BLOCK], "left").select(
-        *rows.columns,
-        combine(so_far, F.col("_before")).alias("running"),
-        F.coalesce("_overall", whole_block).alias("overall"),
+    # As one struct, a group with null values still joins, and the join's partitioning also serves the window.
+    blocks = stage(_in_blocks(rows, [*group, *order])).withColumn("_group", F.struct(*group))
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+
+    by_block = Window.partitionBy("_group").orderBy(_BLOCK)
+    parts = blocks.groupBy("_group", _BLOCK).agg(aggregate(value).alias("_part"))
+    carried = parts.withColumns(
+        {
+            "_before": aggregate("_part").over(by_block.rowsBetween(first, -1)),
+            "overall": aggregate("_part").over(by_block.rowsBetween(first, last)),
+        }
     )
+    so_far = aggregate(value).over(Window.partitionBy("_group", _BLOCK).orderBy(*order).rowsBetween(first, 0))
+    running = combine(so_far, F.col("_before")).alias("running")
+    return blocks.join(carried, ["_group", _BLOCK]).select(*rows.columns, running, "overall")
 
 
 def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

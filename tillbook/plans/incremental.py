@@ -49,7 +49,7 @@ def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DE
     """Merge raw sales into `fact_sales_incremental`, whose product keys never change once they are given.
 
     The table is apart from `fact_sales`, whose keys every refresh numbers afresh. It also keeps each sale's time as
-    given, which is all that it lacks to judge a late copy without the raw history.
+    given, which is all that it lacks to weigh a late copy without the raw history.
     """
     keys = _extend_product_keys(warehouse, arrivals)
     sales = facts.fact_sales(clean(arrivals, SALES, rules), keys, rules, keep=["transaction_time"])

@@ -22,10 +22,10 @@ def clean(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame
     return add_derived_columns(first_per_key(dated, feed.key, nulls_last(precedence(raw, feed))), feed)
 
 
-def precedence(raw: DataFrame, feed: Feed) -> list[Column]:
+def precedence(raw: DataFrame, feed: Feed) -> list[Column | str]:
     """What decides between copies of a record: all their other columns in table order, the least value winning."""
     return [
-        F.col(quoted(name)).cast("string") if "map<" in data_type else F.col(quoted(name))
+        F.col(quoted(name)).cast("string") if "map<" in data_type else quoted(name)
         for name, data_type in raw.dtypes
         if name not in feed.key
     ]
@@ -50,15 +50,13 @@ def add_derived_columns(dated: DataFrame, feed: Feed) -> DataFrame:
 
 
 def add_date_parts(dated: DataFrame, feed: Feed) -> DataFrame:
-    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
-    names = ("day", "month", "year") if feed in (MAIN, SECONDARY) else ("year", "month", "day")
-    return dated.withColumns({name: parts[name](feed.date_column) for name in names})
+    parts = ("day", "month", "year") if feed in (MAIN, SECONDARY) else ("year", "month", "day")
+    return dated.withColumns({part: F.expr(f"{part}({feed.date_column})") for part in parts})
 
 
 def sign_amounts(lines: DataFrame) -> DataFrame:
     """Add `signed_amount`: negative for a debit, and as given for any other type, also a missing one."""
-    amount = F.col("amount")
-    return lines.withColumn("signed_amount", F.when(F.col("type") == DEBIT, -amount).otherwise(amount))
+    return lines.withColumn("signed_amount", F.expr(f"if(type = '{DEBIT}', -amount, amount)"))
 
 
 def _add_time_and_revenue(sales: DataFrame) -> DataFrame:

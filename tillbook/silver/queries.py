@@ -66,8 +66,7 @@ def sign_amounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
 
 def audit_dates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many cleaned rows of each feed are left without a date."""
-    books = open_books(spark, folder, rules)
-    return quality.audit_dates({feed: books.cleaned(feed) for feed in FEEDS})
+    return quality.audit_dates(open_books(spark, folder, rules).cleaned_feeds())
 
 
 def unparsed_date_shapes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

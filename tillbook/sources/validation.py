@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import operator
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, standard_time
+from tillbook.functions.money import MONEY
 from tillbook.functions.text import WHOLE_NUMBER, has_broken_quotes, mapped, matches, typed_field
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.sources.feeds import FEEDS
-from tillbook.sources.statements import field, records, split_statements
+from tillbook.sources.feeds import FEEDS, Feed
+from tillbook.sources.statements import field_at, places_of, record_count, records, split_statements
 
 # Why a record is rejected. It counts under the first reason that applies.
 REASONS = ("bad_shape", "bad_number", "missing_id", "bad_date")
 
+_NUMBER_TYPES = ("bigint", "int", MONEY)
+
 # One bit for each type that a value can be read as, from the narrowest type to the widest.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
@@ -27,34 +29,38 @@ def _known_statements(uploads: DataFrame) -> DataFrame:
     return split_statements(known.select("file_id", "business_id", "feed", "content"))
 
 
-def _has_unreadable_number() -> Column:
-    feeds_with_column = defaultdict(list)
-    for feed in FEEDS:
-        for name, data_type in feed.columns.items():
-            if data_type != "string":
-                feeds_with_column[name, data_type].append(feed.name)
-    unreadable = [
-        F.col("feed").isin(feeds) & field(name).isNotNull() & typed_field(field(name), data_type).isNull()
-        for (name, data_type), feeds in feeds_with_column.items()
-    ]
-    return reduce(operator.or_, unreadable)
+def _checked_columns(feed: Feed) -> dict[str, list[str]]:
+    """The columns whose values are checked: the date, and the numbers by type. The id is the first bigint."""
+    numbers = {kind: [name for name in feed.columns if feed.columns[name] == kind] for kind in _NUMBER_TYPES}
+    return {"date": [feed.date_column], **numbers}
 
 
 def rejected_records(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The records of all five feeds that cannot be trusted, each with its text and one of `REASONS`."""
-    record_id = field(mapped(F.col("feed"), {feed.name: feed.id_column for feed in FEEDS}))
-    date_text = field(mapped(F.col("feed"), {feed.name: feed.date_column for feed in FEEDS}))
+    checked = {feed.name: _checked_columns(feed) for feed in FEEDS}
+    names = {kind: {feed: columns[kind] for feed, columns in checked.items()} for kind in ("date", *_NUMBER_TYPES)}
+    places = F.struct(*[places_of(mapped(F.col("feed"), names[kind])).alias(kind) for kind in names])
+
+    def field(kind: str, index: int = 0) -> Column:
+        return field_at(F.get(F.col("places")[kind], index))
+
+    unreadable = [
+        field(kind, index).isNotNull() & typed_field(field(kind, index), kind).isNull()
+        for kind in _NUMBER_TYPES
+        for index in range(max(map(len, names[kind].values())))
+    ]
     faults = {
-        "bad_shape": (F.size("fields") != F.size("header")) | has_broken_quotes(F.col("line")),
-        "bad_number": _has_unreadable_number(),
-        "missing_id": record_id.isNull(),
-        "bad_date": parse_date(date_text, rules.date_formats).isNull(),
+        "bad_shape": (F.size("fields") != F.col("width")) | has_broken_quotes(F.col("line")),
+        "bad_number": reduce(operator.or_, unreadable),
+        "missing_id": field("bigint").isNull(),
+        "bad_date": parse_date(field("date"), rules.date_formats).isNull(),
     }
-    reason = F.coalesce(*[F.when(faults[name], name) for name in REASONS])
-    judged = records(_known_statements(uploads)).select(
-        "file_id", "business_id", "feed", "record_number", F.col("line").alias("text"), reason.alias("reason")
+    statements = _known_statements(uploads).withColumns({"places": places, "width": F.size("header")})
+    # Exploding drops the sound records. A filter would be pushed down, and split each line anew for every test.
+    reason = F.explode(F.coalesce(*[F.when(faults[name], F.lit([name])) for name in REASONS]))
+    return records(statements.drop("header")).select(
+        "file_id", "business_id", "feed", "line_number", F.col("line").alias("text"), reason.alias("reason")
     )
-    return judged.where(F.col("reason").isNotNull())
 
 
 def validation_report(uploads: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def validation_report(uploads: DataFrame, rejected: DataFrame) -> DataFrame:
         "feed",
         F.size(F.array_except(expected, "header")).alias("missing_columns"),
         F.size(F.filter("header", lambda name: ~F.array_contains(expected, name))).alias("extra_columns"),
-        F.size("lines").cast("bigint").alias("records"),
+        record_count().alias("records"),
     )
     counts = rejected.groupBy("file_id").agg(*[F.count_if(F.col("reason") == name).alias(name) for name in REASONS])
     counted = statements.join(counts, "file_id", "left").fillna(0, REASONS)
@@ -81,7 +87,8 @@ def _fitting_types(value: Column) -> Column:
         .otherwise(bits["double"])
     )
     return (
-        F.when(matches(value, WHOLE_NUMBER), whole_number)
+        F.when(~F.ascii(value).between(ord("-"), ord("9")), 0)
+        .when(matches(value, WHOLE_NUMBER), whole_number)
         .when(matches(value, WHOLE_NUMBER + r"\.[0-9]+"), bits["double"])
         .when(parse_date(value, ["yyyy-MM-dd"]).isNotNull(), bits["date"])
         .when(standard_time(value) == value, bits["timestamp"])
@@ -92,9 +99,10 @@ def _fitting_types(value: Column) -> Column:
 def infer_schemas(uploads: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each file, and `string` if there is none."""
     statements = split_statements(uploads.select("file_id", "feed", "content"))
-    values = records(statements).select("file_id", F.posexplode("fields").alias("offset", "value"))
     evidence = (
-        values.where(F.col("value") != "")
+        records(statements.select("file_id", "lines"))
+        .select("file_id", F.posexplode_outer("fields").alias("offset", "value"))
+        .where(F.col("value") != "")
         .groupBy("file_id", "offset")
         .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fitting"), F.count("*").alias("value_count"))
     )

@@ -45,8 +45,12 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them from the shared folder, where they stay."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "stage"))
+    """Compute `rows` once and return them from the shared folder, where they stay until the application ends."""
+    folder = new_folder(rows.sparkSession, "stage")
+    staged = _write_and_read(rows.sparkSession, rows, folder)
+    file_system, own_folder = files.hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return staged
 
 
 @contextmanager

@@ -90,12 +90,14 @@ class Table:
         self._in_catalog = True
         return self.read().selectExpr(*map(quoted, rows.columns))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Add rows. For a partitioned table, `partitions` names those that the rows fall in."""
         if not self.exists():
             self.overwrite(rows)
             return
         self.require_same_schema(rows)
-        self._writer(rows).saveAsTable(self.full_name, mode="append")
+        self._announce(partitions)
+        self._writer(rows).save(self.location, mode="append")
         self.spark.catalog.refreshTable(self.full_name)
 
     def replace_partitions(
@@ -115,8 +117,7 @@ class Table:
             found = rows.where(self.in_partitions(maybe_empty)).select(*self.partition_by).distinct()
             filled.update(map(tuple, found.collect()))
         if filled:
-            # Partitions are announced first, so that the catalog never misses files that a dying write left.
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, filled))}")
+            self._announce(filled)
             self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location, mode="overwrite")
         for partition in set(maybe_empty) - filled:
             self._empty_partition(partition)
@@ -144,6 +145,11 @@ class Table:
         values = ", ".join(f"{column} = {_sql_value(value)}" for column, value in zip(self.partition_by, partition))
         return f"PARTITION ({values})"
 
+    def _announce(self, partitions: Collection[Partition]) -> None:
+        """Enter partitions in the catalog before they are written, so that it misses none if the write dies."""
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
+
     def _empty_partition(self, partition: Partition) -> None:
         nulls = ", ".join("NULL" for column in self.read().columns if column not in self.partition_by)
         self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._spec(partition)} SELECT {nulls} WHERE false")

@@ -61,11 +61,11 @@ def _sum_by_hour(sales: DataFrame, late_after: timedelta) -> DataFrame:
     clock = [F.substring("time_full", start, 2).cast("int") for start in (1, 4, 7)]
     sold_at = F.make_timestamp_ntz("year", "month", "day", *clock)
     late = F.col("late")
-    judged = sales.withColumn(
+    marked = sales.withColumn(
         "late", F.col("received_at") > sold_at + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     )
     return (
-        judged.groupBy("business_id", "year", "month", "day", "hour")
+        marked.groupBy("business_id", "year", "month", "day", "hour")
         .agg(
             F.make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0)).alias("hour_start"),
             F.count_if(~late).alias("on_time_sales"),

@@ -69,8 +69,8 @@ def upload_totals(warehouse: Warehouse) -> DataFrame:
     """Per business and feed, the files received and loaded so far, and the rows and money that they brought."""
     parts = [_register(warehouse).read().select("business_id", "feed", "loaded")]
     for feed in FEEDS:
-        rows = uploaded_rows(warehouse, feed).read()
-        parts.append(rows.select("business_id", F.lit(feed.name).alias("feed"), F.col(feed.money_column).alias("money")))
+        rows = uploaded_rows(warehouse, feed).read().withColumn("feed", F.lit(feed.name))
+        parts.append(rows.select("business_id", "feed", F.col(feed.money_column).alias("money")))
     is_row = F.isnull("loaded")
     return (
         stack(parts, fill_missing=True)
