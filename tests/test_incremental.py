@@ -79,6 +79,22 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
     assert [change for (change,) in tuples(changes, "change")] == expected
 
 
+def test_loads_that_share_a_warehouse_do_not_hide_rows_from_each_other(spark, warehouse):
+    def load(main, payments, **options):
+        arrivals = {MAIN: main, CARD: [], PAYROLL: payments}
+        frames = {feed: raw_rows(spark, feed, rows) for feed, rows in arrivals.items()}
+        incremental.load_employee_history(warehouse, frames[PAYROLL])
+        incremental.load_monthly_summary(warehouse, frames, **options)
+
+    load([deposit(1, "2022-01-05", 50)], [payment("2022-01-15", "Barista")])
+    load([deposit(2, "2022-01-05", 50, business=2)], [], alerts=True)
+    alerts = warehouse.gold("shortage_alerts")
+    assert tuples(alerts.read(), "business_id", "net_cash_flow") == [(1, -50)]
+    load([], [payment("2022-01-31", "Lead")])
+    assert tuples(alerts.read(), "business_id", "net_cash_flow") == [(1, -150)]
+    assert warehouse.gold("employee_history").read().count() == 2
+
+
 def test_a_late_payment_splits_a_stored_version(spark, warehouse):
     early = [payment("2021-12-15", "Barista"), payment("2022-03-15", "Barista")]
     for payments in (early, [payment("2/15/2022", "Lead")]):

@@ -11,6 +11,7 @@ import pytest
 from tests.support import Outage, assert_same_rows, dying_at, stored_files, tuples, write_books
 from tillbook import cli
 from tillbook.books import Books, StoredBooks, open_books
+from tillbook.gold.monthly import shortage_alerts
 from tillbook.plans.control_totals import refresh_status
 from tillbook.plans.refresh import TABLES, Refresh
 from tillbook.query_index import all_queries
@@ -159,7 +160,10 @@ def test_rules_and_format_are_parameters_and_views_follow_their_facts(spark, sou
 
 def test_stored_books_equal_derived_ones(spark, warehouse, messy_folder):
     derived = Books(spark, messy_folder)
+    alerts = warehouse.gold("shortage_alerts")
+    alerts.overwrite(shortage_alerts(derived.monthly_summary()).where("business_id = 1"))
     Refresh(warehouse).run(derived.raw)
+    assert_same_rows(alerts.read(), shortage_alerts(derived.monthly_summary()))
     stored = open_books(spark, warehouse.location)
     assert isinstance(stored, StoredBooks)
     for layer in ("transactions", "cash_flow", "monthly_summary", "dim_product", "fact_sales", "fact_payroll"):

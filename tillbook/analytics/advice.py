@@ -38,7 +38,7 @@ _REMEDY_FOR_NO_DATE = "Correct the dates of these lines first: they belong to ot
 
 def shortage_advice(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each flagged month: what happened, why, how long the cash will last, and what to do about it."""
-    worst = F.col("causes")[0]
+    worst = F.filter("causes", _explains_the_flag)[0]
     missing_buffer = F.col("avg_3m_expenses") * rules.shortage.cash_buffer - F.col("month_end_balance")
     figures = {
         "cause": F.when(worst.cash_impact < 0, worst),
@@ -64,6 +64,12 @@ def shortage_advice(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
+def _explains_the_flag(cause: Column) -> Column:
+    """A drop in income is about revenue, and a spike about a cost. A loss or a thin buffer can be about either."""
+    is_revenue, flag = cause.driver == "cash_revenue", F.col("shortage_flag")
+    return F.when(flag == INCOME_DROP, is_revenue).when(flag == EXPENSE_SPIKE, ~is_revenue).otherwise(True)
+
+
 def _sentence(*parts: Column | str) -> Column:
     """Join words and values. The sentence is null, and so left out, if a value is."""
     return F.concat(*[F.lit(part) for part in parts])
@@ -96,7 +102,10 @@ def _streak() -> Column:
 def _cause() -> Column:
     line = mapped(F.col("cause.driver"), _LINE_NAMES)
     now, usual = _amount("cause.amount"), _amount("cause.baseline")
-    return _sentence("The biggest change for the worse was in ", line, ": ", now, " against ", usual, " on average.")
+    cause = _sentence("The biggest change for the worse was in ", line, ": ", now, " against ", usual, " on average.")
+    rise = _sentence("The largest rise was in ", line, ": ", now, " against ", usual, " on average.")
+    flag = F.col("shortage_flag")
+    return F.when(flag == EXPENSE_SPIKE, rise).when(flag != INCOME_DROP, cause)
 
 
 def _cash_left() -> Column:

@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillbook.books import Books
@@ -22,6 +23,7 @@ from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import build_session
 from tillbook.sources.csv_feeds import CsvSource
 from tillbook.sources.feeds import FEEDS, PAYROLL, SALES
+from tillbook.storage.table import SchemaChangeRefused, TableNotStored
 from tillbook.storage.warehouse import GOLD, Warehouse
 from tillbook.streaming.alerts import start_shortage_alerts
 from tillbook.streaming.balances import start_account_balances
@@ -61,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
+    except (AnalysisException, SchemaChangeRefused, TableNotStored) as error:
+        parser.exit(1, f"tillbook: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -45,6 +45,15 @@ BASELINES = {
 }
 # What the summary adds to the cash flow: the columns that depend on other months.
 ASSESSMENT_COLUMNS = (*BASELINES, "month_number", "shortage_flag", "shortage_severity", "needs_ai_suggestion")
+ALERT_COLUMNS = (
+    *MONTH,
+    "shortage_flag",
+    "shortage_severity",
+    "cash_revenue",
+    "total_expenses",
+    "net_cash_flow",
+    "month_end_balance",
+)
 
 
 def _split_by(column: str, parts: dict[str, str]) -> list[Column]:
@@ -154,6 +163,11 @@ def monthly_summary(
     return classify_shortage(rolling_baselines(cash_flow, rules, by), rules)
 
 
+def shortage_alerts(summary: DataFrame) -> DataFrame:
+    """The months that need advice, with the figures that an alert shows."""
+    return summary.where("needs_ai_suggestion").select(*ALERT_COLUMNS)
+
+
 def consolidated_summary(cash_flow: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The summary of all businesses as one. Its window has a single partition, which holds one row per month."""
     money = [name for name, data_type in cash_flow.dtypes if data_type == MONEY]

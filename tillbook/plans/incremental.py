@@ -20,29 +20,20 @@ from tillbook.silver.cleaning import clean, precedence
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, Feed
 from tillbook.storage.changes import Changes, keep_first, replace_groups
 from tillbook.storage.scratch import Stage, temporary_stages
+from tillbook.storage.table import Table
 from tillbook.storage.warehouse import Warehouse
 
 SUMMARY_FEEDS = (MAIN, CARD, PAYROLL)
-ALERT_COLUMNS = (
-    *monthly.MONTH,
-    "shortage_flag",
-    "shortage_severity",
-    "cash_revenue",
-    "total_expenses",
-    "net_cash_flow",
-    "month_end_balance",
-)
-
-
-def _silver_changes(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, rules: Rules, stage: Stage) -> Changes:
-    table = warehouse.silver(feed.name)
+
+
+def _cleaned_changes(table: Table, feed: Feed, arrivals: DataFrame, rules: Rules, stage: Stage) -> Changes:
     return keep_first(table, clean(arrivals, feed, rules), feed.key, precedence(arrivals, feed), stage)
 
 
 def load_silver(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Merge raw rows into a feed's cleaned table. A late copy replaces the stored row if cleaning prefers it."""
     with temporary_stages(warehouse.spark) as stage:
-        _silver_changes(warehouse, feed, arrivals, rules, stage).apply()
+        _cleaned_changes(warehouse.silver(feed.name), feed, arrivals, rules, stage).apply()
 
 
 def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -76,13 +67,19 @@ def load_monthly_summary(
     """Merge raw bank, card and payroll rows into their cleaned tables and `fact_monthly_summary`.
 
     Only the months with a changed row are summed again. Baselines and flags reach into later months, so they are
-    worked out anew for each business concerned, from its stored months. With `alerts`, the table `shortage_alerts`
-    is kept equal to the months that need advice.
+    worked out anew for each business concerned, from its stored months. The table `shortage_alerts` is kept equal to
+    the months that need advice, if it exists or `alerts` asks for it.
     """
-    spark, summary = warehouse.spark, warehouse.gold("fact_monthly_summary")
+    spark = warehouse.spark
+    summary, alert_table = warehouse.gold("fact_monthly_summary"), warehouse.gold("shortage_alerts")
+    if alerts and summary.exists() and not alert_table.exists():
+        alert_table.overwrite(monthly.shortage_alerts(summary.read()))
+
     with temporary_stages(spark) as stage:
         ledgers = concurrently(
-            spark, lambda feed: _silver_changes(warehouse, feed, arrivals[feed], rules, stage), SUMMARY_FEEDS
+            spark,
+            lambda feed: _cleaned_changes(warehouse.silver(feed.name), feed, arrivals[feed], rules, stage),
+            SUMMARY_FEEDS,
         )
         months = set().union(*concurrently(spark, lambda ledger: ledger.touched, ledgers))
         main, card, payroll = (ledger.both_sides("business_id") for ledger in ledgers)
@@ -95,13 +92,11 @@ def load_monthly_summary(
             cash_flow = cash_flow.unionByName(settled.drop(*monthly.ASSESSMENT_COLUMNS))
         assessed = stage(monthly.monthly_summary(cash_flow.join(businesses, "business_id", "semi"), rules))
 
-        derived = {"fact_monthly_summary": assessed}
-        if alerts:
-            derived["shortage_alerts"] = assessed.where("needs_ai_suggestion").select(*ALERT_COLUMNS)
+        wanted = {summary: assessed}
+        if alerts or alert_table.exists():
+            wanted[alert_table] = monthly.shortage_alerts(assessed)
         concurrently(
-            spark,
-            lambda name: replace_groups(warehouse.gold(name), businesses, derived[name], monthly.MONTH, stage).apply(),
-            derived,
+            spark, lambda table: replace_groups(table, businesses, wanted[table], monthly.MONTH, stage).apply(), wanted
         )
         concurrently(spark, Changes.apply, ledgers)
 
@@ -125,13 +120,16 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def load_employee_history(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge raw payments into the cleaned payroll and `employee_history`.
+    """Merge raw payments into `employee_history`.
 
     A late payment can split, extend or merge versions anywhere in a person's past, so everyone with a changed payment
     has their versions worked out again. Those that differ from the stored ones are closed, opened or repaired.
+
+    The payments are kept in a table of their own, `history_payments`. Were it shared with another load, whichever ran
+    second would find nothing new.
     """
     with temporary_stages(warehouse.spark) as stage:
-        payroll = _silver_changes(warehouse, PAYROLL, arrivals, rules, stage)
+        payroll = _cleaned_changes(warehouse.silver("history_payments"), PAYROLL, arrivals, rules, stage)
         people = payroll.added.select("employee_id").dropna().distinct()
         versions = employee_versions(payroll.result().join(people, "employee_id", "semi"))
         wanted = versions.withColumn("valid_from_year", F.year("valid_from"))

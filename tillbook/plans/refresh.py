@@ -100,7 +100,7 @@ class Refresh:
     def completed_in_run(self, table: Table) -> int | None:
         """The run of this refresh whose finished write the table holds, if any."""
         prefix = self._mark(run="")
-        marks = [name for name in files.names_in(self.spark, f"{table.location}/_marks") if name.startswith(prefix)]
+        marks = [name for name in files.names_in(self.spark, f"{table.location}/.marks") if name.startswith(prefix)]
         return int(marks[0].removeprefix(prefix)) if marks else None
 
     def _mark(self, run: int | str) -> str:
@@ -110,7 +110,7 @@ class Refresh:
         table = self.warehouse.table(layer, name)
         if self.completed_in_run(table) is None:
             table.overwrite(build(), replace_schema=self.replace_schemas or name in FACTS.values())
-            files.touch(self.spark, f"{table.location}/_marks/{self._mark(self.run_number)}")
+            files.touch(self.spark, f"{table.location}/.marks/{self._mark(self.run_number)}")
             logger.info("stored %s", table.full_name)
         return table.read()
 
@@ -131,7 +131,9 @@ class Refresh:
 
     def _store_summary(self) -> None:
         cash_flow = monthly.monthly_cash_flow(*map(self._silver, (MAIN, CARD, PAYROLL)), self.rules)
-        self._store(GOLD, "fact_monthly_summary", lambda: monthly.monthly_summary(cash_flow, self.rules))
+        summary = self._store(GOLD, "fact_monthly_summary", lambda: monthly.monthly_summary(cash_flow, self.rules))
+        if self.warehouse.gold("shortage_alerts").exists():
+            self._store(GOLD, "shortage_alerts", lambda: monthly.shortage_alerts(summary))
 
     def _store_sales(self) -> None:
         sales = self._silver(SALES)

@@ -14,6 +14,7 @@ from tillbook.functions.dates import daypart_sql
 from tillbook.functions.money import mean_sql, percent_sql, ratio_sql, signed_percent_sql, total_sql
 from tillbook.functions.text import sql_string
 from tillbook.rules import CARD_ACCOUNT, DEBIT, DEFAULT_RULES, INTERNAL_TRANSFER, Rules
+from tillbook.storage.table import TableNotStored
 from tillbook.storage.warehouse import GOLD, Warehouse
 
 # The placeholders that reports use, and the gold table behind each.
@@ -181,7 +182,7 @@ def publish_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     tables = {placeholder: warehouse.gold(name) for placeholder, name in FACTS.items()}
     missing = [table.full_name for table in tables.values() if not table.exists()]
     if missing:
-        raise LookupError(f"the views need these facts to be stored first: {', '.join(missing)}")
+        raise TableNotStored(f"the views need these facts to be stored first: {', '.join(missing)}")
     names = {placeholder: table.full_name for placeholder, table in tables.items()}
     for name, query in REPORTS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name(warehouse, name)} AS {query(rules).format(**names)}")

@@ -18,11 +18,17 @@ Partition = tuple[str | int | None, ...]
 # How Spark spells a null value in the name of a partition's folder.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_DATABASE_CREATION = threading.Lock()
+
 
 class SchemaChangeRefused(ValueError):
     """A write would change a table's columns, and was not allowed to."""
 
 
+class TableNotStored(LookupError):
+    """A table is needed that no job has written yet."""
+
+
 def _sql_value(value: str | int | None) -> str:
     if value is None:
         return "NULL"
@@ -60,7 +66,7 @@ class Table:
     def read(self) -> DataFrame:
         """All rows, with the partition columns last."""
         if not self.exists():
-            raise LookupError(f"{self.full_name} has not been stored in {self.location}")
+            raise TableNotStored(f"{self.full_name} has not been stored in {self.location}")
         return self.spark.table(self.full_name)
 
     def read_files(self) -> DataFrame:
@@ -163,9 +169,10 @@ class Table:
         return any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location))
 
     def _create_database(self) -> None:
-        if not self.spark.catalog.databaseExists(self.database):
-            folder = self.location.rpartition("/")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(folder)}")
+        folder = self.location.rpartition("/")[0]
+        with _DATABASE_CREATION:
+            if not self.spark.catalog.databaseExists(self.database):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(folder)}")
 
     def _find_in_catalog(self) -> bool:
         if not self.spark.catalog.tableExists(self.full_name):

@@ -20,7 +20,7 @@ _BY_BATCH = {"batch_id": "bigint"}
 # New rows belong mostly to the last few months, so tables that loads keep current are partitioned by month.
 _PARTITIONING = {
     BRONZE: {"upload_register": _BY_BATCH, **{f"uploaded_{feed.name}": _BY_BATCH for feed in FEEDS}},
-    SILVER: {"counted_sales": _BY_YEAR_AND_MONTH, **{feed.name: _BY_YEAR_AND_MONTH for feed in FEEDS}},
+    SILVER: dict.fromkeys([*[feed.name for feed in FEEDS], "counted_sales", "history_payments"], _BY_YEAR_AND_MONTH),
     GOLD: {
         "fact_transactions": {"account_key": "bigint"},
         "fact_sales": _BY_MONTH_KEY,
