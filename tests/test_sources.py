@@ -56,6 +56,12 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
         assert rows.where("received_at IS NULL").isEmpty()
 
 
+def test_only_extra_columns_have_their_types_inferred(spark, tmp_path):
+    (tmp_path / "card.csv").write_text("vendor,points,due,amount\n007,12,2022-03-01,1.5\n")
+    rows = CsvSource(str(tmp_path), infer_extras=True).read(spark, CARD)
+    assert tuples(rows, "vendor", "points", "due", "amount") == [("007", 12, date(2022, 3, 1), Decimal("1.50"))]
+
+
 def test_a_file_of_another_kind_is_not_loaded_silently(spark, tmp_path):
     (tmp_path / "card.csv").write_text(f"{CARD_HEADER}\n1,2022-01-01,Mill,Debit,1.00,2.00\n")
     (tmp_path / "notes.csv").write_text("who,what\nMill,flour\n")

@@ -61,27 +61,27 @@ class Books:
         return monthly.monthly_summary(self.cash_flow(), self.rules)
 
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self._staged_sales)
+        return dimensions.dim_product(*self._sales_and_keys)
 
     def dim_employee(self) -> DataFrame:
-        return dimensions.dim_employee(self._staged_payroll)
+        return dimensions.dim_employee(*self._payroll_and_keys)
 
     def fact_sales(self) -> DataFrame:
-        keys = dimensions.surrogate_keys(self._staged_sales, "product_id", "product_key")
-        return facts.fact_sales(self._staged_sales, keys, self.rules)
+        return facts.fact_sales(*self._sales_and_keys, self.rules)
 
     def fact_payroll(self) -> DataFrame:
-        keys = dimensions.surrogate_keys(self._staged_payroll, "employee_id", "employee_key")
-        return facts.fact_payroll(self._staged_payroll, keys)
+        return facts.fact_payroll(*self._payroll_and_keys)
 
-    # Keys and facts both read these feeds, which are staged so that they are cleaned only once.
+    # Keys, dimension and fact all read the same feed, which is staged so that it is cleaned only once.
     @cached_property
-    def _staged_sales(self) -> DataFrame:
-        return stage(self.cleaned(SALES))
+    def _sales_and_keys(self) -> tuple[DataFrame, DataFrame]:
+        sales = stage(self.cleaned(SALES).drop("transaction_time", "time_full", "received_at", "year", "month", "day"))
+        return sales, dimensions.surrogate_keys(sales, "product_id", "product_key")
 
     @cached_property
-    def _staged_payroll(self) -> DataFrame:
-        return stage(self.cleaned(PAYROLL))
+    def _payroll_and_keys(self) -> tuple[DataFrame, DataFrame]:
+        payroll = stage(self.cleaned(PAYROLL))
+        return payroll, dimensions.surrogate_keys(payroll, "employee_id", "employee_key")
 
 
 class StoredBooks(Books):

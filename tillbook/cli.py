@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--business-id", type=int, default=1, help="whose books files are that do not say")
     refresh.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
     refresh.add_argument("--text-ids", action="store_true", help="ids are not numbers")
+    refresh.add_argument("--infer-extras", action="store_true", help="infer the types of undeclared columns")
     refresh.add_argument("--name", help="give the same name again to resume a refresh that stopped")
     refresh.add_argument("--replace-schemas", action="store_true", help="accept feeds whose columns have changed")
     refresh.set_defaults(command=_refresh)
@@ -180,7 +181,12 @@ def _refresh(args: argparse.Namespace) -> None:
     if unknown:
         raise UsageError(f"unknown feeds {unknown}; the feeds are: {', '.join(feed.name for feed in FEEDS)}")
     paths = {feed: names.get(feed.name, f"{{{feed.name},{feed.name}.csv}}") for feed in FEEDS}
-    options = {"business_id": args.business_id, "multi_line": not args.single_line, "text_ids": args.text_ids}
+    options = {
+        "business_id": args.business_id,
+        "multi_line": not args.single_line,
+        "text_ids": args.text_ids,
+        "infer_extras": args.infer_extras,
+    }
     sources = {feed: CsvSource(f"{args.folder}/{path}", **options) for feed, path in paths.items()}
     _deliver(Refresh(_warehouse(args), args.rules, args.name, args.replace_schemas).run_from_csv(sources), args)
 

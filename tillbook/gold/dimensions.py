@@ -43,16 +43,22 @@ def dim_categories(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFra
     return literal_rows(spark, rules.categories, "category_key bigint, category_name string, category_type string")
 
 
-def dim_employee(payroll: DataFrame) -> DataFrame:
-    """One row for each name, role, pay type and account that a person was paid under. They share the person's key."""
+def dim_employee(payroll: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row for each name, role, pay type and account that a person was paid under. They share the person's key.
+
+    `keys` are the people's `surrogate_keys`, if those have been worked out already.
+    """
     described = payroll.select("employee_id", "employee_name", "role", F.col("type").alias("pay_type"), "account")
-    return _keyed(described.distinct(), "employee_id", "employee_key")
+    return _keyed(described.distinct(), "employee_id", "employee_key", keys)
+
 
+def dim_product(sales: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row for each description that a product was sold under, with its mean price. They share its key.
 
-def dim_product(sales: DataFrame) -> DataFrame:
-    """One row for each description that a product was sold under, with its mean price. They share its key."""
+    `keys` are the products' `surrogate_keys`, if those have been worked out already.
+    """
     described = sales.groupBy(*PRODUCT_COLUMNS).agg(mean("unit_price").alias("standard_unit_price"))
-    return _keyed(described, "product_id", "product_key")
+    return _keyed(described, "product_id", "product_key", keys)
 
 
 def surrogate_keys(rows: DataFrame, id_column: str, key_column: str, after: int = 0) -> DataFrame:
@@ -61,6 +67,8 @@ def surrogate_keys(rows: DataFrame, id_column: str, key_column: str, after: int
     return numbered.withColumn(key_column, (F.col(key_column) + after).cast("int"))
 
 
-def _keyed(descriptions: DataFrame, id_column: str, key_column: str) -> DataFrame:
-    staged = stage(descriptions)
-    return lookup(staged, surrogate_keys(staged, id_column, key_column), [id_column], match_nulls=True)
+def _keyed(descriptions: DataFrame, id_column: str, key_column: str, keys: DataFrame | None) -> DataFrame:
+    if keys is None:
+        descriptions = stage(descriptions)
+        keys = surrogate_keys(descriptions, id_column, key_column)
+    return lookup(descriptions, keys, [id_column], match_nulls=True)

@@ -18,7 +18,7 @@ from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
 from tillbook.silver.cleaning import clean, precedence
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, Feed
-from tillbook.storage.changes import Changes, keep_first, replace_groups
+from tillbook.storage.changes import Changes, keep_first, replace_groups, upsert_first
 from tillbook.storage.scratch import Stage, temporary_stages
 from tillbook.storage.table import Table
 from tillbook.storage.warehouse import Warehouse
@@ -32,8 +32,7 @@ def _cleaned_changes(table: Table, feed: Feed, arrivals: DataFrame, rules: Rules
 
 def load_silver(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Merge raw rows into a feed's cleaned table. A late copy replaces the stored row if cleaning prefers it."""
-    with temporary_stages(warehouse.spark) as stage:
-        _cleaned_changes(warehouse.silver(feed.name), feed, arrivals, rules, stage).apply()
+    upsert_first(warehouse.silver(feed.name), clean(arrivals, feed, rules), feed.key, precedence(arrivals, feed))
 
 
 def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -45,8 +44,7 @@ def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DE
     keys = _extend_product_keys(warehouse, arrivals)
     sales = facts.fact_sales(clean(arrivals, SALES, rules), keys, rules, keep=["transaction_time"])
     order = ["date", "transaction_time", "transaction_qty", "unit_price", *dimensions.PRODUCT_COLUMNS, "business_id"]
-    with temporary_stages(warehouse.spark) as stage:
-        keep_first(warehouse.gold("fact_sales_incremental"), sales, SALES.key, order, stage).apply()
+    upsert_first(warehouse.gold("fact_sales_incremental"), sales, SALES.key, order)
 
 
 def _extend_product_keys(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:

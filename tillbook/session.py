@@ -37,6 +37,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=256m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
     }
     return build_session({**local, **(settings or {})})
 

@@ -36,7 +36,11 @@ def _sql_value(value: str | int | None) -> str:
 
 
 class Table:
-    """A table that may or may not be stored yet. `partition_by` maps its partition columns to their types."""
+    """A table that may or may not be stored yet.
+
+    `partition_by` maps its partition columns to their types. With `rebalance`, rows are shuffled before a write so that
+    a small partition gets one file and a large one is split over many tasks.
+    """
 
     def __init__(
         self,
@@ -46,6 +50,7 @@ class Table:
         location: str,
         file_format: str = "parquet",
         partition_by: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.database = database
@@ -54,6 +59,7 @@ class Table:
         self.location = location
         self.file_format = file_format
         self.partition_by = partition_by or {}
+        self.rebalance = rebalance
         self._in_catalog = False
         self._registration = threading.Lock()
 
@@ -143,8 +149,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.partition_by:
             return rows.write.format(self.file_format)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
+        balanced = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
         return balanced.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _spec(self, partition: Partition) -> str:

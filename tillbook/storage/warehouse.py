@@ -32,6 +32,8 @@ _PARTITIONING = {
         "employee_history": {"valid_from_year": "int"},
     },
 }
+# Each account comes from a table of its own, so every task already holds rows of a single partition.
+_BUILT_BY_PARTITION = {"fact_transactions"}
 
 
 class Warehouse:
@@ -64,7 +66,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         location = f"{self.location}/{layer}/{name}"
         partition_by = _PARTITIONING[layer].get(name, {})
-        table = Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by)
+        rebalance = name not in _BUILT_BY_PARTITION
+        table = Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by, rebalance)
         return self._tables.setdefault(location, table)
 
     def bronze(self, name: str) -> Table:
