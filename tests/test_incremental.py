@@ -79,6 +79,14 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
     assert [change for (change,) in tuples(changes, "change")] == expected
 
 
+def test_a_first_summary_covers_cleaned_rows_that_were_stored_before(spark, warehouse):
+    incremental.load_silver(warehouse, MAIN, raw_rows(spark, MAIN, [deposit(1, "2022-01-05", 50, business=2)]))
+    arrivals = {MAIN: [deposit(2, "2022-02-05", 70)], CARD: [], PAYROLL: []}
+    incremental.load_monthly_summary(warehouse, {feed: raw_rows(spark, feed, rows) for feed, rows in arrivals.items()})
+    summary = warehouse.gold("fact_monthly_summary").read()
+    assert_same_rows(summary.select("business_id", "cash_revenue"), [(2, 50), (1, 70)])
+
+
 def test_loads_that_share_a_warehouse_do_not_hide_rows_from_each_other(spark, warehouse):
     def load(main, payments, **options):
         arrivals = {MAIN: main, CARD: [], PAYROLL: payments}

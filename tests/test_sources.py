@@ -62,6 +62,16 @@ def test_only_extra_columns_have_their_types_inferred(spark, tmp_path):
     assert tuples(rows, "vendor", "points", "due", "amount") == [("007", 12, date(2022, 3, 1), Decimal("1.50"))]
 
 
+def test_a_promise_of_equal_headers_is_checked(spark, tmp_path):
+    source = CsvSource(str(tmp_path), same_headers=True)
+    (tmp_path / "a.csv").write_text("vendor,type\nMill,Debit\n")
+    (tmp_path / "b.csv").write_text("vendor,type\nFarm,Debit\n")
+    assert_same_rows(source.read(spark, CARD).select("vendor"), [("Mill",), ("Farm",)])
+    (tmp_path / "c.csv").write_text("type,vendor\nDebit,Dairy\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source.read(spark, CARD).collect()
+
+
 def test_a_file_of_another_kind_is_not_loaded_silently(spark, tmp_path):
     (tmp_path / "card.csv").write_text(f"{CARD_HEADER}\n1,2022-01-01,Mill,Debit,1.00,2.00\n")
     (tmp_path / "notes.csv").write_text("who,what\nMill,flour\n")

@@ -71,8 +71,7 @@ def test_repeating_a_merge_heals_a_row_that_was_left_in_two_partitions(spark, ta
 def test_replacing_groups_deletes_their_other_rows(spark, table):
     groups = spark.createDataFrame([(1,), (2,)], "id bigint")
     wanted = spark.createDataFrame([(2, 7, "2022-02")], SCHEMA)
-    with scratch.temporary_stages(spark) as stage:
-        replace_groups(table, groups, wanted, ["id"], stage).apply()
+    replace_groups(table, wanted, groups, ["id"])
     assert_same_rows(table.read(), [(2, 7, "2022-02"), *ROWS[2:]])
 
 

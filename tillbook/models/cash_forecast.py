@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.monthly_features import LinearScore, outlooks, within
+from tillbook.models.monthly_features import fit_score, outlooks, within
 from tillbook.storage.scratch import stage
 
 _MIN_MONTHS_KNOWN = 3
@@ -38,11 +38,11 @@ def forecast_net_cash(
 
     count = examples.count()
     if count < _MIN_EXAMPLES:
-        correction = LinearScore().column()
+        correction = F.lit(0.0)
         low, high = map(NormalDist().inv_cdf, tails)
     else:
         regression = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count)
-        correction = LinearScore.fit(regression, examples, within(surprise, 1)).column()
+        correction = fit_score(regression, examples, within(surprise, 1))
         # Clipped and rounded, the errors take at most 2,001 values, so their exact percentiles need little memory.
         error = F.round(within((surprise - correction) / _volatility(), 10), 2)
         low, high = examples.agg(F.percentile(error, tails)).first()[0]

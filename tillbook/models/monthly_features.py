@@ -6,8 +6,7 @@ look only at the row's own month and the eleven before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -27,8 +26,12 @@ FEATURES = (
     "banked_days_now",
     "banked_days_then",
 )
+_NOISY_FEATURES = ("usual_margin", "revenue_now", "revenue_lately", "revenue_a_year_before")
 _DAYS_PER_MONTH = 365.25 / 12
 
+# A business of this many times the typical size is halfway between small and large.
+_LARGE = 3
+
 
 def outlooks(cash_flow: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """One row per dated month and `horizon`, with `FEATURES` and the `actual` net cash flow that many months later.
@@ -95,20 +98,16 @@ def _extra_banked_share(first_day: Column) -> Column:
     return banked_days / _DAYS_PER_MONTH - 1
 
 
-@dataclass(frozen=True)
-class LinearScore:
-    """A fitted linear model, applied as a plain column expression."""
-
-    intercept: float = 0.0
-    weights: Mapping[str, float] = field(default_factory=dict)
+def fit_score(estimator: Estimator, examples: DataFrame, label: Column) -> Column:
+    """Fit a linear model to rows of `outlooks`, and return its score as a plain column expression.
 
-    @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame, label: Column) -> LinearScore:
-        """Fit to `FEATURES`. Weights are rounded, as their last digits depend on the order in which tasks end."""
-        vectors = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), label.alias("label"))
-        model = estimator.fit(vectors)
-        weights = {name: round(float(weight), 6) for name, weight in zip(FEATURES, model.coefficients)}
-        return cls(round(model.intercept, 6), weights)
-
-    def column(self) -> Column:
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), start=F.lit(self.intercept))
+    A large business's figures are less noisy, and so say more about its future. The model can weigh them differently,
+    by how large the business is beside a typical one. Learned numbers are rounded, as their last digits depend on the
+    order in which tasks end.
+    """
+    typical_size = round(examples.agg(F.exp(F.avg(F.log("size")))).first()[0], 2)
+    largeness = F.col("size") / (F.col("size") + _LARGE * typical_size)
+    terms = [*map(F.col, FEATURES), largeness, *[largeness * F.col(name) for name in _NOISY_FEATURES]]
+    model = estimator.fit(examples.select(array_to_vector(F.array(*terms)).alias("features"), label.alias("label")))
+    weighted = (term * round(float(weight), 6) for term, weight in zip(terms, model.coefficients))
+    return sum(weighted, start=F.lit(round(model.intercept, 6)))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.monthly_features import FEATURES, LinearScore, outlooks
+from tillbook.models.monthly_features import FEATURES, fit_score, outlooks
 from tillbook.storage.scratch import stage
 
 # The weights are pulled toward zero as if by this many examples, which matters only while there are few.
@@ -21,16 +21,16 @@ def shortage_risk(cash_flow: DataFrame, learn_through: str = "2023-05") -> DataF
     One logistic regression is learned from the months of all businesses up to `learn_through`.
     """
     next_critical = (F.col("actual") < 0).alias("next_critical")
-    months = stage(outlooks(cash_flow, [1]).select("business_id", "month_key", *FEATURES, next_critical))
+    months = stage(outlooks(cash_flow, [1]).select("business_id", "month_key", "size", *FEATURES, next_critical))
     is_past = F.col("month_key") <= learn_through
-    log_odds = _learn(months.where(is_past & F.isnotnull("next_critical"))).column()
+    log_odds = _learn(months.where(is_past & F.isnotnull("next_critical")))
     risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
     return months.where(~is_past).select("business_id", "month_key", risk, "next_critical")
 
 
-def _learn(examples: DataFrame) -> LinearScore:
+def _learn(examples: DataFrame) -> Column:
     losses, others = examples.agg(F.count_if("next_critical"), F.count_if(~F.col("next_critical"))).first()
     if not (losses and others):
-        return LinearScore(math.log((losses + 1) / (others + 1)))
+        return F.lit(math.log((losses + 1) / (others + 1)))
     regression = LogisticRegression(regParam=_PRIOR_EXAMPLES / (losses + others))
-    return LinearScore.fit(regression, examples, F.col("next_critical").cast("double"))
+    return fit_score(regression, examples, F.col("next_critical").cast("double"))

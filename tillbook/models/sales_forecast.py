@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total, zero_if_null
+from tillbook.storage.scratch import stage
 
 _HISTORY = timedelta(weeks=52)
 _ACTIVE_WITHIN = timedelta(weeks=4)
@@ -15,6 +16,9 @@ _ACTIVE_WITHIN = timedelta(weeks=4)
 # A weekly pattern is pulled toward a flat one as if by this many sales.
 _PRIOR_SALES = 20
 
+# With this many sales in it, the last week alone tells the level as well as the longer average, which lags the season.
+_TELLING_WEEK_SALES = 650
+
 
 def forecast_daily_sales(
     sales: DataFrame, learn_through: date = date(2023, 11, 30), days: int = 28, half_life_days: float = 21
@@ -22,12 +26,15 @@ def forecast_daily_sales(
     """Forecast the days after `learn_through`, for every business that sold anything in the four weeks up to it.
 
     A forecast is the business's recent daily level times its usual share for that weekday. Both are weighted sums,
-    so no series is ever gathered. The level follows the seasons by favouring recent days, while the weekly pattern,
-    which changes slowly, is taken from a whole year.
+    so no series is ever gathered. The level follows the seasons by favouring recent days, the more so the busier the
+    business is. The weekly pattern changes slowly, and is taken from a whole year.
     """
-    past = sales.where((F.col("date") > learn_through - _HISTORY) & (F.col("date") <= learn_through))
-    coming = sales.where((F.col("date") > learn_through) & (F.col("date") <= learn_through + timedelta(days)))
-    actuals = coming.groupBy("business_id", "date").agg(total("revenue").alias("revenue"))
+    daily = stage(
+        sales.where((F.col("date") > learn_through - _HISTORY) & (F.col("date") <= learn_through + timedelta(days)))
+        .groupBy("business_id", "date")
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("sales"))
+    )
+    past, actuals = daily.where(daily.date <= learn_through), daily.where(daily.date > learn_through).drop("sales")
 
     dates = F.sequence(F.lit(learn_through + timedelta(1)), F.lit(learn_through + timedelta(days)))
     week = F.aggregate("by_weekday", F.lit(0.0), lambda so_far, takings: so_far + takings)
@@ -46,7 +53,7 @@ def forecast_daily_sales(
     )
 
 
-def _levels_and_patterns(past: DataFrame, today: date, decay: float) -> DataFrame:
+def _levels_and_patterns(daily: DataFrame, today: date, decay: float) -> DataFrame:
     def weight(day: Column) -> Column:
         return F.pow(decay, F.datediff(F.lit(today), day))
 
@@ -54,11 +61,13 @@ def _levels_and_patterns(past: DataFrame, today: date, decay: float) -> DataFram
         return (weight(last) - decay * weight(first)) / (1 - decay)
 
     day, month, revenue = F.col("date"), F.col("month"), F.col("revenue").cast("double")
+    in_last_week = day > today - timedelta(weeks=1)
     weekdays = [f"weekday_{weekday}" for weekday in range(7)]
-    daily = past.groupBy("business_id", "date").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("sales"))
     months = daily.groupBy("business_id", F.trunc(day, "month").alias("month")).agg(
         F.sum(revenue * weight(day)).alias("weighted"),
         F.sum("sales").alias("sales"),
+        F.sum(F.when(in_last_week, revenue)).alias("week_revenue"),
+        F.sum(F.when(in_last_week, F.col("sales"))).alias("week_sales"),
         F.min(day).alias("first_sale"),
         F.max(day).alias("last_sale"),
         *[F.sum(F.when(F.weekday(day) == weekday, revenue)).alias(name) for weekday, name in enumerate(weekdays)],
@@ -67,10 +76,13 @@ def _levels_and_patterns(past: DataFrame, today: date, decay: float) -> DataFram
     opening = F.min("first_sale")
     on_record = F.sum(weight_of_days(month, F.least(F.last_day(month), F.lit(today))))
     before_opening = weight_of_days(F.trunc(opening, "month"), F.date_sub(opening, 1))
+    average = F.coalesce(F.try_divide(F.sum("weighted"), on_record - before_opening), F.lit(0.0))
+    trust_in_week = F.sum("week_sales") / (F.sum("week_sales") + _TELLING_WEEK_SALES)
+    level = average + F.coalesce(trust_in_week * (F.sum("week_revenue") / 7 - average), F.lit(0.0))
     return (
         months.groupBy("business_id")
         .agg(
-            F.greatest(F.try_divide(F.sum("weighted"), on_record - before_opening), F.lit(0.0)).alias("level"),
+            F.greatest(level, F.lit(0.0)).alias("level"),
             F.array(*[F.greatest(F.sum(name), F.lit(0.0)) for name in weekdays]).alias("by_weekday"),
             F.sum("sales").alias("sales"),
             F.max("last_sale").alias("last_sale"),

@@ -31,7 +31,8 @@ def merge_statements(warehouse: Warehouse, uploads: DataFrame, rules: Rules = DE
     ledger = warehouse.silver(MAIN.name)
     with temporary_stages(warehouse.spark) as stage:
         reason = F.coalesce(*[F.when(F.isnull(name), f"no_{name}") for name in _REQUIRED])
-        uploaded = stage(parse_dates(read_statements(uploads, MAIN), MAIN, rules).withColumn("reason", reason))
+        records = read_statements(uploads, MAIN).withColumn("date_as_given", F.col("date"))
+        uploaded = stage(parse_dates(records, MAIN, rules).withColumn("reason", reason))
         warehouse.silver(REJECTS).overwrite(uploaded.where(F.col("reason").isNotNull()))
 
         newest_first = [F.desc("received_at"), F.desc("file_id"), *nulls_last(_CORRECTABLE)]

@@ -6,13 +6,15 @@ Only the months in which something changed are rewritten. A table takes one load
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.gold import dimensions, facts, monthly
 from tillbook.gold.history import employee_versions
+from tillbook.operators.frames import stack
 from tillbook.operators.joins import null_safe_join
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
@@ -79,26 +81,29 @@ def load_monthly_summary(
             lambda feed: _cleaned_changes(warehouse.silver(feed.name), feed, arrivals[feed], rules, stage),
             SUMMARY_FEEDS,
         )
-        months = set().union(*concurrently(spark, lambda ledger: ledger.touched, ledgers))
-        main, card, payroll = (ledger.both_sides("business_id") for ledger in ledgers)
-        businesses = stage(main.union(card).union(payroll).distinct())
-
-        cash_flow = monthly.monthly_cash_flow(*[ledger.result(months) for ledger in ledgers], rules)
         if summary.exists():
-            month_keys = {(None if year is None else f"{year:04d}-{month:02d}",) for year, month in months}
-            settled = summary.read().where(~summary.in_partitions(month_keys))
-            cash_flow = cash_flow.unionByName(settled.drop(*monthly.ASSESSMENT_COLUMNS))
-        assessed = stage(monthly.monthly_summary(cash_flow.join(businesses, "business_id", "semi"), rules))
-
-        wanted = {summary: assessed}
+            businesses = stage(stack(ledger.both_sides("business_id") for ledger in ledgers).distinct())
+            cash_flow = _revised_cash_flow(summary, ledgers, rules).join(businesses, "business_id", "semi")
+            store = partial(replace_groups, groups=businesses, keys=monthly.MONTH)
+        else:
+            cash_flow = monthly.monthly_cash_flow(*[ledger.result() for ledger in ledgers], rules)
+            store = Table.overwrite
+
+        wanted = {summary: stage(monthly.monthly_summary(cash_flow, rules))}
         if alerts or alert_table.exists():
-            wanted[alert_table] = monthly.shortage_alerts(assessed)
-        concurrently(
-            spark, lambda table: replace_groups(table, businesses, wanted[table], monthly.MONTH, stage).apply(), wanted
-        )
+            wanted[alert_table] = monthly.shortage_alerts(wanted[summary])
+        concurrently(spark, lambda table: store(table, wanted[table]), wanted)
         concurrently(spark, Changes.apply, ledgers)
 
 
+def _revised_cash_flow(summary: Table, ledgers: Sequence[Changes], rules: Rules) -> DataFrame:
+    """Months with a changed row summed afresh, and all others as the summary has them."""
+    months = set().union(*concurrently(summary.spark, lambda ledger: ledger.touched, ledgers))
+    month_keys = {(None if year is None else f"{year:04d}-{month:02d}",) for year, month in months}
+    settled = summary.read().where(~summary.in_partitions(month_keys)).drop(*monthly.ASSESSMENT_COLUMNS)
+    return monthly.monthly_cash_flow(*[ledger.result(months) for ledger in ledgers], rules).unionByName(settled)
+
+
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two monthly summaries by what owners were told: net cash flow, closing balance and flag."""
     reported = {"net_cash_flow": "net_cash_flow", "balance": "month_end_balance", "flag": "shortage_flag"}
@@ -131,5 +136,5 @@ def load_employee_history(warehouse: Warehouse, arrivals: DataFrame, rules: Rule
         people = payroll.added.select("employee_id").dropna().distinct()
         versions = employee_versions(payroll.result().join(people, "employee_id", "semi"))
         wanted = versions.withColumn("valid_from_year", F.year("valid_from"))
-        replace_groups(warehouse.gold("employee_history"), people, wanted, ["employee_id", "version"], stage).apply()
+        replace_groups(warehouse.gold("employee_history"), wanted, people, ["employee_id", "version"])
         payroll.apply()

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.frames import stack
 from tillbook.plans.incremental import SUMMARY_FEEDS, load_monthly_summary
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.landing import Landing
 
@@ -25,11 +24,7 @@ def start_shortage_alerts(warehouse: Warehouse, landing: Landing, rules: Rules =
     ]
 
     def load(batch: DataFrame, _: int) -> None:
-        with temporary_stages(warehouse.spark) as stage:
-            rows = stage(batch)
-            arrivals = {
-                feed: rows.where(F.col("feed") == feed.name).select(*feed.stamped_columns) for feed in SUMMARY_FEEDS
-            }
-            load_monthly_summary(warehouse, arrivals, rules, alerts=True)
+        arrivals = {feed: batch.where(batch.feed == feed.name).select(*feed.stamped_columns) for feed in SUMMARY_FEEDS}
+        load_monthly_summary(warehouse, arrivals, rules, alerts=True)
 
     return landing.start(stack(feeds, fill_missing=True), warehouse, "shortage_alerts", load)

@@ -46,4 +46,4 @@ def start_account_balances(warehouse: Warehouse, landing: Landing, rules: Rules
 def _upsert(warehouse: Warehouse, updated: DataFrame) -> None:
     with temporary_stages(warehouse.spark) as stage:
         updated = stage(updated)
-        replace_groups(warehouse.gold("account_balances"), updated.select(*_ACCOUNT), updated, _ACCOUNT, stage).apply()
+        replace_groups(warehouse.gold("account_balances"), updated, updated.select(*_ACCOUNT), _ACCOUNT)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.dates import standard_time
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.plans.incremental import load_silver
@@ -46,32 +47,30 @@ def load_hourly_sales(
     A copy may come any time later, so the counted ones are kept in the table `counted_sales` rather than in stream
     state, which would have to hold every id for ever.
     """
-    dated = add_derived_columns(parse_dates(arrivals, SALES, rules), SALES)
-    timed = dated.dropna(subset=["transaction_id", "transaction_date", "time_full"])
+    sold_at = F.concat("transaction_date", F.lit(" "), standard_time(F.col("transaction_time"))).cast("timestamp_ntz")
+    dated = parse_dates(arrivals, SALES, rules).withColumn("sold_at", sold_at)
+    timed = dated.dropna(subset=["transaction_id", "sold_at"])
     order = [F.col("received_at"), *precedence(arrivals, SALES)]
     with temporary_stages(warehouse.spark) as stage:
-        firsts = first_per_key(timed, SALES.key, nulls_last(order))
+        firsts = _with_hour_and_lateness(first_per_key(timed, SALES.key, nulls_last(order)), late_after)
         counted = keep_first(warehouse.silver("counted_sales"), firsts, SALES.key, order, stage)
-        hours = _sum_by_hour(counted.result(counted.touched), late_after)
+        hours = _sum_by_hour(counted.result(counted.touched))
         warehouse.gold("hourly_sales").replace_partitions(hours, counted.gaining, counted.touched - counted.gaining)
         counted.apply()
 
 
-def _sum_by_hour(sales: DataFrame, late_after: timedelta) -> DataFrame:
-    clock = [F.substring("time_full", start, 2).cast("int") for start in (1, 4, 7)]
-    sold_at = F.make_timestamp_ntz("year", "month", "day", *clock)
+def _with_hour_and_lateness(sales: DataFrame, late_after: timedelta) -> DataFrame:
+    deadline = F.col("sold_at") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
+    hour_start = F.timestamp_add("HOUR", "hour", F.col("transaction_date").cast("timestamp_ntz"))
+    derived = {"hour_start": hour_start, "late": F.col("received_at") > deadline}
+    return add_derived_columns(sales, SALES).withColumns(derived).drop("sold_at", "day", "hour", "time_full")
+
+
+def _sum_by_hour(counted: DataFrame) -> DataFrame:
     late = F.col("late")
-    marked = sales.withColumn(
-        "late", F.col("received_at") > sold_at + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
-    )
-    return (
-        marked.groupBy("business_id", "year", "month", "day", "hour")
-        .agg(
-            F.make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0)).alias("hour_start"),
-            F.count_if(~late).alias("on_time_sales"),
-            total_or_zero("revenue", ~late).alias("on_time_revenue"),
-            F.count_if(late).alias("late_sales"),
-            total_or_zero("revenue", late).alias("late_revenue"),
-        )
-        .drop("day", "hour")
+    return counted.groupBy("business_id", "hour_start", "year", "month").agg(
+        F.count_if(~late).alias("on_time_sales"),
+        total_or_zero("revenue", ~late).alias("on_time_revenue"),
+        F.count_if(late).alias("late_sales"),
+        total_or_zero("revenue", late).alias("late_revenue"),
     )
