@@ -1,9 +1,10 @@
 -- Each business's balances on every day.
 -- uses: fact_transactions
 WITH closing AS (
+    SELECT business_id, account_key, date, list(balance ORDER BY transaction_id NULLS FIRST)[-1] AS balance
     FROM fact_transactions
     WHERE date IS NOT NULL AND balance IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY business_id, account_key, date ORDER BY transaction_id DESC NULLS LAST)
+    GROUP BY ALL
 ), days AS (
     SELECT business_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::date AS date
     FROM closing

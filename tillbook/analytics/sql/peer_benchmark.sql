@@ -2,7 +2,8 @@
 -- uses: monthly_cash_flow
 WITH margins AS (
     SELECT business_id, month_key, shop_format,
-           round((net_cash_flow * 1000000)::bigint // nullif(cash_revenue * 100, 0)::bigint * 0.01, 1)::double
+           round(((net_cash_flow * 1000000)::hugeint
+                  // nullif(cash_revenue * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
                AS net_margin_pct
     FROM monthly_cash_flow LEFT JOIN businesses USING (business_id)
     WHERE month_key IS NOT NULL AND cash_revenue > 0

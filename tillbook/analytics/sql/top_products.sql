@@ -13,6 +13,7 @@ WITH products AS (
     WINDOW period AS (PARTITION BY business_id, calendar_year, quarter)
 )
 SELECT business_id, calendar_year, quarter, product_rank, product_id, total_revenue, total_units_sold,
-       round((total_revenue * 1000000)::bigint // nullif(whole * 100, 0)::bigint * 0.01, 1)::double AS revenue_share_pct
+       round(((total_revenue * 1000000)::hugeint
+              // nullif(whole * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double AS revenue_share_pct
 FROM ranked
 WHERE product_rank <= 5

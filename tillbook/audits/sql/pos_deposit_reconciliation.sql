@@ -6,7 +6,8 @@ WITH months AS (
     FROM (SELECT business_id, month_key, sum(revenue) AS takings FROM fact_sales GROUP BY ALL)
     FULL JOIN monthly_checking USING (business_id, month_key)
 )
-SELECT *, round((difference * 1000000)::bigint // nullif(greatest(pos_revenue, 0) * 100, 0)::bigint * 0.01, 1)::double
+SELECT *, round(((difference * 1000000)::hugeint
+                 // nullif(greatest(pos_revenue, 0) * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS difference_pct,
        sum(difference) OVER (PARTITION BY business_id ORDER BY month_key) AS running_difference
 FROM months

@@ -7,7 +7,8 @@ WITH months AS (
 )
 SELECT *,
        CASE WHEN cash_revenue > 0
-            THEN round((total_payroll * 1000000)::bigint // nullif(cash_revenue * 100, 0)::bigint * 0.01, 1)::double
+            THEN round(((total_payroll * 1000000)::hugeint
+                        // nullif(cash_revenue * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
        END AS payroll_pct_of_revenue,
        (month_key[6:]::int + 2) // 3 AS quarter, month_key[:4]::int AS calendar_year,
        round((sum(cash_revenue) OVER earlier * 1000)::bigint // count(*) OVER earlier * 0.001, 2)

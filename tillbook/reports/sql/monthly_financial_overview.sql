@@ -7,8 +7,10 @@ WITH months AS (
 )
 SELECT business_id, month_key, calendar_year, quarter, cash_revenue AS revenue, total_expenses, net_cash_flow,
        month_end_balance AS closing_balance,
-       round(((cash_revenue - earned) * 1000000)::bigint // nullif(earned * 100, 0)::bigint * 0.01, 1)::double
+       round((((cash_revenue - earned) * 1000000)::hugeint
+              // nullif(earned * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS revenue_mom_change_pct,
-       round(((total_expenses - spent) * 1000000)::bigint // nullif(spent * 100, 0)::bigint * 0.01, 1)::double
+       round((((total_expenses - spent) * 1000000)::hugeint
+              // nullif(spent * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS expenses_mom_change_pct
 FROM months

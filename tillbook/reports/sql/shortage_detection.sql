@@ -13,9 +13,11 @@ WITH explanations (shortage_flag, flag_explanation) AS (VALUES
 SELECT business_id, month_key, shortage_flag, shortage_severity, cash_revenue AS monthly_income,
        total_expenses AS monthly_expenses, net_cash_flow, month_end_balance AS closing_balance,
        avg_3m_revenue AS avg_3m_income, avg_3m_expenses,
-       round(((cash_revenue - earned) * 1000000)::bigint // nullif(earned * 100, 0)::bigint * 0.01, 1)::double
+       round((((cash_revenue - earned) * 1000000)::hugeint
+              // nullif(earned * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS income_vs_avg_pct,
-       round(((total_expenses - spent) * 1000000)::bigint // nullif(spent * 100, 0)::bigint * 0.01, 1)::double
+       round((((total_expenses - spent) * 1000000)::hugeint
+              // nullif(spent * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS expense_vs_avg_pct,
        needs_ai_suggestion, flag_explanation
 FROM months JOIN explanations USING (shortage_flag)

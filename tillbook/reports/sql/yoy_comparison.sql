@@ -10,6 +10,7 @@ WITH years AS (
     GROUP BY business_id, calendar_year
 )
 SELECT * EXCLUDE (earlier),
-       round(((total_revenue - earlier) * 1000000)::bigint // nullif(earlier * 100, 0)::bigint * 0.01, 1)::double
+       round((((total_revenue - earlier) * 1000000)::hugeint
+              // nullif(earlier * 100, 0)::bigint)::decimal(30) * 0.01, 1)::double
            AS revenue_growth_pct_vs_prior_year
 FROM years
