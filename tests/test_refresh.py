@@ -188,6 +188,8 @@ def test_refresh_load_and_query_from_the_command_line(spark, tmp_path, monkeypat
 
     cli.main(["query", "top_products", f"{tmp_path}/w", "--set", "count=1", "--output", f"{tmp_path}/top"])
     assert tuples(spark.read.parquet(f"{tmp_path}/top"), "product_id", "total_revenue") == [(20, 10)]
+    cli.main(["query", "approx_active_counts", f"{tmp_path}/w", *common])
+    assert tuples(spark.read.parquet(f"{tmp_path}/w/gold/monthly_activity"), "num_sales") == [(4,)]
 
 
 def test_the_command_line_lists_queries_and_rejects_unknown_parameters(capsys):

@@ -43,6 +43,11 @@ def test_a_schema_is_replaced_only_when_asked(spark, table, schema):
     assert_same_rows(table.overwrite(other, replace_schema=True), other)
 
 
+def test_a_table_can_be_overwritten_from_its_own_rows(table):
+    table.overwrite(table.read().where("id > 1"))
+    assert_same_rows(table.overwrite(table.read_files().where("id < 3")), ROWS[1:2])
+
+
 def test_a_merge_moves_rows_empties_partitions_and_spares_the_others(table):
     before = stored_files(table)
     merge(table, [(1, 4, "2022-04"), (2, 6, "2022-05"), (3, None, "2022-03"), (None, 0, "2022-04"), (9, 9, "2022-04")])

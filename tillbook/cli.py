@@ -71,10 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of rules to override")
 
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    warehouse.add_argument("--prefix", default="tillbook", help="the databases are PREFIX_bronze, _silver and _gold")
-    warehouse.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
+    warehouse = _warehouse_options(required=True)
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--show", type=int, default=20, help="how many rows to print")
@@ -86,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="name all queries").set_defaults(command=_list)
 
-    query = commands.add_parser("query", parents=[rules, output], help="run a query on raw tables or a warehouse")
+    query_options = [_warehouse_options(required=False), rules, output]
+    query = commands.add_parser("query", parents=query_options, help="run a query on raw tables or a warehouse")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` gives")
     query.add_argument("folder")
     query.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
@@ -122,6 +120,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _warehouse_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=required, help="folder of the stored tables")
+    options.add_argument("--prefix", default="tillbook", help="the databases are PREFIX_bronze, _silver and _gold")
+    options.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
+    return options
+
+
 def _rules_file(path: str) -> Rules:
     try:
         return Rules.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -173,6 +179,10 @@ def _query(args: argparse.Namespace) -> None:
             options[name] = _like(defaults[name], text)
         except ValueError as error:
             raise UsageError(f"{name}: {error}") from error
+    if args.warehouse:
+        if "warehouse" not in defaults:
+            raise UsageError(f"{args.name} keeps no table, so it takes no --warehouse")
+        options["warehouse"] = _warehouse(args)
     _deliver(query(build_session(), args.folder, **options), args)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import quoted, sql_string
 from tillbook.storage import files
+from tillbook.storage.scratch import stage
 
 Partition = tuple[str | int | None, ...]
 
@@ -88,9 +89,12 @@ class Table:
         """Replace all rows, creating the database and table if need be, and return them as stored.
 
         Other column names or types are refused, before anything is written, unless `replace_schema` is set.
+        Rows that are read from the table itself are staged first, since the write begins by clearing its folder.
         """
-        if self.exists() and not replace_schema:
-            self.require_same_schema(rows)
+        if self.exists():
+            if not replace_schema:
+                self.require_same_schema(rows)
+            rows = stage(rows) if self._is_read_by(rows) else rows
         self._create_database()
         self._in_catalog = False
         # A session that overwrites dynamically would otherwise keep the partitions that `rows` has nothing for.
@@ -170,6 +174,10 @@ class Table:
         folder = "/".join([self.location, *[f"{column}={_NULL_FOLDER}" for column in self.partition_by]])
         rows.drop(*self.partition_by).where(F.lit(False)).write.save(folder, self.file_format, mode="append")
 
+    def _is_read_by(self, rows: DataFrame) -> bool:
+        own_folder = files.hadoop_path(self.spark, self.location)[1].toUri().getPath() + "/"
+        return any(unquote(urlsplit(uri).path).startswith(own_folder) for uri in rows.inputFiles())
+
     def _has_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location))
 
