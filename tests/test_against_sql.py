@@ -31,3 +31,24 @@ def test_on_messy_books(spark, messy_folder, name):
 def test_on_sample_books_with_the_plans_for_large_tables(spark, sample_folder, as_if_large, name):
     folder = sample_folder(0.001)
     assert_matches_sql(QUERIES[name](spark, folder), folder, duckdb_sql.statement(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("monthly_financial_overview", "month_key"),
+        ("quarterly_performance", "calendar_year quarter"),
+        ("credit_card_vendor_spend", "month_key -total_spend"),
+        ("payroll_analysis", "month_key -total_paid"),
+        ("sales_product_performance", "month_key -total_revenue"),
+        ("shortage_detection", "-shortage_severity month_key"),
+    ],
+)
+def test_reports_are_sorted_within_each_business(spark, messy_folder, name, order):
+    def rank(row, column):
+        value = row[column.lstrip("-")]
+        return (value is None, -(value or 0)) if column.startswith("-") else (value is not None, value)
+
+    rows = QUERIES[name](spark, messy_folder).collect()
+    ranks = [[rank(row, column) for column in ["business_id", *order.split()]] for row in rows]
+    assert ranks == sorted(ranks)

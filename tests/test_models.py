@@ -170,7 +170,51 @@ def test_one_day_of_history_is_enough(spark, tmp_path):
     assert tuples(queries.ledger_category_model(spark, folder), "predicted_category") == [("Other",)]
 
 
-def test_estimated_quantiles_are_real_sales_near_their_rank(sales):
+def test_models_answer_for_exactly_the_right_rows_of_messy_books(spark, messy_folder):
+    def expected(sql):
+        return run_sql(messy_folder, duckdb_sql.complete(f"-- uses: dated_months, fact_sales\n{sql}"))[1]
+
+    risks = queries.shortage_risk_model(spark, messy_folder).where("risk BETWEEN 0 AND 1").drop("risk")
+    outcomes = """
+        SELECT own.business_id, own.month_key, later.shortage_flag = 'CRITICAL' FROM dated_months own
+        LEFT JOIN dated_months later ON later.business_id = own.business_id AND later.serial = own.serial + 1
+        WHERE own.month_key >= '2023-06'"""
+    assert_same_rows(risks, expected(outcomes))
+
+    cash = queries.net_cash_forecast(spark, messy_folder).where("forecast BETWEEN forecast_low AND forecast_high")
+    actuals = """
+        SELECT business_id, month_key, net_cash_flow
+        FROM (SELECT business_id, unnest(['2023-10', '2023-11', '2023-12']) AS month_key
+              FROM dated_months origin WHERE origin.month_key = '2023-09')
+        LEFT JOIN dated_months USING (business_id, month_key)"""
+    assert_same_rows(cash.where("forecast_high < 1e9").select("business_id", "month_key", "actual"), expected(actuals))
+
+    segmented = queries.business_segments(spark, messy_folder).where("segment BETWEEN 0 AND 4").drop("segment")
+    tests = [f"hour BETWEEN {first} AND {last}" for first, last in [(6, 11), (12, 14), (15, 17), (18, 21)]]
+    shares = ", ".join(f"count(*) FILTER ({test}) / count(*)" for test in [*tests, "isodow(date) > 5"])
+    assert_same_rows(segmented, expected(f"SELECT business_id, {shares} FROM fact_sales GROUP BY business_id"))
+
+    suggested = queries.ledger_category_model(spark, messy_folder)
+    lines = """
+        SELECT transaction_id, if(category IN ('Taxes', 'cogs'), 'Other', category) FROM clean_checking_main
+        WHERE category IS NULL OR date IS NULL OR date >= '2023-07-01'"""
+    answered = suggested.where("predicted_category IS NOT NULL AND confidence BETWEEN 0 AND 1")
+    assert_same_rows(answered.select("transaction_id", "label"), expected(lines))
+
+
+def test_a_single_known_category_is_given_to_every_line(spark):
+    lines = [(1, "2022-01-01", "Mill", "COGS", "Debit", 5, 0), (2, "2023-12-01", "Unseen", None, "Credit", 7, 0)]
+    suggested = suggest_categories(clean(raw_rows(spark, MAIN, lines), MAIN))
+    assert tuples(suggested, "predicted_category", "confidence") == [("COGS", 1.0)]
+
+
+@pytest.fixture(params=["sample", "messy"])
+def either_books(request, spark, books, messy_folder):
+    return books if request.param == "sample" else Books(spark, messy_folder)
+
+
+def test_estimated_quantiles_are_real_sales_near_their_rank(either_books):
+    sales = either_books.sale_lines()
     groups = sales.groupBy("month_key", "product_category").agg(F.sort_array(F.collect_list("revenue")))
     ranked = {row[:2]: row[2] for row in tuples(groups) if row[2]}
     estimates = {row[:2]: row[2:] for row in tuples(sketches.sale_quantiles(sales))}
@@ -183,14 +227,14 @@ def test_estimated_quantiles_are_real_sales_near_their_rank(sales):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_estimated_active_counts_are_close(spark, books):
+def test_estimated_active_counts_are_close(spark, either_books):
     exact = f"""
         SELECT period, count(*), count(DISTINCT business_id), count(DISTINCT product_id)
         FROM (SELECT *, unnest([month_key, 'Q' || quarter(date) || ' ' || year(date), month_key[:4]]) AS period
               FROM ({duckdb_sql.statement("fact_sales")}) WHERE date IS NOT NULL)
         GROUP BY period"""
-    truth = {row[0]: row[1:] for row in run_sql(books.folder, exact)[1]}
-    estimates = {row[1]: row[2:] for row in tuples(approx_active_counts(spark, books.folder))}
+    truth = {row[0]: row[1:] for row in run_sql(either_books.folder, exact)[1]}
+    estimates = {row[1]: row[2:] for row in tuples(approx_active_counts(spark, either_books.folder))}
     assert estimates.keys() == truth.keys()
     for period, counts in truth.items():
         assert estimates[period][0] == counts[0] and estimates[period] == pytest.approx(counts, rel=0.05, abs=2)

@@ -66,6 +66,15 @@ def test_a_merge_that_only_inserts_rewrites_nothing(table):
     assert before < stored_files(table)
 
 
+def test_files_that_a_killed_append_left_behind_are_never_published(spark, table):
+    new = (7, 7, "2022-01")
+    # Made up for the test: where a task's output waits until its job commits.
+    leftovers = f"{table.location}/_temporary/0/task_202301010000_0001_m_000000"
+    spark.createDataFrame([new], SCHEMA).write.partitionBy("month_key").parquet(leftovers)
+    merge(table, [new])
+    assert_same_rows(table.read(), [*ROWS, new])
+
+
 def test_repeating_a_merge_heals_a_row_that_was_left_in_two_partitions(spark, table):
     moved = (1, 4, "2022-02")
     table.append(spark.createDataFrame([moved], SCHEMA), [("2022-02",)])

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_running_max
 from tillbook.storage.scratch import stage
@@ -35,19 +36,28 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.lit(0).cast("bigint").alias("links_to_least"),
         )
     )
+    # A node that gains no more descendants and has no ancestor left to add itself to takes no part in later passes.
+    is_active = F.col("growing") | F.isnotnull("ancestor")
+    settled = []
     for doublings in count():
         state = stage(_double_reach(state, measures, reach=2**doublings))
         growing, changed = state.agg(F.bool_or("growing"), F.bool_or("changed")).first()
         if not (growing and changed):
             break
+        settled.append(state.where(~is_active))
+        state = state.where(is_active)
 
     # Once nothing changes, the nodes that still gain descendants are exactly those on a cycle.
-    in_trees = state.where(~F.col("growing")).select("node", "depth", *measures)
+    in_trees = stack([*settled, state.where(~F.col("growing"))]).select("node", "depth", *measures)
     return in_trees.unionByName(_roll_up_cycles(state, measures)) if growing else in_trees
 
 
 def _double_reach(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame:
-    """From totals over less than `reach` links, and the `ancestor` that far up, to the same for twice as far."""
+    """From totals over less than `reach` links, and the `ancestor` that far up, to the same for twice as far.
+
+    A node is `growing` if it has a descendant exactly `reach` links below. `least_above` is the least node seen on the
+    way up, which in the end tells the members of a cycle which one they are on.
+    """
     below = (
         state.where(F.col("ancestor").isNotNull())
         .groupBy(F.col("ancestor").alias("node"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 import threading
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote, urlsplit
@@ -113,7 +114,9 @@ class Table:
             return
         self.require_same_schema(rows)
         self._announce(partitions)
-        self._writer(rows).save(self.location, mode="append")
+        # Appends share a work folder per attempt number, and would publish whatever a killed one left in it.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.location, mode="append")
         self.spark.catalog.refreshTable(self.full_name)
 
     def replace_partitions(
