@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.gold import dimensions, facts, monthly
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
-from tillbook.silver.cleaning import clean
+from tillbook.silver.cleaning import clean, cleaned_dates
 from tillbook.sources.feeds import ACCOUNTS, CARD, FEEDS, MAIN, PAYROLL, REGISTER, SALES, UPLOADS, Feed, read_table
 from tillbook.storage import files
 from tillbook.storage.scratch import stage
@@ -38,6 +38,9 @@ class Books:
     def cleaned(self, feed: Feed) -> DataFrame:
         return clean(self.raw(feed), feed, self.rules)
 
+    def cleaned_dates(self, feed: Feed) -> DataFrame:
+        return cleaned_dates(self.raw(feed), feed, self.rules)
+
     def cleaned_feeds(self, feeds: Collection[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """Several cleaned feeds, whose files are listed and opened side by side."""
         return dict(zip(feeds, concurrently(self.spark, self.cleaned, feeds)))
@@ -97,6 +100,9 @@ class StoredBooks(Books):
     def cleaned(self, feed: Feed) -> DataFrame:
         return self.warehouse.silver(feed.name).read_files()
 
+    def cleaned_dates(self, feed: Feed) -> DataFrame:
+        return self.cleaned(feed).select(feed.date_column)
+
     def transactions(self, *accounts: Feed) -> DataFrame:
         keys = [ACCOUNTS[feed].key for feed in accounts or ACCOUNTS]
         lines = self.warehouse.gold("fact_transactions").read_files()

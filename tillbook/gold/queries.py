@@ -40,7 +40,7 @@ def fact_transactions(
 ) -> DataFrame:
     """The lines of all three accounts, keyed by date, account and category."""
     rows = open_books(spark, folder, rules).transactions()
-    return _gold(spark, warehouse, "fact_transactions").overwrite(rows, replace_schema=True)
+    return _gold(spark, warehouse, "fact_transactions").overwrite(rows, replace_schema=True, rebalance=False)
 
 
 def fact_sales(

@@ -32,6 +32,10 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return size_in_bytes(rows) <= BROADCAST_BYTES
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """Left-join a dimension that has one row per key and grows with the data.
 
@@ -39,7 +43,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], match_nu
     more than once, so both should be stored or cheap to derive from what is.
     """
     keys = list(keys)
-    if size_in_bytes(dimension) <= BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
         facts, dimension = _salted(facts, dimension, keys)

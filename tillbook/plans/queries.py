@@ -65,7 +65,11 @@ def publish_views(
         "fact_monthly_summary": books.monthly_summary,
         "fact_transactions": books.transactions,
     }
-    concurrently(spark, lambda name: warehouse.gold(name).overwrite(facts[name](), replace_schema=True), facts)
+
+    def store(name: str) -> None:
+        warehouse.gold(name).overwrite(facts[name](), replace_schema=True, rebalance=name != "fact_transactions")
+
+    concurrently(spark, store, facts)
     views.publish_views(warehouse, rules)
     return control_totals.view_totals(warehouse)
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tillbook.gold import dimensions, facts, monthly
+from tillbook.operators.joins import fits_broadcast
 from tillbook.reports.views import FACTS, publish_views, view_name
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
@@ -106,10 +107,10 @@ class Refresh:
     def _mark(self, run: int | str) -> str:
         return f"{self.name}.run{run}"
 
-    def _store(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _store(self, layer: str, name: str, build: Callable[[], DataFrame], rebalance: bool = True) -> DataFrame:
         table = self.warehouse.table(layer, name)
         if self.completed_in_run(table) is None:
-            table.overwrite(build(), replace_schema=self.replace_schemas or name in FACTS.values())
+            table.overwrite(build(), self.replace_schemas or name in FACTS.values(), rebalance)
             files.touch(self.spark, f"{table.location}/.marks/{self._mark(self.run_number)}")
             logger.info("stored %s", table.full_name)
         return table.read()
@@ -127,7 +128,7 @@ class Refresh:
 
     def _store_transactions(self) -> None:
         ledgers = {feed: self._silver(feed) for feed in ACCOUNTS}
-        self._store(GOLD, "fact_transactions", lambda: facts.fact_transactions(ledgers, self.rules))
+        self._store(GOLD, "fact_transactions", lambda: facts.fact_transactions(ledgers, self.rules), rebalance=False)
 
     def _store_summary(self) -> None:
         cash_flow = monthly.monthly_cash_flow(*map(self._silver, (MAIN, CARD, PAYROLL)), self.rules)
@@ -139,7 +140,9 @@ class Refresh:
         sales = self._silver(SALES)
         products = self._store(GOLD, "dim_product", lambda: dimensions.dim_product(sales))
         keys = products.select("product_id", "product_key").distinct()
-        self._store(GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules))
+        # Silver is kept by month too, so the rows stay grouped unless the join has to shuffle them.
+        rebalance = not fits_broadcast(keys)
+        self._store(GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules), rebalance)
 
     def _store_payroll(self) -> None:
         payroll = self._silver(PAYROLL)

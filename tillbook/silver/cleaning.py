@@ -18,8 +18,18 @@ from tillbook.sources.feeds import MAIN, PAYROLL, SALES, SECONDARY, Feed
 
 def clean(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean any of the five feeds. Derived columns are added last, so that they are not shuffled."""
-    dated = parse_dates(raw, feed, rules)
-    return add_derived_columns(first_per_key(dated, feed.key, nulls_last(precedence(raw, feed))), feed)
+    return add_derived_columns(_survivors(raw, feed, rules), feed)
+
+
+def cleaned_dates(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The date column of `clean` alone. Later columns cannot change which date survives, so they are not read."""
+    deciding = raw.columns[: raw.columns.index(feed.date_column) + 1]
+    narrow = raw.select(*map(quoted, dict.fromkeys([*deciding, *feed.key])))
+    return _survivors(narrow, feed, rules).select(feed.date_column)
+
+
+def _survivors(raw: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
+    return first_per_key(parse_dates(raw, feed, rules), feed.key, nulls_last(precedence(raw, feed)))
 
 
 def precedence(raw: DataFrame, feed: Feed) -> list[Column | str]:

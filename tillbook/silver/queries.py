@@ -66,7 +66,8 @@ def sign_amounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
 
 def audit_dates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many cleaned rows of each feed are left without a date."""
-    return quality.audit_dates(open_books(spark, folder, rules).cleaned_feeds())
+    books = open_books(spark, folder, rules)
+    return quality.audit_dates({feed: books.cleaned_dates(feed) for feed in FEEDS})
 
 
 def unparsed_date_shapes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -38,11 +38,7 @@ def _sql_value(value: str | int | None) -> str:
 
 
 class Table:
-    """A table that may or may not be stored yet.
-
-    `partition_by` maps its partition columns to their types. With `rebalance`, rows are shuffled before a write so that
-    a small partition gets one file and a large one is split over many tasks.
-    """
+    """A table that may or may not be stored yet. `partition_by` maps its partition columns to their types."""
 
     def __init__(
         self,
@@ -52,7 +48,6 @@ class Table:
         location: str,
         file_format: str = "parquet",
         partition_by: Mapping[str, str] | None = None,
-        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.database = database
@@ -61,7 +56,6 @@ class Table:
         self.location = location
         self.file_format = file_format
         self.partition_by = partition_by or {}
-        self.rebalance = rebalance
         self._in_catalog = False
         self._registration = threading.Lock()
 
@@ -86,11 +80,12 @@ class Table:
         """Any few rows. The scan stops as soon as it has found them."""
         return self.read().limit(rows)
 
-    def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> DataFrame:
+    def overwrite(self, rows: DataFrame, replace_schema: bool = False, rebalance: bool = True) -> DataFrame:
         """Replace all rows, creating the database and table if need be, and return them as stored.
 
         Other column names or types are refused, before anything is written, unless `replace_schema` is set.
         Rows that are read from the table itself are staged first, since the write begins by clearing its folder.
+        Turn `rebalance` off to save a shuffle if each task already holds rows of only a few partitions.
         """
         if self.exists():
             if not replace_schema:
@@ -99,7 +94,7 @@ class Table:
         self._create_database()
         self._in_catalog = False
         # A session that overwrites dynamically would otherwise keep the partitions that `rows` has nothing for.
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.full_name, mode="overwrite", path=self.location)
         if not self._has_files():
             self._write_schema_alone(rows)
@@ -153,10 +148,11 @@ class Table:
         if differing:
             raise SchemaChangeRefused(f"the write would change these columns of {self.full_name}: {differing}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         if not self.partition_by:
             return rows.write.format(self.file_format)
-        balanced = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        balanced = rows.hint("rebalance", *self.partition_by) if rebalance else rows
         return balanced.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _spec(self, partition: Partition) -> str:
