@@ -7,6 +7,7 @@ Only the months in which something changed are rewritten. A table takes one load
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tillbook.operators.frames import stack
 from tillbook.operators.joins import null_safe_join
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
-from tillbook.silver.cleaning import clean, precedence
+from tillbook.silver.cleaning import clean, precedence, record_key
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, Feed
 from tillbook.storage.changes import Changes, keep_first, replace_groups, upsert_first
 from tillbook.storage.scratch import Stage, temporary_stages
@@ -29,12 +30,13 @@ SUMMARY_FEEDS = (MAIN, CARD, PAYROLL)
 
 
 def _cleaned_changes(table: Table, feed: Feed, arrivals: DataFrame, rules: Rules, stage: Stage) -> Changes:
-    return keep_first(table, clean(arrivals, feed, rules), feed.key, precedence(arrivals, feed), stage)
+    return keep_first(table, clean(arrivals, feed, rules), record_key(feed, rules), precedence(arrivals, feed), stage)
 
 
 def load_silver(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Merge raw rows into a feed's cleaned table. A late copy replaces the stored row if cleaning prefers it."""
-    upsert_first(warehouse.silver(feed.name), clean(arrivals, feed, rules), feed.key, precedence(arrivals, feed))
+    cleaned = clean(arrivals, feed, rules)
+    upsert_first(warehouse.silver(feed.name), cleaned, record_key(feed, rules), precedence(arrivals, feed))
 
 
 def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -131,8 +133,9 @@ def load_employee_history(warehouse: Warehouse, arrivals: DataFrame, rules: Rule
     The payments are kept in a table of their own, `history_payments`. Were it shared with another load, whichever ran
     second would find nothing new.
     """
+    one_per_day = replace(rules, payments_differ_by=())
     with temporary_stages(warehouse.spark) as stage:
-        payroll = _cleaned_changes(warehouse.silver("history_payments"), PAYROLL, arrivals, rules, stage)
+        payroll = _cleaned_changes(warehouse.silver("history_payments"), PAYROLL, arrivals, one_per_day, stage)
         people = payroll.added.select("employee_id").dropna().distinct()
         versions = employee_versions(payroll.result().join(people, "employee_id", "semi"))
         wanted = versions.withColumn("valid_from_year", F.year("valid_from"))

@@ -125,7 +125,11 @@ class ShortageRules:
 
 @dataclass(frozen=True)
 class Rules:
-    """Everything about the books that is policy rather than data."""
+    """Everything about the books that is policy rather than data.
+
+    Payroll has no payment ids, so by default a person's payments on one day count as copies of each other. Name
+    columns in `payments_differ_by`, such as `type` and `amount`, to keep those that differ in them.
+    """
 
     date_formats: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")
     calendar_start: date = date(2022, 1, 1)
@@ -134,6 +138,7 @@ class Rules:
     vendor_categories: Mapping[str, str] = field(default_factory=VENDOR_CATEGORIES.copy)
     dayparts: tuple[Daypart, ...] = DAYPARTS
     shortage: ShortageRules = ShortageRules()
+    payments_differ_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.date_formats:
@@ -160,6 +165,7 @@ class Rules:
             "vendor_categories": dict,
             "dayparts": lambda rows: tuple(Daypart(*row) for row in rows),
             "shortage": lambda values: ShortageRules(**values),
+            "payments_differ_by": tuple,
         }
         unknown = sorted(settings.keys() - readers.keys())
         if unknown:

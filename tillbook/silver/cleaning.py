@@ -24,12 +24,17 @@ def clean(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame
 def cleaned_dates(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The date column of `clean` alone. Later columns cannot change which date survives, so they are not read."""
     deciding = raw.columns[: raw.columns.index(feed.date_column) + 1]
-    narrow = raw.select(*map(quoted, dict.fromkeys([*deciding, *feed.key])))
+    narrow = raw.select(*map(quoted, dict.fromkeys([*deciding, *record_key(feed, rules)])))
     return _survivors(narrow, feed, rules).select(feed.date_column)
 
 
 def _survivors(raw: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
-    return first_per_key(parse_dates(raw, feed, rules), feed.key, nulls_last(precedence(raw, feed)))
+    return first_per_key(parse_dates(raw, feed, rules), record_key(feed, rules), nulls_last(precedence(raw, feed)))
+
+
+def record_key(feed: Feed, rules: Rules) -> tuple[str, ...]:
+    """The columns in which two rows must agree to be copies of one record."""
+    return (*feed.key, *rules.payments_differ_by) if feed is PAYROLL else feed.key
 
 
 def precedence(raw: DataFrame, feed: Feed) -> list[Column | str]:
