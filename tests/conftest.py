@@ -50,7 +50,7 @@ def warehouse(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Send a few rows down the paths that large tables take: many blocks, no broadcasts, salted joins."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 4)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

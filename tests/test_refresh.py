@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -142,10 +141,10 @@ def test_a_stopped_refresh_resumes_and_leaves_nothing_of_an_earlier_one(warehous
         assert_same_rows(table.read(), never_stopped.read())
 
 
-def test_rules_and_format_are_parameters_and_views_follow_their_facts(spark, sources, tmp_path):
+def test_rules_and_format_are_parameters_and_views_follow_their_facts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "landed", "tidied", "modelled", file_format="orc")
     rules = Rules(calendar_end=date(2022, 1, 31), vendor_categories={"Corner Hardware": "Supplies & COGS"})
-    with_text_ids = {feed: replace(source, text_ids=True) for feed, source in sources.items()}
+    with_text_ids = write_csv_files(tmp_path, {feed: [f"TX{line}" for line in lines] for feed, lines in SHOP.items()})
     assert tuples(Refresh(warehouse, rules).run_from_csv(with_text_ids)) == LANDING_REPORT
     ledger, summary = warehouse.gold("fact_transactions"), warehouse.gold("fact_monthly_summary")
     assert all(path.endswith(".orc") for path in stored_files(ledger))

@@ -79,17 +79,16 @@ def _amount(money: Column | str) -> Column:
     return F.format_number(money, 2)
 
 
+def _against(now: str, usual: str) -> Column:
+    return _sentence(_amount(now), " against ", _amount(usual), " on average.")
+
+
 def _finding() -> Column:
     flag = F.col("shortage_flag")
     period = F.coalesce(_sentence("In ", F.date_format(month_start(), "MMMM yyyy")), F.lit("On lines without a date"))
     loss = _sentence(" you spent ", _amount(-F.col("net_cash_flow")), " more than you took in.")
-    spike, drop = (
-        _sentence(what, _amount(now), " from a usual ", _amount(usual), ".")
-        for what, now, usual in [
-            (" expenses rose to ", "total_expenses", "avg_3m_expenses"),
-            (" revenue fell to ", "cash_revenue", "avg_3m_revenue"),
-        ]
-    )
+    spike = _sentence(" expenses rose to ", _against("total_expenses", "avg_3m_expenses"))
+    drop = _sentence(" revenue fell to ", _against("cash_revenue", "avg_3m_revenue"))
     finding = F.when(flag == CRITICAL, loss).when(flag == EXPENSE_SPIKE, spike).when(flag == INCOME_DROP, drop)
     return _sentence(period, finding.otherwise(" you covered your costs, but your cash buffer is thin."))
 
@@ -100,12 +99,10 @@ def _streak() -> Column:
 
 
 def _cause() -> Column:
-    line = mapped(F.col("cause.driver"), _LINE_NAMES)
-    now, usual = _amount("cause.amount"), _amount("cause.baseline")
-    cause = _sentence("The biggest change for the worse was in ", line, ": ", now, " against ", usual, " on average.")
-    rise = _sentence("The largest rise was in ", line, ": ", now, " against ", usual, " on average.")
     flag = F.col("shortage_flag")
-    return F.when(flag == EXPENSE_SPIKE, rise).when(flag != INCOME_DROP, cause)
+    change = F.when(flag == EXPENSE_SPIKE, "largest rise").when(flag != INCOME_DROP, "biggest change for the worse")
+    line = mapped(F.col("cause.driver"), _LINE_NAMES)
+    return _sentence("The ", change, " was in ", line, ": ", _against("cause.amount", "cause.baseline"))
 
 
 def _cash_left() -> Column:

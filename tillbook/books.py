@@ -27,9 +27,11 @@ class Books:
         self.rules = rules
 
     def register(self) -> DataFrame:
+        """The businesses, with their regions, formats and owners."""
         return read_table(self.spark, self.folder, REGISTER)
 
     def uploads(self) -> DataFrame:
+        """The uploaded statements, one file per row."""
         return read_table(self.spark, self.folder, UPLOADS)
 
     def raw(self, feed: Feed) -> DataFrame:
@@ -58,6 +60,7 @@ class Books:
         return facts.monthly_pay(self.cleaned(PAYROLL))
 
     def cash_flow(self) -> DataFrame:
+        """Money in and out per business and month, without baselines or flags."""
         return monthly.monthly_cash_flow(*self.cleaned_feeds([MAIN, CARD, PAYROLL]).values(), self.rules)
 
     def monthly_summary(self) -> DataFrame:

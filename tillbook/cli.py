@@ -96,7 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--business-id", type=int, default=1, help="whose books files are that do not say")
     refresh.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
     refresh.add_argument("--same-headers", action="store_true", help="a feed's files all have the same header")
-    refresh.add_argument("--text-ids", action="store_true", help="ids are not numbers")
     refresh.add_argument("--infer-extras", action="store_true", help="infer the types of undeclared columns")
     refresh.add_argument("--name", help="give the same name again to resume a refresh that stopped")
     refresh.add_argument("--replace-schemas", action="store_true", help="accept feeds whose columns have changed")
@@ -196,7 +195,6 @@ def _refresh(args: argparse.Namespace) -> None:
         "business_id": args.business_id,
         "multi_line": not args.single_line,
         "same_headers": args.same_headers,
-        "text_ids": args.text_ids,
         "infer_extras": args.infer_extras,
     }
     sources = {feed: CsvSource(f"{args.folder}/{path}", **options) for feed, path in paths.items()}

@@ -63,4 +63,5 @@ def signed_percent_sql(part: str, whole: str) -> str:
 
 
 def percent_sql(part: str, whole: str, otherwise: str = "NULL") -> str:
+    """A percentage to one decimal, or `otherwise` unless `whole` is above zero."""
     return f"CASE WHEN {whole} > 0 THEN {signed_percent_sql(part, whole)} ELSE {otherwise} END"

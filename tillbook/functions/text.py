@@ -53,6 +53,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def has_broken_quotes(line: Column) -> Column:
+    """Whether a quote is left open, or stands anywhere but around a whole field or doubled inside one."""
     return line.contains('"') & ~matches(line, f"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+")
 
 

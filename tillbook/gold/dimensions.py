@@ -36,10 +36,12 @@ def dim_date(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def dim_accounts(spark: SparkSession) -> DataFrame:
+    """The three accounts that every business holds."""
     return literal_rows(spark, ACCOUNTS.values(), "account_key bigint, account_name string, account_type string")
 
 
 def dim_categories(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The chart of categories."""
     return literal_rows(spark, rules.categories, "category_key bigint, category_name string, category_type string")
 
 

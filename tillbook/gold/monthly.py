@@ -114,6 +114,7 @@ def _add_share_and_period(months: DataFrame) -> DataFrame:
 
 
 def month_order(by: Sequence[str] = ("business_id",)) -> WindowSpec:
+    """The months of each set of books in order, a null month first."""
     return Window.partitionBy(*by).orderBy("month_key")
 
 

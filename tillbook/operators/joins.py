@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.storage.scratch import stage
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_SALT = 250_000
 _HOT_KEYS = 10_000
 _SALT = "_salt"
 
@@ -33,6 +33,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether `rows` are small enough to send to every executor."""
     return size_in_bytes(rows) <= BROADCAST_BYTES
 
 
@@ -53,15 +54,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], match_nu
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key's facts over as many salts as they need tasks, and copy its dimension row to each.
+    """Spread each hot key's facts over one salt per `ROWS_PER_SALT`, and copy its dimension row to each.
 
     Only the hashes of the `_HOT_KEYS` most frequent keys are broadcast. Every other key is joined unsalted, and has
     less than one part in `_HOT_KEYS` of the rows.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_TASK)
+    counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
     hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = F.broadcast(stage(hottest.select("_key_hash", F.ceil(F.col("count") / ROWS_PER_TASK).alias("_salts"))))
+    hot = F.broadcast(stage(hottest.select("_key_hash", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     spread = facts.select("*", key_hash).join(hot, "_key_hash", "left")

@@ -65,6 +65,7 @@ def add_derived_columns(dated: DataFrame, feed: Feed) -> DataFrame:
 
 
 def add_date_parts(dated: DataFrame, feed: Feed) -> DataFrame:
+    """Add `year`, `month` and `day`. The bank tables list them day first."""
     parts = ("day", "month", "year") if feed in (MAIN, SECONDARY) else ("year", "month", "day")
     return dated.withColumns({part: F.expr(f"{part}({feed.date_column})") for part in parts})
 

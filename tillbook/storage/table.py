@@ -144,6 +144,7 @@ class Table:
         return F.expr(f"concat_ws('/', {values}) IN ({', '.join(sorted(wanted))})" if wanted else "false")
 
     def require_same_schema(self, rows: DataFrame) -> None:
+        """Raise unless `rows` has the stored column names and types, in any order."""
         differing = sorted({name for name, _ in set(self.read().dtypes) ^ set(rows.dtypes)})
         if differing:
             raise SchemaChangeRefused(f"the write would change these columns of {self.full_name}: {differing}")

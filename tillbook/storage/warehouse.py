@@ -54,6 +54,7 @@ class Warehouse:
 
     @classmethod
     def with_prefix(cls, spark: SparkSession, location: str, prefix: str, file_format: str = "parquet") -> Warehouse:
+        """A warehouse whose databases are `<prefix>_bronze`, `<prefix>_silver` and `<prefix>_gold`."""
         return cls(spark, location, f"{prefix}_{BRONZE}", f"{prefix}_{SILVER}", f"{prefix}_{GOLD}", file_format)
 
     @classmethod

@@ -24,6 +24,7 @@ class Landing:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table_name: str, schema: str) -> DataFrame:
+        """A table's landed files as a stream, the oldest first."""
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -47,9 +47,8 @@ def load_hourly_sales(
     A copy may come any time later, so the counted ones are kept in the table `counted_sales` rather than in stream
     state, which would have to hold every id for ever.
     """
-    sold_at = F.concat("transaction_date", F.lit(" "), standard_time(F.col("transaction_time"))).cast("timestamp_ntz")
-    dated = parse_dates(arrivals, SALES, rules).withColumn("sold_at", sold_at)
-    timed = dated.dropna(subset=["transaction_id", "sold_at"])
+    dated = parse_dates(arrivals, SALES, rules).dropna(subset=["transaction_id", "transaction_date"])
+    timed = dated.where(standard_time(F.col("transaction_time")).isNotNull())
     order = [F.col("received_at"), *precedence(arrivals, SALES)]
     with temporary_stages(warehouse.spark) as stage:
         firsts = _with_hour_and_lateness(first_per_key(timed, SALES.key, nulls_last(order)), late_after)
@@ -60,7 +59,8 @@ def load_hourly_sales(
 
 
 def _with_hour_and_lateness(sales: DataFrame, late_after: timedelta) -> DataFrame:
-    deadline = F.col("sold_at") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
+    sold_at = F.concat_ws(" ", "transaction_date", "time_full").cast("timestamp_ntz")
+    deadline = sold_at + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     hour_start = F.timestamp_add("HOUR", "hour", F.col("transaction_date").cast("timestamp_ntz"))
     derived = {"hour_start": hour_start, "late": F.col("received_at") > deadline}
     return add_derived_columns(sales, SALES).withColumns(derived).drop("sold_at", "day", "hour", "time_full")

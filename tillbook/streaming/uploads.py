@@ -28,6 +28,7 @@ def _register(warehouse: Warehouse) -> Table:
 
 
 def uploaded_rows(warehouse: Warehouse, feed: Feed) -> Table:
+    """The bronze table that a feed's uploaded records are added to."""
     return warehouse.bronze(f"uploaded_{feed.name}")
 
 
