@@ -1,13 +1,27 @@
 """Loads must equal a rebuild, be safe to repeat, survive dying midway, and leave settled months alone."""
 
 from datetime import date
+from itertools import chain
 from pathlib import Path
 
 import pytest
 
-from tests.support import Outage, assert_same_rows, dying_at, raw_rows, stored_files, tuples, uploads
+from tests import messy_books
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    dying_at,
+    raw_rows,
+    run_sql,
+    stored_files,
+    tuples,
+    uploads,
+    write_books,
+)
+from tillbook import duckdb_sql
 from tillbook.gold import monthly
 from tillbook.plans import corrections, incremental
+from tillbook.plans.queries import CUTOFF, restate_monthly_summary
 from tillbook.silver.cleaning import clean
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES
 from tillbook.storage.scratch import stage
@@ -79,6 +93,26 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
     assert [change for (change,) in tuples(changes, "change")] == expected
 
 
+def test_a_restatement_compares_the_books_at_the_cutoff_with_the_whole(spark, messy_folder, tmp_path):
+    tables = messy_books.generate(seed=1)
+    early = {feed.name: [row for row in tables[feed.name] if row[-1] < CUTOFF] for feed in incremental.SUMMARY_FEEDS}
+    figures = f"""SELECT business_id, month_key, net_cash_flow, month_end_balance, shortage_flag
+                  FROM ({duckdb_sql.statement("fact_monthly_summary")})"""
+    folders = write_books(tmp_path, early), messy_folder
+    old, new = ({row[:2]: row[2:] for row in run_sql(folder, figures)[1]} for folder in folders)
+
+    def change(month):
+        if month in old and month in new:
+            return "unchanged" if old[month] == new[month] else "restated"
+        return "added" if month in new else "removed"
+
+    absent = (None, None, None)
+    expected = [
+        (*month, *chain(*zip(old.get(month, absent), new.get(month, absent))), change(month)) for month in old | new
+    ]
+    assert_same_rows(restate_monthly_summary(spark, messy_folder), expected)
+
+
 def test_a_first_summary_covers_cleaned_rows_that_were_stored_before(spark, warehouse):
     incremental.load_silver(warehouse, MAIN, raw_rows(spark, MAIN, [deposit(1, "2022-01-05", 50, business=2)]))
     arrivals = {MAIN: [deposit(2, "2022-02-05", 70)], CARD: [], PAYROLL: []}

@@ -9,7 +9,7 @@ import pytest
 
 from tests.brute_force import components_of, is_one_edit_apart
 from tests.support import assert_same_rows, write_books
-from tillbook.analytics.queries import vendor_name_clusters
+from tillbook.analytics.queries import net_vendor_spend, vendor_name_clusters
 from tillbook.audits.queries import transfer_matching
 from tillbook.books import Books
 from tillbook.rules import VENDOR_CATEGORIES
@@ -89,3 +89,21 @@ def test_odd_vendor_names(spark, tmp_path):
     lines = [(number, "2022-01-01", name, "Debit", 1, 1) for number, name in enumerate(names)]
     folder = write_books(tmp_path, {CARD.name: lines})
     assert_same_rows(vendor_name_clusters(spark, folder), cluster_by_all_pairs(Books(spark, folder).cleaned(CARD)))
+
+
+def test_net_spending_joins_spellings_and_takes_refunds_off(spark, tmp_path):
+    # Made up for the test, typing errors included.
+    lines = [
+        ("2022-01-01", "Coffee Supplier", "Debit", 100),
+        ("2022-02-01", "Coffee Supplier", "Credit", 30),
+        ("2022-03-01", "COFEE SUPPLIER #2", "Debit", 50),
+        ("2023-01-01", "Coffee Supplier", "Debit", None),
+        ("pending", "Coffee Supplier", "Debit", 1),
+        ("2022-01-01", "Coffee Supplier", None, 2),
+        ("2022-01-01", None, "Debit", 4),
+        *[("2022-01-28", name, "Credit", 99) for name in ("Payment to CC", "Payment to CC", "payment to cc ")],
+    ]
+    folder = write_books(tmp_path, {CARD.name: [(number, *line, 0) for number, line in enumerate(lines)]})
+    supplier = "Coffee Supplier", "Supplies & COGS"
+    expected = [(1, 2022, *supplier, 2, 150, 30, 120), (1, 2023, *supplier, 1, 0, 0, 0)]
+    assert_same_rows(net_vendor_spend(spark, folder), expected)

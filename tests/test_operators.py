@@ -71,7 +71,9 @@ def test_text_counts_toward_the_size_of_a_broadcast(spark):
     assert joins.size_in_bytes(spark.createDataFrame([(1, "é" * 500), (2, None)], "id int, name string")) == 1048
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
+def test_components_of_a_long_chain_a_star_and_random_links(spark, monkeypatch):
+    # The first passes are too large to broadcast, and the later ones are not.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 3000)
     chance = random.Random(3)
     links = [(node, node + 1) for node in range(120)] + [(200, leaf) for leaf in range(201, 300)] + [(5, 4), (999, 999)]
     links += [(chance.randrange(400, 500), chance.randrange(400, 500)) for _ in range(60)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.functions.money import MONEY, total_or_zero, zero_if_null
+from tillbook.functions.money import MONEY, percent, total_or_zero, zero_if_null
 from tillbook.functions.text import mapped
 from tillbook.gold.monthly import MONTH, month_order
 from tillbook.rules import (
@@ -75,6 +75,29 @@ def overdraft_spells(positions: DataFrame) -> DataFrame:
     )
 
 
+def payroll_cover(payroll: DataFrame, positions: DataFrame) -> DataFrame:
+    """Whether both bank accounts together held each pay day's wages on the evening before.
+
+    A month can close well and still have had a pay day that only an overdraft or that day's takings could meet.
+    The figures about cash are null where `daily_cash_position` knows no bank balance for that evening.
+    """
+    main, secondary = F.col("main_balance"), F.col("secondary_balance")
+    evenings = positions.select(
+        "business_id",
+        F.date_add("date", 1).alias("pay_date"),
+        F.coalesce(main + secondary, main, secondary).cast(MONEY).alias("cash_before"),
+    )
+    cash, wages = F.col("cash_before"), F.col("wages")
+    shortfall = F.when(cash.isNotNull(), F.greatest(wages - F.greatest(cash, F.lit(0)), F.lit(0))).cast(MONEY)
+    return (
+        payroll.dropna(subset=["pay_date"])
+        .groupBy("business_id", "pay_date")
+        .agg(F.count("*").alias("payments"), total_or_zero("amount").alias("wages"))
+        .join(evenings, ["business_id", "pay_date"], "left")
+        .withColumns({"cover_pct": percent(cash, wages), "shortfall": shortfall})
+    )
+
+
 def balance_bridge(transactions: DataFrame) -> DataFrame:
     """Why the main account's balance moved from one month on record to the next.
 

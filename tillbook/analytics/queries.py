@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.analytics import advice, cash, groups, sales, shortages, sketches, staff, vendors
 from tillbook.books import open_books
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.sources.feeds import CARD, MAIN
+from tillbook.sources.feeds import CARD, MAIN, PAYROLL
+from tillbook.storage.scratch import stage
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -23,6 +24,12 @@ def overdraft_spells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
     return cash.overdraft_spells(daily_cash_position(spark, folder, rules))
 
 
+def payroll_cover(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each pay day's wages against the cash at the bank on the evening before."""
+    books = open_books(spark, folder, rules)
+    return cash.payroll_cover(books.cleaned(PAYROLL), cash.daily_cash_position(books.transactions(), rules))
+
+
 def balance_bridge(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """From each month's opening to its closing bank balance, with the flows that net cash flow leaves out."""
     return cash.balance_bridge(open_books(spark, folder, rules).transactions(MAIN))
@@ -110,3 +117,10 @@ def approx_active_counts(
 def vendor_name_clusters(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every spelling of a card vendor, with the name and category that it should go under."""
     return vendors.cluster_vendor_names(open_books(spark, folder, rules).cleaned(CARD), rules)
+
+
+def net_vendor_spend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each business's yearly card spending per real vendor, across its spellings and after refunds."""
+    books = open_books(spark, folder, rules)
+    card = stage(books.cleaned(CARD).select("business_id", "date", "vendor", "type", "amount"))
+    return vendors.net_vendor_spend(card, vendors.cluster_vendor_names(card, rules))

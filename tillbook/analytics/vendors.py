@@ -1,15 +1,16 @@
-"""Gathering the spellings of each card vendor under one name."""
+"""Gathering the spellings of each card vendor under one name, and spending by that name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total_or_zero
 from tillbook.gold.facts import vendor_category
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.near_match import one_edit_links
-from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.rules import CREDIT, DEBIT, DEFAULT_RULES, INTERNAL_TRANSFER, Rules
 from tillbook.storage.scratch import stage
 
 
@@ -39,3 +40,29 @@ def cluster_vendor_names(card: DataFrame, rules: Rules = DEFAULT_RULES, min_lett
         "cluster_size",
         vendor_category(F.col("canonical_vendor"), rules).alias("suggested_category"),
     )
+
+
+def net_vendor_spend(card: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What each business paid each vendor per year, with all spellings together and refunds taken off.
+
+    The standard vendor report does neither, and so understates a large supplier and overstates a returned order.
+    `clusters` is the result of `cluster_vendor_names`. Payments to the card are left out, however they are spelled.
+    """
+    charge, refund = F.col("type") == DEBIT, F.col("type") == CREDIT
+    spellings = stage(
+        card.dropna(subset=["vendor", "date"])
+        .where(charge | refund)
+        .groupBy("business_id", F.year("date").alias("calendar_year"), "vendor")
+        .agg(total_or_zero("amount", charge).alias("charged"), total_or_zero("amount", refund).alias("refunded"))
+    )
+    return (
+        lookup(spellings, clusters.select("vendor", "canonical_vendor", "suggested_category"), ["vendor"])
+        .where(F.col("suggested_category") != INTERNAL_TRANSFER)
+        .groupBy("business_id", "calendar_year", "canonical_vendor", "suggested_category")
+        .agg(
+            F.count("*").alias("spellings"),
+            total_or_zero("charged").alias("charged"),
+            total_or_zero("refunded").alias("refunded"),
+            total_or_zero(F.col("charged") - F.col("refunded")).alias("net_spend"),
+        )
+    )

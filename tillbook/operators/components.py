@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.storage.scratch import stage, temporary_stages
 
 
@@ -18,17 +18,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     with temporary_stages(links.sparkSession) as hold:
         links = hold(links)
-        merges = []
-        while not merges or not links.isEmpty():
-            merges.append(hold(_merge_targets(links, seed=len(merges))))
-            links = hold(_contract(links, merges[-1]))
-
-        components = merges.pop()
-        while merges:
-            later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-            followed = lookup(merges.pop(), later, ["component"])
+        # Nodes only get fewer, so once a pass's targets fit a broadcast, those of all later passes do.
+        passes, fits = [], False
+        while not passes or not links.isEmpty():
+            targets = hold(_merge_targets(links, seed=len(passes)))
+            fits = fits or fits_broadcast(targets)
+            passes.append((targets, fits))
+            links = hold(_contract(links, targets, fits))
+
+        components, fits = passes.pop()
+        for targets, targets_fit in reversed(passes):
+            followed = lookup(targets, components.toDF("component", "final"), ["component"], known_to_fit=fits)
             components = followed.select("node", F.coalesce("final", "component").alias("component"))
-            components = hold(components) if merges else components
+            fits = targets_fit
+            if not fits:
+                components = hold(components)
         return stage(components)
 
 
@@ -41,10 +45,10 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component"))
 
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, targets: DataFrame, fits: bool) -> DataFrame:
     """The links that remain between merged nodes."""
     for end in ("left", "right"):
-        links = lookup(links, targets.toDF(end, f"merged_{end}"), [end])
+        links = lookup(links, targets.toDF(end, f"merged_{end}"), [end], known_to_fit=fits)
     ends = F.col("merged_left"), F.col("merged_right")
     between = links.where(ends[0] != ends[1])
     return between.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()

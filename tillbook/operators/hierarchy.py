@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stack
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.ordered import with_running_max
 from tillbook.storage.scratch import stage
 
@@ -38,9 +38,10 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     # A node that gains no more descendants and has no ancestor left to add itself to takes no part in later passes.
     is_active = F.col("growing") | F.isnotnull("ancestor")
-    settled = []
+    settled, fits = [], False
     for doublings in count():
-        state = stage(_double_reach(state, measures, reach=2**doublings))
+        fits = fits or fits_broadcast(state)
+        state = stage(_double_reach(state, measures, 2**doublings, fits))
         growing, changed = state.agg(F.bool_or("growing"), F.bool_or("changed")).first()
         if not (growing and changed):
             break
@@ -52,7 +53,7 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     return in_trees.unionByName(_roll_up_cycles(state, measures)) if growing else in_trees
 
 
-def _double_reach(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame:
+def _double_reach(state: DataFrame, measures: Sequence[str], reach: int, fits: bool) -> DataFrame:
     """From totals over less than `reach` links, and the `ancestor` that far up, to the same for twice as far.
 
     A node is `growing` if it has a descendant exactly `reach` links below. `least_above` is the least node seen on the
@@ -75,7 +76,7 @@ def _double_reach(state: DataFrame, measures: Sequence[str], reach: int) -> Data
     growing = F.col("below_depth").isNotNull()
     lowered = F.coalesce(F.col("next_least") < F.col("least_above"), F.lit(False))
     return (
-        lookup(state, above, ["ancestor"])
+        lookup(state, above, ["ancestor"], known_to_fit=fits)
         .join(below, "node", "left")
         .select(
             "node",

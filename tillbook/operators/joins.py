@@ -37,14 +37,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= BROADCAST_BYTES
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], match_nulls: bool = False, known_to_fit: bool = False
+) -> DataFrame:
     """Left-join a dimension that has one row per key and grows with the data.
 
     The dimension is measured, and broadcast if it is small. Otherwise the join is salted. Either side may be read
-    more than once, so both should be stored or cheap to derive from what is.
+    more than once, so both should be stored or cheap to derive from what is. A caller that has found a table at
+    least as large to satisfy `fits_broadcast` can save the measuring with `known_to_fit`.
     """
     keys = list(keys)
-    if fits_broadcast(dimension):
+    if known_to_fit or fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
         facts, dimension = _salted(facts, dimension, keys)
