@@ -6,11 +6,15 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.support import raw_rows
 from tillbook.books import Books
 from tillbook.plans.refresh import Refresh
 from tillbook.query_index import all_queries
 from tillbook.reports.views import REPORTS, view_name
-from tillbook.sources.feeds import FEEDS
+from tillbook.silver.cleaning import clean, precedence
+from tillbook.sources.feeds import FEEDS, MAIN
+from tillbook.storage.changes import keep_first, within_key_range
+from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
 
 UNSTAGED = [
@@ -69,3 +73,15 @@ def test_the_vendor_report_reads_only_the_cards_debits(spark, refreshed):
 def test_a_dashboards_choice_of_business_reaches_every_scan(spark, refreshed, name):
     plan = plan_of(spark.table(view_name(refreshed, name)).where("business_id = 2"))
     assert plan.count("EqualTo(business_id,2)") == plan.count("ReadSchema") > 0
+
+
+def test_a_load_looks_only_at_its_range_of_ids_and_rewrites_only_its_months(spark, refreshed):
+    ledger = refreshed.silver(MAIN.name)
+    arrivals = raw_rows(spark, MAIN, [(number, "2022-03-05", "Rent", None, "Debit", 1, 1) for number in (5, 9)])
+    rivals = plan_of(within_key_range(ledger.read(), arrivals, MAIN.key))
+    assert "And(GreaterThanOrEqual(transaction_id,5),LessThanOrEqual(transaction_id,9))" in rivals
+
+    with temporary_stages(spark) as stage:
+        changes = keep_first(ledger, clean(arrivals, MAIN), MAIN.key, precedence(arrivals, MAIN), stage)
+        rewritten = plan_of(changes.result(changes.touched))
+    assert re.search(r"PartitionFilters: .*2022/3", rewritten) and "SortMergeJoin" not in rewritten
