@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import fits_broadcast, lookup
@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     In each pass every node merges into the neighbour with the least hash, which shrinks the graph by a constant
-    factor on average. So a chain takes a logarithmic number of passes, and no component is ever gathered.
+    factor on average. So a chain takes a logarithmic number of passes, and no component is ever gathered. Every
+    other pass goes by the nodes' own order instead, in which a star around its least node collapses at once.
     """
     with temporary_stages(links.sparkSession) as hold:
         links = hold(links)
@@ -37,12 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    left_wins = F.xxhash64("left", F.lit(seed)) < F.xxhash64("right", F.lit(seed))
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed)) if seed % 2 else F.col(node)
+
+    left_wins = rank("left") < rank("right")
     offers = links.select(
         F.explode(F.array("left", "right")).alias("node"),
         F.when(left_wins, F.col("left")).otherwise(F.col("right")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
 def _contract(links: DataFrame, targets: DataFrame, fits: bool) -> DataFrame:

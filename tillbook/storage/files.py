@@ -37,3 +37,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there."""
     file_system, location = hadoop_path(spark, path)
     file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
