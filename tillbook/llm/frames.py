@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillbook.llm.arrays import chunks
+from tillbook.llm.arrays import CHUNK_BYTES, chunks
+from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.operators.joins import fits_broadcast
 from tillbook.storage.scratch import stage
 
@@ -51,14 +52,14 @@ def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], result: p
 
 
 def flat_map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable], schema: str, **chunking: int
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Turn each bounded chunk of rows with a `text` column into other rows, given as the columns of `schema`."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], **chunking):
+            for chunk in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(list(function(batch[chunk])), names)
 
     return rows.mapInArrow(in_chunks, schema)
@@ -73,3 +74,16 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The documents whose id is not in the only column of `ids`. Those without an id stay."""
     gone = broadcast_if_small(stage(ids.toDF("gone").distinct()))
     return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+
+
+def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Of rows that share an id, keep the one whose text sorts first. Rows without an id all stay.
+
+    Ids are counted first, so that texts are shuffled only if some id does repeat.
+    """
+    has_id = F.col(id_col).isNotNull()
+    if docs.where(has_id).groupBy(F.col(id_col).alias("id")).count().where("count > 1").count() == 0:
+        return docs
+    wrapped = docs.where(has_id).select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    first = first_per_key(wrapped, ["id"], nulls_last([F.col("row")[text_col], F.col("row").cast("string")]))
+    return first.select("row.*").union(docs.where(~has_id))

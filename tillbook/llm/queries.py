@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import decontamination, licenses, quality, url_filter
+from tillbook.llm import decontamination, jaccard_join, language, licenses, packing, pii, quality, toxicity, url_filter
+from tillbook.llm.pii_examples import made_up_examples
+from tillbook.llm.tokenizing import ByteLevelTokenizer
 
 SITE_POLICY = (
     ("allow", "com/"),
@@ -20,6 +22,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them. The rest is `held_out` to measure accuracy."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(4) == 2
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain by their format."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    counts = [
+        F.size(F.filter(certain["kind"], F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    found = pii.find_pii(read_table(spark, sf_dir, "documents"), pii.fit_pii(made_up_examples(spark)))
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(found.spans).alias("spans"))
+
+
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names. The `base` columns count the binding phrases alone."""
     base = F.filter("detections", lambda detection: detection["binding"])
@@ -35,6 +63,26 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest example, learned from four fifths of the labels. The rest is `held_out`."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    nearest = F.get("evidence", 0)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        nearest["example_id"].alias("nearest_example"),
+        nearest["similarity"].alias("similarity"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and where."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -56,6 +104,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    return packing.packing_manifest(read_table(spark, sf_dir, "documents"), ByteLevelTokenizer())
+
+
 def document_quality(spark: SparkSession, sf_dir: str, min_words: int = 20, max_repeated_pct: int = 30) -> DataFrame:
     """Keep the documents that are long enough, repeat themselves little and survive the cleaning of their lines."""
     judged = quality.clean_lines(quality.measure_texts(read_table(spark, sf_dir, "documents")))
