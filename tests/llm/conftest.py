@@ -16,7 +16,7 @@ def odd_folder(sample_folder, tmp_path_factory):
     htmls = [*ODD_TEXTS, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 20]
     added = {
         "documents": [{"doc_id": 2**40 + number, "text": text} for number, text in enumerate(ODD_TEXTS)],
-        "pages": [{"page_id": -1 - at, "url": url, "html": html} for at, (url, html) in enumerate(zip(_ODD_URLS, htmls))],
+        "pages": [{"page_id": -1 - at, "url": url, "html": htmls[at]} for at, url in enumerate(_ODD_URLS)],
         "labels": [{"doc_id": 2**40, "toxic": 0}, {"doc_id": 2**40 + 1}, {"doc_id": -5, "toxic": 1}],
         "benchmark": [{"item_id": None, "text": text} for text in ODD_TEXTS],
     }

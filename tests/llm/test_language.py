@@ -42,7 +42,8 @@ def test_texts_without_evidence(spark, model):
 
 
 def test_a_very_long_text_is_read_to_its_end(spark, model):
-    assert predicted(spark, model, ["the king " * 200_000 + "die Zeitung " * 300_000, "книгу" * 100_000]) == ["de", "ru"]
+    texts = ["the king " * 200_000 + "die Zeitung " * 300_000, "книгу" * 100_000]
+    assert predicted(spark, model, texts) == ["de", "ru"]
 
 
 def test_repeated_rows_and_clashing_columns(spark, model):

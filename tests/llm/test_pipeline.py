@@ -27,8 +27,9 @@ def folder(tmp_path_factory):
 
 
 def test_each_stage_takes_effect_and_leaves_other_rows_alone(spark, folder):
-    rows = [(1, f"{prose(30, 100)} {INSULT}"), (2, prose(60, 101)), (3, f"{prose(60, 101)} More."), (4, f"See {PASSAGE}")]
-    rows += [(5, f"Ask {ADDRESS}."), (6, None), (7, ""), (8, prose(100_000, 102)), (9, "twice"), (9, "twice"), (None, "no id")]
+    rows = [(1, f"{prose(30, 100)} {INSULT}"), (2, prose(60, 101)), (3, f"{prose(60, 101)} More.")]
+    rows += [(4, f"See {PASSAGE}"), (5, f"Ask {ADDRESS}."), (6, None), (7, ""), (8, prose(100_000, 102))]
+    rows += [(9, "twice"), (9, "twice"), (None, "no id")]
     ids, texts = zip(*rows)
     extra = {name: [-1] * len(rows) for name in ("n_chars", "score", "component_id", "digest", "spans", "length")}
     docs, kept = documents(spark, texts, ids, **extra), []

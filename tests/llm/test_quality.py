@@ -36,7 +36,8 @@ def test_each_rule_removes_its_lines(spark):
 
 def test_a_document_may_lose_exactly_the_allowed_share(spark):
     rows = in_order(clean_lines(documents(spark, ["Hello.\nmenu", "Hello.\nmenus", None, " \n"])))
-    assert [(round(row.lost_share, 2), row.kept) for row in rows] == [(0.4, True), (0.45, False), (1, False), (1, False)]
+    assert [round(row.lost_share, 2) for row in rows] == [0.4, 0.45, 1, 1]
+    assert [row.kept for row in rows] == [True, False, False, False]
     assert rows[2].clean_text == rows[3].clean_text == ""
     assert not clean_lines(documents(spark, ["menu"]), LineRules(max_lost_share=1)).first().kept
 
@@ -51,7 +52,8 @@ def test_verdicts_agree_with_the_quality_labels(spark, sample_folder):
 def test_a_very_long_text_is_read_to_its_end(spark):
     text = prose(150_000, 1) + "\nagain" * 50_000
     [row] = clean_lines(measure_texts(documents(spark, [text]))).drop("text").collect()
-    assert (row.n_words, row.n_dup_lines, row.n_repeat_words, row.punctuation_lines) == (200_000, 49_999, 50_000, 50_000)
+    assert (row.n_words, row.n_dup_lines, row.n_repeat_words) == (200_000, 49_999, 50_000)
+    assert row.punctuation_lines == 50_000
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

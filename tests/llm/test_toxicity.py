@@ -30,7 +30,7 @@ def sparse(dense):
 @pytest.mark.parametrize("k", [1, 7, 500])
 def test_block_max_search_equals_brute_force(k):
     random = np.random.default_rng(k)
-    rows, questions = (random.integers(1, 5, (count, 30)) * (random.random((count, 30)) < 0.1) / 4 for count in (403, 99))
+    rows, questions = np.split(random.integers(1, 5, (502, 30)) * (random.random((502, 30)) < 0.1) / 4, [403])
     index = BlockMaxIndex(sparse(rows), 30, block_rows=4)
     for question, (terms, weights) in zip(questions, sparse(questions)):
         ranked = sorted((-score, row) for row, score in enumerate(rows @ question) if score > 0)

@@ -54,7 +54,8 @@ def test_each_version_is_parsed_by_its_own_header_line(spark, tmp_path):
 
 def test_types_dates_and_ids_are_synthesised_and_damage_is_kept(spark, tmp_path):
     content = start(1) + record("dns:a.example", b"A 192.0.2.1", date="199611041421", kind="text/dns") + b"garbage\n"
-    content += record("ftp://a.example/a b", b"", date="19961399000000", kind="no-type") + record("http://a/", HTTP + b"cut")[:-2]
+    content += record("ftp://a.example/a b", b"", date="19961399000000", kind="no-type")
+    content += record("http://a/", HTTP + b"cut")[:-2]
     records = from_arc(read_arc(spark, crawl(tmp_path, content)))
     assert tuples(records, "record_type", "date", "target_uri", "content_type", "arc_problem") == [
         ("warcinfo", "1996-11-04T14:21:03Z", None, "text/plain", None),
@@ -98,5 +99,6 @@ def test_ties_and_clashing_columns(spark, tmp_path):
 
 def test_damaged_files_are_reported(spark, tmp_path):
     altered = b"WARC/1.0\r\nwarc-block-digest: sha256:%s\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n" % (b"0" * 64)
-    problems = tuples(read_warc(spark, crawl(tmp_path, altered, b"not an archive", gzip.compress(altered)[:-20])), "problem")
+    folder = crawl(tmp_path, altered, b"not an archive", gzip.compress(altered)[:-20])
+    problems = tuples(read_warc(spark, folder), "problem")
     assert sorted(problem.split(":")[0] for problem, in problems) == ["unreadable from here"] * 2 + ["wrong digest"]

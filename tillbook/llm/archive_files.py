@@ -13,11 +13,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.storage import files
 
+Parser = Callable[[BinaryIO], Iterator[dict]]
+
 _BATCH_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], fields: dict) -> DataFrame:
+def read_records(spark: SparkSession, path: str, parse: Parser, fields: dict[str, pa.DataType]) -> DataFrame:
     """The records of all plain or gzipped files at `path`, each with its `file` and any `problem`.
 
     One task reads a file, which by the formats' convention is from 100 MB to 1 GB, and unpacks it as a stream. Where
@@ -44,7 +46,8 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Ite
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, from_arrow_schema(schema))
+    whole_files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return whole_files.mapInArrow(read, from_arrow_schema(schema))
 
 
 def read_block(stream: BinaryIO, declared: int, is_http: bool) -> dict:

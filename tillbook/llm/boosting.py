@@ -32,7 +32,9 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Minimise logistic loss. Each tree takes a Newton step, and finds its cuts from histograms of the gradients."""
     count, width = features.shape
     rows, cells = np.arange(count), features + LEVELS * np.arange(width)
@@ -52,7 +54,8 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 60, depth:
             )
             rest_error, rest_curvature = error[..., -1:] - error, curvature[..., -1:] - curvature
             gain = error**2 / (curvature + _RIDGE) + rest_error**2 / (rest_curvature + _RIDGE)
-            feature[nodes : 2 * nodes], cut[nodes : 2 * nodes] = np.divmod(gain.reshape(nodes, -1).argmax(axis=1), LEVELS)
+            best = gain.reshape(nodes, -1).argmax(axis=1)
+            feature[nodes : 2 * nodes], cut[nodes : 2 * nodes] = np.divmod(best, LEVELS)
             node = 2 * node + (features[rows, feature[node]] > cut[node])
         leaf = node - 2**depth
         leaf_value[:] = rate * np.bincount(leaf, errors, 2**depth) / (np.bincount(leaf, curvatures, 2**depth) + _RIDGE)

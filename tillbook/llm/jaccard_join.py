@@ -108,7 +108,8 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _classes(texts: DataFrame, similarity: Similarity, hold: Stage) -> DataFrame:
     sets = hold(describe_sets(texts, similarity.width))
-    copies = sets.where("size > 0").groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("doc").alias("docs"))
+    equal = sets.where("size > 0").groupBy("fingerprint")
+    copies = equal.agg(F.min("doc").alias("first"), F.count("doc").alias("docs"))
     matched = lookup(sets, hold(copies.where("docs > 1").drop("docs")), ["fingerprint"])
     return matched.selectExpr("doc", "size", "nvl2(doc, least(first, doc), NULL) AS class_id")
 
@@ -128,16 +129,19 @@ def _group_members(texts: DataFrame, classes: DataFrame, similarity: Similarity,
         (F.sum(F.col("weight") * F.col("length")) / F.col("size")).alias("typical"),
     )
     members = hold(gathered.where(F.size("anchors") > 0)).selectExpr(
-        "explode(anchors) AS anchor", "doc", "doc AS label", "size", "typical", "lists.key AS keys", "lists.weight AS weights"
+        "explode(anchors) AS anchor",
+        *["doc", "doc AS label", "size", "typical", "lists.key AS keys", "lists.weight AS weights"],
     )
 
-    load = F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.size("keys")) / BLOCK_ENTRIES)
-    groups = members.groupBy("anchor").agg(
-        F.ceil(load).alias("blocks"), F.max_by("doc", F.struct("typical", "doc")).alias("pivot"), F.count("*").alias("docs")
-    )
+    pivot = F.max_by("doc", F.struct("typical", "doc")).alias("pivot")
+    groups = members.groupBy("anchor").agg(_blocks_needed().alias("blocks"), pivot, F.count("*").alias("docs"))
     return lookup(members, hold(groups.where("docs > 1").drop("docs")), ["anchor"]).where("blocks IS NOT NULL")
 
 
+def _blocks_needed() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.size("keys")) / BLOCK_ENTRIES))
+
+
 def _own_block(blocks: str = "blocks") -> Column:
     return F.pmod(F.xxhash64("doc"), F.col(blocks))
 
@@ -167,8 +171,7 @@ def _spanning_links(members: DataFrame, similarity: Similarity, hold: Stage) ->
 
 def _visits(searchers: DataFrame, members: DataFrame) -> DataFrame:
     """Bring each block of a group's searchers together with each block of its members."""
-    load = F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.size("keys")) / BLOCK_ENTRIES)
-    parties = stage(searchers.groupBy("anchor").agg(F.ceil(load).alias("parties")))
+    parties = stage(searchers.groupBy("anchor").agg(_blocks_needed().alias("parties")))
     hosts, guests = (lookup(rows, parties, ["anchor"]).where("parties IS NOT NULL") for rows in (members, searchers))
     hosts = hosts.withColumns({"block": _own_block(), "visitors": F.explode(_all_blocks("parties"))})
     guests = guests.withColumns({"block": F.explode(_all_blocks()), "visitors": _own_block("parties")})

@@ -79,8 +79,8 @@ def _gated(words: Column, signatures: Sequence[Signature]) -> Column:
 
 def _numbered(text: Column) -> Column:
     """The words as `<0>Under<1>the<2>MIT`, so that a match tells where it lies."""
-    numbered = F.transform(words_between(text, _SEPARATORS), lambda word, at: F.concat(F.lit("<"), at, F.lit(">"), word))
-    return F.concat_ws("", numbered)
+    words = words_between(text, _SEPARATORS)
+    return F.concat_ws("", F.transform(words, lambda word, at: F.concat(F.lit("<"), at, F.lit(">"), word)))
 
 
 def _detect(text: Column, rules: Column) -> Column:

@@ -22,7 +22,9 @@ from tillbook.llm.calibration import Calibration, fit_calibration
 from tillbook.llm.frames import flat_map_texts, map_texts, text_of
 from tillbook.llm.pii_candidates import KINDS, TRIGGER, Span, candidates, certain_spans, features
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "certain": pa.bool_()}))
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "certain": pa.bool_()}
+_SPANS = pa.list_(pa.struct(_SPAN))
+_LABELLED = pa.struct({"hash": pa.int64(), "kind": pa.int32(), "features": pa.binary(), "right": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,13 @@ def fit_pii(annotated: DataFrame, max_candidates: int = 100_000, miss_cost: floa
     """
 
     def label(batch: pa.RecordBatch) -> Iterable:
-        rows = [
-            (row["hash"], span.kind, bytes(features(row["text"], span)), span in marked)
-            for row in batch.to_pylist()
-            for marked in [{Span(one["start"], KINDS.index(one["kind"]), one["end"]) for one in row["spans"] or ()}]
-            for span in candidates(row["text"])
-        ]
-        return pa.array(rows, pa.struct({"hash": pa.int64(), "kind": pa.int32(), "features": pa.binary(), "right": pa.bool_()})).flatten()
+        rows = []
+        for text, spans, text_hash in zip(*batch.to_pydict().values()):
+            marked = {(one["kind"], one["start"], one["end"]) for one in spans or ()}
+            for span in candidates(text):
+                right = (KINDS[span.kind], span.start, span.end) in marked
+                rows.append((text_hash, span.kind, bytes(features(text, span)), right))
+        return pa.array(rows, _LABELLED).flatten()
 
     texts = annotated.select(text_of("text").alias("text"), "spans", F.xxhash64("text").alias("hash"))
     labelled = flat_map_texts(texts, label, "hash long, kind int, features binary, right boolean")
@@ -75,7 +77,8 @@ def fit_pii(annotated: DataFrame, max_candidates: int = 100_000, miss_cost: floa
     log_odds = trees.log_odds(described)
     calibration = fit_calibration(log_odds[held], right[held])
     of_kind = [held & (kinds == kind) for kind in range(len(KINDS))]
-    return PiiModel(trees, calibration, tuple(_cheapest_cut(calibration(log_odds[rows]), right[rows], miss_cost) for rows in of_kind))
+    thresholds = tuple(_cheapest_cut(calibration(log_odds[rows]), right[rows], miss_cost) for rows in of_kind)
+    return PiiModel(trees, calibration, thresholds)
 
 
 def find_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
@@ -101,7 +104,8 @@ def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> Data
     """
 
     def changed(texts: pa.Array) -> pa.Array:
-        redacted = {row: "".join(_redacted(texts[row].as_py(), spans)) for row, spans in model.find(texts).items() if spans}
+        found = model.find(texts)
+        redacted = {row: "".join(_redacted(texts[row].as_py(), spans)) for row, spans in found.items() if spans}
         return pa.array(map(redacted.get, range(len(texts))), pa.string())
 
     return docs.withColumn(text_col, F.coalesce(map_texts(text_of(text_col), changed, pa.string()), F.col(text_col)))
@@ -111,7 +115,8 @@ def _cheapest_cut(scores: np.ndarray, right: np.ndarray, miss_cost: float) -> fl
     """Of equally cheap cuts, the one nearest to where perfectly calibrated scores would be cut."""
 
     def cost(cut: float) -> tuple[float, float]:
-        return miss_cost * np.sum(right & (scores < cut)) + np.sum(~right & (scores >= cut)), abs(cut - 1 / (1 + miss_cost))
+        misses, false_alarms = np.sum(right & (scores < cut)), np.sum(~right & (scores >= cut))
+        return miss_cost * misses + false_alarms, abs(cut - 1 / (1 + miss_cost))
 
     return min((step / 20 for step in range(1, 20)), key=cost)
 

@@ -35,10 +35,11 @@ _STRICT_NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
+_NAME = r"[\w+-]{1,40}+"
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _LOOSE = (
-    ("email", rf"(?i:(?<![.+-])[\w+-]{{1,40}}+(?:{_DOT}[\w+-]{{1,40}}+){{0,3}}{_AT}(?:[\w-]{{1,40}}+{_DOT}){{1,4}}[a-z]{{2,12}})"),
+    ("email", rf"(?i:(?<![.+-]){_NAME}(?:{_DOT}{_NAME}){{0,3}}{_AT}(?:{_NAME}{_DOT}){{1,4}}[a-z]{{2,12}})"),
     ("ip", r"(?<!:)(?:[0-9A-Fa-f]{1,4}::?){1,7}[0-9A-Fa-f]{1,4}"),
     ("ip", r"[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.)[0-9]{1,3}){3}"),
     ("card", r"[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5}"),
@@ -69,14 +70,16 @@ _CUE_SETS = [set(CUES[kind].split()) for kind in KINDS]
 _COUNTER_CUE_SET, _UNIT_SET = set(COUNTER_CUES.split()), set(UNITS.split())
 _WORD = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"[0-9]+")
-_DATE = re.compile(r"(?:19|20)\d\d[ ./-]?[01]\d[ ./-]?[0-3]\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:(?:1\d|20)\d\d\b\W?){2}")
+_YEAR = r"(?:1[5-9]|20)\d\d"
+_DATE = re.compile(rf"{_YEAR}[ ./-]?[01]\d[ ./-]?[0-3]\d|\d\d?[./-]\d\d?[./-]{_YEAR}|{_YEAR}\W{_YEAR}\b")
 _NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9][ ).,:/-]{1,2}\Z"), re.compile(r"[ .,:/-][0-9]")
 
 
 def certain_spans(text: str) -> list[Span]:
     """Well-formed addresses and numbers, which need no classifier. They are leftmost and disjoint within a kind."""
     spans, position = [], 0
-    while text.find("@", position) >= 0 and (match := _EMAIL.match(text, position) or _EMAIL_AT_RUN.search(text, position)):
+    last_at = text.rfind("@")
+    while position < last_at and (match := _EMAIL.match(text, position) or _EMAIL_AT_RUN.search(text, position)):
         position = match.end()
         spans.append(Span(match.start(), KINDS.index("email"), position))
     for kind, pattern in _STRICT_NUMBERS.items():

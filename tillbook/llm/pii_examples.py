@@ -22,7 +22,10 @@ _PERSONAL = {
         "~.~@~.example", "~é~@~.com", "~ñ.##@~#.example.org", "~ [at] ~ [dot] com", "~(at)~.de", "~ at ~ dot net",
         "~ dot ~ AT ~ DOT org", "~## @ ~.com", "~{at}~{dot}fr",
     ),
-    "ip": ("2001:db8:&&&&::&&&:&&&&", "2&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&:&&&&", "fe80::&&&&", "1##[.]%#[.]#[.]1##", "%#.1##.#.%#"),
+    "ip": (
+        "2001:db8:&&&&::&&&:&&&&", "2&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&:&&&&", "fe80::&&&&", "1##[.]%#[.]#[.]1##",
+        "%#.1##.#.%#",
+    ),
     "card": (
         "4##############?", "5### #### #### ###?", "4###-####-####-###?", "37## ###### ####?", "6###.####.####.###?",
         "################", "%### #### #### ####",
@@ -41,10 +44,13 @@ _HARMLESS = (
     "%# %# %# %# %# %#", "%### ## ##### ###", "19## 19## 20## 20##", "%######", "%########", "&&:&&:&&:&&:&&:&&",
     "%.#.9##.#", "~ at ~.com", "~ at www.~.org", "AB## #### ####", "XY###############", "#####-####", "%##-%##",
 )
-_HARMLESS_AFTER_CUE = ("################", "#### #### #### ####", "%##-%##-####", "%##-##-####", "%#########", "#.#.#.#")
+_HARMLESS_AFTER_CUE = (
+    "################", "#### #### #### ####", "%##-%##-####", "%##-##-####", "%#########", "#.#.#.#",
+)
 
 _FILLER = "the a of to and is was for with our your please see from on new my it we number und der de la que et".split()
-_ANNOTATED = pa.schema({"text": pa.string(), "spans": pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))})
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+_ANNOTATED = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 def made_up_examples(spark: SparkSession, count: int = 4_000) -> DataFrame:
@@ -60,7 +66,8 @@ def made_up_examples(spark: SparkSession, count: int = 4_000) -> DataFrame:
 def made_up_example(seed: int) -> dict:
     chance, text, spans = Random(seed), "", []
     for _ in range(chance.randint(1, 3)):
-        text += "".join(f"{chance.choice([_word(chance), chance.choice(_FILLER)])} " for _ in range(chance.randint(0, 7)))
+        for _ in range(chance.randint(0, 7)):
+            text += chance.choice([_word(chance), chance.choice(_FILLER)]) + " "
         cued = chance.random() < 0.5
         kind = chance.choice([*_PERSONAL, "phone", "card"]) if chance.random() < 0.55 else None
         if cued:

@@ -45,7 +45,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         for kind in ("email", "ip", "card", "phone")
     ]
     found = pii.find_pii(read_table(spark, sf_dir, "documents"), pii.fit_pii(made_up_examples(spark)))
-    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(found.spans).alias("spans"))
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(found.spans).alias("spans"))
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

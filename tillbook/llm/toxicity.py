@@ -88,7 +88,7 @@ def fit_toxicity(
 
     The model is bounded by `max_examples`, chosen by a hash of their id, and by `max_terms`. A term needs a G statistic
     of `min_evidence`, by default a chance of one in 1,000, and `min_precision` of its examples must be toxic. Document
-    frequencies are counted over all of `docs`. Scores are calibrated on the vote that each example gets from the others.
+    frequencies are counted over all of `docs`. Scores are calibrated on each example's vote from the others.
 
     Labels that are null or have no document are ignored. Equal texts are one example with their mean label, so a
     much-copied text has one vote. Without any example, every score is 0.
@@ -155,7 +155,9 @@ def count_terms(texts: pa.Array, keys: pa.Array | None = None) -> tuple[SparseRo
     return SparseRows(len(texts), row, term, uses), keys
 
 
-def _select_terms(examples: DataFrame, toxic: np.ndarray, limit: int, min_evidence: float, precision: float) -> pa.Array:
+def _select_terms(
+    examples: DataFrame, toxic: np.ndarray, max_terms: int, min_evidence: float, min_precision: float
+) -> pa.Array:
     """The terms that toxic examples use more often than chance explains, by the G test."""
 
     def count(batch: pa.RecordBatch) -> Iterable:
@@ -171,9 +173,9 @@ def _select_terms(examples: DataFrame, toxic: np.ndarray, limit: int, min_eviden
     used, in_toxic, everyone, all_toxic = F.col("used"), F.col("toxic"), F.lit(len(toxic)), F.lit(float(toxic.sum()))
     within = entropy(in_toxic, used) + F.when(used < everyone, entropy(all_toxic - in_toxic, everyone - used))
     evidence = F.round(2 * (entropy(all_toxic, everyone) - within), 6)
-    leans_toxic = (in_toxic >= precision * used) & (in_toxic * everyone > all_toxic * used)
+    leans_toxic = (in_toxic >= min_precision * used) & (in_toxic * everyone > all_toxic * used)
     telling = terms.where(leans_toxic & (evidence >= min_evidence))
-    return telling.orderBy(evidence.desc(), "key").limit(limit).toArrow()["key"].combine_chunks()
+    return telling.orderBy(evidence.desc(), "key").limit(max_terms).toArrow()["key"].combine_chunks()
 
 
 def _example_counts(examples: DataFrame, in_order: pa.Array, keys: pa.Array) -> SparseRows:

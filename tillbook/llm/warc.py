@@ -86,12 +86,15 @@ def with_revisits(records: DataFrame, min_payload_bytes: int = 100, precedence:
     The one that stays is the least by `precedence`, by default the date, and then by id. A revisit keeps its HTTP
     headers. Only digests are grouped, with partial aggregation, so a payload may repeat any number of times.
     """
-    eligible = (F.col("record_type") == "response") & F.col("truncated").isNull() & (F.length("payload") >= min_payload_bytes)
-    order = F.struct((F.col("date") if precedence is None else precedence).alias("rank"), "record_id", "target_uri", "date")
-    groups = records.where(eligible).groupBy("payload_digest").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
-    originals = groups.where("copies > 1").select("payload_digest", "first.record_id", "first.target_uri", "first.date")
-    references = ("refers_to", "refers_to_uri", "refers_to_date")
-    matched = lookup(records.drop(*references), stage(originals.toDF("payload_digest", *references)), ["payload_digest"])
+    is_whole_response = (F.col("record_type") == "response") & F.col("truncated").isNull()
+    eligible = is_whole_response & (F.length("payload") >= min_payload_bytes)
+    references = {"refers_to": "record_id", "refers_to_uri": "target_uri", "refers_to_date": "date"}
+    rank = F.col("date") if precedence is None else precedence
+    first = F.min(F.struct(rank.alias("rank"), *references.values()))
+    groups = records.where(eligible).groupBy("payload_digest").agg(
+        F.count("*").alias("copies"), *[first[field].alias(name) for name, field in references.items()]
+    )
+    matched = lookup(records.drop(*references), stage(groups.where("copies > 1").drop("copies")), ["payload_digest"])
 
     repeats = eligible & (F.col("refers_to") != F.col("record_id"))
     return matched.withColumns(
@@ -130,7 +133,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     fields = dict.fromkeys(_HEADERS, pa.string()) | {"http_headers": pa.binary(), "payload": pa.binary()}
     stated = F.col("block_digest")
     damaged = stated.rlike("^sha256:[0-9a-f]{64}$") & (stated != _digest(F.concat("http_headers", "payload")))
-    return read_records(spark, path, _parse, fields).withColumn("problem", F.coalesce("problem", F.when(damaged, "wrong digest")))
+    problem = F.coalesce("problem", F.when(damaged, "wrong digest"))
+    return read_records(spark, path, _parse, fields).withColumn("problem", problem)
 
 
 def list_captures(records: DataFrame, name: Column) -> DataFrame:
@@ -150,9 +154,9 @@ def list_captures(records: DataFrame, name: Column) -> DataFrame:
     )
     is_revisit = F.col("record_type") == "revisit"
     responses = captures.where(~is_revisit).drop("record_type").withColumnRenamed("name", "original")
-    return lookup(captures.select("holder", "record_type", "name"), responses, ["holder"]).select(
-        "name", "payload_bytes", "payload_digest", "record_type", F.when(is_revisit, F.col("original")).alias("refers_to")
-    )
+    resolved = lookup(captures.select("holder", "record_type", "name"), responses, ["holder"])
+    original = F.when(is_revisit, F.col("original")).alias("refers_to")
+    return resolved.select("name", "payload_bytes", "payload_digest", "record_type", original)
 
 
 def _digest(content: Column) -> Column:
@@ -170,4 +174,5 @@ def _parse(stream: BinaryIO) -> Iterator[dict]:
             record[columns.get(header.lower(), header)] = value.strip()
         if not first.startswith(b"WARC/") or "length" not in record:
             raise ValueError("not a WARC record")
-        yield record | read_block(stream, int(record["length"]), record.get("content_type", "").startswith("application/http"))
+        is_http = record.get("content_type", "").startswith("application/http")
+        yield record | read_block(stream, int(record["length"]), is_http)
