@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.models.monthly_features import fit_score, outlooks, within
 from tillbook.storage.scratch import stage
 
-_MIN_MONTHS_KNOWN = 3
-_MIN_EXAMPLES = 100
+# No correction and normal errors are assumed at first, as firmly as if this many examples had shown them.
 _PRIOR_EXAMPLES = 30
 
 # Until a business has a history, its net cash flow is taken to vary by this share of its size.
@@ -27,25 +26,24 @@ def forecast_net_cash(
 
     A forecast is the business's mean over the past year, plus a correction that one ridge regression learns from all
     earlier forecasts of all businesses. The range is the business's own volatility, scaled so that it would have held
-    the share `coverage` of those earlier outcomes. With too little history there is no correction, and the range is
-    that of a normal distribution.
+    the share `coverage` of those earlier outcomes. The fewer they are, the nearer the correction stays to none, and
+    the range to that of a normal distribution.
     """
     rows = stage(outlooks(cash_flow, range(1, months + 1)).where(F.col("month_key") <= learn_through))
-    has_outcome = (F.col("target_month") <= learn_through) & F.isnotnull("actual")
-    examples = rows.where(has_outcome & (F.col("months_known") >= _MIN_MONTHS_KNOWN))
+    examples = rows.where((F.col("target_month") <= learn_through) & F.isnotnull("actual"))
     surprise = (F.col("actual").cast("double") - F.col("usual_net")) / F.col("size")
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
 
-    count = examples.count()
-    if count < _MIN_EXAMPLES:
-        correction = F.lit(0.0)
-        low, high = map(NormalDist().inv_cdf, tails)
-    else:
+    correction, limits = F.lit(0.0), list(map(NormalDist().inv_cdf, tails))
+    if count := examples.count():
+        trust = count / (count + _PRIOR_EXAMPLES)
         regression = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count)
-        correction = fit_score(regression, examples, within(surprise, 1))
+        correction = trust * fit_score(regression, examples, within(surprise, 1))
         # Clipped and rounded, the errors take at most 2,001 values, so their exact percentiles need little memory.
         error = F.round(within((surprise - correction) / _volatility(), 10), 2)
-        low, high = examples.agg(F.percentile(error, tails)).first()[0]
+        observed = examples.agg(F.percentile(error, tails)).first()[0]
+        limits = [assumed + trust * (seen - assumed) for assumed, seen in zip(limits, observed)]
+    low, high = limits
 
     def level(errors: float) -> Column:
         return F.round(F.col("usual_net") + F.col("size") * (correction + errors * _volatility()), 2)

@@ -26,7 +26,8 @@ def seasonal_indexes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
 
 def business_segments(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, segments: int = 5) -> DataFrame:
     """Businesses grouped by the times of day and week at which they sell."""
-    return segment_businesses(trading_profiles(open_books(spark, folder, rules).sale_lines(), rules), segments)
+    books = open_books(spark, folder, rules)
+    return segment_businesses(trading_profiles(books.sale_lines(), books.rules), segments)
 
 
 def shortage_risk_model(
@@ -54,4 +55,5 @@ def ledger_category_model(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, learn_before: date = date(2023, 7, 1)
 ) -> DataFrame:
     """A suggested category for every main-account line that is uncategorised, undated or too new to learn from."""
-    return suggest_categories(open_books(spark, folder, rules).cleaned(MAIN), rules, learn_before)
+    books = open_books(spark, folder, rules)
+    return suggest_categories(books.cleaned(MAIN), books.rules, learn_before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total, zero_if_null
 from tillbook.storage.scratch import stage
 
-_HISTORY = timedelta(weeks=52)
+_PATTERN_HALF_LIFE_DAYS = 365
 _ACTIVE_WITHIN = timedelta(weeks=4)
 
 # A weekly pattern is pulled toward a flat one as if by this many sales.
@@ -27,10 +27,10 @@ def forecast_daily_sales(
 
     A forecast is the business's recent daily level times its usual share for that weekday. Both are weighted sums,
     so no series is ever gathered. The level follows the seasons by favouring recent days, the more so the busier the
-    business is. The weekly pattern changes slowly, and is taken from a whole year.
+    business is. The weekly pattern changes slowly, and fades over years. Both learn from all earlier days.
     """
     daily = stage(
-        sales.where((F.col("date") > learn_through - _HISTORY) & (F.col("date") <= learn_through + timedelta(days)))
+        sales.where(F.col("date") <= learn_through + timedelta(days))
         .groupBy("business_id", "date")
         .agg(total("revenue").alias("revenue"), F.count("*").alias("sales"))
     )
@@ -62,6 +62,7 @@ def _levels_and_patterns(daily: DataFrame, today: date, decay: float) -> DataFra
 
     day, month, revenue = F.col("date"), F.col("month"), F.col("revenue").cast("double")
     in_last_week = day > today - timedelta(weeks=1)
+    faded = revenue * F.pow(0.5, F.datediff(F.lit(today), day) / _PATTERN_HALF_LIFE_DAYS)
     weekdays = [f"weekday_{weekday}" for weekday in range(7)]
     months = daily.groupBy("business_id", F.trunc(day, "month").alias("month")).agg(
         F.sum(revenue * weight(day)).alias("weighted"),
@@ -70,7 +71,7 @@ def _levels_and_patterns(daily: DataFrame, today: date, decay: float) -> DataFra
         F.sum(F.when(in_last_week, F.col("sales"))).alias("week_sales"),
         F.min(day).alias("first_sale"),
         F.max(day).alias("last_sale"),
-        *[F.sum(F.when(F.weekday(day) == weekday, revenue)).alias(name) for weekday, name in enumerate(weekdays)],
+        *[F.sum(F.when(F.weekday(day) == weekday, faded)).alias(name) for weekday, name in enumerate(weekdays)],
     )
     # A day without sales counts as zero. Days before the first sale, and whole months that never arrived, do not count.
     opening = F.min("first_sale")

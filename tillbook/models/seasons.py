@@ -27,8 +27,8 @@ def seasonal_indexes(months: DataFrame, register: DataFrame) -> DataFrame:
     indexes average 1. A business's first and last months are left out, as they may be incomplete.
 
     Businesses that were observed equally often in each month of the year act as one in that fit, so Spark sums them
-    by that pattern. What is left to solve per region is bounded by the calendar, at 3^12 rows for two years, however
-    many businesses there are.
+    by that pattern. What is left to solve per region is bounded by the calendar, at (years + 1)^12 rows, and
+    is far less in practice, as most businesses trade in an unbroken run of months.
     """
     is_inner = F.lag("month_key").over(month_order()).isNotNull() & F.lead("month_key").over(month_order()).isNotNull()
     observed = (
