@@ -12,6 +12,7 @@ from tillbook.functions.dates import month_key
 from tillbook.functions.money import MONEY, percent, total_or_zero, zero_if_null
 from tillbook.functions.text import mapped
 from tillbook.gold.monthly import MONTH, month_order
+from tillbook.operators.dedup import posting_order
 from tillbook.rules import (
     CARD_ACCOUNT,
     COGS,
@@ -27,18 +28,22 @@ from tillbook.rules import (
 _BALANCES = {"main_balance": MAIN_ACCOUNT, "secondary_balance": WAGE_ACCOUNT, "card_balance": CARD_ACCOUNT}
 
 
-def daily_cash_position(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The three balances at the end of every calendar day from a business's first posting to its last."""
+def _posting_days(transactions: DataFrame) -> DataFrame:
+    """Per business and day with a posting, the closing balance of each account that had one."""
+    posted = F.struct(posting_order(transactions))
     closing = [
-        F.max_by("balance", F.when(F.col("account_key") == account.key, F.struct("transaction_id"))).alias(name)
+        F.max_by("balance", F.when(F.col("account_key") == account.key, posted)).alias(name)
         for name, account in _BALANCES.items()
     ]
-    posting_days = transactions.dropna(subset=["date", "balance"]).groupBy("business_id", "date").agg(*closing)
+    return transactions.dropna(subset=["date", "balance"]).groupBy("business_id", "date").agg(*closing)
 
+
+def daily_cash_position(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The three balances at the end of every calendar day from a business's first posting to its last."""
     # A posting day's balances hold until the day before the next one.
     in_time = Window.partitionBy("business_id").orderBy("date")
     last_day = F.coalesce(F.date_sub(F.lead("date").over(in_time), 1), "date")
-    spans = posting_days.select(
+    spans = _posting_days(transactions).select(
         "business_id",
         F.greatest("date", F.lit(rules.calendar_start)).alias("first_day"),
         F.least(last_day, F.lit(rules.calendar_end)).alias("last_day"),
@@ -75,25 +80,24 @@ def overdraft_spells(positions: DataFrame) -> DataFrame:
     )
 
 
-def payroll_cover(payroll: DataFrame, positions: DataFrame) -> DataFrame:
+def payroll_cover(payroll: DataFrame, transactions: DataFrame) -> DataFrame:
     """Whether both bank accounts together held each pay day's wages on the evening before.
 
     A month can close well and still have had a pay day that only an overdraft or that day's takings could meet.
-    The figures about cash are null where `daily_cash_position` knows no bank balance for that evening.
+    An account's last balance holds until its next posting, so the figures about cash are null only before the first.
     """
-    main, secondary = F.col("main_balance"), F.col("secondary_balance")
-    evenings = positions.select(
-        "business_id",
-        F.date_add("date", 1).alias("pay_date"),
-        F.coalesce(main + secondary, main, secondary).cast(MONEY).alias("cash_before"),
-    )
+    pay_days = payroll.dropna(subset=["pay_date"]).groupBy("business_id", F.col("pay_date").alias("date"))
+    paid = pay_days.agg(F.count("*").alias("payments"), total_or_zero("amount").alias("wages"))
+    # A pay day sorts before the postings of its own date.
+    so_far = Window.partitionBy("business_id").orderBy("date", F.isnull("payments"))
+    main, secondary = (F.last(name, ignorenulls=True).over(so_far) for name in ("main_balance", "secondary_balance"))
     cash, wages = F.col("cash_before"), F.col("wages")
     shortfall = F.when(cash.isNotNull(), F.greatest(wages - F.greatest(cash, F.lit(0)), F.lit(0))).cast(MONEY)
     return (
-        payroll.dropna(subset=["pay_date"])
-        .groupBy("business_id", "pay_date")
-        .agg(F.count("*").alias("payments"), total_or_zero("amount").alias("wages"))
-        .join(evenings, ["business_id", "pay_date"], "left")
+        paid.unionByName(_posting_days(transactions), allowMissingColumns=True)
+        .withColumn("cash_before", F.coalesce(main + secondary, main, secondary).cast(MONEY))
+        .where(F.isnotnull("payments"))
+        .select("business_id", F.col("date").alias("pay_date"), "payments", "wages", "cash_before")
         .withColumns({"cover_pct": percent(cash, wages), "shortfall": shortfall})
     )
 
@@ -112,7 +116,7 @@ def balance_bridge(transactions: DataFrame) -> DataFrame:
         .groupBy("business_id", month_key("date").alias("month_key"))
         .agg(
             *[total_or_zero("signed_amount", flow == name).alias(name) for name in flows],
-            F.max_by("balance", F.struct("date", "transaction_id")).alias("closing_balance"),
+            F.max_by("balance", F.struct("date", posting_order(transactions))).alias("closing_balance"),
         )
     )
     opening = F.lag("closing_balance").over(month_order())

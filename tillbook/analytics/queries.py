@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.analytics import advice, cash, groups, sales, shortages, sketches, staff, vendors
 from tillbook.books import open_books
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.sources.feeds import CARD, MAIN, PAYROLL
+from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SECONDARY
 from tillbook.storage.scratch import stage
 from tillbook.storage.warehouse import Warehouse
 
 
 def daily_cash_position(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's balances and net cash on every day, also those without postings."""
-    return cash.daily_cash_position(open_books(spark, folder, rules).transactions(), rules)
+    books = open_books(spark, folder, rules)
+    return cash.daily_cash_position(books.transactions(), books.rules)
 
 
 def overdraft_spells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,7 +28,7 @@ def overdraft_spells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
 def payroll_cover(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each pay day's wages against the cash at the bank on the evening before."""
     books = open_books(spark, folder, rules)
-    return cash.payroll_cover(books.cleaned(PAYROLL), cash.daily_cash_position(books.transactions(), rules))
+    return cash.payroll_cover(books.cleaned(PAYROLL), books.transactions(MAIN, SECONDARY))
 
 
 def balance_bridge(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +38,8 @@ def balance_bridge(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
 
 def category_statement(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's yearly money in and out by category, with subtotals."""
-    return cash.category_statement(open_books(spark, folder, rules).transactions(), rules)
+    books = open_books(spark, folder, rules)
+    return cash.category_statement(books.transactions(), books.rules)
 
 
 def shortage_episodes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,7 +49,8 @@ def shortage_episodes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
 
 def shortage_drivers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each flagged month, revenue and costs ranked by how much they hurt cash against their baselines."""
-    return shortages.shortage_drivers(open_books(spark, folder, rules).monthly_summary(), rules)
+    books = open_books(spark, folder, rules)
+    return shortages.shortage_drivers(books.monthly_summary(), books.rules)
 
 
 def shortage_flag_backtest(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,12 +62,14 @@ def revenue_stress_test(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, cuts: Sequence[int] = (10, 25, 50)
 ) -> DataFrame:
     """The cash and flags that each month would have had with revenue cut by each percentage."""
-    return shortages.revenue_stress_test(open_books(spark, folder, rules).monthly_summary(), rules, cuts)
+    books = open_books(spark, folder, rules)
+    return shortages.revenue_stress_test(books.monthly_summary(), books.rules, cuts)
 
 
 def shortage_advice(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A paragraph of advice to the owner for every month that needs it."""
-    return advice.shortage_advice(open_books(spark, folder, rules).monthly_summary(), rules)
+    books = open_books(spark, folder, rules)
+    return advice.shortage_advice(books.monthly_summary(), books.rules)
 
 
 def peer_benchmark(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,7 +103,8 @@ def price_volume_bridge(
 
 def weekday_daypart_sales(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's average takings by weekday and time of day."""
-    return sales.weekday_daypart_sales(open_books(spark, folder, rules).sale_lines(), rules)
+    books = open_books(spark, folder, rules)
+    return sales.weekday_daypart_sales(books.sale_lines(), books.rules)
 
 
 def approx_sale_quantiles(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -116,11 +122,12 @@ def approx_active_counts(
 
 def vendor_name_clusters(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every spelling of a card vendor, with the name and category that it should go under."""
-    return vendors.cluster_vendor_names(open_books(spark, folder, rules).cleaned(CARD), rules)
+    books = open_books(spark, folder, rules)
+    return vendors.cluster_vendor_names(books.cleaned(CARD), books.rules)
 
 
 def net_vendor_spend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's yearly card spending per real vendor, across its spellings and after refunds."""
     books = open_books(spark, folder, rules)
     card = stage(books.cleaned(CARD).select("business_id", "date", "vendor", "type", "amount"))
-    return vendors.net_vendor_spend(card, vendors.cluster_vendor_names(card, rules))
+    return vendors.net_vendor_spend(card, vendors.cluster_vendor_names(card, books.rules))

@@ -12,8 +12,11 @@ WITH people AS (
     FROM people
     GROUP BY ALL
 )
-SELECT own.business_id, strftime(own.first_day, '%Y-%m') AS month_key, len(own.staff) AS headcount, own.hires,
-       headcount - own.hires - coalesce(len(list_intersect(own.staff, earlier.staff)), 0) AS returns, own.new_hire_pay,
+SELECT own.business_id, strftime(own.first_day, '%Y-%m') AS month_key, len(own.staff) AS headcount,
+       if(earlier.staff IS NULL, NULL, own.hires) AS hires,
+       if(earlier.staff IS NULL, NULL, headcount - own.hires - len(list_intersect(own.staff, earlier.staff)))
+           AS returns,
+       if(earlier.staff IS NULL, NULL, own.new_hire_pay) AS new_hire_pay,
        len(earlier.staff) - len(list_intersect(own.staff, earlier.staff)) AS departures,
        round(departures * 10000 // len(earlier.staff) * 0.01, 1)::double AS turnover_pct
 FROM months own

@@ -13,8 +13,8 @@ from tillbook.gold.monthly import MONTH, dated_months, months_later
 def staff_turnover(monthly_pay: DataFrame) -> DataFrame:
     """The people paid in each month: how many were new, how many came back, and how many of last month's are gone.
 
-    `departures` and `turnover_pct` are null unless the business paid someone in the calendar month before, so that a
-    lost month of payroll does not read as everyone leaving.
+    All but `headcount` is null unless the business paid someone in the calendar month before. Otherwise the start of
+    the books would read as everyone being hired, and a lost month of payroll as everyone leaving and coming back.
     """
     last_paid = F.lag(month_index()).over(Window.partitionBy("business_id", "employee_id").orderBy("month_key"))
     people = (
@@ -33,5 +33,9 @@ def staff_turnover(monthly_pay: DataFrame) -> DataFrame:
     before = months_later("headcount", -1)
     departures = before - (F.col("headcount") - F.col("hires") - F.col("returns"))
     return dated_months(months).select(
-        *months.columns, departures.alias("departures"), percent(departures, before).alias("turnover_pct")
+        *MONTH,
+        "headcount",
+        *[F.when(before.isNotNull(), F.col(name)).alias(name) for name in ("hires", "returns", "new_hire_pay")],
+        departures.alias("departures"),
+        percent(departures, before).alias("turnover_pct"),
     )

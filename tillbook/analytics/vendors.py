@@ -10,7 +10,7 @@ from tillbook.gold.facts import vendor_category
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.near_match import one_edit_links
-from tillbook.rules import CREDIT, DEBIT, DEFAULT_RULES, INTERNAL_TRANSFER, Rules
+from tillbook.rules import CREDIT, DEBIT, DEFAULT_RULES, INTERNAL_TRANSFER, OTHER, Rules
 from tillbook.storage.scratch import stage
 
 
@@ -47,20 +47,21 @@ def net_vendor_spend(card: DataFrame, clusters: DataFrame) -> DataFrame:
 
     The standard vendor report does neither, and so understates a large supplier and overstates a returned order.
     `clusters` is the result of `cluster_vendor_names`. Payments to the card are left out, however they are spelled.
+    Lines without a date or a vendor count under a null year or vendor.
     """
     charge, refund = F.col("type") == DEBIT, F.col("type") == CREDIT
     spellings = stage(
-        card.dropna(subset=["vendor", "date"])
-        .where(charge | refund)
+        card.where(charge | refund)
         .groupBy("business_id", F.year("date").alias("calendar_year"), "vendor")
         .agg(total_or_zero("amount", charge).alias("charged"), total_or_zero("amount", refund).alias("refunded"))
     )
     return (
         lookup(spellings, clusters.select("vendor", "canonical_vendor", "suggested_category"), ["vendor"])
+        .fillna(OTHER, ["suggested_category"])
         .where(F.col("suggested_category") != INTERNAL_TRANSFER)
         .groupBy("business_id", "calendar_year", "canonical_vendor", "suggested_category")
         .agg(
-            F.count("*").alias("spellings"),
+            F.count("vendor").alias("spellings"),
             total_or_zero("charged").alias("charged"),
             total_or_zero("refunded").alias("refunded"),
             total_or_zero(F.col("charged") - F.col("refunded")).alias("net_spend"),

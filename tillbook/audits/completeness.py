@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_key
 from tillbook.functions.money import MONEY, percent, total, total_or_zero, zero_if_null
 from tillbook.operators.frames import stack
+from tillbook.operators.joins import null_safe_join
 from tillbook.rules import CREDIT, DEBIT, DEFAULT_RULES, Rules
+from tillbook.silver.cleaning import parse_dates, record_key
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, SECONDARY, Feed
 
 _ROW_COUNTS = {
@@ -61,10 +63,19 @@ def feed_coverage_gaps(cleaned: Mapping[Feed, DataFrame], rules: Rules = DEFAULT
     )
 
 
+def with_first_arrival(cleaned: DataFrame, raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Set `received_at` to when the first copy of each record came. The copy that cleaning keeps may be a later one."""
+    key = record_key(feed, rules)
+    first = parse_dates(raw, feed, rules).groupBy(*key).agg(F.min("received_at").alias("_first"))
+    dated = null_safe_join(cleaned, first, key, "left").withColumn("received_at", F.least("received_at", "_first"))
+    return dated.drop("_first")
+
+
 def month_close_completeness(cleaned: Mapping[Feed, DataFrame], waits: Sequence[int] = (1, 3, 7, 30)) -> DataFrame:
     """What each feed's months would have lacked, had they been closed some days after their end.
 
     This shows how long to wait before owners are told a month's figures. Money in and out both count as missing.
+    Pass the feeds `with_first_arrival`, so that a timely record that was corrected later is not taken for a late one.
     """
     arrivals = stack(
         rows.where(F.isnotnull(feed.date_column)).select(

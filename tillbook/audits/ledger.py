@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
+from tillbook.operators.dedup import posting_order
 from tillbook.operators.ordered import with_previous, with_running_sum
 from tillbook.rules import CARD_ACCOUNT
 
 
 def balance_breaks(transactions: DataFrame) -> DataFrame:
     """The lines whose balance does not follow from the line before, which means that one was lost or altered."""
-    account, posting_order = ["business_id", "account_key"], ["date", "transaction_id"]
-    lines = transactions.dropna(subset=posting_order).select(*account, *posting_order, "signed_amount", "balance")
+    account, posted = ["business_id", "account_key"], posting_order(transactions).alias("posted")
+    dated = transactions.dropna(subset=["date", "transaction_id"])
+    lines = dated.select(*account, "date", posted, "transaction_id", "signed_amount", "balance")
     # A card's balance is what is owed, so money out raises it.
     direction = F.when(F.col("account_key") == CARD_ACCOUNT.key, -1).otherwise(1)
     expected = F.col("previous.balance") + direction * F.col("signed_amount")
     return (
-        with_previous(lines, account, posting_order, ["transaction_id", "balance"])
+        with_previous(lines, account, ["date", "posted"], ["transaction_id", "balance"])
         .where(F.col("balance") != expected)
         .select(
             *account,

@@ -14,7 +14,8 @@ from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SECONDARY
 
 
 def _charges(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
-    return card.charges(open_books(spark, folder, rules).cleaned(CARD), rules)
+    books = open_books(spark, folder, rules)
+    return card.charges(books.cleaned(CARD), books.rules)
 
 
 def star_integrity_audit(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -26,19 +27,25 @@ def star_integrity_audit(spark: SparkSession, folder: str, rules: Rules = DEFAUL
         lambda: {"fact_transactions": books.transactions()},
     ]
     sales, payroll, ledgers = concurrently(spark, lambda build: build(), parts)
-    return completeness.star_integrity_audit({**sales, **payroll, **ledgers}, rules)
+    return completeness.star_integrity_audit({**sales, **payroll, **ledgers}, books.rules)
 
 
 def feed_coverage_gaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Months in which a feed of a business is silent, and the spending that its summary omits for it."""
-    return completeness.feed_coverage_gaps(open_books(spark, folder, rules).cleaned_feeds(), rules)
+    books = open_books(spark, folder, rules)
+    return completeness.feed_coverage_gaps(books.cleaned_feeds(), books.rules)
 
 
 def month_close_completeness(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, waits: Sequence[int] = (1, 3, 7, 30)
 ) -> DataFrame:
     """How much of each feed's month is still missing some days after its end, to choose when to close it."""
-    return completeness.month_close_completeness(open_books(spark, folder, rules).cleaned_feeds(), waits)
+    books = open_books(spark, folder, rules)
+    records = {
+        feed: completeness.with_first_arrival(cleaned, books.raw(feed), feed, books.rules)
+        for feed, cleaned in books.cleaned_feeds().items()
+    }
+    return completeness.month_close_completeness(records, waits)
 
 
 def balance_breaks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -30,3 +30,8 @@ def sort_key(columns: Sequence[Column | str]) -> Column:
         value = F.col(column) if isinstance(column, str) else column
         parts += [value.isNull().alias(f"missing_{index}"), value.alias(f"value_{index}")]
     return F.struct(*parts)
+
+
+def posting_order(lines: DataFrame, column: str = "transaction_id") -> Column:
+    """A value that rises as ids are issued. Of text ids the shorter is the earlier, so `T9` comes before `T10`."""
+    return F.struct(F.length(column), column) if dict(lines.dtypes)[column] == "string" else F.col(column)
