@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import quoted
 from tillbook.storage.scratch import stage
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -60,7 +61,8 @@ def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tupl
     """Spread each hot key's facts over one salt per `ROWS_PER_SALT`, and copy its dimension row to each.
 
     Only the hashes of the `_HOT_KEYS` most frequent keys are broadcast. Every other key is joined unsalted, and has
-    less than one part in `_HOT_KEYS` of the rows.
+    less than one part in `_HOT_KEYS` of the rows. The salt is a hash of the row, so that a task that is run again
+    deals its rows out alike. Rows that may be wholly equal in great numbers should be counted before the join.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
@@ -70,7 +72,8 @@ def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tupl
 
     spread = facts.select("*", key_hash).join(hot, "_key_hash", "left")
     copied = dimension.select("*", key_hash).join(hot, "_key_hash", "left")
+    hashable = [quoted(name) for name, data_type in facts.dtypes if "map<" not in data_type]
     return (
-        spread.select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias(_SALT)),
+        spread.select(*map(quoted, facts.columns), F.pmod(F.xxhash64(*hashable), salts).alias(_SALT)),
         copied.select(*dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT)),
     )
