@@ -43,7 +43,12 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse.with_prefix(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}")
+    return Warehouse.with_prefix(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}", by_day=False)
+
+
+@pytest.fixture
+def daily_warehouse(spark, tmp_path):
+    return Warehouse.with_prefix(spark, str(tmp_path / "daily"), f"test_{uuid.uuid4().hex[:8]}")
 
 
 @pytest.fixture

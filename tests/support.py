@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,6 +16,7 @@ import pytest
 from tillbook.functions.money import MONEY
 from tillbook.sources.feeds import FEEDS, REGISTER, UPLOADS, UPLOADS_SCHEMA
 from tillbook.storage.table import Table
+from tillbook.storage.warehouse import Warehouse
 
 ARRIVAL = datetime(2023, 1, 1)
 
@@ -130,3 +132,23 @@ def dying_at(table_name):
         for method in ("overwrite", "replace_partitions"):
             patch.setattr(Table, method, fail_there(getattr(Table, method)))
         yield
+
+
+@contextmanager
+def dying_in_swap(table_name, step="_publish"):
+    """Make writes to tables of this name fail at a step of their swap, by default once the old rows are cleared."""
+    real_step = getattr(Table, step)
+
+    def guarded(table, *args):
+        if table.name == table_name:
+            raise Outage(table_name)
+        return real_step(table, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, step, guarded)
+        yield
+
+
+def reopened(warehouse, **options):
+    """The same folder under other database names, as a new session would find it."""
+    return Warehouse.with_prefix(warehouse.spark, warehouse.location, f"new_{uuid.uuid4().hex[:8]}", **options)

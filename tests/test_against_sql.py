@@ -9,6 +9,7 @@ from tillbook.query_index import all_queries
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in duckdb_sql.names()]
 SENSITIVE_TO_SIZE = [
+    "duplicate_key_conflicts",
     "dim_employee",
     "dim_product",
     "fact_sales",
@@ -38,6 +39,10 @@ def test_on_sample_books_with_the_plans_for_large_tables(spark, sample_folder, a
     [
         ("monthly_financial_overview", "month_key"),
         ("quarterly_performance", "calendar_year quarter"),
+        ("yoy_comparison", "calendar_year"),
+        ("cash_runway", "month_key"),
+        ("expense_breakdown", "month_key"),
+        ("business_kpi_summary", "month_key"),
         ("credit_card_vendor_spend", "month_key -total_spend"),
         ("payroll_analysis", "month_key -total_paid"),
         ("sales_product_performance", "month_key -total_revenue"),

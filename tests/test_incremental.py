@@ -20,9 +20,11 @@ from tests.support import (
 )
 from tillbook import duckdb_sql
 from tillbook.gold import monthly
-from tillbook.plans import corrections, incremental
+from tillbook.plans import incremental, loads
 from tillbook.plans.queries import CUTOFF, restate_monthly_summary
+from tillbook.plans.star_updates import SUMMARY_FEEDS
 from tillbook.silver.cleaning import clean
+from tillbook.silver.corrections import rejects_table
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES
 from tillbook.storage.scratch import stage
 
@@ -51,7 +53,8 @@ def test_late_sales_keep_product_keys_and_touch_only_their_months(spark, warehou
         fact.read().select("transaction_id", "month_key", "product_key"),
         [(1, "2022-01", 1), (2, "2022-02", 2), (3, "2022-02", 1), (4, "2022-02", 3), (5, None, None)],
     )
-    assert {Path(path).parent.name for path in first_files & stored_files(fact)} == {"month_key=2022-01"}
+    assert {Path(path).parent.name for path in first_files - stored_files(fact)} == {"month_key=2022-03"}
+    assert not any("2022-01" in path for path in stored_files(fact) - first_files)
 
     settled = [stored_files(table) for table in warehouse.attach()]
     incremental.load_sales_fact(warehouse, raw_rows(spark, SALES, early + late))
@@ -74,7 +77,7 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
 
     def load(rows):
         arrivals = {feed: raw_rows(spark, feed, rows[feed]) for feed in rows}
-        incremental.load_monthly_summary(warehouse, arrivals, alerts=True)
+        loads.load_monthly_summary(warehouse, arrivals, alerts=True)
 
     load(early)
     as_closed = stage(summary.read())
@@ -83,7 +86,7 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
         load(late)
     load(late)
 
-    cleaned = [clean(raw_rows(spark, feed, early[feed] + late[feed]), feed) for feed in incremental.SUMMARY_FEEDS]
+    cleaned = [clean(raw_rows(spark, feed, early[feed] + late[feed]), feed) for feed in SUMMARY_FEEDS]
     assert_same_rows(summary.read(), monthly.monthly_summary(monthly.monthly_cash_flow(*cleaned)))
     # April has no late row, but its 500 now falls short of a baseline that February raised to 666.67.
     flagged = [("2022-03", "CRITICAL"), ("2022-04", "INCOME_DROP"), ("2022-05", "INCOME_DROP")]
@@ -95,7 +98,7 @@ def test_a_summary_load_that_died_is_completed_by_running_it_again(spark, wareho
 
 def test_a_restatement_compares_the_books_at_the_cutoff_with_the_whole(spark, messy_folder, tmp_path):
     tables = messy_books.generate(seed=1)
-    early = {feed.name: [row for row in tables[feed.name] if row[-1] < CUTOFF] for feed in incremental.SUMMARY_FEEDS}
+    early = {feed.name: [row for row in tables[feed.name] if row[-1] < CUTOFF] for feed in SUMMARY_FEEDS}
     figures = f"""SELECT business_id, month_key, net_cash_flow, month_end_balance, shortage_flag
                   FROM ({duckdb_sql.statement("fact_monthly_summary")})"""
     folders = write_books(tmp_path, early), messy_folder
@@ -114,9 +117,9 @@ def test_a_restatement_compares_the_books_at_the_cutoff_with_the_whole(spark, me
 
 
 def test_a_first_summary_covers_cleaned_rows_that_were_stored_before(spark, warehouse):
-    incremental.load_silver(warehouse, MAIN, raw_rows(spark, MAIN, [deposit(1, "2022-01-05", 50, business=2)]))
+    loads.load_feeds(warehouse, {MAIN: raw_rows(spark, MAIN, [deposit(1, "2022-01-05", 50, business=2)])})
     arrivals = {MAIN: [deposit(2, "2022-02-05", 70)], CARD: [], PAYROLL: []}
-    incremental.load_monthly_summary(warehouse, {feed: raw_rows(spark, feed, rows) for feed, rows in arrivals.items()})
+    loads.load_monthly_summary(warehouse, {feed: raw_rows(spark, feed, rows) for feed, rows in arrivals.items()})
     summary = warehouse.gold("fact_monthly_summary").read()
     assert_same_rows(summary.select("business_id", "cash_revenue"), [(2, 50), (1, 70)])
 
@@ -126,7 +129,7 @@ def test_loads_that_share_a_warehouse_do_not_hide_rows_from_each_other(spark, wa
         arrivals = {MAIN: main, CARD: [], PAYROLL: payments}
         frames = {feed: raw_rows(spark, feed, rows) for feed, rows in arrivals.items()}
         incremental.load_employee_history(warehouse, frames[PAYROLL])
-        incremental.load_monthly_summary(warehouse, frames, **options)
+        loads.load_monthly_summary(warehouse, frames, **options)
 
     load([deposit(1, "2022-01-05", 50)], [payment("2022-01-15", "Barista")])
     load([deposit(2, "2022-01-05", 50, business=2)], [], alerts=True)
@@ -154,7 +157,7 @@ def test_a_late_payment_splits_a_stored_version(spark, warehouse):
 def test_statements_correct_and_complete_the_ledger_once(spark, warehouse):
     ledger = warehouse.silver(MAIN.name)
     stored = [deposit(1, "2022-01-05", 10), deposit(2, "2022-02-05", 20), deposit(None, "2022-03-05", 30)]
-    ledger.overwrite(clean(raw_rows(spark, MAIN, stored), MAIN))
+    loads.load_feeds(warehouse, {MAIN: raw_rows(spark, MAIN, stored)})
     # Statements made up for the test. The second one is newer.
     header = "transaction_id,date,type,amount\n"
     files = uploads(
@@ -162,7 +165,7 @@ def test_statements_correct_and_complete_the_ledger_once(spark, warehouse):
         (MAIN.name, header + "1,2022-01-05,Credit,99\n2,2/5/2022,,20\n,2022-03-05,Debit,30"),
         (MAIN.name, header + "1,2022-04-05,Debit,11\n3,2022-04-06,Debit,5\n2,2022-02-05,Debit,n/a"),
     )
-    merged = corrections.merge_statements(warehouse, files)
+    merged = loads.merge_statements(warehouse, files)
     assert_same_rows(
         merged.select("transaction_id", "month", "description", "signed_amount", "change"),
         [
@@ -172,9 +175,9 @@ def test_statements_correct_and_complete_the_ledger_once(spark, warehouse):
             (None, 3, "Takings", 30, "unchanged"),
         ],
     )
-    rejects = warehouse.silver(corrections.REJECTS).read()
+    rejects = warehouse.silver(rejects_table(MAIN)).read()
     assert_same_rows(rejects.select("reason"), [("no_transaction_id",), ("no_amount",)])
 
     settled = stored_files(ledger)
-    assert set(tuples(corrections.merge_statements(warehouse, files), "change")) == {("unchanged",)}
+    assert set(tuples(loads.merge_statements(warehouse, files), "change")) == {("unchanged",)}
     assert stored_files(ledger) == settled

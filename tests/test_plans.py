@@ -6,14 +6,15 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import raw_rows
+from tests.support import configured, raw_rows, tuples
 from tillbook.books import Books
 from tillbook.plans.refresh import Refresh
 from tillbook.query_index import all_queries
-from tillbook.reports.views import REPORTS, view_name
+from tillbook.reports.views import REPORTS, report, view_name
 from tillbook.silver.cleaning import clean, precedence
+from tillbook.silver.quality import duplicate_key_conflicts
 from tillbook.sources.feeds import FEEDS, MAIN
-from tillbook.storage.changes import keep_first, within_key_range
+from tillbook.storage.changes import keep_first, key_ranges
 from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ def plan_of(frame):
 
 @pytest.fixture(scope="module")
 def refreshed(spark, sample_folder, tmp_path_factory):
-    warehouse = Warehouse.with_prefix(spark, str(tmp_path_factory.mktemp("planned")), "planned")
+    warehouse = Warehouse.with_prefix(spark, str(tmp_path_factory.mktemp("planned")), "planned", by_day=False)
     Refresh(warehouse).run(Books(spark, sample_folder(0.001)).raw)
     return warehouse
 
@@ -78,10 +79,41 @@ def test_a_dashboards_choice_of_business_reaches_every_scan(spark, refreshed, na
 def test_a_load_looks_only_at_its_range_of_ids_and_rewrites_only_its_months(spark, refreshed):
     ledger = refreshed.silver(MAIN.name)
     arrivals = raw_rows(spark, MAIN, [(number, "2022-03-05", "Rent", None, "Debit", 1, 1) for number in (5, 9)])
-    rivals = plan_of(within_key_range(ledger.read(), arrivals, MAIN.key))
-    assert "And(GreaterThanOrEqual(transaction_id,5),LessThanOrEqual(transaction_id,9))" in rivals
+    rivals = plan_of(ledger.read().where(key_ranges(arrivals, MAIN.id_column)))
+    for number in (5, 9):
+        assert f"And(GreaterThanOrEqual(transaction_id,{number}),LessThanOrEqual(transaction_id,{number}))" in rivals
 
     with temporary_stages(spark) as stage:
         changes = keep_first(ledger, clean(arrivals, MAIN), MAIN.key, precedence(arrivals, MAIN), stage)
         rewritten = plan_of(changes.result(changes.touched))
     assert re.search(r"PartitionFilters: .*2022/3", rewritten) and "SortMergeJoin" not in rewritten
+
+
+def test_one_late_id_does_not_bring_in_all_that_lie_between(spark):
+    incoming = spark.range(900_000, 901_000).union(spark.range(7, 8))
+    assert spark.range(1_000_000).where(key_ranges(incoming, "id")).count() == 1_001
+
+
+def test_identical_copies_of_a_record_are_merged_before_any_shuffle(spark, as_if_large):
+    versions = raw_rows(spark, MAIN, [(1, "2022-03-05", "Rent", None, "Debit", amount, 1) for amount in (1, 2)])
+    conflicts = duplicate_key_conflicts({MAIN: versions.selectExpr("*", "explode(sequence(1, 100000))").drop("col")})
+    operators = re.findall(r"^\(\d+\) (\w+)", plan_of(conflicts), re.MULTILINE)
+    assert operators[operators.index("Exchange") - 1] == "HashAggregate"
+    assert not any("Join" in name for name in operators)
+    assert tuples(conflicts, "raw_rows", "versions", "kept_money") == [(200_000, 2, 1)]
+
+
+def test_the_payroll_report_splits_a_chains_month_over_tasks(spark, refreshed):
+    payroll = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        *["if(id % 3 = 0, 1, id) AS business_id", "if(id % 3 = 0, '2022-03', '2022-04') AS month_key"],
+        *["md5(string(id)) AS employee_name", "'Barista' AS role", "'Bonus' AS type", "decimal(id) AS total_paid"],
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+    }
+    with configured(spark, scaled_down):
+        analysis = report("payroll_analysis", payroll=payroll, summary=refreshed.gold("fact_monthly_summary").read())
+        assert len(analysis.toArrow()) == 60_000 and "skew=true" in plan_of(analysis)

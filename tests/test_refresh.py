@@ -11,7 +11,7 @@ from tests.support import Outage, assert_same_rows, dying_at, stored_files, tupl
 from tillbook import cli
 from tillbook.books import Books, StoredBooks, open_books
 from tillbook.gold.monthly import shortage_alerts
-from tillbook.plans.control_totals import refresh_status
+from tillbook.plans.control_totals import bronze_totals, refresh_status
 from tillbook.plans.refresh import TABLES, Refresh
 from tillbook.query_index import all_queries
 from tillbook.reports.views import REPORTS, publish_views, view_name
@@ -61,10 +61,10 @@ LANDING_REPORT = [
 ]
 
 
-def write_csv_files(folder, records):
+def write_csv_files(folder, records, **options):
     for feed, lines in records.items():
         (folder / f"{feed.name}.csv").write_text("\n".join([",".join(feed.columns), *lines]))
-    return {feed: CsvSource(str(folder / f"{feed.name}.csv")) for feed in records}
+    return {feed: CsvSource(str(folder / f"{feed.name}.csv"), **options) for feed in records}
 
 
 def all_tables(warehouse):
@@ -102,6 +102,18 @@ def test_keys_neither_lose_nor_multiply_rows_or_money(spark, refreshed):
     assert {sql: tuple(spark.sql(sql).first()) for sql in answers} == answers
 
 
+def test_the_control_totals_of_the_raw_tables(refreshed):
+    totals = {row[0]: row[1:] for row in tuples(bronze_totals(refreshed))}
+    all_text = "2022-01-14FundingInternal TransferCredit1/15/2022Pay runPayrollDebit"
+    assert totals[SECONDARY.name] == (2, 0, 800, len(all_text))
+    assert [totals[feed.name][:3] for feed in (MAIN, CARD, SALES, PAYROLL)] == [
+        (6, 0, 2750),
+        (5, 0, 200),
+        (5, 0, Decimal("15.25")),
+        (5, 0, 1330),
+    ]
+
+
 def test_the_calendar(refreshed):
     first_day = (20220101, date(2022, 1, 1), 2022, 1, 1, 1, "January", "Saturday", "2022-01", True)
     last_day = (20231231, date(2023, 12, 31), 2023, 12, 31, 4, "December", "Sunday", "2023-12", True)
@@ -144,7 +156,8 @@ def test_a_stopped_refresh_resumes_and_leaves_nothing_of_an_earlier_one(warehous
 def test_rules_and_format_are_parameters_and_views_follow_their_facts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "landed", "tidied", "modelled", file_format="orc")
     rules = Rules(calendar_end=date(2022, 1, 31), vendor_categories={"Corner Hardware": "Supplies & COGS"})
-    with_text_ids = write_csv_files(tmp_path, {feed: [f"TX{line}" for line in lines] for feed, lines in SHOP.items()})
+    lettered = {feed: [f"TX{line}" for line in lines] for feed, lines in SHOP.items()}
+    with_text_ids = write_csv_files(tmp_path, lettered, text_ids=True)
     assert tuples(Refresh(warehouse, rules).run_from_csv(with_text_ids)) == LANDING_REPORT
     ledger, summary = warehouse.gold("fact_transactions"), warehouse.gold("fact_monthly_summary")
     assert all(path.endswith(".orc") for path in stored_files(ledger))
@@ -181,7 +194,8 @@ def test_refresh_load_and_query_from_the_command_line(spark, tmp_path, monkeypat
 
     cli.main(["refresh", str(tmp_path), "--source", "pos_transactions=till.csv", *common])
     assert "CRITICAL" in capsys.readouterr().out
-    cli.main(["load", "monthly_summary", str(tmp_path), *common])
+    common = common[:-2]
+    cli.main(["load", "feeds", str(tmp_path), *common])
     cli.main(["sql", "SELECT shortage_flag FROM vw_shortage_detection", *common])
     assert capsys.readouterr().out.count("HEALTHY") == 2
 
@@ -190,6 +204,19 @@ def test_refresh_load_and_query_from_the_command_line(spark, tmp_path, monkeypat
     cli.main(["query", "approx_active_counts", f"{tmp_path}/w", *common])
     assert tuples(spark.read.parquet(f"{tmp_path}/w/gold/monthly_activity"), "num_sales") == [(4,)]
 
+    (tmp_path / "stricter.json").write_text(json.dumps({"shortage": {"startup_months": 0, "cash_buffer": 9}}))
+    explain = ["sql", "SELECT flag_explanation FROM vw_shortage_detection", *common[:2], "--prefix", "cli_later"]
+    with pytest.raises(SystemExit):
+        cli.main([*explain, "--rules", f"{tmp_path}/stricter.json"])
+    assert "built with other rules" in capsys.readouterr().err
+    cli.main(["change-rules", f"{tmp_path}/stricter.json", *common])
+    for command in (explain, ["query", "shortage_detection", f"{tmp_path}/w"]):
+        cli.main(command)
+        assert capsys.readouterr().out.count("Balance below 9x monthly expenses") == 1
+
+    cli.main(["purge", "9999-01-01", *common])
+    assert "|1 " in capsys.readouterr().out and spark.read.parquet(f"{tmp_path}/w/gold/fact_sales").count() == 5
+
 
 def test_the_command_line_lists_queries_and_rejects_unknown_parameters(capsys):
     cli.main(["list"])

@@ -7,9 +7,14 @@ from itertools import product
 import pytest
 
 from tests.support import assert_same_rows, raw_rows, tuples, uploads
+from tillbook.gold.facts import fact_transactions
+from tillbook.gold.monthly import monthly_checking
+from tillbook.rules import Rules
 from tillbook.silver.cleaning import clean
+from tillbook.sources.bronze import unreadable_values
 from tillbook.sources.csv_feeds import CsvSource
-from tillbook.sources.feeds import CARD, SALES
+from tillbook.sources.feeds import CARD, MAIN, SALES, UNREADABLE
+from tillbook.sources.raw_lines import raw_lines, unreadable_by_column
 from tillbook.sources.statements import read_statements
 from tillbook.sources.validation import infer_schemas, rejected_records, validation_report
 
@@ -26,7 +31,8 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
         lines.append(f"{number}, 1/2/2022,{field},,-1.50,,7,{arrival}")
     (tmp_path / "card.csv").write_bytes("\n".join(lines).encode())
     expected = [(number, " 1/2/2022", vendor, None, "-1.50", None, 7, arrival) for number, vendor in enumerate(vendors)]
-    assert_same_rows(CsvSource(str(tmp_path)).read(spark, CARD), raw_rows(spark, CARD, expected))
+    rows = CsvSource(str(tmp_path)).read(spark, CARD)
+    assert_same_rows(rows.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE), raw_rows(spark, CARD, expected))
 
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -43,7 +49,7 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
         (tmp_path / name).write_bytes(content.encode())
     for multi_line in (True, False):
         rows = CsvSource(str(tmp_path), business_id=42, multi_line=multi_line).read(spark, CARD)
-        assert rows.columns == [*CARD.stamped_columns, "ref.no", "Amount_1", "amount_3"]
+        assert rows.columns == [*CARD.stamped_columns, "ref.no", "Amount_1", "amount_3", UNREADABLE]
         assert_same_rows(
             clean(rows, CARD).selectExpr("transaction_id", "vendor", "amount", "business_id", "`ref.no`"),
             [
@@ -62,6 +68,59 @@ def test_only_extra_columns_have_their_types_inferred(spark, tmp_path):
     assert tuples(rows, "vendor", "points", "due", "amount") == [("007", 12, date(2022, 3, 1), Decimal("1.50"))]
 
 
+@pytest.mark.parametrize(("order", "per_file"), [(1, 151), (-1, 151), (1, 40)])
+def test_the_type_of_ids_depends_neither_on_order_nor_on_files(spark, tmp_path, order, per_file):
+    lines = [f"{name},10.00" for name in ["1", *[f"T{number}" for number in range(150)]]][::order]
+    for start in range(0, len(lines), per_file):
+        (tmp_path / f"{start}.csv").write_text("\n".join(["transaction_id,amount", *lines[start : start + per_file]]))
+    with pytest.raises(Exception, match=r"cannot read transaction_id 'T\d+' in .*csv"):
+        CsvSource(str(tmp_path)).read(spark, CARD).collect()
+    cleaned = clean(CsvSource(str(tmp_path), text_ids=True).read(spark, CARD), CARD)
+    assert tuples(cleaned.selectExpr("count(*)", "sum(amount)")) == [(151, 1510)]
+
+
+@pytest.mark.parametrize("business", ["shopA", ""])
+def test_a_row_that_would_be_nobodys_stops_the_load(spark, tmp_path, business):
+    (tmp_path / "card.csv").write_text(f"transaction_id,business_id\n1,7\n2,{business}\n")
+    with pytest.raises(Exception, match="cannot read business_id"):
+        CsvSource(str(tmp_path)).read(spark, CARD).collect()
+
+
+def test_values_that_their_type_cannot_hold_are_kept_and_counted(spark, tmp_path):
+    (tmp_path / "card.csv").write_text('transaction_id,amount,balance\n1,"1,200.00",$5\n2,0.125,1.500\n3,"",\n')
+    rows = CsvSource(str(tmp_path)).read(spark, CARD)
+    assert tuples(rows, "amount", UNREADABLE) == [
+        (None, '{"amount":"1,200.00","balance":"$5"}'),
+        (Decimal("0.13"), '{"amount":"0.125"}'),
+        (None, None),
+    ]
+    assert_same_rows(unreadable_values(rows), [("amount", 2), ("balance", 1)])
+
+
+def test_a_price_below_a_cent_is_multiplied_before_it_is_rounded(spark, tmp_path):
+    content = 'transaction_id,transaction_qty,unit_price,note\n1,3,0.125,"a, b"\n'
+    (tmp_path / "sales.csv").write_text(content)
+    sales = CsvSource(str(tmp_path), price_decimals=4).read(spark, SALES)
+    assert tuples(clean(sales, SALES), "unit_price", "revenue") == [(Decimal("0.125"), Decimal("0.38"))]
+
+    lines = raw_lines(uploads(spark, (SALES.name, content + '\nT2,1,$4,"open')))
+    assert tuples(lines.orderBy("line_number"), "line_number", "fields", "as_written", "exact_money", "line_money") == [
+        (2, ["1", "3", "0.125", "a, b"], None, Decimal("0.125"), Decimal("0.38")),
+        (4, ["T2", "1", "$4", '"open'], 'T2,1,$4,"open', None, None),
+    ]
+    assert_same_rows(unreadable_by_column(lines), [(SALES.name, "transaction_id", 1), (SALES.name, "unit_price", 1)])
+
+
+def test_text_ids_keep_their_posting_order_and_mix_with_numbers(spark, tmp_path):
+    lines = [f"T{number},2022-01-31,{10 * number},{20 - number}" for number in range(1, 13)]
+    (tmp_path / "main.csv").write_text("\n".join(["transaction_id,date,balance,entry", *lines]))
+    main = clean(CsvSource(str(tmp_path), text_ids=True).read(spark, MAIN), MAIN)
+    assert tuples(monthly_checking(main), "month_end_balance") == [(120,)]
+    assert tuples(monthly_checking(main, Rules(sequence_column="entry")), "month_end_balance") == [(10,)]
+    card = clean(raw_rows(spark, CARD, [(5, "2022-01-31", "Mill", "Debit", 1, 1)]), CARD)
+    assert {("T12",), ("5",)} < set(tuples(fact_transactions({MAIN: main, CARD: card}), "transaction_id"))
+
+
 def test_a_promise_of_equal_headers_is_checked(spark, tmp_path):
     source = CsvSource(str(tmp_path), same_headers=True)
     (tmp_path / "a.csv").write_text("vendor,type\nMill,Debit\n")
@@ -72,7 +131,9 @@ def test_a_promise_of_equal_headers_is_checked(spark, tmp_path):
         source.read(spark, CARD).collect()
 
 
-def test_a_file_of_another_kind_is_not_loaded_silently(spark, tmp_path):
+@pytest.mark.parametrize("second_header", [CARD_HEADER, "vendor"])
+def test_a_file_of_another_kind_is_not_loaded_silently(spark, tmp_path, second_header):
+    (tmp_path / "second.csv").write_text(second_header)
     (tmp_path / "card.csv").write_text(f"{CARD_HEADER}\n1,2022-01-01,Mill,Debit,1.00,2.00\n")
     (tmp_path / "notes.csv").write_text("who,what\nMill,flour\n")
     with pytest.raises(Exception, match="notes.csv"):

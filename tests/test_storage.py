@@ -3,14 +3,15 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, run_sql, stored_files, tuples
+from tests.support import Outage, assert_same_rows, configured, dying_in_swap, reopened, run_sql, stored_files, tuples
 from tillbook import duckdb_sql
 from tillbook.gold.queries import table_preview
 from tillbook.plans.queries import table_overwrite_schema
-from tillbook.storage import scratch
+from tillbook.storage import files, scratch
 from tillbook.storage.changes import keep_first, replace_groups
-from tillbook.storage.table import SchemaChangeRefused
+from tillbook.storage.table import SchemaChangeRefused, TableNotStored
 from tillbook.storage.warehouse import Warehouse
 
 SCHEMA = "id bigint, value int, month_key string"
@@ -48,6 +49,50 @@ def test_a_table_can_be_overwritten_from_its_own_rows(table):
     assert_same_rows(table.overwrite(table.read_files().where("id < 3")), ROWS[1:2])
 
 
+def test_an_overwrite_that_fails_in_a_task_leaves_the_old_rows_readable(spark, table):
+    view = f"{table.database}.vw_all"
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table.full_name}")
+    failing = table.read().withColumn("value", F.when(F.col("id") == 3, F.raise_error("made-up failure")).otherwise(0))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(failing, rebalance=False)
+    for rows in (spark.table(table.full_name), spark.table(view), table.read_files()):
+        assert_same_rows(rows, ROWS)
+    assert table.abandoned_writes() == []
+
+
+@pytest.mark.parametrize("step", ["_clear", "_publish"])
+@pytest.mark.parametrize("whole", [True, False], ids=["overwrite", "merge"])
+def test_a_swap_that_stopped_is_refused_to_readers_and_finished_by_the_next_writer(warehouse, table, whole, step):
+    merge(table, [(4, 5, "2022-01")])
+    with dying_in_swap(table.name, step), pytest.raises(Outage):
+        if whole:
+            table.overwrite(table.read().withColumn("value", F.expr("if(id = 1, 4, value)")))
+        else:
+            merge(table, [(1, 4, "2022-01")])
+    with pytest.raises(TableNotStored, match="is being written"):
+        reopened(warehouse, read_only=True).gold(table.name).read_files()
+    assert_same_rows(reopened(warehouse).gold(table.name).read(), [(1, 4, "2022-01"), (4, 5, "2022-01"), *ROWS[1:]])
+
+
+def test_a_swap_that_stopped_between_two_files_is_finished(warehouse, table, monkeypatch):
+    moved, rename = [], files.rename
+
+    def die_at_the_second_partition(spark, path, new_path):
+        moved.extend([path] * ("month_key=" in path))
+        if len(moved) == 2:
+            raise Outage(path)
+        rename(spark, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(files, "rename", die_at_the_second_partition)
+        table.overwrite(table.read().where("id > 0"))
+    assert_same_rows(table.read(), ROWS[:3])
+
+
+def test_a_warehouse_keeps_the_partitioning_that_it_began_with(warehouse, table):
+    assert reopened(warehouse, by_day=True).gold(table.name).partition_by == table.partition_by
+
+
 def test_a_merge_moves_rows_empties_partitions_and_spares_the_others(table):
     before = stored_files(table)
     merge(table, [(1, 4, "2022-04"), (2, 6, "2022-05"), (3, None, "2022-03"), (None, 0, "2022-04"), (9, 9, "2022-04")])
@@ -77,7 +122,7 @@ def test_files_that_a_killed_append_left_behind_are_never_published(spark, table
 
 def test_repeating_a_merge_heals_a_row_that_was_left_in_two_partitions(spark, table):
     moved = (1, 4, "2022-02")
-    table.append(spark.createDataFrame([moved], SCHEMA), [("2022-02",)])
+    table.append(spark.createDataFrame([moved], SCHEMA))
     merge(table, [moved, (8, 8, "2022-02")])
     assert_same_rows(table.read(), [moved, (8, 8, "2022-02"), *ROWS[1:]])
 

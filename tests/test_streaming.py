@@ -3,19 +3,21 @@
 import random
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import messy_books
-from tests.support import arrow_table, assert_same_rows, dying_at, tuples
+from tests.support import arrow_table, assert_same_rows, dying_at, raw_rows, stored_files, tuples
 from tillbook.books import Books
+from tillbook.plans.loads import load_feeds
 from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, SALES, UPLOADS
 from tillbook.streaming.alerts import start_shortage_alerts
 from tillbook.streaming.balances import BALANCE_COLUMNS, start_account_balances
 from tillbook.streaming.landing import Landing
-from tillbook.streaming.sales import start_clean_sales, start_hourly_sales
+from tillbook.streaming.sales import load_hourly_sales, start_clean_sales, start_hourly_sales
 from tillbook.streaming.uploads import start_uploads, upload_totals
 
 
@@ -62,11 +64,39 @@ def test_the_first_received_copy_of_a_sale_counts_even_after_a_failed_batch(ware
         run_stream(start_hourly_sales, {SALES.name: second})
     run_stream(start_hourly_sales, {})
     assert_same_rows(
-        warehouse.gold("hourly_sales").read().drop("year", "month"),
+        warehouse.gold("hourly_sales").read().drop("year", "month", "day"),
         [(1, datetime(2023, 3, 12, 2), 2, 1, 1, 2), (1, datetime(2023, 3, 12, 3), 1, 64, 0, 0)],
     )
 
 
+def test_a_late_sale_leaves_the_files_of_other_days_untouched(spark, daily_warehouse):
+    def load(*sales):
+        rows = [(number, f"2022-03-0{day}", "09:00:00", 1, price, 1, "", "", "") for number, day, price in sales]
+        load_feeds(daily_warehouse, {SALES: raw_rows(spark, SALES, rows)})
+        load_hourly_sales(daily_warehouse, raw_rows(spark, SALES, rows))
+
+    tables = [daily_warehouse.silver(SALES.name), daily_warehouse.silver("counted_sales")]
+    tables.append(daily_warehouse.gold("hourly_sales"))
+    load((1, 1, 5), (2, 2, 5), (3, 2, 5), (4, 3, 5))
+    before = list(map(stored_files, tables))
+    load((2, 2, 4), (5, 2, 7))
+    for table, old_files in zip(tables, before):
+        assert {Path(path).parent.name for path in old_files ^ stored_files(table)} == {"day=2"}
+    assert_same_rows(tables[2].read().select("day", "late_sales", "late_revenue"), [(1, 1, 5), (2, 3, 16), (3, 1, 5)])
+
+
+def test_a_new_balance_leaves_the_files_of_other_buckets_untouched(warehouse, run_stream):
+    def line(number, business):
+        return number, "2022-05-01", "Rent", "Operating Expense", "Debit", 1, number, business
+
+    balances = warehouse.gold("account_balances")
+    run_stream(start_account_balances, {MAIN.name: [line(1, 1), line(2, 2), line(3, 3)]})
+    before = stored_files(balances)
+    run_stream(start_account_balances, {MAIN.name: [line(4, 2)]})
+    assert {Path(path).parent.name for path in before ^ stored_files(balances)} == {"business_bucket=2"}
+    assert_same_rows(balances.read().select("business_id", "balance"), [(1, 1), (2, 4), (3, 3)])
+
+
 def test_an_old_line_never_sets_a_balance_back_but_a_resend_corrects_it(warehouse, run_stream):
     def bank(number, day, balance, received):
         return number, day, "Rent", "Operating Expense", "Debit", 1, balance, 1, datetime(2022, 6, received)
@@ -98,7 +128,7 @@ def test_an_alert_is_raised_revised_and_withdrawn(warehouse, run_stream):
     assert alerts_after({MAIN.name: [takings(2)]}) == []
 
 
-@pytest.mark.parametrize("dies_at", ["uploaded_checking_main", "upload_register"])
+@pytest.mark.parametrize("dies_at", ["checking_main", "upload_register"])
 def test_an_upload_is_loaded_once_despite_copies_and_a_replay(warehouse, run_stream, dies_at):
     def upload(number, business, feed, content):
         return number, business, feed, f"{number}.csv", datetime(2023, 1, number), content

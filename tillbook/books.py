@@ -12,6 +12,7 @@ from tillbook.gold import dimensions, facts, monthly
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
 from tillbook.silver.cleaning import clean, cleaned_dates
+from tillbook.sources import bronze
 from tillbook.sources.feeds import ACCOUNTS, CARD, FEEDS, MAIN, PAYROLL, REGISTER, SALES, UPLOADS, Feed, read_table
 from tillbook.storage import files
 from tillbook.storage.scratch import stage
@@ -91,14 +92,14 @@ class Books:
 
 
 class StoredBooks(Books):
-    """A refreshed warehouse, whose layers are read as they were stored."""
+    """A refreshed warehouse, whose layers are read as they were stored. Its `rules` are those it was built with."""
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(warehouse.spark, warehouse.location, rules)
+        super().__init__(warehouse.spark, warehouse.location, warehouse.rules.resolve(rules))
         self.warehouse = warehouse
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.warehouse.bronze(feed.name).read_files()
+        return bronze.feed_rows(self.warehouse.bronze(feed.name).read_files())
 
     def cleaned(self, feed: Feed) -> DataFrame:
         return self.warehouse.silver(feed.name).read_files()
@@ -140,5 +141,5 @@ class StoredBooks(Books):
 def open_books(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Books:
     """The books in a folder, which holds either raw Parquet tables or a Parquet warehouse that has been refreshed."""
     if files.exists(spark, f"{folder}/{GOLD}/fact_monthly_summary"):
-        return StoredBooks(Warehouse(spark, folder), rules)
+        return StoredBooks(Warehouse(spark, folder, read_only=True), rules)
     return Books(spark, folder, rules)

@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -15,14 +15,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillbook.books import Books
-from tillbook.plans import corrections, incremental
+from tillbook.plans import incremental, loads, maintenance
 from tillbook.plans.refresh import Refresh
+from tillbook.plans.star_updates import SUMMARY_FEEDS
 from tillbook.query_index import all_queries
 from tillbook.reports.views import FACTS, publish_views
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import build_session
 from tillbook.sources.csv_feeds import CsvSource
 from tillbook.sources.feeds import FEEDS, PAYROLL, SALES
+from tillbook.storage import files
+from tillbook.storage.rule_history import RulesDiffer
 from tillbook.storage.table import SchemaChangeRefused, TableNotStored
 from tillbook.storage.warehouse import GOLD, Warehouse
 from tillbook.streaming.alerts import start_shortage_alerts
@@ -31,18 +34,27 @@ from tillbook.streaming.landing import Landing
 from tillbook.streaming.sales import start_clean_sales, start_hourly_sales
 from tillbook.streaming.uploads import start_uploads
 
+
+def _load_feeds(warehouse: Warehouse, new: Books) -> None:
+    present = [feed for feed in FEEDS if files.exists(new.spark, f"{new.folder}/{feed.name}.parquet")]
+    if not present:
+        raise UsageError(f"{new.folder} holds no feed as <feed>.parquet")
+    loads.load_feeds(warehouse, {feed: new.raw(feed) for feed in present}, new.rules)
+
+
 _LOADS = {
+    "feeds": _load_feeds,
     "sales_fact": lambda warehouse, new: incremental.load_sales_fact(warehouse, new.raw(SALES), new.rules),
-    "monthly_summary": lambda warehouse, new: incremental.load_monthly_summary(
-        warehouse, {feed: new.raw(feed) for feed in incremental.SUMMARY_FEEDS}, new.rules
+    "monthly_summary": lambda warehouse, new: loads.load_monthly_summary(
+        warehouse, {feed: new.raw(feed) for feed in SUMMARY_FEEDS}, new.rules
     ),
     "employee_history": lambda warehouse, new: incremental.load_employee_history(
         warehouse, new.raw(PAYROLL), new.rules
     ),
-    "statements": lambda warehouse, new: corrections.merge_statements(warehouse, new.uploads(), new.rules),
+    "statements": lambda warehouse, new: loads.load_statements(warehouse, new.uploads(), new.rules),
 }
 _STREAMS = {
-    "uploads": lambda warehouse, landing, _: start_uploads(warehouse, landing),
+    "uploads": start_uploads,
     "clean_sales": start_clean_sales,
     "hourly_sales": start_hourly_sales,
     "account_balances": start_account_balances,
@@ -63,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (AnalysisException, SchemaChangeRefused, TableNotStored) as error:
+    except (AnalysisException, RulesDiffer, SchemaChangeRefused, TableNotStored) as error:
         parser.exit(1, f"tillbook: {error}\n")
 
 
@@ -97,6 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
     refresh.add_argument("--same-headers", action="store_true", help="a feed's files all have the same header")
     refresh.add_argument("--infer-extras", action="store_true", help="infer the types of undeclared columns")
+    refresh.add_argument("--text-ids", action="store_true", help="keep ids as text instead of requiring numbers")
+    refresh.add_argument("--price-decimals", type=int, default=2, choices=range(2, 7), help="for prices below a cent")
     refresh.add_argument("--name", help="give the same name again to resume a refresh that stopped")
     refresh.add_argument("--replace-schemas", action="store_true", help="accept feeds whose columns have changed")
     refresh.set_defaults(command=_refresh)
@@ -113,6 +127,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when all landed files are loaded")
     stream.set_defaults(command=_stream)
 
+    change = commands.add_parser("change-rules", parents=[warehouse], help="reprocess a warehouse under other rules")
+    change.add_argument("rules", type=_rules_file, help="JSON file of the rules that differ from the defaults")
+    change.set_defaults(command=lambda args: maintenance.change_rules(_warehouse(args), args.rules))
+
+    purge = commands.add_parser("purge", parents=[warehouse, output], help="list or erase businesses that have left")
+    purge.add_argument("silent_since", type=datetime.fromisoformat, help="nothing was received from them since then")
+    purge.add_argument("--erase", action="store_true", help="remove their rows for good, instead of listing them")
+    purge.set_defaults(command=_purge)
+
     sql = commands.add_parser("sql", parents=[warehouse, rules, output], help="run SQL in the gold database")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
@@ -124,6 +147,7 @@ def _warehouse_options(required: bool) -> argparse.ArgumentParser:
     options.add_argument("--warehouse", required=required, help="folder of the stored tables")
     options.add_argument("--prefix", default="tillbook", help="the databases are PREFIX_bronze, _silver and _gold")
     options.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
+    options.add_argument("--by-month", action="store_true", help="partition a new warehouse by month, for small books")
     return options
 
 
@@ -150,8 +174,9 @@ def _like(default: Any, text: str) -> Any:
     return type(default)(text)
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse.with_prefix(build_session(), args.warehouse, args.prefix, args.table_format)
+def _warehouse(args: argparse.Namespace, read_only: bool = False) -> Warehouse:
+    options = {"file_format": args.table_format, "by_day": not args.by_month, "read_only": read_only}
+    return Warehouse.with_prefix(build_session(), args.warehouse, args.prefix, **options)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -196,6 +221,8 @@ def _refresh(args: argparse.Namespace) -> None:
         "multi_line": not args.single_line,
         "same_headers": args.same_headers,
         "infer_extras": args.infer_extras,
+        "text_ids": args.text_ids,
+        "price_decimals": args.price_decimals,
     }
     sources = {feed: CsvSource(f"{args.folder}/{path}", **options) for feed, path in paths.items()}
     _deliver(Refresh(_warehouse(args), args.rules, args.name, args.replace_schemas).run_from_csv(sources), args)
@@ -211,8 +238,17 @@ def _stream(args: argparse.Namespace) -> None:
     _STREAMS[args.name](_warehouse(args), landing, args.rules).awaitTermination()
 
 
+def _purge(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args, read_only=not args.erase)
+    departed = maintenance.departed_businesses(warehouse, args.silent_since)
+    _deliver(departed, args)
+    if args.erase:
+        maintenance.erase_businesses(warehouse, departed)
+
+
 def _sql(args: argparse.Namespace) -> None:
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, read_only=True)
+    rules = warehouse.rules.resolve(args.rules)
     warehouse.attach()
     spark, gold = warehouse.spark, warehouse.databases[GOLD]
     if spark.catalog.databaseExists(gold):
@@ -220,5 +256,5 @@ def _sql(args: argparse.Namespace) -> None:
     # A catalog that ends with its session has forgotten the views, too.
     has_facts = all(warehouse.gold(name).exists() for name in FACTS.values())
     if has_facts and not spark.catalog.tableExists("vw_business_kpi_summary"):
-        publish_views(warehouse, args.rules)
+        publish_views(warehouse, rules)
     _deliver(spark.sql(args.statement), args)

@@ -9,11 +9,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY
-
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 WHOLE_NUMBER = "-?[0-9]+"
-_NUMBER_SHAPES = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, MONEY: WHOLE_NUMBER + r"(\.[0-9]{1,2})?"}
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -61,4 +58,16 @@ def typed_field(text: Column, data_type: str) -> Column:
     """A field as its declared type. A number must be plain digits, and is null if it is not or does not fit."""
     if data_type == "string":
         return text
-    return F.when(matches(text, _NUMBER_SHAPES[data_type]), text.try_cast(data_type))
+    fraction = rf"(\.[0-9]{{1,{decimals_of(data_type)}}})?" if decimals_of(data_type) else ""
+    return F.when(matches(text, WHOLE_NUMBER + fraction), text.try_cast(data_type))
+
+
+def decimals_of(data_type: str) -> int:
+    """The scale of a type such as `decimal(18,2)`, and 0 for any other."""
+    return int(data_type.removesuffix(")").partition(",")[2]) if data_type.startswith("decimal") else 0
+
+
+def kept_as_text(lost: Mapping[str, Column]) -> Column:
+    """A JSON object of the text columns whose condition in `lost` holds, and null if none does."""
+    texts = [F.when(holds, F.col(name)).alias(name) for name, holds in lost.items()]
+    return F.when(F.coalesce(*texts).isNotNull(), F.to_json(F.struct(*texts)))

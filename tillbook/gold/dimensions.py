@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key, is_weekend, month_key
-from tillbook.functions.money import mean
+from tillbook.functions.money import mean, per
 from tillbook.operators.frames import literal_rows
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_position
@@ -50,8 +52,12 @@ def dim_employee(payroll: DataFrame, keys: DataFrame | None = None) -> DataFrame
 
     `keys` are the people's `surrogate_keys`, if those have been worked out already.
     """
-    described = payroll.select("employee_id", "employee_name", "role", F.col("type").alias("pay_type"), "account")
-    return _keyed(described.distinct(), "employee_id", "employee_key", keys)
+    return with_keys(employee_terms(payroll), "employee_id", "employee_key", keys)
+
+
+def employee_terms(payroll: DataFrame) -> DataFrame:
+    """The rows of `dim_employee` without their keys."""
+    return payroll.select("employee_id", "employee_name", "role", F.col("type").alias("pay_type"), "account").distinct()
 
 
 def dim_product(sales: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -60,7 +66,19 @@ def dim_product(sales: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     `keys` are the products' `surrogate_keys`, if those have been worked out already.
     """
     described = sales.groupBy(*PRODUCT_COLUMNS).agg(mean("unit_price").alias("standard_unit_price"))
-    return _keyed(described, "product_id", "product_key", keys)
+    return with_keys(described, "product_id", "product_key", keys)
+
+
+def price_totals(sales: DataFrame, periods: Iterable[str]) -> DataFrame:
+    """The sum and the number of each product description's prices per period."""
+    return sales.groupBy(*PRODUCT_COLUMNS, *periods).agg(
+        F.sum("unit_price").alias("price_total"), F.count("unit_price").alias("prices")
+    )
+
+
+def standard_prices(totals: DataFrame) -> DataFrame:
+    """The rows of `dim_product` without their keys, from `price_totals`."""
+    return totals.groupBy(*PRODUCT_COLUMNS).agg(per(F.sum("price_total"), F.sum("prices")).alias("standard_unit_price"))
 
 
 def surrogate_keys(rows: DataFrame, id_column: str, key_column: str, after: int = 0) -> DataFrame:
@@ -69,7 +87,8 @@ def surrogate_keys(rows: DataFrame, id_column: str, key_column: str, after: int
     return numbered.withColumn(key_column, (F.col(key_column) + after).cast("int"))
 
 
-def _keyed(descriptions: DataFrame, id_column: str, key_column: str, keys: DataFrame | None) -> DataFrame:
+def with_keys(descriptions: DataFrame, id_column: str, key_column: str, keys: DataFrame | None) -> DataFrame:
+    """Attach the given keys, or else `surrogate_keys`, to the rows of a dimension."""
     if keys is None:
         descriptions = stage(descriptions)
         keys = surrogate_keys(descriptions, id_column, key_column)

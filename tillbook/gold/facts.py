@@ -61,13 +61,17 @@ def categorize_vendors(card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def unify_ledgers(ledgers: Mapping[Feed, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Stack cleaned accounts in one layout, each line tagged with its account. A card's vendor is its description."""
+    """Stack cleaned accounts in one layout, each line tagged with its account. A card's vendor is its description.
+
+    If any account has text ids, all ids become text.
+    """
+    has_text_ids = any(dict(lines.dtypes)["transaction_id"] == "string" for lines in ledgers.values())
 
     def common_columns(feed: Feed, lines: DataFrame) -> DataFrame:
         if feed is CARD:
             lines = categorize_vendors(lines, rules).withColumn("description", F.col("vendor"))
         return lines.select(
-            "transaction_id",
+            F.col("transaction_id").cast("string") if has_text_ids else "transaction_id",
             "date",
             F.lit(ACCOUNTS[feed].key).cast("bigint").alias("account_key"),
             F.lit(ACCOUNTS[feed].name).alias("account_name"),
@@ -99,10 +103,18 @@ def sale_lines(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def fact_sales(
-    sales: DataFrame, product_keys: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+    sales: DataFrame,
+    product_keys: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    keep: Sequence[str] = (),
+    keys_fit: bool = False,
 ) -> DataFrame:
-    """Every cleaned sale with its keys, and any columns named in `keep`. `product_keys` has one row per product."""
-    return lookup(sale_lines(sales, rules), product_keys, ["product_id"]).select(*FACT_SALES_COLUMNS, *keep)
+    """Every cleaned sale with its keys, and any columns named in `keep`. `product_keys` has one row per product.
+
+    Set `keys_fit` if the keys were found to fit a broadcast, so that they are not measured again.
+    """
+    keyed = lookup(sale_lines(sales, rules), product_keys, ["product_id"], known_to_fit=keys_fit)
+    return keyed.select(*FACT_SALES_COLUMNS, *keep)
 
 
 def monthly_pay(payroll: DataFrame) -> DataFrame:

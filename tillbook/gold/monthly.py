@@ -15,6 +15,7 @@ from tillbook.functions.dates import month_index, month_key, month_start
 from tillbook.functions.money import MONEY, percent, total, total_sql
 from tillbook.functions.text import mapped
 from tillbook.gold.facts import categorize_vendors
+from tillbook.operators.dedup import posting_order
 from tillbook.rules import (
     COGS,
     CONTRACTOR_PAY,
@@ -61,15 +62,16 @@ def _split_by(column: str, parts: dict[str, str]) -> list[Column]:
     return [F.expr(total_sql(f"if({column} = '{value}', amount, NULL)")).alias(name) for name, value in parts.items()]
 
 
-def monthly_checking(main: DataFrame) -> DataFrame:
+def monthly_checking(main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue, direct costs and closing balance of the cleaned main account.
 
-    Ids rise in posting order within a day, so the month closes with its greatest date and id.
+    The month closes with the line of its greatest date that was posted last, by the rules' `sequence_column`.
     """
     parts = {"cash_revenue": SALES_REVENUE, "cogs_expense": COGS, "operating_expense": OPERATING_EXPENSE}
+    latest = F.struct("date", posting_order(main, rules.sequence_column))
     return main.groupBy("business_id", month_key("date").alias("month_key")).agg(
         *_split_by("category", parts),
-        F.max_by("balance", F.struct("date", "transaction_id")).cast(MONEY).alias("month_end_balance"),
+        F.max_by("balance", latest).cast(MONEY).alias("month_end_balance"),
     )
 
 
@@ -93,7 +95,7 @@ def monthly_payroll(payroll: DataFrame) -> DataFrame:
 def monthly_cash_flow(main: DataFrame, card: DataFrame, payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Expenses and net cash flow from three cleaned feeds, for the months in which the main account has a line."""
     joined = (
-        monthly_checking(main)
+        monthly_checking(main, rules)
         .join(monthly_card_spend(card, rules), MONTH, "left")
         .join(monthly_payroll(payroll), MONTH, "left")
         .fillna(0)

@@ -5,9 +5,11 @@ The `dim_` and `fact_` queries store their table in `warehouse`, or in a scratch
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.books import open_books
+from tillbook.books import Books, open_books
 from tillbook.gold import dimensions, facts, monthly
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.sources.feeds import ACCOUNTS, CARD, MAIN, PAYROLL, SALES
@@ -15,56 +17,62 @@ from tillbook.storage.table import Table
 from tillbook.storage.warehouse import Warehouse
 
 
-def _gold(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Table:
-    return (warehouse or Warehouse.scratch(spark)).gold(name)
+def _gold(books: Books, warehouse: Warehouse | None, name: str) -> Table:
+    return Warehouse.named_or_scratch(books.spark, warehouse, books.rules).gold(name)
 
 
 def dim_employee(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Everyone who was paid, under each name and role they had, with keys that have no gaps."""
-    payroll = open_books(spark, folder, rules).cleaned(PAYROLL)
-    return _gold(spark, warehouse, "dim_employee").overwrite(dimensions.dim_employee(payroll))
+    books = open_books(spark, folder, rules)
+    payroll = books.cleaned(PAYROLL)
+    return _gold(books, warehouse, "dim_employee").overwrite(dimensions.dim_employee(payroll))
 
 
 def dim_product(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Every product under each of its spellings, with its standard price and keys that have no gaps."""
-    sales = open_books(spark, folder, rules).cleaned(SALES)
-    return _gold(spark, warehouse, "dim_product").overwrite(dimensions.dim_product(sales))
+    books = open_books(spark, folder, rules)
+    sales = books.cleaned(SALES)
+    return _gold(books, warehouse, "dim_product").overwrite(dimensions.dim_product(sales))
 
 
 def fact_transactions(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The lines of all three accounts, keyed by date, account and category."""
-    rows = open_books(spark, folder, rules).transactions()
-    return _gold(spark, warehouse, "fact_transactions").overwrite(rows, replace_schema=True, rebalance=False)
+    books = open_books(spark, folder, rules)
+    rows = books.transactions()
+    return _gold(books, warehouse, "fact_transactions").overwrite(rows, replace_schema=True, rebalance=False)
 
 
 def fact_sales(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Every till sale, keyed by date and product."""
-    rows = open_books(spark, folder, rules).fact_sales()
-    return _gold(spark, warehouse, "fact_sales").overwrite(rows, replace_schema=True)
+    books = open_books(spark, folder, rules)
+    rows = books.fact_sales()
+    return _gold(books, warehouse, "fact_sales").overwrite(rows, replace_schema=True)
 
 
 def fact_payroll(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """What each person was paid in each month, and in how many payments."""
-    rows = open_books(spark, folder, rules).fact_payroll()
-    return _gold(spark, warehouse, "fact_payroll").overwrite(rows, replace_schema=True)
+    books = open_books(spark, folder, rules)
+    rows = books.fact_payroll()
+    return _gold(books, warehouse, "fact_payroll").overwrite(rows, replace_schema=True)
 
 
 def fact_monthly_summary(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each business's months, with cash flow, baselines and shortage flags."""
-    rows = open_books(spark, folder, rules).monthly_summary()
-    return _gold(spark, warehouse, "fact_monthly_summary").overwrite(rows, replace_schema=True)
+    books = open_books(spark, folder, rules)
+    rows = books.monthly_summary()
+    return _gold(books, warehouse, "fact_monthly_summary").overwrite(rows, replace_schema=True)
 
 
 def table_preview(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, rows: int = 5) -> DataFrame:
@@ -76,23 +84,27 @@ def table_preview(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
 
 def categorize_vendors(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Card lines with the spending category that the rules give their vendor."""
-    categorized = facts.categorize_vendors(open_books(spark, folder, rules).cleaned(CARD), rules)
+    books = open_books(spark, folder, rules)
+    categorized = facts.categorize_vendors(books.cleaned(CARD), books.rules)
     return categorized.select("transaction_id", "business_id", "date", "vendor", "type", "amount", "category")
 
 
 def unify_ledgers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned lines of both bank accounts and the card in one layout."""
-    return facts.unify_ledgers(open_books(spark, folder, rules).cleaned_feeds(ACCOUNTS), rules)
+    books = open_books(spark, folder, rules)
+    return facts.unify_ledgers(books.cleaned_feeds(ACCOUNTS), books.rules)
 
 
 def monthly_checking(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue, direct costs and closing balance of the main account, per business and month."""
-    return monthly.monthly_checking(open_books(spark, folder, rules).cleaned(MAIN))
+    books = open_books(spark, folder, rules)
+    return monthly.monthly_checking(books.cleaned(MAIN), books.rules)
 
 
 def monthly_card_spend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Card charges per business and month, in all and for marketing, utilities and supplies."""
-    return monthly.monthly_card_spend(open_books(spark, folder, rules).cleaned(CARD), rules)
+    books = open_books(spark, folder, rules)
+    return monthly.monthly_card_spend(books.cleaned(CARD), books.rules)
 
 
 def monthly_payroll(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,16 +119,21 @@ def monthly_cash_flow(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
 
 def rolling_baselines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each month's revenue, expenses and balance beside their averages over the months before."""
-    months = monthly.rolling_baselines(open_books(spark, folder, rules).cash_flow(), rules)
+    books = open_books(spark, folder, rules)
+    months = monthly.rolling_baselines(books.cash_flow(), books.rules)
     return months.select(*monthly.MONTH, *monthly.BASELINES.values(), *monthly.BASELINES, "month_number")
 
 
 def classify_shortage(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each month's flag under the given thresholds, which need not be those that a warehouse was built with."""
-    months = monthly.monthly_summary(open_books(spark, folder, rules).cash_flow(), rules)
+    built_with = open_books(spark, folder).rules
+    rules = built_with if rules is DEFAULT_RULES else rules
+    books = open_books(spark, folder, replace(rules, shortage=built_with.shortage))
+    months = monthly.monthly_summary(books.cash_flow(), rules)
     return months.select(*monthly.MONTH, "shortage_flag", "shortage_severity", "needs_ai_suggestion")
 
 
 def consolidated_monthly_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly summary of all businesses taken as one."""
-    return monthly.consolidated_summary(open_books(spark, folder, rules).cash_flow(), rules)
+    books = open_books(spark, folder, rules)
+    return monthly.consolidated_summary(books.cash_flow(), books.rules)

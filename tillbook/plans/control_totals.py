@@ -12,6 +12,7 @@ from tillbook.functions.text import quoted
 from tillbook.operators.frames import stack
 from tillbook.plans.refresh import TABLES, Refresh
 from tillbook.reports.views import REPORTS, view_name
+from tillbook.sources.bronze import feed_rows
 from tillbook.sources.feeds import FEEDS, Feed
 from tillbook.storage.warehouse import GOLD, Warehouse
 
@@ -27,7 +28,7 @@ def bronze_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, missing ids, money and characters of text in each raw table. Any loss in loading shows in one of them."""
 
     def totals(feed: Feed) -> DataFrame:
-        rows = warehouse.bronze(feed.name).read()
+        rows = feed_rows(warehouse.bronze(feed.name).read())
         text = F.concat_ws("", *[quoted(name) for name, data_type in rows.dtypes if data_type == "string"])
         return rows.agg(
             F.lit(feed.name).alias("table_name"),
@@ -81,16 +82,21 @@ def view_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The rows of each of the 19 tables."""
+    return stack(_size(warehouse, layer, name) for layer, names in TABLES.items() for name in names)
+
+
 def refresh_status(refresh: Refresh) -> DataFrame:
     """The rows of each table of a finished refresh, and which of its runs wrote them."""
 
     def status(layer: str, name: str) -> DataFrame:
-        table = refresh.warehouse.table(layer, name)
-        return table.read().agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(refresh.completed_in_run(table)).cast("int").alias("completed_in_run"),
-        )
+        run = refresh.completed_in_run(refresh.warehouse.table(layer, name))
+        return _size(refresh.warehouse, layer, name).withColumn("completed_in_run", F.lit(run).cast("int"))
 
     return stack(status(layer, name) for layer, names in TABLES.items() for name in names)
+
+
+def _size(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    rows = warehouse.table(layer, name).read()
+    return rows.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -1,43 +1,26 @@
-"""Loads that bring stored tables up to date from newly arrived raw rows alone.
+"""Loads of tables that stand beside the star schema and keep their own history, from newly arrived raw rows alone.
 
 After any series of loads a table equals a rebuild from all rows so far, and repeating a load changes nothing.
-Only the months in which something changed are rewritten. A table takes one load at a time.
+Only the partitions in which something changed are rewritten. A table takes one load at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.gold import dimensions, facts, monthly
 from tillbook.gold.history import employee_versions
-from tillbook.operators.frames import stack
 from tillbook.operators.joins import null_safe_join
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.session import concurrently
-from tillbook.silver.cleaning import clean, precedence, record_key
-from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, Feed
-from tillbook.storage.changes import Changes, keep_first, replace_groups, upsert_first
-from tillbook.storage.scratch import Stage, temporary_stages
-from tillbook.storage.table import Table
+from tillbook.silver.cleaning import clean, precedence
+from tillbook.sources.feeds import PAYROLL, SALES
+from tillbook.storage.changes import keep_first, replace_groups, upsert_first
+from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
 
-SUMMARY_FEEDS = (MAIN, CARD, PAYROLL)
-
-
-def _cleaned_changes(table: Table, feed: Feed, arrivals: DataFrame, rules: Rules, stage: Stage) -> Changes:
-    return keep_first(table, clean(arrivals, feed, rules), record_key(feed, rules), precedence(arrivals, feed), stage)
-
-
-def load_silver(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge raw rows into a feed's cleaned table. A late copy replaces the stored row if cleaning prefers it."""
-    cleaned = clean(arrivals, feed, rules)
-    upsert_first(warehouse.silver(feed.name), cleaned, record_key(feed, rules), precedence(arrivals, feed))
-
 
 def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Merge raw sales into `fact_sales_incremental`, whose product keys never change once they are given.
@@ -45,12 +28,17 @@ def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DE
     The table is apart from `fact_sales`, whose keys every refresh numbers afresh. It also keeps each sale's time as
     given, which is all that it lacks to weigh a late copy without the raw history.
     """
-    keys = _extend_product_keys(warehouse, arrivals)
-    sales = facts.fact_sales(clean(arrivals, SALES, rules), keys, rules, keep=["transaction_time"])
+    sales = keyed_sales(warehouse, arrivals, rules)
     order = ["date", "transaction_time", "transaction_qty", "unit_price", *dimensions.PRODUCT_COLUMNS, "business_id"]
     upsert_first(warehouse.gold("fact_sales_incremental"), sales, SALES.key, order)
 
 
+def keyed_sales(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Raw sales as rows of `fact_sales_incremental`. Their new products are entered in `product_keys`."""
+    rules, keys = warehouse.rules.adopt(rules), _extend_product_keys(warehouse, raw)
+    return facts.fact_sales(clean(raw, SALES, rules), keys, rules, keep=["transaction_time"])
+
+
 def _extend_product_keys(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     table = warehouse.gold("product_keys")
     unknown, last_key = arrivals.select("product_id").dropna().distinct(), 0
@@ -63,49 +51,6 @@ def _extend_product_keys(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame
     return table.read()
 
 
-def load_monthly_summary(
-    warehouse: Warehouse, arrivals: Mapping[Feed, DataFrame], rules: Rules = DEFAULT_RULES, alerts: bool = False
-) -> None:
-    """Merge raw bank, card and payroll rows into their cleaned tables and `fact_monthly_summary`.
-
-    Only the months with a changed row are summed again. Baselines and flags reach into later months, so they are
-    worked out anew for each business concerned, from its stored months. The table `shortage_alerts` is kept equal to
-    the months that need advice, if it exists or `alerts` asks for it.
-    """
-    spark = warehouse.spark
-    summary, alert_table = warehouse.gold("fact_monthly_summary"), warehouse.gold("shortage_alerts")
-    if alerts and summary.exists() and not alert_table.exists():
-        alert_table.overwrite(monthly.shortage_alerts(summary.read()))
-
-    with temporary_stages(spark) as stage:
-        ledgers = concurrently(
-            spark,
-            lambda feed: _cleaned_changes(warehouse.silver(feed.name), feed, arrivals[feed], rules, stage),
-            SUMMARY_FEEDS,
-        )
-        if summary.exists():
-            businesses = stage(stack(ledger.both_sides("business_id") for ledger in ledgers).distinct())
-            cash_flow = _revised_cash_flow(summary, ledgers, rules).join(businesses, "business_id", "semi")
-            store = partial(replace_groups, groups=businesses, keys=monthly.MONTH)
-        else:
-            cash_flow = monthly.monthly_cash_flow(*[ledger.result() for ledger in ledgers], rules)
-            store = Table.overwrite
-
-        wanted = {summary: stage(monthly.monthly_summary(cash_flow, rules))}
-        if alerts or alert_table.exists():
-            wanted[alert_table] = monthly.shortage_alerts(wanted[summary])
-        concurrently(spark, lambda table: store(table, wanted[table]), wanted)
-        concurrently(spark, Changes.apply, ledgers)
-
-
-def _revised_cash_flow(summary: Table, ledgers: Sequence[Changes], rules: Rules) -> DataFrame:
-    """Months with a changed row summed afresh, and all others as the summary has them."""
-    months = set().union(*concurrently(summary.spark, lambda ledger: ledger.touched, ledgers))
-    month_keys = {(None if year is None else f"{year:04d}-{month:02d}",) for year, month in months}
-    settled = summary.read().where(~summary.in_partitions(month_keys)).drop(*monthly.ASSESSMENT_COLUMNS)
-    return monthly.monthly_cash_flow(*[ledger.result(months) for ledger in ledgers], rules).unionByName(settled)
-
-
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two monthly summaries by what owners were told: net cash flow, closing balance and flag."""
     reported = {"net_cash_flow": "net_cash_flow", "balance": "month_end_balance", "flag": "shortage_flag"}
@@ -133,9 +78,10 @@ def load_employee_history(warehouse: Warehouse, arrivals: DataFrame, rules: Rule
     The payments are kept in a table of their own, `history_payments`. Were it shared with another load, whichever ran
     second would find nothing new.
     """
-    one_per_day = replace(rules, payments_differ_by=())
+    one_per_day = replace(warehouse.rules.adopt(rules), payments_differ_by=())
     with temporary_stages(warehouse.spark) as stage:
-        payroll = _cleaned_changes(warehouse.silver("history_payments"), PAYROLL, arrivals, one_per_day, stage)
+        cleaned, order = clean(arrivals, PAYROLL, one_per_day), precedence(arrivals, PAYROLL)
+        payroll = keep_first(warehouse.silver("history_payments"), cleaned, PAYROLL.key, order, stage)
         people = payroll.added.select("employee_id").dropna().distinct()
         versions = employee_versions(payroll.result().join(people, "employee_id", "semi"))
         wanted = versions.withColumn("valid_from_year", F.year("valid_from"))

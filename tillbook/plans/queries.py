@@ -6,6 +6,8 @@ after `cutoff`, or try out a table; they need to start from nothing, and always
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,16 @@ from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import MONEY, total_or_zero
 from tillbook.gold.facts import FACT_SALES_COLUMNS
 from tillbook.gold.history import HISTORY_COLUMNS
+from tillbook.gold.monthly import MONTH
 from tillbook.operators.frames import literal_rows
-from tillbook.plans import control_totals, corrections, incremental
+from tillbook.operators.joins import null_safe_join
+from tillbook.plans import control_totals, incremental, loads, maintenance
 from tillbook.plans.refresh import Refresh
+from tillbook.plans.star_updates import SUMMARY_FEEDS
 from tillbook.reports import views
 from tillbook.rules import DEBIT, DEFAULT_RULES, Rules
 from tillbook.session import concurrently
-from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES
+from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, SALES
 from tillbook.storage.scratch import stage
 from tillbook.storage.table import SchemaChangeRefused
 from tillbook.storage.warehouse import Warehouse
@@ -39,8 +44,9 @@ def silver_build(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the five cleaned tables, and return what each kept, dropped and could not date."""
-    books, warehouse = open_books(spark, folder, rules), warehouse or Warehouse.scratch(spark)
-    Refresh(warehouse, rules).build_silver(books.raw)
+    books = open_books(spark, folder, rules)
+    warehouse = Warehouse.named_or_scratch(spark, warehouse, books.rules)
+    Refresh(warehouse, books.rules).build_silver(books.raw)
     return control_totals.silver_totals(warehouse, books.raw)
 
 
@@ -48,8 +54,9 @@ def gold_build(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the cleaned tables and the star schema over them, and return its control totals."""
-    refresh = Refresh(warehouse or Warehouse.scratch(spark), rules)
-    refresh.build_silver(open_books(spark, folder, rules).raw)
+    books = open_books(spark, folder, rules)
+    refresh = Refresh(Warehouse.named_or_scratch(spark, warehouse, books.rules), books.rules)
+    refresh.build_silver(books.raw)
     refresh.build_gold()
     return control_totals.gold_totals(refresh.warehouse)
 
@@ -58,7 +65,8 @@ def publish_views(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the four facts, publish the ten reports as views over them, and count what each view shows."""
-    books, warehouse = open_books(spark, folder, rules), warehouse or Warehouse.scratch(spark)
+    books = open_books(spark, folder, rules)
+    warehouse = Warehouse.named_or_scratch(spark, warehouse, books.rules)
     facts = {
         "fact_sales": books.fact_sales,
         "fact_payroll": books.fact_payroll,
@@ -70,7 +78,7 @@ def publish_views(
         warehouse.gold(name).overwrite(facts[name](), replace_schema=True, rebalance=name != "fact_transactions")
 
     concurrently(spark, store, facts)
-    views.publish_views(warehouse, rules)
+    views.publish_views(warehouse, books.rules)
     return control_totals.view_totals(warehouse)
 
 
@@ -78,9 +86,10 @@ def merge_statement_files(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the cleaned main account, correct it from uploaded statements, and say how each line changed."""
-    books, warehouse = open_books(spark, folder, rules), warehouse or Warehouse.scratch(spark)
-    warehouse.silver(MAIN.name).overwrite(books.cleaned(MAIN))
-    merged = corrections.merge_statements(warehouse, books.uploads(), rules)
+    books = open_books(spark, folder, rules)
+    warehouse = Warehouse.named_or_scratch(spark, warehouse, books.rules)
+    loads.load_feeds(warehouse, {MAIN: books.raw(MAIN)}, books.rules)
+    merged = loads.merge_statements(warehouse, books.uploads(), books.rules)
     return merged.select(*MAIN.columns, "business_id", "signed_amount", "change")
 
 
@@ -88,9 +97,10 @@ def incremental_fact_sales(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The sales fact as two incremental loads leave it, with product keys in order of first arrival."""
+    books = open_books(spark, folder, rules)
     warehouse = Warehouse.scratch(spark)
-    for arrivals in _two_loads(open_books(spark, folder, rules).raw(SALES), cutoff):
-        incremental.load_sales_fact(warehouse, arrivals, rules)
+    for arrivals in _two_loads(books.raw(SALES), cutoff):
+        incremental.load_sales_fact(warehouse, arrivals, books.rules)
     return warehouse.gold("fact_sales_incremental").read().select(*FACT_SALES_COLUMNS)
 
 
@@ -99,12 +109,12 @@ def restate_monthly_summary(
 ) -> DataFrame:
     """Close the monthly summary at a cutoff, load what came later, and show which months and flags changed."""
     books, warehouse = open_books(spark, folder, rules), Warehouse.scratch(spark)
-    loads = {feed: _two_loads(books.raw(feed), cutoff) for feed in incremental.SUMMARY_FEEDS}
+    parts = {feed: _two_loads(books.raw(feed), cutoff) for feed in SUMMARY_FEEDS}
     summary = warehouse.gold("fact_monthly_summary")
 
-    incremental.load_monthly_summary(warehouse, {feed: early for feed, (early, _) in loads.items()}, rules)
+    loads.load_monthly_summary(warehouse, {feed: early for feed, (early, _) in parts.items()}, books.rules)
     as_closed = stage(summary.read())
-    incremental.load_monthly_summary(warehouse, {feed: late for feed, (_, late) in loads.items()}, rules)
+    loads.load_monthly_summary(warehouse, {feed: late for feed, (_, late) in parts.items()}, books.rules)
     return incremental.restatements(as_closed, summary.read())
 
 
@@ -112,15 +122,67 @@ def employee_history(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Each person's dated versions of name, role, pay type and account, as two payroll loads leave them."""
+    books = open_books(spark, folder, rules)
     warehouse = Warehouse.scratch(spark)
-    for arrivals in _two_loads(open_books(spark, folder, rules).raw(PAYROLL), cutoff):
-        incremental.load_employee_history(warehouse, arrivals, rules)
+    for arrivals in _two_loads(books.raw(PAYROLL), cutoff):
+        incremental.load_employee_history(warehouse, arrivals, books.rules)
     return warehouse.gold("employee_history").read().select(*HISTORY_COLUMNS)
 
 
+def loads_to_reports(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The landing report after a refresh up to a cutoff and three loads: uploads, later rows, and the first again."""
+    books, warehouse = open_books(spark, folder, rules), Warehouse.scratch(spark)
+    early, late = (dict(zip(FEEDS, part)) for part in zip(*[_two_loads(books.raw(feed), cutoff) for feed in FEEDS]))
+    Refresh(warehouse, books.rules).run(early.get)
+    loads.load_statements(warehouse, books.uploads())
+    for arrivals in (late, early):
+        loads.load_feeds(warehouse, arrivals)
+    return spark.table(views.view_name(warehouse, "business_kpi_summary"))
+
+
+def apply_rule_change(
+    spark: SparkSession,
+    folder: str,
+    rules: Rules = DEFAULT_RULES,
+    added_formats: Sequence[str] = ("yyyy/MM/dd", "dd.MM.yyyy"),
+    cash_buffer: float = 1.25,
+    expense_spike: float = 1.3,
+    income_drop: float = 0.9,
+) -> DataFrame:
+    """Store a warehouse, give it more date formats and other thresholds, and show each month's old and new flag."""
+    books, warehouse = open_books(spark, folder, rules), Warehouse.scratch(spark)
+    view = views.view_name(warehouse, "shortage_detection")
+    Refresh(warehouse, books.rules).run(books.raw)
+    old_flags = stage(spark.table(view).select(*MONTH, F.col("shortage_flag").alias("old_flag")))
+
+    factors = {"cash_buffer": cash_buffer, "expense_spike": expense_spike, "income_drop": income_drop}
+    limits = replace(books.rules.shortage, **factors)
+    formats = (*books.rules.date_formats, *added_formats)
+    maintenance.change_rules(warehouse, replace(books.rules, date_formats=formats, shortage=limits))
+    return null_safe_join(spark.table(view), old_flags, MONTH, "left").select(
+        *[*MONTH, "old_flag", "shortage_flag", "shortage_severity", "monthly_income", "monthly_expenses"],
+        *["net_cash_flow", "closing_balance", "needs_ai_suggestion", "flag_explanation"],
+    )
+
+
+def purge_departed_businesses(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, silent_since: datetime = datetime(2023, 12, 1)
+) -> DataFrame:
+    """Store a warehouse, erase the businesses that have stopped sending data, and count what each table lost."""
+    books, warehouse = open_books(spark, folder, rules), Warehouse.scratch(spark)
+    Refresh(warehouse, books.rules).run(books.raw)
+    before = stage(control_totals.table_sizes(warehouse)).withColumnRenamed("row_count", "rows_before")
+    maintenance.erase_businesses(warehouse, maintenance.departed_businesses(warehouse, silent_since))
+    return before.join(control_totals.table_sizes(warehouse), ["layer", "table_name"]).selectExpr(
+        *before.columns, "rows_before - row_count AS rows_removed", "row_count AS rows_after"
+    )
+
+
 def table_overwrite_schema(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check that this storage replaces a table's rows on every overwrite, and its schema only when asked."""
-    books, table = open_books(spark, folder, rules), Warehouse.scratch(spark).bronze(CARD.name)
+    books, table = open_books(spark, folder, rules), Warehouse.scratch(spark).bronze("overwrite_trial")
     raw, cleaned = books.raw(CARD), books.cleaned(CARD)
     writes = [(raw, False), (raw.where(F.col("type") == DEBIT), False), (cleaned, False), (cleaned, True)]
 

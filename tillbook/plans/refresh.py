@@ -8,14 +8,19 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.gold import dimensions, facts, monthly
+from tillbook.operators.frames import stack
 from tillbook.operators.joins import fits_broadcast
+from tillbook.plans.star_updates import rebuild_price_totals
 from tillbook.reports.views import FACTS, publish_views, view_name
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently
 from tillbook.silver.cleaning import clean
+from tillbook.silver.corrections import clean_and_correct, rejected_uploads, rejects_table
 from tillbook.silver.quality import audit_dates
+from tillbook.sources import bronze
 from tillbook.sources.csv_feeds import CsvSource
 from tillbook.sources.feeds import ACCOUNTS, CARD, FEEDS, MAIN, PAYROLL, SALES, Feed
 from tillbook.storage import files
@@ -41,6 +46,8 @@ class Refresh:
 
     Facts always take the schema that their code gives them. Other tables refuse new columns, which mean that a feed
     has changed, unless `replace_schemas` is set.
+
+    The warehouse keeps the rules of its last refresh, and they hold for the next one unless that names its own.
     """
 
     def __init__(
@@ -50,7 +57,7 @@ class Refresh:
             raise ValueError("a refresh's name may hold only letters, digits, '_' and '-'")
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.rules = rules
+        self.rules = warehouse.rules.resolve(while_changing=True) if rules is DEFAULT_RULES else rules
         self.name = name or uuid.uuid4().hex
         self.replace_schemas = replace_schemas
         tables = [warehouse.table(layer, table) for layer in TABLES for table in TABLES[layer]] if name else []
@@ -64,20 +71,49 @@ class Refresh:
         """Run all layers in order, and return the published landing report."""
         logger.info("starting run %d of refresh %s", self.run_number, self.name)
         self.load_bronze(read_feed)
-        self.build_silver()
-        self.report_unparsed_dates()
-        self.build_gold()
-        publish_views(self.warehouse, self.rules)
+        with self.warehouse.rules.changing_to(self.rules):
+            self.build_silver()
+            steps = [self.build_gold, self.report_unreadable_values, self.report_unparsed_dates]
+            concurrently(self.spark, lambda step: step(), steps)
+            publish_views(self.warehouse, self.rules)
         return self.spark.table(view_name(self.warehouse, "business_kpi_summary"))
 
     def load_bronze(self, read_feed: Callable[[Feed], DataFrame]) -> None:
-        """Store the five feeds as they are."""
-        self._store_feeds(BRONZE, read_feed)
+        """Store the five feeds as they are. Statements that were uploaded to the warehouse are no feed's, and stay."""
+
+        def rows(feed: Feed) -> DataFrame:
+            sent, table = bronze.from_feed(read_feed(feed)), self.warehouse.bronze(feed.name)
+            if not self._has_uploads(feed):
+                return sent
+            uploaded = bronze.uploaded_rows(table.read()).select(*feed.stamped_columns, *bronze.LINEAGE)
+            same_types = {name: F.col(name).cast(sent.schema[name].dataType) for name in feed.stamped_columns}
+            return sent.unionByName(uploaded.withColumns(same_types), allowMissingColumns=True)
+
+        self._store_feeds(BRONZE, rows, rebalance=False)
 
     def build_silver(self, read_raw: Callable[[Feed], DataFrame] | None = None) -> None:
-        """Clean the bronze tables, or raw feeds that are kept elsewhere."""
-        read_raw = read_raw or (lambda feed: self.warehouse.bronze(feed.name).read())
-        self._store_feeds(SILVER, lambda feed: clean(read_raw(feed), feed, self.rules))
+        """Clean the bronze tables and apply their uploads, or else clean raw feeds that are kept elsewhere."""
+
+        def rows(feed: Feed) -> DataFrame:
+            if read_raw:
+                return clean(read_raw(feed), feed, self.rules)
+            stored, has_uploads = self.warehouse.bronze(feed.name).read(), self._has_uploads(feed)
+            if has_uploads:
+                self._store(SILVER, rejects_table(feed), lambda: rejected_uploads(stored, feed, self.rules))
+            return clean_and_correct(stored, feed, self.rules, has_uploads)
+
+        self._store_feeds(SILVER, rows)
+        rebuild_price_totals(self.warehouse)
+
+    def report_unreadable_values(self) -> dict[tuple[str, str], int]:
+        """Log and return, by feed and column, how many values bronze could keep only as text."""
+        counts = stack(
+            bronze.unreadable_values(self.warehouse.bronze(feed.name).read()).withColumn("feed", F.lit(feed.name))
+            for feed in FEEDS
+        ).collect()
+        for column, count, feed in counts:
+            logger.warning("%d values of %s in %s are kept only as text", count, column, feed)
+        return {(feed, column): count for column, count, feed in counts}
 
     def report_unparsed_dates(self) -> dict[str, int]:
         """Log and return how many silver rows have no date. They end up in a null month, and stop nothing."""
@@ -92,12 +128,19 @@ class Refresh:
         parts = [
             self._store_sales,
             self._store_payroll,
-            self._store_summary,
+            self.build_summary,
             self._store_transactions,
             self._store_fixed_dimensions,
         ]
         concurrently(self.spark, lambda store: store(), parts)
 
+    def build_summary(self) -> None:
+        """Store the monthly summary alone, and the alerts if the warehouse keeps them."""
+        cash_flow = monthly.monthly_cash_flow(*map(self._silver, (MAIN, CARD, PAYROLL)), self.rules)
+        summary = self._store(GOLD, "fact_monthly_summary", lambda: monthly.monthly_summary(cash_flow, self.rules))
+        if self.warehouse.gold("shortage_alerts").exists():
+            self._store(GOLD, "shortage_alerts", lambda: monthly.shortage_alerts(summary))
+
     def completed_in_run(self, table: Table) -> int | None:
         """The run of this refresh whose finished write the table holds, if any."""
         prefix = self._mark(run="")
@@ -115,8 +158,11 @@ class Refresh:
             logger.info("stored %s", table.full_name)
         return table.read()
 
-    def _store_feeds(self, layer: str, build: Callable[[Feed], DataFrame]) -> None:
-        concurrently(self.spark, lambda feed: self._store(layer, feed.name, lambda: build(feed)), FEEDS)
+    def _store_feeds(self, layer: str, build: Callable[[Feed], DataFrame], rebalance: bool = True) -> None:
+        concurrently(self.spark, lambda feed: self._store(layer, feed.name, lambda: build(feed), rebalance), FEEDS)
+
+    def _has_uploads(self, feed: Feed) -> bool:
+        return self.warehouse.bronze(feed.name).has_partition((bronze.FROM_UPLOAD,))
 
     def _silver(self, feed: Feed) -> DataFrame:
         return self.warehouse.silver(feed.name).read()
@@ -130,19 +176,13 @@ class Refresh:
         ledgers = {feed: self._silver(feed) for feed in ACCOUNTS}
         self._store(GOLD, "fact_transactions", lambda: facts.fact_transactions(ledgers, self.rules), rebalance=False)
 
-    def _store_summary(self) -> None:
-        cash_flow = monthly.monthly_cash_flow(*map(self._silver, (MAIN, CARD, PAYROLL)), self.rules)
-        summary = self._store(GOLD, "fact_monthly_summary", lambda: monthly.monthly_summary(cash_flow, self.rules))
-        if self.warehouse.gold("shortage_alerts").exists():
-            self._store(GOLD, "shortage_alerts", lambda: monthly.shortage_alerts(summary))
-
     def _store_sales(self) -> None:
         sales = self._silver(SALES)
         products = self._store(GOLD, "dim_product", lambda: dimensions.dim_product(sales))
         keys = products.select("product_id", "product_key").distinct()
-        # Silver is kept by month too, so the rows stay grouped unless the join has to shuffle them.
-        rebalance = not fits_broadcast(keys)
-        self._store(GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules), rebalance)
+        # Silver is kept by the same periods, so the rows stay grouped unless the join has to shuffle them.
+        fits = fits_broadcast(keys)
+        self._store(GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules, keys_fit=fits), not fits)
 
     def _store_payroll(self) -> None:
         payroll = self._silver(PAYROLL)

@@ -12,51 +12,59 @@ from tillbook.sources.feeds import CARD
 
 def monthly_financial_overview(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue, expenses, net cash flow and balance by month, with the change on the month before."""
-    return report("monthly_financial_overview", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("monthly_financial_overview", books.rules, summary=books.monthly_summary())
 
 
 def quarterly_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Totals by quarter, and how each quarter ranks by revenue within its business."""
-    return report("quarterly_performance", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("quarterly_performance", books.rules, summary=books.monthly_summary())
 
 
 def yoy_comparison(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Totals by year, with the growth of revenue on the year before."""
-    return report("yoy_comparison", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("yoy_comparison", books.rules, summary=books.monthly_summary())
 
 
 def cash_runway(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For how many months the closing balance would pay the usual expenses."""
-    return report("cash_runway", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("cash_runway", books.rules, summary=books.monthly_summary())
 
 
 def expense_breakdown(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Goods, operations, payroll and card as amounts and as shares of each month's expenses."""
-    return report("expense_breakdown", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("expense_breakdown", books.rules, summary=books.monthly_summary())
 
 
 def credit_card_vendor_spend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Card spending by month and vendor, the dearest vendor first."""
-    return report("credit_card_vendor_spend", rules, transactions=open_books(spark, folder, rules).transactions(CARD))
+    books = open_books(spark, folder, rules)
+    return report("credit_card_vendor_spend", books.rules, transactions=books.transactions(CARD))
 
 
 def payroll_analysis(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each person's monthly pay as a share of revenue, beside the month's flag."""
     books = open_books(spark, folder, rules)
-    return report("payroll_analysis", rules, payroll=books.monthly_pay(), summary=books.monthly_summary())
+    return report("payroll_analysis", books.rules, payroll=books.monthly_pay(), summary=books.monthly_summary())
 
 
 def sales_product_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Till revenue, units and mean price by month, product type and hour."""
-    return report("sales_product_performance", rules, sales=open_books(spark, folder, rules).sale_lines())
+    books = open_books(spark, folder, rules)
+    return report("sales_product_performance", books.rules, sales=books.sale_lines())
 
 
 def shortage_detection(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each business's months from the worst flag down, with the reason for the flag."""
-    return report("shortage_detection", rules, summary=open_books(spark, folder, rules).monthly_summary())
+    books = open_books(spark, folder, rules)
+    return report("shortage_detection", books.rules, summary=books.monthly_summary())
 
 
 def business_kpi_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The owner's first page: a month's key numbers, with bank and till revenue side by side."""
     books = open_books(spark, folder, rules)
-    return report("business_kpi_summary", rules, summary=books.monthly_summary(), sales=books.sale_lines())
+    return report("business_kpi_summary", books.rules, summary=books.monthly_summary(), sales=books.sale_lines())

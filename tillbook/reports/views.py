@@ -14,7 +14,7 @@ from tillbook.functions.dates import daypart_sql
 from tillbook.functions.money import mean_sql, percent_sql, ratio_sql, signed_percent_sql, total_sql
 from tillbook.functions.text import sql_string
 from tillbook.rules import CARD_ACCOUNT, DEBIT, DEFAULT_RULES, INTERNAL_TRANSFER, Rules
-from tillbook.storage.table import TableNotStored
+from tillbook.storage.table import Table, TableNotStored
 from tillbook.storage.warehouse import GOLD, Warehouse
 
 # The placeholders that reports use, and the gold table behind each.
@@ -183,6 +183,12 @@ def publish_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     missing = [table.full_name for table in tables.values() if not table.exists()]
     if missing:
         raise TableNotStored(f"the views need these facts to be stored first: {', '.join(missing)}")
-    names = {placeholder: table.full_name for placeholder, table in tables.items()}
-    for name, query in REPORTS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name(warehouse, name)} AS {query(rules).format(**names)}")
+    rules = warehouse.rules.resolve(rules, while_changing=True)
+    for name in REPORTS:
+        publish_view(warehouse, name, rules, **tables)
+
+
+def publish_view(warehouse: Warehouse, name: str, rules: Rules, **facts: Table) -> None:
+    """Create or replace one report's view over stored tables, passed under the names in `FACTS`."""
+    query = REPORTS[name](rules).format(**{placeholder: table.full_name for placeholder, table in facts.items()})
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name(warehouse, name)} AS {query}")

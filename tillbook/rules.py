@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from decimal import Decimal
 from typing import Any, NamedTuple
@@ -129,6 +130,9 @@ class Rules:
 
     Payroll has no payment ids, so by default a person's payments on one day count as copies of each other. Name
     columns in `payments_differ_by`, such as `type` and `amount`, to keep those that differ in them.
+
+    A month closes on the main account's greatest date and id. Where ids do not rise in posting order, name an extra
+    column that does as `sequence_column`.
     """
 
     date_formats: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")
@@ -139,8 +143,11 @@ class Rules:
     dayparts: tuple[Daypart, ...] = DAYPARTS
     shortage: ShortageRules = ShortageRules()
     payments_differ_by: tuple[str, ...] = ()
+    sequence_column: str = "transaction_id"
 
     def __post_init__(self) -> None:
+        for listed in ("date_formats", "categories", "dayparts", "payments_differ_by"):
+            object.__setattr__(self, listed, tuple(getattr(self, listed)))
         if not self.date_formats:
             raise ValueError("at least one date format is needed")
         if self.calendar_start > self.calendar_end:
@@ -154,6 +161,10 @@ class Rules:
     def category_keys(self) -> dict[str, int]:
         return {category.name: category.key for category in self.categories}
 
+    def to_json(self) -> str:
+        """All rules in the form that `from_dict` reads."""
+        return json.dumps(asdict(self), default=str, indent=2)
+
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Rules:
         """Build rules from plain values, as read from a JSON file. What is left out keeps its default."""
@@ -166,6 +177,7 @@ class Rules:
             "dayparts": lambda rows: tuple(Daypart(*row) for row in rows),
             "shortage": lambda values: ShortageRules(**values),
             "payments_differ_by": tuple,
+            "sequence_column": str,
         }
         unknown = sorted(settings.keys() - readers.keys())
         if unknown:
@@ -174,3 +186,4 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+"""What a job gets if its caller names no rules. On a warehouse that has stored rules, it stands for those."""

@@ -15,8 +15,9 @@ from tillbook.storage.warehouse import Warehouse
 
 
 def _store_cleaned(spark: SparkSession, folder: str, feed: Feed, rules: Rules, into: Warehouse | None) -> DataFrame:
-    cleaned = cleaning.clean(open_books(spark, folder, rules).raw(feed), feed, rules)
-    return (into or Warehouse.scratch(spark)).silver(feed.name).overwrite(cleaned)
+    books = open_books(spark, folder, rules)
+    cleaned = cleaning.clean(books.raw(feed), feed, books.rules)
+    return Warehouse.named_or_scratch(spark, into, books.rules).silver(feed.name).overwrite(cleaned)
 
 
 def clean_checking_main(
@@ -56,7 +57,8 @@ def clean_payroll(
 
 def normalize_dates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw main-account line, repeats too, with its date parsed and split into parts."""
-    return cleaning.add_date_parts(cleaning.parse_dates(open_books(spark, folder, rules).raw(MAIN), MAIN, rules), MAIN)
+    books = open_books(spark, folder, rules)
+    return cleaning.add_date_parts(cleaning.parse_dates(books.raw(MAIN), MAIN, books.rules), MAIN)
 
 
 def sign_amounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,10 +75,10 @@ def audit_dates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
 def unparsed_date_shapes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The date formats that occur in the feeds and that the rules do not know."""
     books = open_books(spark, folder, rules)
-    return quality.unparsed_date_shapes({feed: books.raw(feed) for feed in FEEDS}, rules)
+    return quality.unparsed_date_shapes({feed: books.raw(feed) for feed in FEEDS}, books.rules)
 
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records whose copies disagree, so that cleaning drops a correction or a second payment."""
     books = open_books(spark, folder, rules)
-    return quality.duplicate_key_conflicts({feed: books.raw(feed) for feed in FEEDS}, rules)
+    return quality.duplicate_key_conflicts({feed: books.raw(feed) for feed in FEEDS}, books.rules)

@@ -13,6 +13,9 @@ from tillbook.rules import CARD_ACCOUNT, MAIN_ACCOUNT, WAGE_ACCOUNT
 # Stamped on every row when it is loaded: whose books it belongs to, and when it arrived.
 STAMPS = {"business_id": "bigint", "received_at": "timestamp_ntz"}
 
+# The column that keeps, as a JSON object, the text of values that their declared types cannot hold.
+UNREADABLE = "unreadable_text"
+
 UPLOADS = "feed_files"
 UPLOADS_SCHEMA = (
     "file_id bigint, business_id bigint, feed string, file_name string, received_at timestamp_ntz, content string"

@@ -5,19 +5,25 @@ Tables are stored in `warehouse`, or in a scratch one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.sources import validation
+from tillbook.sources import bronze, raw_lines, validation
 from tillbook.sources.feeds import CARD, MAIN, PAYROLL, SALES, SECONDARY, UPLOADS, Feed, read_table
-from tillbook.sources.statements import read_statements
 from tillbook.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _ingest(spark: SparkSession, folder: str, feed: Feed, into: Warehouse | None) -> DataFrame:
-    rows = read_statements(read_table(spark, folder, UPLOADS), feed)
-    stored = (into or Warehouse.scratch(spark)).bronze(feed.name).overwrite(rows)
-    return stored.select(*feed.columns, "business_id", "file_id")
+    """Overwrite the uploaded records of the feed's bronze table. Rows that the feed itself sent stay."""
+    table = (into or Warehouse.scratch(spark)).bronze(feed.name)
+    rows = bronze.from_uploads(read_table(spark, folder, UPLOADS), feed, table)
+    table.replace_partitions(rows, [(bronze.FROM_UPLOAD,)], rebalance=False)
+    return bronze.uploaded_rows(table.read()).select(*feed.columns, "business_id", "file_id")
 
 
 def ingest_checking_main(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -45,6 +51,17 @@ def ingest_payroll(spark: SparkSession, folder: str, warehouse: Warehouse | None
     return _ingest(spark, folder, PAYROLL, warehouse)
 
 
+def lossless_raw_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store every field of the uploads as text in the bronze table `upload_lines`, and log unreadable numbers."""
+    table = (warehouse or Warehouse.scratch(spark)).bronze("upload_lines")
+    lines = table.overwrite(raw_lines.raw_lines(read_table(spark, folder, UPLOADS)), rebalance=False)
+    for feed, column, count in sorted(raw_lines.unreadable_by_column(lines).collect()):
+        logger.warning("%d values of %s in uploads of %s are unreadable", count, column, feed)
+    unreadable = F.size("unreadable").alias("unreadable_values")
+    source = "file_id", "line_number", "business_id", "feed"
+    return lines.select(*source, "id_text", "money_text", unreadable, "line_money")
+
+
 def validate_feed_files(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves `path`, and the path in the form it takes."""
@@ -39,7 +44,45 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     if not file_system.rename(location, hadoop_path(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that fit a glob pattern, relative to it."""
+    escaped = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
+    file_system, location = hadoop_path(spark, f"{escaped}/{pattern}")
+    found = [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's content into another one, replacing nothing there. A move that stopped can be repeated."""
+    file_system, location = hadoop_path(spark, target)
+    if not file_system.exists(location):
+        rename(spark, source, target)
+    elif file_system.getFileStatus(location).isDirectory():
+        for name in list(names_in(spark, source)):
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = hadoop_path(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -1,21 +1,26 @@
-"""One named table in the Spark catalog, kept in a folder of its own."""
+"""One named table in the Spark catalog, kept in a folder of its own.
+
+Every write goes to a folder beside the table first and is then swapped in, so it takes effect wholly or not at all.
+A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
 import json
-import secrets
 import threading
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote, urlsplit
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import quoted, sql_string
+from tillbook.session import concurrently
 from tillbook.storage import files
-from tillbook.storage.scratch import stage
+from tillbook.storage.pending import CLEARED, DONE, READY, PendingWrite, Swap, interrupted_writes, new_write
 
-Partition = tuple[str | int | None, ...]
+Partition = tuple[str | int | date | None, ...]
 
 # How Spark spells a null value in the name of a partition's folder.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -28,17 +33,15 @@ class SchemaChangeRefused(ValueError):
 
 
 class TableNotStored(LookupError):
-    """A table is needed that no job has written yet."""
-
-
-def _sql_value(value: str | int | None) -> str:
-    if value is None:
-        return "NULL"
-    return sql_string(value) if isinstance(value, str) else str(value)
+    """A table is needed that no job has finished writing."""
 
 
 class Table:
-    """A table that may or may not be stored yet. `partition_by` maps its partition columns to their types."""
+    """A table that may or may not be stored yet. `partition_by` maps its partition columns to their types.
+
+    A swap that an earlier run left unfinished is completed on first use. A `read_only` table refuses to be read
+    instead, since for all it knows the writer is still at work.
+    """
 
     def __init__(
         self,
@@ -48,6 +51,7 @@ class Table:
         location: str,
         file_format: str = "parquet",
         partition_by: Mapping[str, str] | None = None,
+        read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.database = database
@@ -56,13 +60,18 @@ class Table:
         self.location = location
         self.file_format = file_format
         self.partition_by = partition_by or {}
+        self.read_only = read_only
+        self._database_folder = location.rpartition("/")[0]
+        self._pending_folder = f"{self._database_folder}/_pending/{name}"
         self._in_catalog = False
         self._registration = threading.Lock()
 
     def exists(self) -> bool:
         """Whether the table is stored. One that an earlier session left is entered in the catalog again."""
         with self._registration:
-            self._in_catalog = self._in_catalog or self._find_in_catalog() or self._register_stored_files()
+            if not self._in_catalog:
+                self._finish_interrupted_write()
+                self._in_catalog = self._find_in_catalog() or self._register_stored_files()
             return self._in_catalog
 
     def read(self) -> DataFrame:
@@ -73,8 +82,9 @@ class Table:
 
     def read_files(self) -> DataFrame:
         """All rows straight from the table's folder, for readers that do not share its catalog."""
-        stored = self.spark.read.format(self.file_format).load(self.location)
-        return stored.withColumns({name: F.col(name).cast(kind) for name, kind in self.partition_by.items()})
+        with self._registration:
+            self._finish_interrupted_write()
+        return self._scan_folder()
 
     def preview(self, rows: int = 5) -> DataFrame:
         """Any few rows. The scan stops as soon as it has found them."""
@@ -84,64 +94,49 @@ class Table:
         """Replace all rows, creating the database and table if need be, and return them as stored.
 
         Other column names or types are refused, before anything is written, unless `replace_schema` is set.
-        Rows that are read from the table itself are staged first, since the write begins by clearing its folder.
+        `rows` may be derived from the table itself.
         Turn `rebalance` off to save a shuffle if each task already holds rows of only a few partitions.
         """
-        if self.exists():
-            if not replace_schema:
-                self.require_same_schema(rows)
-            rows = stage(rows) if self._is_read_by(rows) else rows
-        self._create_database()
-        self._in_catalog = False
-        # A session that overwrites dynamically would otherwise keep the partitions that `rows` has nothing for.
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.full_name, mode="overwrite", path=self.location)
-        if not self._has_files():
-            self._write_schema_alone(rows)
-        self.spark.catalog.refreshTable(self.full_name)
-        self._in_catalog = True
+        if self.exists() and not replace_schema:
+            self.require_same_schema(rows)
+        self._write(rows, None, rebalance)
         return self.read().selectExpr(*map(quoted, rows.columns))
 
-    def append(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Add rows. For a partitioned table, `partitions` names those that the rows fall in."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        self.require_same_schema(rows)
-        self._announce(partitions)
-        # Appends share a work folder per attempt number, and would publish whatever a killed one left in it.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.save(self.location, mode="append")
-        self.spark.catalog.refreshTable(self.full_name)
-
-    def replace_partitions(
-        self, rows: DataFrame, filled: Collection[Partition] = (), maybe_empty: Collection[Partition] = ()
-    ) -> None:
-        """Make `rows` the whole content of some partitions, and leave the files of all others alone.
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        self.replace_partitions(rows, (), rebalance)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True) -> None:
+        """Drop the stored rows of some partitions and add `rows`, wherever they belong. All other files stay.
 
-        `rows` may be derived from the table itself. It has rows for every partition in `filled`, and none outside
-        `filled` and `maybe_empty`. Naming a partition as `maybe_empty` costs one more look at `rows`.
+        `rows` may be derived from the table itself. A table without partition columns has the one partition `()`.
         """
-        if not self.exists():
-            self.overwrite(rows)
+        if not self.exists() or () in partitions:
+            self.overwrite(rows, rebalance=rebalance)
             return
         self.require_same_schema(rows)
-        filled = set(filled)
-        if maybe_empty:
-            found = rows.where(self.in_partitions(maybe_empty)).select(*self.partition_by).distinct()
-            filled.update(map(tuple, found.collect()))
-        if filled:
-            self._announce(filled)
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location, mode="overwrite")
-        for partition in set(maybe_empty) - filled:
-            self._empty_partition(partition)
-        self.spark.catalog.refreshTable(self.full_name)
+        self._write(rows, list(map(self._folder_of, partitions)), rebalance)
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """A filter that Spark turns into partition pruning."""
+        """A filter that Spark turns into partition pruning. The partitions may all leave out the last columns."""
+        if not partitions or () in partitions:
+            return F.lit(bool(partitions))
         wanted = [sql_string("/".join("" if value is None else str(value) for value in part)) for part in partitions]
-        values = ", ".join(f"coalesce(string({column}), '')" for column in self.partition_by)
-        return F.expr(f"concat_ws('/', {values}) IN ({', '.join(sorted(wanted))})" if wanted else "false")
+        columns = list(self.partition_by)[: max(map(len, partitions))]
+        values = ", ".join(f"coalesce(string({column}), '')" for column in columns)
+        return F.expr(f"concat_ws('/', {values}) IN ({', '.join(sorted(wanted))})")
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that some rows belong to."""
+        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def has_partition(self, partition: Partition) -> bool:
+        return self.exists() and files.exists(self.spark, f"{self.location}/{self._folder_of(partition)}")
+
+    def abandoned_writes(self) -> list[str]:
+        """The folders in which runs that were killed have left rows that never reached the table."""
+        begun = {path.partition("/")[0] for path in files.matching(self.spark, self._pending_folder, "*/rows")}
+        ended = {path.partition("/")[0] for path in files.matching(self.spark, self._pending_folder, f"*/{DONE}")}
+        return [f"{self._pending_folder}/{name}" for name in sorted(begun - ended)]
 
     def require_same_schema(self, rows: DataFrame) -> None:
         """Raise unless `rows` has the stored column names and types, in any order."""
@@ -149,62 +144,114 @@ class Table:
         if differing:
             raise SchemaChangeRefused(f"the write would change these columns of {self.full_name}: {differing}")
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        if not self.partition_by:
-            return rows.write.format(self.file_format)
+    def _write(self, rows: DataFrame, replaced: list[str] | None, rebalance: bool) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by) if rebalance else rows
-        return balanced.write.format(self.file_format).partitionBy(*self.partition_by)
-
-    def _spec(self, partition: Partition) -> str:
-        values = ", ".join(f"{column} = {_sql_value(value)}" for column, value in zip(self.partition_by, partition))
-        return f"PARTITION ({values})"
-
-    def _announce(self, partitions: Collection[Partition]) -> None:
-        """Enter partitions in the catalog before they are written, so that it misses none if the write dies."""
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
-
-    def _empty_partition(self, partition: Partition) -> None:
-        nulls = ", ".join("NULL" for column in self.read().columns if column not in self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._spec(partition)} SELECT {nulls} WHERE false")
-
-    def _write_schema_alone(self, rows: DataFrame) -> None:
-        """Spark writes no file for a partitioned table without rows, so a later session could not learn its columns."""
-        folder = "/".join([self.location, *[f"{column}={_NULL_FOLDER}" for column in self.partition_by]])
-        rows.drop(*self.partition_by).where(F.lit(False)).write.save(folder, self.file_format, mode="append")
-
-    def _is_read_by(self, rows: DataFrame) -> bool:
-        own_folder = files.hadoop_path(self.spark, self.location)[1].toUri().getPath() + "/"
-        return any(unquote(urlsplit(uri).path).startswith(own_folder) for uri in rows.inputFiles())
-
-    def _has_files(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location))
-
-    def _create_database(self) -> None:
-        folder = self.location.rpartition("/")[0]
-        with _DATABASE_CREATION:
-            if not self.spark.catalog.databaseExists(self.database):
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(folder)}")
+        balanced = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        with new_write(self.spark, self._pending_folder) as write:
+            self._writer(balanced).save(write.rows)
+            filled = []
+            if replaced is not None and self.partition_by:
+                filled = files.matching(self.spark, write.rows, "/".join(f"{name}=*" for name in self.partition_by))
+            elif not _has_files(self.spark, write.rows):
+                # Spark writes no file for a partitioned table without rows, but a later session needs its columns.
+                self._write_no_rows(_ddl(rows), f"{write.rows}/{self._folder_of((None,) * len(self.partition_by))}")
+            with self._registration:
+                self._in_catalog = False
+                write.commit(Swap(_ddl(rows), replaced, filled))
+                self._swap_in(write)
+                self._in_catalog = True
+
+    def _swap_in(self, write: PendingWrite) -> None:
+        """Each step can be repeated, and none computes a row."""
+        swap = write.swap()
+        if write.state == READY:
+            self._clear(swap)
+            write.advance(CLEARED)
+        self._publish(write, swap)
+        write.advance(DONE)
+
+    def _clear(self, swap: Swap) -> None:
+        if swap.replaced is not None:
+            folders = [f"{self.location}/{folder}" for folder in swap.replaced]
+            concurrently(self.spark, lambda folder: self._write_no_rows(swap.columns, folder), folders)
+        elif files.exists(self.spark, self.location):
+            # A session that overwrites dynamically would otherwise keep every partition.
+            writer = self._writer(self._no_rows(swap.columns)).option("partitionOverwriteMode", "static")
+            writer.save(self.location, mode="overwrite")
+
+    def _publish(self, write: PendingWrite, swap: Swap) -> None:
+        files.move_into(self.spark, write.rows, self.location)
+        if swap.replaced is None:
+            self._register(swap.columns)
+        elif self.spark.catalog.tableExists(self.full_name):
+            if swap.filled:
+                self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(_spec, swap.filled))}")
+            self.spark.catalog.refreshTable(self.full_name)
+
+    def _finish_interrupted_write(self) -> None:
+        for write in interrupted_writes(self.spark, self._pending_folder):
+            if self.read_only:
+                raise TableNotStored(f"{self.full_name} is being written; if that job has stopped, run it again")
+            self._find_in_catalog()
+            self._swap_in(write)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).partitionBy(*self.partition_by)
+
+    def _no_rows(self, columns: str) -> DataFrame:
+        return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{columns}>) AS row) WHERE false")
+
+    def _write_no_rows(self, columns: str, partition_folder: str) -> None:
+        self._no_rows(columns).drop(*self.partition_by).write.save(partition_folder, self.file_format, mode="overwrite")
+
+    def _folder_of(self, partition: Partition) -> str:
+        values = [_NULL_FOLDER if value is None else str(value) for value in partition]
+        if not all(value.replace("-", "").replace("_", "").isalnum() for value in values):
+            raise ValueError(f"{partition} cannot name a partition of {self.full_name}")
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+
+    def _scan_folder(self) -> DataFrame:
+        stored = self.spark.read.format(self.file_format).load(self.location)
+        return stored.withColumns({name: F.col(name).cast(kind) for name, kind in self.partition_by.items()})
 
     def _find_in_catalog(self) -> bool:
+        """Whether the catalog has this table. Raises if it has another one under the name."""
         if not self.spark.catalog.tableExists(self.full_name):
             return False
         described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0])
-        found = described.get("location", "")
+        found = described.get("location", "") if described["type"] == "EXTERNAL" else ""
         if self.location not in {files.qualified(self.spark, path) for path in (found, unquote(found)) if path}:
-            raise ValueError(f"{self.full_name} is kept in {found or 'no folder'}; use other database names here")
+            raise ValueError(f"{self.full_name} is kept in {found or 'the catalog'}; use other database names here")
         return True
 
     def _register_stored_files(self) -> bool:
-        if not self._has_files():
-            return False
-        self._create_database()
+        if stored := _has_files(self.spark, self.location):
+            self._register(_ddl(self._scan_folder()))
+        return stored
+
+    def _register(self, columns: str) -> None:
+        folder = sql_string(self._database_folder)
+        with _DATABASE_CREATION:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
         self.spark.sql(
-            f"""CREATE TABLE {self.full_name} ({self.read_files().schema.toDDL()})
+            f"""CREATE TABLE {self.full_name} ({columns})
                 USING {self.file_format} {partitioning} LOCATION {sql_string(self.location)}"""
         )
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.full_name)
-        return True
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
+
+
+def _spec(partition_folder: str) -> str:
+    parts = [part.split("=", 1) for part in partition_folder.split("/")]
+    values = [f"{name} = {'NULL' if value == _NULL_FOLDER else sql_string(unquote(value))}" for name, value in parts]
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    return any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder))

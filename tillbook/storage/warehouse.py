@@ -3,39 +3,59 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tillbook.rules import Rules
+from tillbook.sources.bronze import ORIGIN
 from tillbook.sources.feeds import FEEDS
 from tillbook.storage import files
+from tillbook.storage.rule_history import RuleHistory
 from tillbook.storage.scratch import new_folder
 from tillbook.storage.table import Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-_BY_YEAR_AND_MONTH = {"year": "int", "month": "int"}
-_BY_MONTH_KEY = {"month_key": "string"}
-_BY_BATCH = {"batch_id": "bigint"}
-
-# New rows belong mostly to the last few months, so tables that loads keep current are partitioned by month.
-_PARTITIONING = {
-    BRONZE: {"upload_register": _BY_BATCH, **{f"uploaded_{feed.name}": _BY_BATCH for feed in FEEDS}},
-    SILVER: dict.fromkeys([*[feed.name for feed in FEEDS], "counted_sales", "history_payments"], _BY_YEAR_AND_MONTH),
-    GOLD: {
-        "fact_transactions": {"account_key": "bigint"},
-        "fact_sales": _BY_MONTH_KEY,
-        "fact_sales_incremental": _BY_MONTH_KEY,
-        "fact_monthly_summary": _BY_MONTH_KEY,
-        "shortage_alerts": _BY_MONTH_KEY,
-        "hourly_sales": _BY_YEAR_AND_MONTH,
-        "account_balances": {"account_name": "string"},
-        "employee_history": {"valid_from_year": "int"},
-    },
-}
+
+def _partitioning(by_day: bool) -> dict[str, dict[str, dict[str, str]]]:
+    """New rows belong mostly to the last few days, so the tables that loads keep current are partitioned by time."""
+    by_month = {"month_key": "string"}
+    calendar = {"year": "int", "month": "int"} | ({"day": "int"} if by_day else {})
+    by_date = {"date": "date"} if by_day else {}
+    feeds = [feed.name for feed in FEEDS]
+    return {
+        BRONZE: {
+            **dict.fromkeys(feeds, {ORIGIN: "string"}),
+            "upload_register": {"batch_id": "bigint"},
+            "upload_lines": {"feed": "string"},
+        },
+        SILVER: {
+            **dict.fromkeys([*feeds, "counted_sales", "history_payments"], calendar),
+            **{f"{name}_rejects": {"reason": "string"} for name in feeds},
+        },
+        GOLD: {
+            "fact_transactions": {"account_key": "bigint"} | by_date,
+            "fact_sales": by_month | by_date,
+            "fact_sales_incremental": by_month | by_date,
+            "fact_payroll": by_month if by_day else {},
+            "fact_monthly_summary": by_month,
+            "shortage_alerts": by_month,
+            "hourly_sales": calendar,
+            "product_price_totals": calendar,
+            "account_balances": {"business_bucket": "int"},
+            "employee_history": {"valid_from_year": "int"},
+        },
+    }
 
 
 class Warehouse:
-    """Raw (bronze), cleaned (silver) and modelled (gold) tables, in one database per layer under one folder."""
+    """Raw (bronze), cleaned (silver) and modelled (gold) tables, in one database per layer under one folder.
+
+    The large tables are partitioned `by_day`, so that a late correction rewrites one day. Small books, and those that
+    never take small loads, are faster by month. A warehouse keeps the choice that it was first written with.
+    """
 
     def __init__(
         self,
@@ -45,27 +65,48 @@ class Warehouse:
         silver: str = "tillbook_silver",
         gold: str = "tillbook_gold",
         file_format: str = "parquet",
+        by_day: bool = True,
+        read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.databases = {BRONZE: bronze, SILVER: silver, GOLD: gold}
         self.file_format = file_format
+        self.read_only = read_only
+        self.rules = RuleHistory(spark, f"{self.location}/_rules")
+        self._asked_by_day = by_day
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def with_prefix(cls, spark: SparkSession, location: str, prefix: str, file_format: str = "parquet") -> Warehouse:
+    def with_prefix(cls, spark: SparkSession, location: str, prefix: str, **options: str | bool) -> Warehouse:
         """A warehouse whose databases are `<prefix>_bronze`, `<prefix>_silver` and `<prefix>_gold`."""
-        return cls(spark, location, f"{prefix}_{BRONZE}", f"{prefix}_{SILVER}", f"{prefix}_{GOLD}", file_format)
+        return cls(spark, location, f"{prefix}_{BRONZE}", f"{prefix}_{SILVER}", f"{prefix}_{GOLD}", **options)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, by_day: bool = False) -> Warehouse:
         """A new, empty warehouse in the shared folder, for a run that must not touch any existing table."""
-        return cls.with_prefix(spark, new_folder(spark, "warehouse"), f"tillbook_{uuid.uuid4().hex[:12]}")
+        prefix = f"tillbook_{uuid.uuid4().hex[:12]}"
+        return cls.with_prefix(spark, new_folder(spark, "warehouse"), prefix, by_day=by_day)
+
+    @classmethod
+    def named_or_scratch(cls, spark: SparkSession, named: Warehouse | None, rules: Rules) -> Warehouse:
+        """Where to store tables that are built with exactly these rules. A warehouse that has others refuses."""
+        if named:
+            named.rules.adopt(replace(rules))
+        return named or cls.scratch(spark)
+
+    @cached_property
+    def by_day(self) -> bool:
+        folder = f"{self.location}/_partitioned_by"
+        chosen = next(files.names_in(self.spark, folder), "day" if self._asked_by_day else "month")
+        if not self.read_only:
+            files.make_folder(self.spark, f"{folder}/{chosen}")
+        return chosen == "day"
 
     def table(self, layer: str, name: str) -> Table:
         location = f"{self.location}/{layer}/{name}"
-        partition_by = _PARTITIONING[layer].get(name, {})
-        table = Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by)
+        partition_by = _partitioning(self.by_day)[layer].get(name, {})
+        table = Table(self.spark, self.databases[layer], name, location, self.file_format, partition_by, self.read_only)
         return self._tables.setdefault(location, table)
 
     def bronze(self, name: str) -> Table:
@@ -80,7 +121,7 @@ class Warehouse:
     def attach(self) -> list[Table]:
         """Enter all stored tables in the session's catalog, and return them."""
         names = {layer: files.names_in(self.spark, f"{self.location}/{layer}") for layer in self.databases}
-        tables = [self.table(layer, name) for layer in names for name in sorted(names[layer])]
+        tables = [self.table(layer, name) for layer in names for name in sorted(names[layer]) if name[0] != "_"]
         return [table for table in tables if table.exists()]
 
     def stream_progress(self, name: str) -> str:

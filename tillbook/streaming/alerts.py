@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.frames import stack
-from tillbook.plans.incremental import SUMMARY_FEEDS, load_monthly_summary
+from tillbook.plans.loads import load_monthly_summary
+from tillbook.plans.star_updates import SUMMARY_FEEDS
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.landing import Landing

@@ -16,6 +16,8 @@ from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.landing import Landing
 
 BALANCE_COLUMNS = ("business_id", "account_name", "as_of_date", "transaction_id", "balance", "is_overdrawn")
+BUSINESS_BUCKETS = 64
+
 _ACCOUNT = ["business_id", "account_name"]
 
 
@@ -23,8 +25,10 @@ def start_account_balances(warehouse: Warehouse, landing: Landing, rules: Rules
     """Keep `account_balances` current.
 
     The stream's state is one line per account: the greatest by date, id and arrival. So a late line of an older day
-    never sets a balance back, while a resend of the newest line corrects it.
+    never sets a balance back, while a resend of the newest line corrects it. The table is kept in
+    `BUSINESS_BUCKETS` partitions, of which a batch rewrites only those in which a balance changed.
     """
+    rules = warehouse.rules.adopt(rules)
     recency = ["date", "transaction_id", "received_at", "balance"]
     lines = stack(
         parse_dates(landing.read(warehouse.spark, feed.name, feed.schema), feed, rules).select(
@@ -45,5 +49,6 @@ def start_account_balances(warehouse: Warehouse, landing: Landing, rules: Rules
 
 def _upsert(warehouse: Warehouse, updated: DataFrame) -> None:
     with temporary_stages(warehouse.spark) as stage:
-        updated = stage(updated)
-        replace_groups(warehouse.gold("account_balances"), updated, updated.select(*_ACCOUNT), _ACCOUNT)
+        updated = stage(updated.withColumn("business_bucket", F.pmod("business_id", BUSINESS_BUCKETS).cast("int")))
+        accounts = updated.select(*_ACCOUNT, "business_bucket")
+        replace_groups(warehouse.gold("account_balances"), updated, accounts, _ACCOUNT)

@@ -11,22 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import standard_time
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.dedup import first_per_key, nulls_last
-from tillbook.plans.incremental import load_silver
+from tillbook.plans.loads import load_feeds
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.silver.cleaning import add_derived_columns, parse_dates, precedence
 from tillbook.sources.feeds import SALES
-from tillbook.storage.changes import keep_first
+from tillbook.storage.changes import KeyFilter, keep_first, replace_groups
 from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.landing import Landing
 
 LATE_AFTER = timedelta(hours=24)
 
+_HOUR = ["business_id", "hour_start", "year", "month", "day"]
+
 
 def start_clean_sales(warehouse: Warehouse, landing: Landing, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Keep the silver sales table equal to a cleaning of all sales that have landed."""
+    """Keep the silver sales table equal to a cleaning of all sales that have landed, and any gold tables with it."""
     sales = landing.read(warehouse.spark, SALES.name, SALES.schema)
-    return landing.start(sales, warehouse, "clean_sales", lambda batch, _: load_silver(warehouse, SALES, batch, rules))
+    return landing.start(sales, warehouse, "clean_sales", lambda batch, _: load_feeds(warehouse, {SALES: batch}, rules))
 
 
 def start_hourly_sales(
@@ -45,16 +47,19 @@ def load_hourly_sales(
     """Count raw sales into `hourly_sales`. Of all copies that have an id, date and time, the first received counts.
 
     A copy may come any time later, so the counted ones are kept in the table `counted_sales` rather than in stream
-    state, which would have to hold every id for ever.
+    state, which would have to hold every id for ever. A batch reads the days that it touches, and sums the hours of the
+    businesses concerned.
     """
+    rules = warehouse.rules.adopt(rules)
     dated = parse_dates(arrivals, SALES, rules).dropna(subset=["transaction_id", "transaction_date"])
     timed = dated.where(standard_time(F.col("transaction_time")).isNotNull())
     order = [F.col("received_at"), *precedence(arrivals, SALES)]
     with temporary_stages(warehouse.spark) as stage:
         firsts = _with_hour_and_lateness(first_per_key(timed, SALES.key, nulls_last(order)), late_after)
         counted = keep_first(warehouse.silver("counted_sales"), firsts, SALES.key, order, stage)
-        hours = _sum_by_hour(counted.result(counted.touched))
-        warehouse.gold("hourly_sales").replace_partitions(hours, counted.gaining, counted.touched - counted.gaining)
+        changed = stage(counted.both_sides().select(*_HOUR).distinct())
+        hours = _sum_by_hour(KeyFilter(changed, "business_id")(counted.result(counted.touched)))
+        replace_groups(warehouse.gold("hourly_sales"), hours.join(changed, _HOUR, "semi"), changed, _HOUR)
         counted.apply()
 
 
@@ -63,12 +68,12 @@ def _with_hour_and_lateness(sales: DataFrame, late_after: timedelta) -> DataFram
     deadline = sold_at + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     hour_start = F.timestamp_add("HOUR", "hour", F.col("transaction_date").cast("timestamp_ntz"))
     derived = {"hour_start": hour_start, "late": F.col("received_at") > deadline}
-    return add_derived_columns(sales, SALES).withColumns(derived).drop("sold_at", "day", "hour", "time_full")
+    return add_derived_columns(sales, SALES).withColumns(derived).drop("hour", "time_full")
 
 
 def _sum_by_hour(counted: DataFrame) -> DataFrame:
     late = F.col("late")
-    return counted.groupBy("business_id", "hour_start", "year", "month").agg(
+    return counted.groupBy(*_HOUR).agg(
         F.count_if(~late).alias("on_time_sales"),
         total_or_zero("revenue", ~late).alias("on_time_revenue"),
         F.count_if(late).alias("late_sales"),

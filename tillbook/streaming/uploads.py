@@ -1,20 +1,23 @@
 """Loading uploaded statements as they land, each exactly once.
 
-A feed's rows go to the bronze table `uploaded_<feed>`, and every file is entered in `upload_register`. Each batch adds
-a partition of its own to these tables, so a replayed batch overwrites what it wrote before and adds nothing.
+Their records are appended to the feeds' bronze tables, from where they correct whatever the warehouse has cleaned and
+reported. Every file is entered in `upload_register`, in a partition per batch, which a replayed batch overwrites.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.frames import stack
-from tillbook.session import concurrently
-from tillbook.sources.feeds import FEEDS, UPLOADS, UPLOADS_SCHEMA, Feed
-from tillbook.sources.statements import read_statements
+from tillbook.plans.loads import load_statements
+from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.sources.bronze import uploaded_rows
+from tillbook.sources.feeds import FEEDS, UPLOADS, UPLOADS_SCHEMA
 from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.table import Table
 from tillbook.storage.warehouse import Warehouse
@@ -27,31 +30,20 @@ def _register(warehouse: Warehouse) -> Table:
     return warehouse.bronze("upload_register")
 
 
-def uploaded_rows(warehouse: Warehouse, feed: Feed) -> Table:
-    """The bronze table that a feed's uploaded records are added to."""
-    return warehouse.bronze(f"uploaded_{feed.name}")
-
-
-def start_uploads(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
+def start_uploads(warehouse: Warehouse, landing: Landing, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Load statements as they land, skipping those whose business has uploaded the same content to the same feed."""
     uploads = landing.read(warehouse.spark, UPLOADS, UPLOADS_SCHEMA)
-    return landing.start(uploads, warehouse, "uploads", lambda batch, number: load_uploads(warehouse, batch, number))
+    return landing.start(uploads, warehouse, "uploads", partial(load_uploads, warehouse, rules=rules))
 
 
-def load_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
+def load_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int, rules: Rules = DEFAULT_RULES) -> None:
     """Load one batch of uploads. The register is written last, once the rows that it vouches for are stored."""
     register, this_batch = _register(warehouse), [(batch_id,)]
     stamp = {"batch_id": F.lit(batch_id).cast("bigint")}
     with temporary_stages(warehouse.spark) as stage:
         uploads = stage(uploads.withColumn("digest", F.sha2("content", 256)))
         first_copies = stage(_first_copies(uploads, register, batch_id))
-        to_load = uploads.join(first_copies, "file_id", "semi")
-
-        def load(feed: Feed) -> None:
-            rows = stage(read_statements(to_load, feed)).withColumns(stamp)
-            uploaded_rows(warehouse, feed).replace_partitions(rows, maybe_empty=this_batch)
-
-        concurrently(warehouse.spark, load, FEEDS)
+        load_statements(warehouse, uploads.join(first_copies, "file_id", "semi"), rules)
         entries = uploads.drop("content").join(first_copies.withColumn("loaded", F.lit(True)), "file_id", "left")
         register.replace_partitions(entries.fillna(False, ["loaded"]).withColumns(stamp), this_batch)
 
@@ -70,7 +62,7 @@ def upload_totals(warehouse: Warehouse) -> DataFrame:
     """Per business and feed, the files received and loaded so far, and the rows and money that they brought."""
     parts = [_register(warehouse).read().select("business_id", "feed", "loaded")]
     for feed in FEEDS:
-        rows = uploaded_rows(warehouse, feed).read().withColumn("feed", F.lit(feed.name))
+        rows = uploaded_rows(warehouse.bronze(feed.name).read()).withColumn("feed", F.lit(feed.name))
         parts.append(rows.select("business_id", "feed", F.col(feed.money_column).alias("money")))
     is_row = F.isnull("loaded")
     return (
