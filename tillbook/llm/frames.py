@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -12,6 +12,10 @@ from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.operators.joins import fits_broadcast
 from tillbook.storage.scratch import stage
 
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`. Inside a lambda, a plain column may be recomputed for every element."""
@@ -40,14 +44,31 @@ def attach(rows: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts to Python in batches of `BATCH_BYTES`.
+
+    A task holds several copies of its batch outside the heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Python workers are reused, and would otherwise keep all that their hungriest job ever needed."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
     """Apply a function of an Arrow array of texts, in chunks of bounded size."""
 
     @F.arrow_udf(from_arrow_type(result))
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             yield pa.concat_arrays([function(batch[chunk]).cast(result) for chunk in chunks(batch)])
 
+    _limit_batches(SparkSession.active())
     return in_chunks(texts)
 
 
@@ -58,10 +79,11 @@ def flat_map_texts(
     names = [field.split()[0] for field in schema.split(", ")]
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for chunk in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(list(function(batch[chunk])), names)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(in_chunks, schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import hash_strings, hash_windows, letter_words, mix, ranges, run_starts
-from tillbook.llm.frames import attach, flat_map_texts, map_texts, text_of
+from tillbook.llm.frames import BATCH_BYTES, attach, flat_map_texts, map_texts, text_of
 from tillbook.storage.scratch import temporary_stages
 
 UNDETERMINED = "und"
@@ -26,7 +26,7 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 # How much rarer than the rarest feature kept an absent one is taken to be.
 _ABSENT = 0.2
 # Large chunks of text sum more words before the shuffle. Those of words are small, as each letter starts many n-grams.
-_TEXT_CHUNK_BYTES = 12 << 20
+_TEXT_CHUNK_BYTES = BATCH_BYTES
 _WORD_CHUNK_BYTES = 256 << 10
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binaries, offsets_of, ranges
-from tillbook.llm.frames import flat_map_texts, text_of
+from tillbook.llm.frames import BATCH_BYTES, flat_map_texts, text_of
 from tillbook.llm.packing_plan import Layout, plan_layouts
 from tillbook.llm.tokenizing import ByteLevelTokenizer
 from tillbook.storage.scratch import stage
@@ -19,7 +19,7 @@ from tillbook.storage.scratch import stage
 PIECES_PER_BLOCK = 2**16
 
 # The larger a chunk, the fewer of its words are distinct.
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = BATCH_BYTES
 _SLOT = ("length", "first_rank", "ranks", "first_sequence", "per_sequence", "first_offset")
 
 

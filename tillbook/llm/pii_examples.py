@@ -7,12 +7,10 @@ as dates, prices and order numbers, and some shapes occur on both sides so that
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.pii_candidates import COUNTER_CUES, CUES, UNITS, iban_remainder, luhn_remainder
 
@@ -55,12 +53,7 @@ _ANNOTATED = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 def made_up_examples(spark: SparkSession, count: int = 4_000) -> DataFrame:
     """`count` texts with the `spans` of their personal data. They are the same every time."""
-
-    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([made_up_example(seed) for seed in batch["id"].to_pylist()], _ANNOTATED)
-
-    return spark.range(count).mapInArrow(generate, from_arrow_schema(_ANNOTATED))
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(made_up_example, range(count))), _ANNOTATED))
 
 
 def made_up_example(seed: int) -> dict:
