@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every row a `sequence_id` and an `offset`, so that their `length`s fill few sequences without gaps.
 
     The plan is made from the at most `capacity` counts of lengths. The pieces of a length are then numbered, and each
-    number has its place in the plan. They are numbered in blocks, so the many full pieces never meet in one task.
+    number has its place in the plan. They are numbered within blocks of consecutive rows, so the many full pieces never
+    meet in one task.
 
     Pieces of equal length take their places in the order in which they were stored. Repeated rows each get their own
     place, and columns with these two names are replaced. A length that is null, 0 or too great is refused.
@@ -67,8 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     slots = np.array(list(_slots(plan_layouts(histogram, capacity))), np.int64).reshape(-1, len(_SLOT))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), _SLOT))
 
-    blocks = F.lit(",".join(str(1 + histogram.get(length, 0) // PIECES_PER_BLOCK) for length in range(capacity + 1)))
-    spread = held.withColumn("block", F.pmod(F.xxhash64("number"), F.split(blocks, ",")[F.col("length")].cast("long")))
+    spread = held.withColumn("block", F.expr(f"number div {PIECES_PER_BLOCK}"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("block")) - F.col("count")
     starts = spread.groupBy("length", "block").count().select("length", "block", earlier.alias("earlier"))
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("length", "block").orderBy("number")) - 1
