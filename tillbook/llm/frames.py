@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillbook.llm.arrays import CHUNK_BYTES, chunks
 from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.operators.joins import fits_broadcast
-from tillbook.storage.scratch import stage
 
 BATCH_BYTES = 8 << 20
 
@@ -93,8 +92,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id is not in the only column of `ids`. Those without an id stay."""
-    gone = broadcast_if_small(stage(ids.toDF("gone").distinct()))
+    """The documents whose id is not in the only column of the stored `ids`. Those without an id stay."""
+    gone = broadcast_if_small(ids.toDF("gone"))
     return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
 
 

@@ -98,7 +98,7 @@ def drop_near_duplicates(
     """Keep one row of each group: that with the smallest id, with all its columns. Rows without an id all stay."""
     once = one_row_per_id(docs, id_col, text_col)
     groups = near_duplicate_groups(once, similarity, id_col, text_col)
-    return without_ids(once, groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+    return without_ids(once, stage(groups.where(F.col(id_col) != F.col("component_id")).select(id_col)), id_col)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -163,7 +163,7 @@ def _spanning_links(members: DataFrame, similarity: Similarity, hold: Stage) ->
     roles = {"visitors": F.lit(0), "searches": F.lit(True), "indexed": F.lit(True)}
     within = hold(_search(members.withColumn("block", F.explode(blocks)).withColumns(roles), connect, _LABELS))
 
-    split = members.where("blocks > 1").drop("label").join(within, ["anchor", "doc"], "left")
+    split = lookup(members.where("blocks > 1").drop("label"), within, ["anchor", "doc"])
     labelled = hold(split.withColumn("label", F.coalesce("label", "doc")))
     across = _search(_visits(labelled.where("label != pivot"), labelled), connect, _LABELS)
     return within.union(across).selectExpr("doc AS left", "label AS right")
