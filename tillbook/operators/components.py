@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.storage.scratch import stage, temporary_stages
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node that occurs in `links` (`left`, `right`) a `component`, which is one of its component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     In each pass every node merges into the neighbour with the least hash, which shrinks the graph by a constant
-    factor on average. So a chain takes a logarithmic number of passes, and no component is ever gathered. Every
-    other pass goes by the nodes' own order instead, in which a star around its least node collapses at once.
+    factor on average. So a chain takes a logarithmic number of passes, and no component is ever gathered. The first
+    passes go by the nodes' own order instead, in which stars and cliques, the usual shapes, collapse at once.
     """
     with temporary_stages(links.sparkSession) as hold:
         links = hold(links)
@@ -39,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed)) if seed % 2 else F.col(node)
+        return F.xxhash64(node, F.lit(seed)) if seed >= _ORDERED_PASSES else F.col(node)
 
     left_wins = rank("left") < rank("right")
     offers = links.select(
