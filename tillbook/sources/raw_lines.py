@@ -45,7 +45,9 @@ def raw_lines(uploads: DataFrame) -> DataFrame:
     money = per_feed(lambda feed: number(feed.money_column))
     quantity = F.when(F.col("feed") == SALES.name, number("transaction_qty")).otherwise(1)
     return texts.select(
-        *["file_id", "line_number", *STAMPS, "feed", "header", "fields"],
+        "file_id",
+        F.col("line_number").cast("bigint"),
+        *[*STAMPS, "feed", "header", "fields"],
         F.when(has_broken_quotes(F.col("line")), F.col("line")).alias("as_written"),
         per_feed(lambda feed: F.col(feed.id_column)).alias("id_text"),
         per_feed(lambda feed: F.col(feed.money_column)).alias("money_text"),
