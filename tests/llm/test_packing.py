@@ -71,6 +71,10 @@ def test_exact_complements_beat_plain_best_fit():
     assert plan_layouts({60: 1, 55: 1, 38: 1, 50: 3}, 100) == {(60, 38): 1, (55,): 1, (50, 50): 1, (50,): 1}
 
 
+def test_short_pieces_do_not_take_the_only_place_of_a_middling_one():
+    assert plan_layouts({55: 1, 70: 2, 44: 1, 25: 1, 20: 1}, 100) == {(55, 44): 1, (70, 25): 1, (70, 20): 1}
+
+
 def test_the_sample_corpus_is_cut_and_packed_exactly(spark, odd_folder, ids_of):
     expected = []
     for doc in pq.read_table(f"{odd_folder}/documents.parquet").to_pylist():

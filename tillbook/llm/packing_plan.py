@@ -18,15 +18,22 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> Counter[Layout]
     The longest piece opens a sequence, and one, two or three others fill its gap exactly. What finds no such
     complement is placed by best fit. Pieces above half the capacity go first through both steps: each needs a
     sequence of its own anyway, so its gap should be filled before shorter pieces use each other up.
+
+    Filling those gaps with several short pieces can leave the middling ones without a place. So the plan is also made
+    with single complements for those pieces, and the one with fewer sequences is kept.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
+    return min((_plan(histogram, capacity, combine) for combine in (True, False)), key=Counter.total)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, combine_for_large: bool) -> Counter[Layout]:
     stock, sequences = _Stock(histogram), _Sequences(capacity)
     longest_first = sorted(histogram, reverse=True)
     large = [length for length in longest_first if 2 * length > capacity]
 
     for length in large:
-        _fill_exactly(length, stock, sequences)
+        _fill_exactly(length, stock, sequences, combine_for_large)
     for length in large:
         sequences.add((length,), stock.take((length,)))
     for length in longest_first:
@@ -39,8 +46,8 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> Counter[Layout]
     return sequences.layouts()
 
 
-def _fill_exactly(length: int, stock: _Stock, sequences: _Sequences) -> None:
-    while stock.counts[length] and (layout := stock.completed(length, sequences.capacity - length)):
+def _fill_exactly(length: int, stock: _Stock, sequences: _Sequences, combine: bool = True) -> None:
+    while stock.counts[length] and (layout := stock.completed(length, sequences.capacity - length, combine)):
         sequences.add(layout, stock.take(layout))
 
 
@@ -65,13 +72,13 @@ class _Stock:
             self.counts[length] -= times
         return times
 
-    def completed(self, first: int, gap: int) -> Layout | None:
-        """A layout of `first` and as few other pieces as add up to `gap`, but at most three."""
+    def completed(self, first: int, gap: int, combine: bool) -> Layout | None:
+        """A layout of `first` and one piece as long as `gap`, or else, if it may `combine` them, two or three."""
         if gap == 0:
             return (first,)
         if self.available((first, gap)):
             return first, gap
-        return self._with_pair((first,), gap) or self._with_triple(first, gap)
+        return (self._with_pair((first,), gap) or self._with_triple(first, gap)) if combine else None
 
     def _with_pair(self, begun: Layout, gap: int) -> Layout | None:
         """Even pairs come first, which saves the short pieces for the small gaps."""
