@@ -5,6 +5,7 @@ No job depends on the settings made here: any session will do, whatever its time
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -32,12 +33,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with shuffles sized for its cores."""
+    java_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", "-XX:MetaspaceSize=256m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file that it creates.
+        java_options.append("-Djdk.lang.Process.launchMechanism=vfork")
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=256m",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session({**local, **(settings or {})})
 
