@@ -62,8 +62,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text_col: str =
     """
 
     def judge(line: Column) -> Column:
-        fault = let(F.regexp_count(line, F.lit(f"{_NOT_SPACE}+")), lambda words: _fault(line, words, rules))
-        return F.struct(line.alias("line"), fault.alias("fault"))
+        return F.struct(line.alias("line"), _fault(line, rules).alias("fault"))
 
     def summarise(judged: Column, passed: Column) -> Column:
         left = F.try_divide(_characters(F.array_distinct(passed)), _characters(judged["line"]))
@@ -110,13 +109,19 @@ def measure_texts(docs: DataFrame, window: int = 8, text_col: str = "text") -> D
     return attach(docs, let(words_between(text, _SPACE), measures))
 
 
-def _fault(line: Column, words: Column, rules: LineRules) -> Column:
+def _fault(line: Column, rules: LineRules) -> Column:
+    """All of a line's words are counted only if it has several suspect marks, which prose seldom has."""
+
+    def has_at_most(words: int) -> Column:
+        return F.regexp_extract(line, rf"\A(?:\s*+\S++){{0,{words}}}+\s*+(\S?)", 1) == ""
+
     def crowded_with(pattern: str, share: float) -> Column:
-        return F.regexp_count(line, F.lit(pattern)) > F.greatest(words * share, F.lit(1))
+        marks = F.regexp_count(line, F.lit(pattern))
+        return (marks > 1) & (marks > share * F.regexp_count(line, F.lit(f"{_NOT_SPACE}+")))
 
-    short = words <= rules.short_line_words
+    short = has_at_most(rules.short_line_words)
     control = short & line.rlike(rf"(?i)^[\s\p{{Punct}}«‹]*+(?:{'|'.join(_CONTROLS)})[\s\p{{Punct}}»›…]*+$")
-    notice = (words <= rules.max_notice_words) & F.lower(line).rlike("|".join(_NOTICES))
+    notice = has_at_most(rules.max_notice_words) & F.lower(line).rlike("|".join(_NOTICES))
     unfinished = F.when(short, ~line.rlike(rf"{_STOP}\s*+$")).otherwise(~line.rlike(_STOP))
     noisy = crowded_with(_SYMBOL, rules.max_symbol_share) | crowded_with(_SHOUT, rules.max_shout_share)
     return (
@@ -139,7 +144,7 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows without a sort."""
+    """Sorting brings equal windows together. Most texts have none, which their hashes show without a sort."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
@@ -151,9 +156,13 @@ def _repeated_words(words: Column, window: int) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, start: F.struct(one.alias("words"), start.alias("start")))
-        return F.when(_repeats(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def run(start: Column) -> Column:
+        return F.slice(words, start + 1, window)
+
+    def placed(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", run(start)).alias("words"), start.alias("start"))
 
     starts = indexes(F.size(words) - window + 1)
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, window))), count)
+    may_repeat = let(F.transform(starts, lambda start: F.xxhash64(run(start))), _repeats) > 0
+    repeated = let(F.sort_array(F.transform(starts, placed)), repeated_starts)
+    return F.when(may_repeat, let(repeated, covered)).otherwise(0)
