@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import offsets_of, utf8
 
+REMEMBERED_WORDS = 500_000
+
 _WORDS_PER_CALL = 256
 
 
@@ -20,7 +22,8 @@ class ByteLevelTokenizer:
     """Gives the ids that `tokenizers` gives for each whole text. Special tokens in a text are ordinary text.
 
     The byte-level pre-tokenizer always cuts before a space that follows a visible character, and no merge crosses a
-    cut. So texts can be cut there beforehand, and each distinct part looked up.
+    cut. So texts can be cut there beforehand, and each distinct part looked up. The first `REMEMBERED_WORDS`,
+    which include the frequent ones, are kept from batch to batch.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -37,6 +40,7 @@ class ByteLevelTokenizer:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._tokenizer: Tokenizer | None = None
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def __getstate__(self) -> dict:
         """A pickled `Tokenizer` forgets how it treats special tokens, so each task builds its own."""
@@ -49,8 +53,12 @@ class ByteLevelTokenizer:
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = pa.LargeStringArray.from_buffers(len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(data))
-        distinct = words.dictionary_encode()
-        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        known = len(self._words)
+        distinct = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids_by_word = pa.concat_arrays([self._ids, self._encode_words(distinct.dictionary[known:])])
+        self._words, self._ids = distinct.dictionary[:REMEMBERED_WORDS], ids_by_word[:REMEMBERED_WORDS]
+
+        ids = ids_by_word.take(distinct.indices[known:])
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[word_offsets.searchsorted(text_offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
