@@ -6,7 +6,7 @@ from itertools import permutations
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, raw_rows, tuples
-from tillbook.plans.incremental import load_silver
+from tillbook.plans.loads import load_feeds
 from tillbook.rules import Rules
 from tillbook.silver.cleaning import clean, cleaned_dates
 from tillbook.silver.quality import duplicate_key_conflicts
@@ -49,5 +49,5 @@ def test_a_rule_keeps_second_payments_on_the_same_day(spark, warehouse):
     assert_same_rows(clean(payments, PAYROLL, rules).select("amount"), [(300,), (50,)])
     assert duplicate_key_conflicts({PAYROLL: payments}, rules).isEmpty()
     for arrivals in (rows[:1], rows[1:]):
-        load_silver(warehouse, PAYROLL, raw_rows(spark, PAYROLL, arrivals), rules)
+        load_feeds(warehouse, {PAYROLL: raw_rows(spark, PAYROLL, arrivals)}, rules)
     assert_same_rows(warehouse.silver(PAYROLL.name).read(), clean(payments, PAYROLL, rules))
