@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, tuples
-from tillbook.llm import packing, queries
+from tillbook.llm import packing, queries, tokenizing
 from tillbook.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillbook.llm.packing_plan import plan_layouts
 from tillbook.llm.tokenizing import ByteLevelTokenizer
@@ -50,6 +50,13 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, ids_of, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_words_that_find_no_room_in_the_memory_are_tokenized_again(ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 5)
+    forgetful = ByteLevelTokenizer()
+    for text in (prose(3, 1), prose(9, 1), prose(9, 2), prose(12, 1)):
+        assert forgetful.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
