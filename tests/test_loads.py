@@ -28,9 +28,11 @@ from tillbook.plans.refresh import Refresh
 from tillbook.reports.queries import business_kpi_summary, shortage_detection
 from tillbook.reports.views import FACTS, view_name
 from tillbook.rules import Rules, ShortageRules
+from tillbook.silver.cleaning import clean
 from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, SALES, SECONDARY
 from tillbook.sources.queries import ingest_checking_main
 from tillbook.storage.rule_history import RulesDiffer
+from tillbook.storage.table import TableNotStored
 from tillbook.storage.warehouse import Warehouse
 
 SHORT_NAMES = {MAIN: MAIN.name, SECONDARY: SECONDARY.name, CARD: CARD.name, SALES: "sales", PAYROLL: "payroll"}
@@ -119,6 +121,15 @@ def test_a_correction_and_a_sale_reach_the_view_and_a_repeated_load_keeps_them(s
     folder = write_books(tmp_path, {"feed_files": [(1, 1, MAIN.name, "main.csv", RECENTLY, STATEMENT)]})
     assert ingest_checking_main(spark, folder, refreshed).count() == 2
     assert refreshed.bronze(MAIN.name).read().count() == 4
+    Refresh(refreshed).run(lambda feed: raw_rows(spark, feed, BOOKS[feed]))
+    assert landing_report() == [(99, 3), (20, 5)]
+
+
+def test_a_cleaned_table_without_its_raw_rows_takes_no_load(spark, warehouse):
+    lines = raw_rows(spark, MAIN, BOOKS[MAIN])
+    warehouse.silver(MAIN.name).overwrite(clean(lines, MAIN))
+    with pytest.raises(TableNotStored, match="needs the raw rows"):
+        load_feeds(warehouse, {MAIN: lines})
 
 
 def test_new_rules_give_what_sql_gives_under_them(spark, sample_folder):

@@ -106,5 +106,5 @@ def test_net_spending_joins_spellings_and_takes_refunds_off(spark, tmp_path):
     folder = write_books(tmp_path, {CARD.name: [(number, *line, 0) for number, line in enumerate(lines)]})
     supplier = "Coffee Supplier", "Supplies & COGS"
     expected = [(1, 2022, *supplier, 2, 150, 30, 120), (1, 2023, *supplier, 1, 0, 0, 0)]
-    expected += [(1, None, "Coffee Supplier", "Supplies & COGS", 1, 1, 0, 1), (1, 2022, None, "Other", 0, 4, 0, 4)]
+    expected += [(1, None, *supplier, 1, 1, 0, 1), (1, 2022, None, "Other", 0, 4, 0, 4)]
     assert_same_rows(net_vendor_spend(spark, folder), expected)

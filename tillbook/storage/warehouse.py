@@ -97,8 +97,10 @@ class Warehouse:
 
     @cached_property
     def by_day(self) -> bool:
+        """The choice on record. Tables that were stored without one are by month."""
         folder = f"{self.location}/_partitioned_by"
-        chosen = next(files.names_in(self.spark, folder), "day" if self._asked_by_day else "month")
+        is_new = self.databases.keys().isdisjoint(files.names_in(self.spark, self.location))
+        chosen = next(files.names_in(self.spark, folder), "day" if is_new and self._asked_by_day else "month")
         if not self.read_only:
             files.make_folder(self.spark, f"{folder}/{chosen}")
         return chosen == "day"
