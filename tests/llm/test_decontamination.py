@@ -2,9 +2,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import assert_no_python, documents, in_order, made_up_words, prose
+from tests.llm.support import assert_no_python, documents, in_order, made_up_words, plan_of, prose
 from tests.support import assert_same_rows, tuples
+from tillbook.llm import decontamination
 from tillbook.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
 
 ITEM = made_up_words(13, seed=1)
@@ -43,6 +45,26 @@ def test_overlaps_equal_brute_force_without_broadcasts(spark, as_if_large):
     assert_like_brute_force(spark)
 
 
+def test_overlaps_equal_brute_force_when_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_ROWS", 1)
+    assert_like_brute_force(spark)
+
+
+def test_the_filter_passes_every_indexed_seed_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_ROWS", 2**11)
+    seeds = spark.range(110_000).withColumn("seed", F.xxhash64("id"))
+    passed = decontamination._possibly_in(seeds, seeds.where("id < 10000"))
+    assert passed.where("id < 10000").count() == 10_000 and passed.count() < 11_100
+
+
+def test_a_passage_of_many_documents_is_salted_when_the_benchmark_is_large(spark, as_if_large):
+    leak = " ".join(ITEM)
+    overlaps = find_overlaps(documents(spark, [f"{doc} {leak}" for doc in range(40)]), items(spark, [leak, leak]))
+    assert_same_rows(overlaps, [(doc, item, 1, 14, 0) for doc in range(40) for item in (0, 1)])
+    assert "_salt" in plan_of(overlaps)
+    assert_no_python(overlaps)
+
+
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     changes = [places for count in (2, 3) for places in combinations(range(13), count)]
     texts = [" ".join("other" if at in places else word for at, word in enumerate(ITEM)) for places in changes]

@@ -18,6 +18,9 @@ from tillbook.llm.frames import broadcast_if_small, indexes, text_of, words_betw
 from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.storage.scratch import stage
 
+# The Bloom filter's rows of 64 bits. So many fit a broadcast, and tell ten million seeds from 99% of all others.
+FILTER_ROWS = 2**21
+
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -70,17 +73,19 @@ def find_overlaps(
     Whole texts are searched, and null or empty ones overlap nothing. Rows that share an id, null included, count as
     one document or item. Other columns are ignored.
 
-    The corpus is scanned once. If the benchmark's hashes measure small enough to broadcast, only hits leave the
-    scanning task. Otherwise all seeds are shuffled, and adaptive execution splits the frequent ones.
+    The corpus is scanned once, through a Bloom filter of the benchmark's seeds. If the benchmark measures small enough
+    to broadcast, only overlaps leave the scanning task. Otherwise the seeds that pass the filter are shuffled, and
+    those that many documents share are salted.
     """
     items = _words(benchmark, "item_id", "text").where(F.size("words") >= seeds.min_item_words)
     item_seeds = _with_context(_seeded(items, seeds), seeds).select("seed", "id", "context", "at")
     index = stage(item_seeds.toDF("seed", "item_id", "item", "item_at").distinct())
 
-    doc_seeds = _seeded(_words(docs, id_col, text_col), seeds)
-    if fits_broadcast(index.select("seed")):
-        doc_seeds = doc_seeds.join(F.broadcast(index.select("seed")), "seed", "left_semi")
-    hits = _with_context(doc_seeds, seeds).join(broadcast_if_small(index), "seed")
+    suspects = _with_context(_possibly_in(_seeded(_words(docs, id_col, text_col), seeds), index), seeds)
+    if fits_broadcast(index):
+        hits = suspects.join(F.broadcast(index), "seed")
+    else:
+        hits = lookup(stage(suspects.distinct()), index, ["seed"]).where(F.col("item").isNotNull())
     hits = hits.withColumns({side: F.split(side, " ") for side in ("context", "item")})
 
     windows = hits.select("id", "item_id", F.inline(_verified_windows(seeds)))
@@ -142,6 +147,15 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return positions.withColumn("seed", F.explode(F.array(*map(seed, seeds.masks)))).where(F.col("seed").isNotNull())
 
 
+def _possibly_in(seeded: DataFrame, index: DataFrame) -> DataFrame:
+    """All rows whose seed is in the index, and few others. Each seed sets four bits in one row of the filter."""
+    row = F.pmod("seed", F.lit(FILTER_ROWS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    bloom = index.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
+    all_set = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return seeded.join(F.broadcast(bloom), all_set, "left_semi")
+
+
 def _with_context(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Keep of a text only the `context` that windows around the seed can reach. The seed is `at` this place in it."""
     at = F.least("position", F.lit(seeds.window - seeds.shortest_mask))
