@@ -97,6 +97,22 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch, as_if_large
     assert_same_rows(pairs, list(links_by_brute_force({doc: sets[doc] for doc in first})))
 
 
+def test_different_texts_in_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    split_everything(monkeypatch)
+    visits, visited = jaccard_join._visits, []
+
+    def counted_visits(searchers, members):
+        cells = visits(searchers, members)
+        visited.append((searchers.count(), cells.count()))
+        return cells
+
+    monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
+    texts = [f"{prose(104, 0)} {prose(12 + doc % 20, doc + 1)}" for doc in range(60)]
+    groups = near_duplicate_groups(documents(spark, texts)).drop("class_id")
+    assert_same_rows(groups, groups_by_brute_force(enumerate(texts)))
+    assert visited == [(30, 0)]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     start, rest, other = prose(50_000, 1), prose(100_000, 2), prose(100_000, 3)
     rows = [(-7, start + rest), (2**62, f"{start} new {rest}"), (3, start + other), (4, "b"), (4, "a"), (4, "a")]

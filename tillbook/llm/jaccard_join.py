@@ -7,7 +7,9 @@
    similar ones meet in a group. A document that mostly has text of its own joins none, whatever boilerplate it has.
 4. Each group is searched with `divide_skip`. A group too large for one task is cut into blocks. Each block is
    searched together with the group's most typical member, the pivot. Those that end up connected to it need not be
-   compared again, and only the others then search every block. So a huge group of near copies takes linear work.
+   compared again, so a huge group of near copies takes linear work.
+5. The others search every block, but only if the group has a partner of a size that their shared weight allows. So a
+   huge group of different texts in one template takes linear work too.
 """
 
 from __future__ import annotations
@@ -115,21 +117,28 @@ def _classes(texts: DataFrame, similarity: Similarity, hold: Stage) -> DataFrame
 
 
 def _group_members(texts: DataFrame, classes: DataFrame, similarity: Similarity, hold: Stage) -> DataFrame:
-    """A row per `anchor` and `Member` of its group, with the group's number of `blocks` and its `pivot`."""
+    """A row per `anchor` and `Member` of its group, with the group's number of `blocks` and its `pivot`.
+
+    A member's `reach` is the size of the largest partner that it could have if their rarest common list is this
+    anchor's.
+    """
     sizes = classes.where("doc = class_id").select("doc", "size")
     distinct = without_ids(texts.where("doc IS NOT NULL"), classes.where("doc != class_id").select("doc"), "doc")
     entries = shared_lists(distinct, similarity.width, sizes.agg(F.sum("size")).first()[0] or 0)
     lists = entries.repartition("doc").groupBy("doc", "key", "length", "anchor").agg(F.sum("weight").alias("weight"))
 
     common_first = Window.partitionBy("doc").orderBy(F.desc("length"), "key").rowsBetween(Window.unboundedPreceding, 0)
-    early = 100 * F.sum("weight").over(common_first) >= similarity.percent * F.col("size")
-    gathered = lists.join(sizes, "doc").withColumn("early", early).groupBy("doc", "size").agg(
+    weighed = lists.join(sizes, "doc").withColumn("remaining", F.sum("weight").over(common_first))
+    weighed = weighed.withColumn("remaining", F.max("remaining").over(Window.partitionBy("doc", "anchor")))
+    early = 100 * F.col("remaining") >= similarity.percent * F.col("size")
+    reach = F.expr(f"remaining * {100 + similarity.percent} div {similarity.percent} - size")
+    gathered = weighed.groupBy("doc", "size").agg(
         F.collect_list(F.struct("key", "weight")).alias("lists"),
-        F.collect_set(F.when(F.col("early"), F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(early, F.struct("anchor", reach.alias("reach")))).alias("anchors"),
         (F.sum(F.col("weight") * F.col("length")) / F.col("size")).alias("typical"),
     )
     members = hold(gathered.where(F.size("anchors") > 0)).selectExpr(
-        "explode(anchors) AS anchor",
+        "inline(anchors)",
         *["doc", "doc AS label", "size", "typical", "lists.key AS keys", "lists.weight AS weights"],
     )
 
@@ -171,6 +180,7 @@ def _spanning_links(members: DataFrame, similarity: Similarity, hold: Stage) ->
 
 def _visits(searchers: DataFrame, members: DataFrame) -> DataFrame:
     """Bring each block of a group's searchers together with each block of its members."""
+    searchers = _within_reach(searchers, members)
     parties = stage(searchers.groupBy("anchor").agg(_blocks_needed().alias("parties")))
     hosts, guests = (lookup(rows, parties, ["anchor"]).where("parties IS NOT NULL") for rows in (members, searchers))
     hosts = hosts.withColumns({"block": _own_block(), "visitors": F.explode(_all_blocks("parties"))})
@@ -179,6 +189,18 @@ def _visits(searchers: DataFrame, members: DataFrame) -> DataFrame:
     return both.withColumn("searches", ~F.col("indexed"))
 
 
+def _within_reach(searchers: DataFrame, members: DataFrame) -> DataFrame:
+    """The searchers whose group has a member such that each of the two is within the other's `reach`.
+
+    The window sees one row per distinct size, so the longest text bounds it, not the group.
+    """
+    offered = members.selectExpr("anchor", "size AS reach", "reach AS reached")
+    asked = searchers.selectExpr("anchor", "reach", "bigint(NULL) AS reached")
+    steps = offered.union(asked).groupBy("anchor", "reach").agg(F.max("reached").alias("reached"))
+    furthest = steps.withColumn("reached", F.max("reached").over(Window.partitionBy("anchor").orderBy("reach")))
+    return lookup(searchers, stage(furthest), ["anchor", "reach"]).where("size <= reached").drop("reached")
+
+
 def _search(cells: DataFrame, job: Callable[[dict, list[Member]], Iterable[tuple]], result: pa.Schema) -> DataFrame:
     """Run a job on the members of each cell. Most cells are tiny, so a task streams through many of them."""
 
