@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 from tillbook.llm import jaccard_join, queries, shingle_index
 from tillbook.llm.arrays import hash_strings
 from tillbook.llm.divide_skip import divide_skip
-from tillbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tillbook.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
 def shingles(text):
@@ -97,6 +97,15 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch, as_if_large
     assert_same_rows(pairs, list(links_by_brute_force({doc: sets[doc] for doc in first})))
 
 
+def test_links_are_counted_with_copies_and_odd_rows(spark):
+    texts = drifting_copies()
+    sets = list(map(shingles, texts))
+    links = Counter(doc for *pair, _ in links_by_brute_force(dict(enumerate(sets))) for doc in pair)
+    expected = [(doc, sets.index(own) if own else doc, links[doc]) for doc, own in enumerate(sets)]
+    docs = documents(spark, [*texts, "same", texts[0]], [*range(len(texts)), None, 0], n_links=[9] * (len(texts) + 2))
+    assert_same_rows(count_links(docs), [*expected, (None, None, 0)])
+
+
 def test_different_texts_in_one_template_are_not_compared_across_blocks(spark, monkeypatch):
     split_everything(monkeypatch)
     visits, visited = jaccard_join._visits, []

@@ -94,6 +94,23 @@ def similar_pairs(
     return pairs.distinct(), classes.select(F.col("doc").alias(id_col), "class_id")
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per document its id, its `class_id`, and `n_links`: how many other documents link with it, copies included.
+
+    Copies are counted by class and never paired. Odd rows count as in `near_duplicate_groups`, and one without an id
+    or without words has no links.
+    """
+    pairs, classes = similar_pairs(docs, similarity, id_col, text_col)
+    copies = stage(classes.groupBy("class_id").agg(F.count("*").alias("docs")))
+    ends = pairs.selectExpr("stack(2, left, right, right, left) AS (own, class_id)")
+    others = lookup(stage(ends), copies, ["class_id"]).selectExpr("own AS class_id", "docs")
+    links = others.union(copies.selectExpr("class_id", "docs - 1")).groupBy("class_id")
+    counted = lookup(classes, stage(links.agg(F.sum("docs").alias("n_links"))), ["class_id"])
+    return counted.select(id_col, "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
