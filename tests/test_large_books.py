@@ -7,15 +7,19 @@ import pytest
 from tests.large_books import ARRIVALS, as_if_many, bulky_sales, shuffling_at_most
 from tests.support import (
     Outage,
+    assert_matches_sql,
     assert_same_rows,
     configured,
     raw_rows,
     stored_files,
     uploads,
+    write_books,
 )
+from tillbook import duckdb_sql
 from tillbook.operators import sieve
 from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.plans.loads import load_feeds, load_statements
+from tillbook.query_index import all_queries
 from tillbook.silver.cleaning import clean
 from tillbook.silver.corrections import clean_and_correct
 from tillbook.sources.bronze import feed_rows
@@ -24,9 +28,25 @@ from tillbook.storage.changes import Changes, replace_groups
 from tillbook.storage.layout import SPLIT_BYTES, small_splits
 from tillbook.storage.scratch import stage
 
+OVER_ALL_SALES = [
+    "purge_departed_businesses",
+]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 
 
+@pytest.fixture(scope="module")
+def bulky_folder(tmp_path_factory):
+    return write_books(tmp_path_factory.mktemp("bulky"), {SALES.name: bulky_sales()})
+
+
+@pytest.mark.parametrize("name", OVER_ALL_SALES)
+def test_a_query_does_not_shuffle_the_sales_that_came_once(spark, bulky_folder, name):
+    with shuffling_at_most(spark, 0.4):
+        result = stage(all_queries()[name](spark, bulky_folder))
+    if name in duckdb_sql.names():
+        assert_matches_sql(result, bulky_folder, duckdb_sql.statement(name))
+
+
 @pytest.mark.parametrize("words", [sieve.MOST_WORDS, 2], ids=["roomy", "overfull"])
 def test_a_sieve_misses_no_repeated_key_even_if_null_or_hot(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "MOST_WORDS", words)

@@ -19,6 +19,7 @@ from tillbook.reports.views import publish_views
 from tillbook.rules import Rules
 from tillbook.session import concurrently
 from tillbook.sources.feeds import FEEDS, PAYROLL, SALES
+from tillbook.storage.layout import is_large
 from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.table import Table
 from tillbook.storage.warehouse import Warehouse
@@ -81,7 +82,9 @@ def erase_businesses(warehouse: Warehouse, businesses: DataFrame) -> None:
             if partitions := table.partitions_of(present.join(erased, "business_id")):
                 rows = table.read().where(table.in_partitions(partitions))
                 marked = lookup(rows, erased, ["business_id"], known_to_fit=fits)
-                table.replace_partitions(marked.where(F.isnull("_erased")).to(rows.schema), partitions)
+                # Stored rows stay grouped by partition unless the join has to shuffle them.
+                in_place = fits and is_large(rows.count())
+                table.replace_partitions(marked.where(F.isnull("_erased")).to(rows.schema), partitions, not in_place)
 
         concurrently(spark, erase, [table for table in tables if table not in feeds])
         in_use = {
