@@ -30,6 +30,7 @@ from tillbook.storage.scratch import stage
 
 OVER_ALL_SALES = [
     "purge_departed_businesses",
+    "apply_rule_change",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 
