@@ -116,3 +116,10 @@ def test_of_many_replaced_groups_only_the_stored_ones_are_compared(spark, wareho
     with shuffling_at_most(spark, 0.3):
         replace_groups(table, stage(spark.createDataFrame(wanted, schema)), stage(groups), ["id"])
     assert_same_rows(table.read(), rows[:870] + wanted)
+
+
+def test_large_batches_into_daily_partitions_shuffle_each_sale_once(spark, daily_warehouse):
+    with shuffling_at_most(spark, 1.3):
+        for batch in (EARLY, LATE):
+            load_feeds(daily_warehouse, {SALES: raw_rows(spark, SALES, batch)})
+    assert_same_rows(daily_warehouse.silver(SALES.name).read(), clean(raw_rows(spark, SALES, EARLY + LATE), SALES))
