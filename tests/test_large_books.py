@@ -18,6 +18,7 @@ from tests.support import (
 from tillbook import duckdb_sql
 from tillbook.operators import sieve
 from tillbook.operators.dedup import first_per_key, nulls_last
+from tillbook.plans.incremental import keyed_sales, load_sales_fact
 from tillbook.plans.loads import load_feeds, load_statements
 from tillbook.query_index import all_queries
 from tillbook.silver.cleaning import clean
@@ -123,3 +124,11 @@ def test_large_batches_into_daily_partitions_shuffle_each_sale_once(spark, daily
         for batch in (EARLY, LATE):
             load_feeds(daily_warehouse, {SALES: raw_rows(spark, SALES, batch)})
     assert_same_rows(daily_warehouse.silver(SALES.name).read(), clean(raw_rows(spark, SALES, EARLY + LATE), SALES))
+
+
+def test_a_large_merge_weighs_only_the_sales_that_are_stored(spark, warehouse):
+    load_sales_fact(warehouse, raw_rows(spark, SALES, EARLY))
+    with shuffling_at_most(spark, 0.3):
+        load_sales_fact(warehouse, raw_rows(spark, SALES, LATE))
+    rebuilt = keyed_sales(warehouse, raw_rows(spark, SALES, EARLY + LATE))
+    assert_same_rows(warehouse.gold("fact_sales_incremental").read(), rebuilt)

@@ -17,6 +17,7 @@ from tillbook.operators.joins import null_safe_join
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.silver.cleaning import clean, precedence
 from tillbook.sources.feeds import PAYROLL, SALES
+from tillbook.storage import scratch
 from tillbook.storage.changes import keep_first, replace_groups, upsert_first
 from tillbook.storage.scratch import temporary_stages
 from tillbook.storage.warehouse import Warehouse
@@ -36,7 +37,7 @@ def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DE
 def keyed_sales(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw sales as rows of `fact_sales_incremental`. Their new products are entered in `product_keys`."""
     rules, keys = warehouse.rules.adopt(rules), _extend_product_keys(warehouse, raw)
-    return facts.fact_sales(clean(raw, SALES, rules), keys, rules, keep=["transaction_time"])
+    return facts.fact_sales(clean(raw, SALES, rules, scratch.stage), keys, rules, keep=["transaction_time"])
 
 
 def _extend_product_keys(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
