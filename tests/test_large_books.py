@@ -28,6 +28,7 @@ from tillbook.sources.feeds import SALES
 from tillbook.storage.changes import Changes, replace_groups
 from tillbook.storage.layout import SPLIT_BYTES, small_splits
 from tillbook.storage.scratch import stage
+from tillbook.streaming.sales import load_hourly_sales
 
 OVER_ALL_SALES = [
     "purge_departed_businesses",
@@ -132,3 +133,15 @@ def test_a_large_merge_weighs_only_the_sales_that_are_stored(spark, warehouse):
         load_sales_fact(warehouse, raw_rows(spark, SALES, LATE))
     rebuilt = keyed_sales(warehouse, raw_rows(spark, SALES, EARLY + LATE))
     assert_same_rows(warehouse.gold("fact_sales_incremental").read(), rebuilt)
+
+
+def test_a_large_batch_of_hourly_takings_leaves_the_counted_sales_unshuffled(spark, warehouse, daily_warehouse):
+    def timed(sales):
+        rows = [(*sale[:2], f"{sale[4]}:30:00", *sale[3:8], sale[2], (sale[0] or 0) // 7, sale[10]) for sale in sales]
+        return raw_rows(spark, SALES, rows)
+
+    load_hourly_sales(warehouse, timed(EARLY))
+    with shuffling_at_most(spark, 0.3):
+        load_hourly_sales(warehouse, timed(LATE))
+    load_hourly_sales(daily_warehouse, timed(EARLY + LATE))
+    assert_same_rows(warehouse.gold("hourly_sales").read(), daily_warehouse.gold("hourly_sales").read())

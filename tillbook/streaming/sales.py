@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import standard_time
 from tillbook.functions.money import total_or_zero
 from tillbook.operators.dedup import first_per_key, nulls_last
+from tillbook.operators.sieve import repeated_keys
 from tillbook.plans.loads import load_feeds
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.silver.cleaning import add_derived_columns, parse_dates, precedence
@@ -22,7 +23,8 @@ from tillbook.streaming.landing import Landing
 
 LATE_AFTER = timedelta(hours=24)
 
-_HOUR = ["business_id", "hour_start", "year", "month", "day"]
+_HOUR_KEY = ["business_id", "hour_start"]
+_HOUR = [*_HOUR_KEY, "year", "month", "day"]
 
 
 def start_clean_sales(warehouse: Warehouse, landing: Landing, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
@@ -47,19 +49,21 @@ def load_hourly_sales(
     """Count raw sales into `hourly_sales`. Of all copies that have an id, date and time, the first received counts.
 
     A copy may come any time later, so the counted ones are kept in the table `counted_sales` rather than in stream
-    state, which would have to hold every id for ever. A batch reads the days that it touches, and sums the hours of the
-    businesses concerned.
+    state, which would have to hold every id for ever. A batch reads the days that it touches, and sums the hours
+    concerned.
     """
     rules = warehouse.rules.adopt(rules)
     dated = parse_dates(arrivals, SALES, rules).dropna(subset=["transaction_id", "transaction_date"])
     timed = dated.where(standard_time(F.col("transaction_time")).isNotNull())
     order = [F.col("received_at"), *precedence(arrivals, SALES)]
-    with temporary_stages(warehouse.spark) as stage:
-        firsts = _with_hour_and_lateness(first_per_key(timed, SALES.key, nulls_last(order)), late_after)
+    with temporary_stages(warehouse.spark, compact=True) as stage:
+        repeated = repeated_keys(arrivals, SALES.key, stage)
+        firsts = _with_hour_and_lateness(first_per_key(timed, SALES.key, nulls_last(order), repeated), late_after)
         counted = keep_first(warehouse.silver("counted_sales"), firsts, SALES.key, order, stage)
         changed = stage(counted.both_sides().select(*_HOUR).distinct())
-        hours = _sum_by_hour(KeyFilter(changed, "business_id")(counted.result(counted.touched)))
-        replace_groups(warehouse.gold("hourly_sales"), hours.join(changed, _HOUR, "semi"), changed, _HOUR)
+        sales = KeyFilter(changed, *_HOUR_KEY, stage=stage)(counted.result(counted.touched))
+        hours = stage(_sum_by_hour(sales).join(changed, _HOUR, "semi"))
+        replace_groups(warehouse.gold("hourly_sales"), hours, changed, _HOUR_KEY)
         counted.apply()
 
 
