@@ -33,6 +33,7 @@ from tillbook.streaming.sales import load_hourly_sales
 OVER_ALL_SALES = [
     "purge_departed_businesses",
     "apply_rule_change",
+    "gold_build",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 

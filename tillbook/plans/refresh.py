@@ -99,7 +99,8 @@ class Refresh:
         def rows(feed: Feed) -> DataFrame:
             table = self.warehouse.silver(feed.name)
             if read_raw:
-                return table.rebalanced(clean(read_raw(feed), feed, self.rules))
+                raw = read_raw(feed)
+                return table.arranged(clean(raw, feed, self.rules, stage), raw.count())
             from_bronze.append(table)
             stored, has_uploads = self.warehouse.bronze(feed.name).read(), self._has_uploads(feed)
             if has_uploads:
