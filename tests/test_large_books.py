@@ -34,6 +34,7 @@ OVER_ALL_SALES = [
     "purge_departed_businesses",
     "apply_rule_change",
     "gold_build",
+    "approx_active_counts",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 

@@ -39,10 +39,10 @@ class Books:
         return read_table(self.spark, self.folder, feed.name)
 
     def cleaned(self, feed: Feed) -> DataFrame:
-        return clean(self.raw(feed), feed, self.rules)
+        return clean(self.raw(feed), feed, self.rules, stage)
 
     def cleaned_dates(self, feed: Feed) -> DataFrame:
-        return cleaned_dates(self.raw(feed), feed, self.rules)
+        return cleaned_dates(self.raw(feed), feed, self.rules, stage)
 
     def cleaned_feeds(self, feeds: Collection[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """Several cleaned feeds, whose files are listed and opened side by side."""

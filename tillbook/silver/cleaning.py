@@ -27,14 +27,14 @@ def clean(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES, stage: Stage
     return add_derived_columns(_survivors(raw, feed, rules, stage), feed)
 
 
-def cleaned_dates(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cleaned_dates(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES, stage: Stage | None = None) -> DataFrame:
     """The date column of `clean` alone. Later columns cannot change which date survives, so they are not read."""
     deciding = raw.columns[: raw.columns.index(feed.date_column) + 1]
     narrow = raw.select(*map(quoted, dict.fromkeys([*deciding, *record_key(feed, rules)])))
-    return _survivors(narrow, feed, rules).select(feed.date_column)
+    return _survivors(narrow, feed, rules, stage).select(feed.date_column)
 
 
-def _survivors(raw: DataFrame, feed: Feed, rules: Rules, stage: Stage | None = None) -> DataFrame:
+def _survivors(raw: DataFrame, feed: Feed, rules: Rules, stage: Stage | None) -> DataFrame:
     dated, key = parse_dates(raw, feed, rules), record_key(feed, rules)
     repeated = repeated_keys(dated, key, stage) if stage else None
     return first_per_key(dated, key, nulls_last(precedence(raw, feed)), repeated)

@@ -11,12 +11,13 @@ from tillbook.books import open_books
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.silver import cleaning, quality
 from tillbook.sources.feeds import CARD, FEEDS, MAIN, PAYROLL, SALES, SECONDARY, Feed
+from tillbook.storage.scratch import stage
 from tillbook.storage.warehouse import Warehouse
 
 
 def _store_cleaned(spark: SparkSession, folder: str, feed: Feed, rules: Rules, into: Warehouse | None) -> DataFrame:
     books = open_books(spark, folder, rules)
-    cleaned = cleaning.clean(books.raw(feed), feed, books.rules)
+    cleaned = cleaning.clean(books.raw(feed), feed, books.rules, stage)
     return Warehouse.named_or_scratch(spark, into, books.rules).silver(feed.name).overwrite(cleaned)
 
 
