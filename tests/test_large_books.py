@@ -35,6 +35,7 @@ OVER_ALL_SALES = [
     "apply_rule_change",
     "gold_build",
     "approx_active_counts",
+    "approx_sale_quantiles",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 
