@@ -36,6 +36,7 @@ OVER_ALL_SALES = [
     "gold_build",
     "approx_active_counts",
     "approx_sale_quantiles",
+    "business_segments",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 
