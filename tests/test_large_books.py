@@ -37,6 +37,7 @@ OVER_ALL_SALES = [
     "approx_active_counts",
     "approx_sale_quantiles",
     "business_segments",
+    "fact_sales",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 

@@ -82,12 +82,13 @@ class Books:
     # Keys, dimension and fact all read the same feed, which is staged so that it is cleaned only once.
     @cached_property
     def _sales_and_keys(self) -> tuple[DataFrame, DataFrame]:
-        sales = stage(self.cleaned(SALES).drop("transaction_time", "time_full", "received_at", "year", "month", "day"))
+        unused = "transaction_time", "time_full", "received_at", "year", "month", "day"
+        sales = stage(self.cleaned(SALES).drop(*unused), compact=True)
         return sales, dimensions.surrogate_keys(sales, "product_id", "product_key")
 
     @cached_property
     def _payroll_and_keys(self) -> tuple[DataFrame, DataFrame]:
-        payroll = stage(self.cleaned(PAYROLL))
+        payroll = stage(self.cleaned(PAYROLL), compact=True)
         return payroll, dimensions.surrogate_keys(payroll, "employee_id", "employee_key")
 
 
