@@ -133,7 +133,8 @@ def test_large_batches_into_daily_partitions_shuffle_each_sale_once(spark, daily
 
 
 def test_a_large_merge_weighs_only_the_sales_that_are_stored(spark, warehouse):
-    load_sales_fact(warehouse, raw_rows(spark, SALES, EARLY))
+    with shuffling_at_most(spark, 0.8):
+        load_sales_fact(warehouse, raw_rows(spark, SALES, EARLY))
     with shuffling_at_most(spark, 0.3):
         load_sales_fact(warehouse, raw_rows(spark, SALES, LATE))
     rebuilt = keyed_sales(warehouse, raw_rows(spark, SALES, EARLY + LATE))
