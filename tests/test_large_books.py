@@ -38,6 +38,7 @@ OVER_ALL_SALES = [
     "approx_sale_quantiles",
     "business_segments",
     "fact_sales",
+    "table_preview",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 
