@@ -39,6 +39,7 @@ OVER_ALL_SALES = [
     "business_segments",
     "fact_sales",
     "table_preview",
+    "star_integrity_audit",
 ]
 EARLY, LATE = ([sale for sale in bulky_sales() if (sale[-1] == ARRIVALS[-1]) == late] for late in (False, True))
 

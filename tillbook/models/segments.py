@@ -36,7 +36,9 @@ def segment_businesses(profiles: DataFrame, segments: int = 5, starts: int = 4)
     # Seeding samples each partition, so a repeatable result needs a layout that depends on the data alone.
     tasks = 1 + businesses // _BUSINESSES_PER_TASK
     laid_out = points.repartition(tasks, "business_id").sortWithinPartitions("business_id")
-    attempts = [KMeans(k=segments, seed=seed, maxIter=50) for seed in range(starts)]
+    # The default solver can fail if it finds fewer centres than it was asked for.
+    solver = "row" if profiles.select(*shares).distinct().count() < segments else "auto"
+    attempts = [KMeans(k=segments, seed=seed, maxIter=50, solver=solver) for seed in range(starts)]
     fits = concurrently(profiles.sparkSession, lambda kmeans: kmeans.fit(laid_out), attempts)
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
 
