@@ -13,6 +13,7 @@ from tillbook.functions.dates import wall_clock
 from tillbook.gold import dimensions
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import fits_broadcast, lookup, null_safe_join
+from tillbook.plans.redating import Redating
 from tillbook.plans.refresh import Refresh
 from tillbook.plans.star_updates import rebuild_price_totals
 from tillbook.reports.views import publish_views
@@ -34,7 +35,8 @@ def change_rules(warehouse: Warehouse, rules: Rules) -> dict[str, int]:
     """Make a refreshed warehouse what it would be under other rules, and return each cleaned table's undated rows.
 
     Only the layers that the difference reaches are rebuilt, from bronze at the earliest, so loads and corrections are
-    kept. New thresholds cost no more than the monthly summary. A change that stopped is redone in full.
+    kept. New thresholds cost no more than the monthly summary. Under other date formats, only the records that they
+    read differently are cleaned again. A change that stopped is redone in full.
     """
     before, settled = warehouse.rules.latest()
     changed = {rule.name for rule in fields(Rules)}
@@ -42,7 +44,11 @@ def change_rules(warehouse: Warehouse, rules: Rules) -> dict[str, int]:
         changed = {name for name in changed if getattr(before, name) != getattr(rules, name)}
 
     with warehouse.rules.changing_to(rules):
-        refresh = Refresh(warehouse, rules)
+        if changed - _SUMMARY_AND_VIEW_RULES == {"date_formats"}:
+            refresh = Redating(warehouse, rules, before.date_formats)
+            refresh.patch_tables()
+        else:
+            refresh = Refresh(warehouse, rules)
         if changed & _CLEANING_RULES:
             refresh.build_silver()
         if changed <= _SUMMARY_AND_VIEW_RULES:
