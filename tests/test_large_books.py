@@ -16,6 +16,7 @@ from tests.support import (
     write_books,
 )
 from tillbook import duckdb_sql
+from tillbook.analytics.sketches import sale_quantiles
 from tillbook.operators import sieve
 from tillbook.operators.dedup import first_per_key, nulls_last
 from tillbook.plans.incremental import keyed_sales, load_sales_fact
@@ -153,3 +154,12 @@ def test_a_large_batch_of_hourly_takings_leaves_the_counted_sales_unshuffled(spa
         load_hourly_sales(warehouse, timed(LATE))
     load_hourly_sales(daily_warehouse, timed(EARLY + LATE))
     assert_same_rows(warehouse.gold("hourly_sales").read(), daily_warehouse.gold("hourly_sales").read())
+
+
+def test_sales_are_sketched_in_small_splits(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.storage.layout.SPLIT_BYTES", 20_000)
+    columns = "string(id % 200) AS month_key", "'Tea' AS product_category", "id AS revenue"
+    sales = stage(spark.range(0, 20_000, numPartitions=1).selectExpr(*columns))
+    guarded = sales.where("assert_true(input_file_block_length() <= 20000) IS NULL")
+    expected = [(str(month), "Tea", 100, month + 9_800, month + 17_800, month + 19_600) for month in range(200)]
+    assert_same_rows(sale_quantiles(guarded), expected)

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.storage.scratch import stage
 
 _QUANTILES = {"p50_revenue": 0.5, "p90_revenue": 0.9, "p99_revenue": 0.99}
 
 
 def sale_quantiles(sales: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The typical and the high value of a sale per month and category, off by at most 1 / `accuracy` in rank."""
+    """The typical and the high value of a sale per month and category, off by at most 1 / `accuracy` in rank.
+
+    A task that meets many groups sorts its rows before it sketches them, so this is computed at once, in small splits.
+    """
     quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), accuracy)
-    return (
+    estimates = (
         sales.where(F.col("revenue").isNotNull())
         .groupBy("month_key", "product_category")
         .agg(F.count("*").alias("num_sales"), *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)])
     )
+    return stage(estimates, compact=True)
 
 
 def monthly_activity(sales: DataFrame, precision_bits: int = 14) -> DataFrame:
