@@ -163,3 +163,13 @@ def test_sales_are_sketched_in_small_splits(spark, monkeypatch):
     guarded = sales.where("assert_true(input_file_block_length() <= 20000) IS NULL")
     expected = [(str(month), "Tea", 100, month + 9_800, month + 17_800, month + 19_600) for month in range(200)]
     assert_same_rows(sale_quantiles(guarded), expected)
+
+
+def test_sales_that_all_came_twice_are_sorted_only_in_small_tasks(spark):
+    raw = stage(raw_rows(spark, SALES, EARLY * 2).coalesce(1))
+    with as_if_many(spark), configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        cleaned = clean(raw, SALES, stage=stage)
+        tasks = cleaned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert tasks.where("count > 200").isEmpty()
+        assert cleaned._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+        assert_same_rows(cleaned, clean(raw_rows(spark, SALES, EARLY), SALES))

@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.sieve import Sieve
+from tillbook.operators.frames import stack
+from tillbook.operators.sieve import RepeatedKeys
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], repeated: Sieve | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], repeated: RepeatedKeys | None = None
 ) -> DataFrame:
     """Keep the first row of every key in the given sort order. Null keys count as one key.
 
     Spark applies the limit of one row before the shuffle too, so a key that is repeated any number of times reaches
-    its task at most once per input partition. Given the `repeated` keys, only their rows are sorted and shuffled.
+    its task at most once per input partition. Given the `repeated` keys, only their rows are shuffled and sorted.
     """
     if repeated:
         # No later filter is moved below this one, where it would compute the columns that it tests a second time.
         single = repeated.others(rows).where(F.spark_partition_id() >= 0)
-        return single.union(first_per_key(repeated(rows), key, order))
+        return stack([*(first_per_key(part, key, order) for part in repeated.dealt(rows)), single])
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 

@@ -18,6 +18,8 @@ _KEYS_PER_WORD = 4
 _SAMPLED_SHARE = 0.001
 _HOT_IN_SAMPLE = 100
 _DAY_BUCKETS = 4_096
+# A whole row takes about as much memory as so many keys.
+_KEYS_PER_ROW = 4
 
 
 class Sieve:
@@ -50,10 +52,31 @@ class Sieve:
         return probed.where(passes if passing else ~passes).drop("_word", "_bits")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], stage: Stage) -> Sieve | None:
+class RepeatedKeys(Sieve):
+    """A sieve for those of `count` keys that occur more than once."""
+
+    def __init__(self, keys: DataFrame, count: int, stage: Stage) -> None:
+        self._hot = _hot_keys(keys, stage)
+        super().__init__(_keys_having(keys, self._hot, F.count("*") > 1, count, stage), stage)
+        self._tasks = tasks_for(_KEYS_PER_ROW * self(keys).count())
+
+    def dealt(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows that pass, in parts that share no key.
+
+        They are dealt out by key to as many tasks as keep each one small, however many of the rows are copies.
+        Those of very frequent keys would crowd one task, and stay where they are as a part of their own.
+        """
+        passing, key = self(rows), self._hot.columns
+        if self._hot.isEmpty():
+            return [passing.repartition(self._tasks, *key)]
+        usual, hot = (null_safe_join(passing, F.broadcast(self._hot), key, how) for how in ("anti", "semi"))
+        return [usual.repartition(self._tasks, *key), hot]
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str], stage: Stage) -> RepeatedKeys | None:
     """A sieve for the keys that occur more than once, or None if the rows are few enough to be shuffled whole."""
     count = rows.count()
-    return _keys_having(rows.select(*key), key, F.count("*") > 1, count, stage) if is_large(count) else None
+    return RepeatedKeys(rows.select(*key), count, stage) if is_large(count) else None
 
 
 def shared_keys(keys: DataFrame, stored: DataFrame, stage: Stage) -> Sieve:
@@ -62,19 +85,25 @@ def shared_keys(keys: DataFrame, stored: DataFrame, stage: Stage) -> Sieve:
     if 4 * count < stored_count:
         stored = Sieve(keys, stage)(stored)
     sides = keys.withColumn("_stored", F.lit(False)).union(stored.select(*keys.columns, F.lit(True)))
-    return _keys_having(sides, keys.columns, F.min("_stored") != F.max("_stored"), count + stored_count, stage)
+    hot, on_both_sides = _hot_keys(sides.drop("_stored"), stage), F.min("_stored") != F.max("_stored")
+    return Sieve(_keys_having(sides, hot, on_both_sides, count + stored_count, stage), stage)
+
+
+def _hot_keys(keys: DataFrame, stage: Stage) -> DataFrame:
+    """The keys that a sample shows to be very frequent."""
+    sampled = keys.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys.columns).count()
+    return stage(sampled.where(F.col("count") >= _HOT_IN_SAMPLE).select(*keys.columns))
 
 
-def _keys_having(rows: DataFrame, key: Sequence[str], condition: Column, count: int, stage: Stage) -> Sieve:
+def _keys_having(rows: DataFrame, hot: DataFrame, condition: Column, count: int, stage: Stage) -> DataFrame:
     """Keys are dealt out before they are counted, to as many tasks as keep each one small.
 
-    Those that a sample shows to be very frequent would crowd one task, and go into the sieve uncounted.
+    The `hot` ones would crowd one task, and are returned uncounted.
     """
-    sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count()
-    hot = stage(sampled.where(F.col("count") >= _HOT_IN_SAMPLE).select(*key))
+    key = hot.columns
     dealt = null_safe_join(rows, F.broadcast(hot), key, "anti").repartition(tasks_for(count), *key)
     found = dealt.groupBy(*key).agg(condition.alias("_holds")).where("_holds").select(*key)
-    return Sieve(stage(found.union(hot)), stage)
+    return stage(found.union(hot))
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, stage: Stage) -> list[DataFrame]:
