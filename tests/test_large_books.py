@@ -173,3 +173,10 @@ def test_sales_that_all_came_twice_are_sorted_only_in_small_tasks(spark):
         assert tasks.where("count > 200").isEmpty()
         assert cleaned._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
         assert_same_rows(cleaned, clean(raw_rows(spark, SALES, EARLY), SALES))
+
+
+def test_a_large_first_load_does_not_gather_the_sales_of_a_month(spark, warehouse):
+    arrivals = raw_rows(spark, SALES, EARLY)
+    with shuffling_at_most(spark, 0.3):
+        load_sales_fact(warehouse, arrivals)
+    assert_same_rows(warehouse.gold("fact_sales_incremental").read(), keyed_sales(warehouse, arrivals))

@@ -31,7 +31,7 @@ def load_sales_fact(warehouse: Warehouse, arrivals: DataFrame, rules: Rules = DE
     """
     sales = keyed_sales(warehouse, arrivals, rules)
     order = ["date", "transaction_time", "transaction_qty", "unit_price", *dimensions.PRODUCT_COLUMNS, "business_id"]
-    upsert_first(warehouse.gold("fact_sales_incremental"), sales, SALES.key, order)
+    upsert_first(warehouse.gold("fact_sales_incremental"), sales, SALES.key, order, arrivals.count())
 
 
 def keyed_sales(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
