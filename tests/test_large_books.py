@@ -180,3 +180,10 @@ def test_a_large_first_load_does_not_gather_the_sales_of_a_month(spark, warehous
     with shuffling_at_most(spark, 0.3):
         load_sales_fact(warehouse, arrivals)
     assert_same_rows(warehouse.gold("fact_sales_incremental").read(), keyed_sales(warehouse, arrivals))
+
+
+def test_a_large_sales_fact_is_stored_without_gathering_the_sales_of_a_month(spark, tmp_path):
+    folder = write_books(tmp_path, {SALES.name: [(*sale[:8], sale[2], *sale[9:]) for sale in bulky_sales()]})
+    with shuffling_at_most(spark, 0.4):
+        fact = all_queries()["fact_sales"](spark, folder)
+    assert_matches_sql(fact, folder, duckdb_sql.statement("fact_sales"))

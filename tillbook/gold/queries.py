@@ -53,8 +53,8 @@ def fact_sales(
 ) -> DataFrame:
     """Every till sale, keyed by date and product."""
     books = open_books(spark, folder, rules)
-    rows = books.fact_sales()
-    return _gold(books, warehouse, "fact_sales").overwrite(rows, replace_schema=True)
+    rows, table = books.fact_sales(), _gold(books, warehouse, "fact_sales")
+    return table.overwrite(table.arranged(rows, rows.count()), replace_schema=True, rebalance=False)
 
 
 def fact_payroll(
