@@ -211,7 +211,9 @@ class Refresh:
         sales, keys = self._silver(SALES), self._store_products()
         # Silver is kept by the same periods, so the rows stay grouped unless the join has to shuffle them.
         fits = fits_broadcast(keys)
-        self._store(GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules, keys_fit=fits), not fits, SALES)
+        self._store(
+            GOLD, "fact_sales", lambda: facts.fact_sales(sales, keys, self.rules, keys_fit=fits), not fits, SALES
+        )
 
     def _store_payroll(self) -> None:
         payroll = self._silver(PAYROLL)
